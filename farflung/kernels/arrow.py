@@ -1,0 +1,17 @@
+"""Conversions between Arrow list columns and matrices."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+
+
+def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """View the non-null vectors of a list column as the rows of a matrix."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(vectors) - vectors.null_count, width)
+
+
+def as_lists(values: pa.Array | np.ndarray, length: int) -> pa.ListArray:
+    """Cut a flat run of values into lists of the same ``length``."""
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length, np.int32), values)
