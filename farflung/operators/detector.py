@@ -1,4 +1,4 @@
-"""A detector that is set up once and then judges any rows without refitting."""
+"""A detector that is set up once and then scores any rows without refitting."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ class Detector(Saveable):
 
     @classmethod
     def calibrate(cls, model: ClusterModel | CentreSet, rule: Rule, history: DataFrame) -> Detector:
-        """Take the threshold from ``history``; rows that are judged later never change it."""
+        """Take the threshold from ``history``; rows that are scored later never change it."""
         return cls(model, rule, rule.find_threshold(model.assign(history)))
 
     def score(self, rows: DataFrame, keep_unusable: bool = False) -> DataFrame:

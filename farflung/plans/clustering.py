@@ -71,7 +71,7 @@ def conn_ml_model_fit_and_save(
     rows = spark_ml.prepare(spread(read_table(spark, tables, "net_connections")), CONN_ENCODED)
     if rows.isEmpty():
         return _describe_clusters(small_frame(spark, [], "cluster int, sq_dist double"), [])
-    spark_ml.build_pipeline(CONN_ENCODED, LONG_FIT.with_k(k, seed)).fit(rows).save(folder)
+    spark_ml.fit_pipeline(rows, CONN_ENCODED, LONG_FIT.with_k(k, seed)).save(folder)
 
     model = PipelineModel.load(folder)
     return _describe_clusters(spark_ml.assign(model, rows), spark_ml.centres(model).tolist())

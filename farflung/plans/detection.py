@@ -74,7 +74,7 @@ def line_outlier_job(
 ) -> DataFrame:
     """Build a detector from raw connection lines and return the lines beyond its threshold.
 
-    The detector is saved to ``folder``, from where ``judge_lines`` applies it to further lines.
+    The detector is saved to ``folder``, for ``apply_line_detector`` to use on further lines.
     """
     rule = strictly_beyond(top_n)
     with cached(parsed_connections(spark, tables).drop("file_name", "label")) as rows:
@@ -86,7 +86,7 @@ def line_outlier_job(
     return outliers.rows.select("line", "cluster", "dist", "threshold", centres)
 
 
-def judge_lines(spark: SparkSession, tables: Tables, *, folder: str) -> DataFrame:
+def apply_line_detector(spark: SparkSession, tables: Tables, *, folder: str) -> DataFrame:
     """Return the raw connection lines that the detector saved in ``folder`` flags."""
     flagged = Detector.load(spark, folder).outliers(parsed_connections(spark, tables))
     return flagged.select("file_name", "line", "cluster", "dist", "threshold")
@@ -101,9 +101,9 @@ def conn_detector_on_new_data(
     seed: int = DEFAULT_SEED,
     folder: str | None = None,
 ) -> DataFrame:
-    """Fit a detector on the loaded connections, save it, and judge the feed by the saved copy.
+    """Fit a detector on the loaded connections, save it, and score the feed with the saved copy.
 
-    Each usable connection of the feed is judged once, and an unseen category sets no indicator.
+    Each usable connection of the feed is scored once, and an unseen category sets no indicator.
     """
     folder = folder or new_folder(spark, "detector")
     history = read_table(spark, tables, "net_connections")

@@ -141,7 +141,7 @@ def fact_detector_precision_recall(
 
 
 def fact_feed_scores(spark: SparkSession, tables: Tables, *, top_n: int = TOP_N) -> DataFrame:
-    """Judge the highest revision of each new transaction by the history's scaling and threshold.
+    """Score the highest revision of each new transaction by the history's scaling and threshold.
 
     The scores are null if that revision is unusable; no earlier one stands in.
     """

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -10,6 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def statement_of(job: Callable) -> str | None:
+    """Return the SQL that stands beside ``job``, if there is any."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """Run ``sql`` with every NAME.parquet file or folder in ``folder`` as the view NAME."""
     with duckdb.connect() as database:

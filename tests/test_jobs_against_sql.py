@@ -1,18 +1,9 @@
 """Every job with an exact result must equal its statement in plain SQL."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
 from farflung.cli import find_jobs
-from tests.comparing import assert_same_rows, run_sql
-
-
-def statement_of(job) -> str | None:
-    module = f"{job.__module__}_sql"
-    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
-
+from tests.comparing import assert_same_rows, run_sql, statement_of
 
 EXACT_JOBS = {name: job for name, job in find_jobs().items() if statement_of(job)}
 
