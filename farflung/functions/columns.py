@@ -17,11 +17,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def double_sql(value: float) -> str:
-    """Return SQL text for exactly this double."""
-    return f"double('{float(value)!r}')"
-
-
 def finite_sql(value: str) -> str:
     """Return a SQL condition that holds unless ``value`` is null, NaN or infinite."""
     return f"abs(double({value})) < double('inf')"

@@ -1,7 +1,7 @@
 """The numpy that runs inside Spark tasks, on one Arrow batch at a time.
 
 Comparing a row with hundreds of centres is a matrix product, which Spark SQL cannot express
-efficiently. Everything before and after it, from parsing to ranking, stays in the JVM.
+efficiently. Parsing, statistics, grouping and ranking all stay in the JVM.
 """
 
 import sys

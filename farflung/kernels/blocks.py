@@ -13,12 +13,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from farflung.kernels.arrow import as_lists, as_matrix
 from farflung.kernels.geometry import Block, Scale
+from farflung.kernels.reading import PointReader, as_lists
 
-BLOCK_SCHEMA = "group bigint, n_points bigint, n_bytes bigint, payload binary"
-TOTALS_SCHEMA = "model bigint, cluster bigint, totals array<double>"
-DRAWN_SCHEMA = "model bigint, point array<double>"
 LEADING_TOTALS = 3
 
 _CODEC = "lz4"
@@ -33,14 +30,14 @@ class Centres(NamedTuple):
     group: int = 0
 
 
-def pack(batches: Batches, width: int) -> Batches:
+def pack(batches: Batches, reader: PointReader) -> Batches:
     """Turn (group, vector) rows into compressed blocks of distinct points with their counts."""
     for batch in batches:
-        keys, vectors = batch["group"].to_numpy(), as_matrix(batch["vector"], width)
+        keys, vectors = batch["group"].to_numpy(), reader.points(batch["vector"])
         for key in np.unique(keys):
-            as_bytes = vectors[keys == key].view(f"V{vectors.itemsize * width}")
+            as_bytes = vectors[keys == key].view(f"V{vectors.itemsize * reader.width}")
             points, weights = np.unique(as_bytes, return_counts=True)
-            columns = np.vstack([weights, points.view(float).reshape(-1, width).T])
+            columns = np.vstack([weights, points.view(float).reshape(-1, reader.width).T])
             payload = pa.compress(columns.tobytes(), _CODEC, asbytes=True)
             row = {"group": key, "n_points": len(points), "n_bytes": columns.nbytes}
             yield pa.RecordBatch.from_pylist([row | {"payload": payload}])

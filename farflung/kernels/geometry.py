@@ -6,7 +6,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_SCORES_IN_CACHE = 1 << 17
+# The scores of this many points against some hundred centres stay in the processor's cache.
+_CHUNK_ROWS = 384
 _EXACT_TERMS_AT_ONCE = 1 << 22
 
 Scale = float | np.ndarray
@@ -28,6 +29,7 @@ class Block:
     def __init__(self, points: np.ndarray, scale: Scale = 1.0):
         self.points = points
         self.scale = scale
+        # A median ignores outliers, and for a sparse feature it is the usual value.
         self._origin = np.median(points[:: len(points) // 32 + 1], axis=0) if len(points) else 0.0
         shifted = points - self._origin
         shifted *= scale
@@ -36,6 +38,12 @@ class Block:
         with np.errstate(over="ignore"):
             self._coarse[:, :-1] = shifted
 
+        # Most indicators are at the origin throughout a chunk, whose product can leave them out.
+        self._chunks = []
+        for rows in _slices(len(points), _CHUNK_ROWS):
+            used = np.flatnonzero(self._coarse[rows].any(axis=0))
+            self._chunks.append((rows, used, np.ascontiguousarray(self._coarse[rows, used])))
+
     def assign(
         self, centres: np.ndarray, barred: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -51,11 +59,12 @@ class Block:
         """
         with np.errstate(over="ignore", invalid="ignore"):
             shifted = (centres - self._origin) * self.scale
-            factors = np.vstack([-2 * shifted.T, np.square(shifted).sum(axis=1)]).astype(np.float32)
+            factors = np.vstack([-2 * shifted.T, np.square(shifted).sum(axis=1)])
+            factors = np.ascontiguousarray(factors, np.float32)
             winners, best, second = self._two_best(factors, barred)
             limits = best + self._rounding_error(best)
             unsure = np.flatnonzero(~(second > limits))
-            for part in _slices(len(unsure), _EXACT_TERMS_AT_ONCE // factors.size):
+            for part in _slices(len(unsure), _EXACT_TERMS_AT_ONCE // factors.size + 1):
                 rows = unsure[part]
                 row, centre = np.nonzero(~(self._coarse[rows] @ factors > limits[rows, None]))
                 exact = np.full((len(rows), len(centres)), np.inf)
@@ -66,14 +75,14 @@ class Block:
 
     def _two_best(self, factors: np.ndarray, barred: np.ndarray | None) -> tuple[np.ndarray, ...]:
         """Return each point's best centre with its score, and the score of the second best."""
-        n_points = len(self.points)
+        n_points, k = len(self.points), factors.shape[1]
         winners, best, second = np.empty(n_points, np.intp), np.empty(n_points), np.empty(n_points)
-        for rows in _slices(n_points, _SCORES_IN_CACHE // factors.shape[1]):
-            scores = _bar(self._coarse[rows] @ factors, barred, rows)
-            winners[rows] = scores.argmin(axis=1)
-            cells = np.arange(len(scores)), winners[rows]
-            best[rows] = scores[cells]
-            scores[cells] = np.inf
+        buffer, row_starts = np.empty((_CHUNK_ROWS, k), np.float32), np.arange(_CHUNK_ROWS) * k
+        for rows, used, chunk in self._chunks:
+            scores = _bar(np.matmul(chunk, factors[used], buffer[: len(chunk)]), barred, rows)
+            cells = row_starts[: len(chunk)] + scores.argmin(axis=1, out=winners[rows])
+            best[rows] = scores.take(cells)
+            scores.put(cells, np.inf)
             second[rows] = scores.min(axis=1)
         return winners, best, second
 
@@ -89,7 +98,6 @@ class Block:
 
 
 def _slices(length: int, step: int) -> Iterator[slice]:
-    step = max(step, 1)
     return (slice(start, start + step) for start in range(0, length, step))
 
 

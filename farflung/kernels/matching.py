@@ -7,52 +7,57 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 
-from farflung.kernels.arrow import as_lists, as_matrix
-from farflung.kernels.geometry import Block, Scale, squared_distances
+from farflung.kernels.geometry import Block, squared_distances
+from farflung.kernels.reading import PointReader, as_lists
 
 MATCH_TYPE = "struct<cluster: int, sq_dist: double>"
 SEPARATION_TYPE = "struct<cluster: int, own: double, other: double>"
 
 
-def match(vectors: pa.Array, centres: np.ndarray, scale: Scale) -> pa.Array:
-    """Find each vector's nearest centre; a null vector gives null."""
-    matches = _as_matches(*Block(as_matrix(vectors, centres.shape[1]), scale).assign(centres))
-    if not vectors.null_count:
+def match(lists: pa.Array, reader: PointReader, centres: np.ndarray) -> pa.Array:
+    """Find each point's nearest centre; a null list gives null."""
+    matches = _as_matches(*reader.block(lists).assign(centres))
+    if not lists.null_count:
         return matches
-    present = vectors.is_valid().to_numpy(zero_copy_only=False)
+    present = lists.is_valid().to_numpy(zero_copy_only=False)
     return matches.take(pa.array(present.cumsum() - 1, mask=~present))
 
 
-def match_each(vectors: pa.Array, models: Sequence[np.ndarray], scale: Scale) -> pa.Array:
-    """List each vector's nearest centre in every one of ``models``."""
-    block = Block(as_matrix(vectors, models[0].shape[1]), scale)
-    clusters, sq_dists = zip(*(block.assign(centres) for centres in models))
+def match_each(lists: pa.Array, reader: PointReader, models: Sequence[np.ndarray]) -> pa.Array:
+    """List each point's nearest centre in every one of ``models``."""
+    clusters, sq_dists = zip(*map(reader.block(lists).assign, models))
     return as_lists(_as_matches(np.column_stack(clusters), np.column_stack(sq_dists)), len(models))
 
 
-def match_in_group(vectors: pa.Array, groups: pa.Array, models: Mapping[int, np.ndarray]) -> pa.Array:
-    """Find each vector's nearest centre in the model of its own group."""
-    keys = groups.to_numpy()
+def match_in_group(
+    lists: pa.Array, groups: pa.Array, reader: PointReader, models: Mapping[int, np.ndarray]
+) -> pa.Array:
+    """Find each point's nearest centre in the model of its own group."""
+    points, keys = reader.points(lists), groups.to_numpy()
     clusters, sq_dists = np.empty(len(keys), np.intp), np.empty(len(keys))
     for key in np.unique(keys):
-        members, centres = keys == key, models[key]
-        block = Block(as_matrix(vectors, centres.shape[1])[members])
-        clusters[members], sq_dists[members] = block.assign(centres)
+        own = keys == key
+        clusters[own], sq_dists[own] = Block(points[own], reader.scale).assign(models[key])
     return _as_matches(clusters, sq_dists)
 
 
 def separation(
-    vectors: pa.Array, centres: np.ndarray, means: np.ndarray, variances: np.ndarray, scale: Scale
+    lists: pa.Array,
+    reader: PointReader,
+    centres: np.ndarray,
+    means: np.ndarray,
+    variances: np.ndarray,
 ) -> pa.Array:
-    """Give each vector's cluster and its mean squared distance to that and to the nearest other.
+    """Give each point's cluster and its mean squared distance to that and to the nearest other.
 
     The mean squared distance to a cluster's rows is that to their mean plus their variance. An
     extra coordinate, 0 for points and the deviation for means, turns it into a plain distance.
     """
-    points = as_matrix(vectors, centres.shape[1])
-    clusters = Block(points, scale).nearest(centres)
-    own = squared_distances(points, means[clusters], scale) + variances[clusters]
-    lifted = Block(np.pad(points, ((0, 0), (0, 1))), np.append(np.ones_like(means[0]) * scale, 1))
+    block = reader.block(lists)
+    clusters = block.nearest(centres)
+    own = squared_distances(block.points, means[clusters], block.scale) + variances[clusters]
+    lifted_scale = np.append(np.full(reader.width, block.scale), 1.0)
+    lifted = Block(np.pad(block.points, ((0, 0), (0, 1))), lifted_scale)
     _, other = lifted.assign(np.column_stack([means, np.sqrt(variances)]), barred=clusters)
     fields = [clusters.astype(np.int32), own, other]
     return pa.StructArray.from_arrays(fields, ["cluster", "own", "other"])

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from enum import StrEnum
+from operator import itemgetter
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,35 +57,26 @@ def count_values(
     """Per column, map the values that get an indicator, in their order, to their row counts."""
     if not columns:
         return {}
-    counted = collect_bounded(category_indexes(rows, columns), "category values", MAX_CATEGORY_VALUES)
-    index, end = ("frequency_index", -1) if encoding == Encoding.DROP_LAST else ("value_index", None)
-    counted.sort(key=lambda row: row[index])
-    return {
-        name: dict([(row.value, row.n_rows) for row in counted if row.column_name == name][:end])
-        for name in columns
-    }
+    indexes = category_indexes(rows, columns)
+    counted = collect_bounded(indexes, "category values", MAX_CATEGORY_VALUES)
+    drop_last = encoding == Encoding.DROP_LAST
+    counts: dict[str, dict[str, int]] = {name: {} for name in columns}
+    for row in sorted(counted, key=itemgetter("frequency_index" if drop_last else "value_index")):
+        counts[row.column_name][row.value] = row.n_rows
+    if drop_last:
+        return {name: dict(list(values.items())[:-1]) for name, values in counts.items()}
+    return counts
 
 
 def place_in(vocabulary: Sequence[str], column: str) -> Column:
     """Return the place of a row's value in ``vocabulary``, from 1; 0 if it is not there."""
-    return F.array_position(constant(vocabulary, "array<string>"), F.col(quoted(column))).cast("int")
+    values = constant(vocabulary, "array<string>")
+    return F.array_position(values, F.col(quoted(column))).cast("int")
 
 
-def one_hot(
-    column: str,
-    vocabulary: Sequence[str],
-    off: float | np.ndarray = 0.0,
-    on: float | np.ndarray = 1.0,
-) -> Column:
-    """Return an array that is ``on`` at the place of the row's value and ``off`` elsewhere.
-
-    It is spliced from two literals, so the generated code does not grow with the vocabulary.
-    """
+def one_hot(column: str, vocabulary: Sequence[str]) -> Column:
+    """Return an array that is 1 at the place of the row's value and 0 elsewhere; null for null."""
     place, size = place_in(vocabulary, column), len(vocabulary)
-    all_off, all_on = constant(np.full(size, off)), constant(np.full(size, on))
-    spliced = F.concat(
-        F.slice(all_off, 1, F.greatest(place - 1, F.lit(0))),
-        F.array(F.get(all_on, place - 1)),
-        F.slice(all_off, place + 1, size),
-    )
-    return F.when(place > 0, spliced).when(place == 0, all_off)
+    # A window slid over one literal, with a 1 in its middle, needs no code per value.
+    band = constant([0.0] * size + [1.0] + [0.0] * size)
+    return F.slice(band, size + 2 - place, size)

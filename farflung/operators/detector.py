@@ -38,7 +38,11 @@ class Detector(Saveable):
         return self.score(rows).where("is_outlier").drop("is_outlier")
 
     def to_dict(self) -> dict[str, Any]:
-        return {"model": self.model.to_dict(), "rule": asdict(self.rule), "threshold": self.threshold}
+        return {
+            "model": self.model.to_dict(),
+            "rule": asdict(self.rule),
+            "threshold": self.threshold,
+        }
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> Detector:

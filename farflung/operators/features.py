@@ -7,19 +7,21 @@ plain column expressions that apply to any table or stream with the same columns
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
 from functools import cached_property
-from itertools import groupby
-from typing import Any, NamedTuple
+from itertools import groupby, islice
+from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farflung.functions.columns import constant, double_sql, finite_sql, quoted
+from farflung.functions.columns import constant, finite_sql, quoted
+from farflung.kernels.reading import Expansion, PointReader
 from farflung.operators.categories import Encoding, count_values, one_hot, place_in
+from farflung.operators.nearest import Vectors
 from farflung.operators.statistics import moments
 from farflung.sources.sinks import Saveable
 
@@ -52,34 +54,34 @@ class FeatureSpec:
         if not self.columns or not {*self.categorical, *self.arrays} <= set(self.columns):
             raise ValueError("columns must list every feature, categorical and array ones too.")
 
-    def is_usable(self) -> Column:
-        """Tell whether a row gives a vector: no null, NaN or infinity, no array of wrong length."""
-        conditions = []
+    def is_usable(self, rows: DataFrame) -> Column:
+        """Tell which ``rows`` give a vector: no null, NaN, infinity or array of wrong length."""
+        types, conditions = dict(rows.dtypes), []
         for name in self.columns:
             column = quoted(name)
-            if name in self.categorical:
-                conditions.append(f"{column} IS NOT NULL")
-            elif name in self.arrays:
+            if name in self.arrays:
                 conditions.append(f"size({column}) = {self.arrays[name]}")
                 conditions.append(f"forall({column}, entry -> {finite_sql('entry')})")
+            elif name in self.categorical or types.get(name) in ("int", "bigint"):
+                conditions.append(f"{column} IS NOT NULL")
             else:
                 conditions.append(finite_sql(column))
         return F.expr(" AND ".join(conditions))
 
     def usable(self, rows: DataFrame) -> DataFrame:
         """Keep the rows that give a vector."""
-        return rows.where(self.is_usable())
-
-    def numbers(self) -> Column:
-        """Return the numeric features as an array of doubles, unscaled and without indicators."""
-        terms = [term for name in self.columns for term in self.numeric_terms(name)]
-        return F.expr(f"cast(array({', '.join(terms)}) AS array<double>)")
-
-    def numeric_terms(self, name: str) -> list[str]:
-        """Return SQL for each number that a column holds; a categorical column holds none."""
-        if name in self.arrays:
-            return [f"double(get({quoted(name)}, {index}))" for index in range(self.arrays[name])]
-        return [] if name in self.categorical else [f"double({quoted(name)})"]
+        return rows.where(self.is_usable(rows))
+
+    def numbers(self, columns: Iterable[str] | None = None) -> Column:
+        """Return the numeric features, or those of some ``columns``, as one array of doubles."""
+        numeric = (name for name in columns or self.columns if name not in self.categorical)
+        parts = []
+        for is_array, names in groupby(numeric, lambda name: name in self.arrays):
+            if is_array:
+                parts += [f"cast({quoted(name)} AS array<double>)" for name in names]
+            else:
+                parts.append(f"array({', '.join(f'double({quoted(name)})' for name in names)})")
+        return F.expr(" || ".join(parts)) if parts else constant([])
 
     def fit(self, rows: DataFrame) -> FeatureSpace:
         """Learn the category values, means and deviations from the usable ``rows``."""
@@ -101,8 +103,10 @@ class FeatureSpec:
             if name in counts:
                 statistics += [_indicator_moments(n, n_rows) for n in counts[name].values()]
             else:
-                statistics += [next(remaining) for _ in self.numeric_terms(name)]
+                statistics += islice(remaining, self.arrays.get(name, 1))
         means, deviations = np.array(statistics).reshape(-1, 2).T
+        if not np.isfinite(deviations).all():
+            raise ValueError("A feature has values so large that their variance overflows.")
         if self.scaling == Scaling.UNIT_DEVIATION and n_rows > 1:
             deviations *= math.sqrt(n_rows / (n_rows - 1))
         return FeatureSpace(self, vocabularies, n_rows, means.tolist(), deviations.tolist())
@@ -113,14 +117,6 @@ def _indicator_moments(n_ones: int, n_rows: int) -> tuple[float, float]:
     return n_ones / n_rows, math.sqrt(n_ones * (n_rows - n_ones)) / n_rows
 
 
-class _Part(NamedTuple):
-    """A run of vector positions: either ``terms`` of SQL or the indicators of a ``category``."""
-
-    positions: slice
-    terms: list[str]
-    category: str | None
-
-
 @dataclass(frozen=True)
 class FeatureSpace(Saveable):
     """A fitted ``FeatureSpec``. ``n_rows`` is None if no statistics were needed."""
@@ -132,9 +128,19 @@ class FeatureSpace(Saveable):
     deviations: list[float] | None = None
 
     @cached_property
+    def positions(self) -> dict[str, range]:
+        """The positions that each column takes in a vector."""
+        lengths = {name: len(values) for name, values in self.vocabularies.items()}
+        positions, start = {}, 0
+        for name in self.spec.columns:
+            positions[name] = range(start, start + lengths.get(name, self.spec.arrays.get(name, 1)))
+            start = positions[name].stop
+        return positions
+
+    @property
     def width(self) -> int:
         """The length of a vector."""
-        return max(part.positions.stop for part in self._parts())
+        return self.positions[self.spec.columns[-1]].stop
 
     @cached_property
     def offsets(self) -> np.ndarray:
@@ -152,7 +158,18 @@ class FeatureSpace(Saveable):
 
     def vector(self) -> Column:
         """Return a usable row's encoded and scaled vector; an unseen value sets no indicator."""
-        return F.concat(*map(self._dense_part, self._parts()))
+        parts = []
+        for is_category, names in groupby(self.spec.columns, self.vocabularies.__contains__):
+            if is_category:
+                parts += [one_hot(name, self.vocabularies[name]) for name in names]
+            else:
+                parts.append(self.spec.numbers(names))
+        encoded = F.concat(*parts)
+        if self.spec.scaling == Scaling.NONE:
+            return encoded
+        # A loop, where code for every position would outgrow what the JVM compiles.
+        offsets, factors = constant(self.offsets), constant(self.factors)
+        return F.transform(encoded, lambda value, at: (value - offsets[at]) * factors[at])
 
     def sparse_vector(self) -> Column:
         """Return the non-zero entries of ``vector`` as an array of (position, entry) pairs.
@@ -161,8 +178,30 @@ class FeatureSpace(Saveable):
         """
         if self.spec.scaling == Scaling.ZSCORE:
             raise ValueError("Centred vectors are not sparse.")
-        pairs = F.concat(*map(self._sparse_part, self._parts()))
-        return F.filter(pairs, lambda pair: pair["entry"] != 0)
+        positions = F.concat(constant(self._numeric_positions(), "array<int>"), self._indicators())
+        values = F.concat(self.spec.numbers(), constant([1.0] * len(self.vocabularies)))
+        factors = constant(self.factors)
+
+        def scaled(position: Column, value: Column) -> Column:
+            entry = value * F.get(factors, position)
+            return F.struct(position.alias("position"), entry.alias("entry"))
+
+        pairs = F.filter(F.zip_with(positions, values, scaled), lambda pair: pair["entry"] != 0)
+        return F.sort_array(pairs)
+
+    def scaled_vectors(self) -> Vectors:
+        """Return ``vector`` for distance work. Rows travel compact and are expanded in the task."""
+        compact = self.spec.numbers()
+        if self.vocabularies:
+            compact = F.concat(compact, self._indicators().cast("array<double>"))
+        expansion = Expansion(self._numeric_positions(), self.offsets, self.factors)
+        return Vectors(compact, PointReader(self.width, expansion=expansion))
+
+    def raw_vectors(self) -> Vectors:
+        """Return unscaled numbers, to compare with centres in raw units by scaled differences."""
+        if self.vocabularies:
+            raise ValueError("Categories have no raw units.")
+        return Vectors(self.spec.numbers(), PointReader(self.width, scale=self.factors))
 
     def count_unseen(self) -> Column:
         """Count a row's categorical values that have no indicator."""
@@ -184,35 +223,14 @@ class FeatureSpace(Saveable):
         )
         return cls(**{**saved, "spec": spec})
 
-    def _parts(self) -> Iterator[_Part]:
-        start = 0
-        runs = groupby(self.spec.columns, lambda name: name if name in self.vocabularies else None)
-        for category, names in runs:
-            terms = [term for name in names for term in self.spec.numeric_terms(name)]
-            stop = start + len(self.vocabularies[category] if category else terms)
-            yield _Part(slice(start, stop), terms, category)
-            start = stop
-
-    def _scaled_terms(self, part: _Part) -> list[str]:
-        scaling = zip(part.terms, self.offsets[part.positions], self.factors[part.positions])
-        return [
-            f"({term} - {double_sql(offset)}) * {double_sql(factor)}" if factor else "0D"
-            for term, offset, factor in scaling
-        ]
+    def _numeric_positions(self) -> list[int]:
+        numeric = (taken for name, taken in self.positions.items() if name not in self.vocabularies)
+        return [position for taken in numeric for position in taken]
 
-    def _dense_part(self, part: _Part) -> Column:
-        if not part.category:
-            return F.expr(f"array({', '.join(self._scaled_terms(part))})")
-        offsets, factors = self.offsets[part.positions], self.factors[part.positions]
-        off, on = (0 - offsets) * factors, (1 - offsets) * factors
-        return one_hot(part.category, self.vocabularies[part.category], off, on)
-
-    def _sparse_part(self, part: _Part) -> Column:
-        start = part.positions.start
-        if not part.category:
-            terms = enumerate(self._scaled_terms(part), start)
-            pairs = (f"struct({position} AS position, {term} AS entry)" for position, term in terms)
-            return F.expr(f"array({', '.join(pairs)})")
-        index = place_in(self.vocabularies[part.category], part.category) - 1
-        entry = F.get(constant(self.factors[part.positions]), index)
-        return F.array(F.struct((start + index).alias("position"), entry.alias("entry")))
+    def _indicators(self) -> Column:
+        """List, per category, the position of the indicator that a row sets, or -1 for none."""
+        found = [
+            constant([-1, *self.positions[name]], "array<int>")[place_in(values, name)]
+            for name, values in self.vocabularies.items()
+        ]
+        return F.array(*found).cast("array<int>")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farflung.frames import broadcast_if_small, collect_bounded, small_frame
 from farflung.operators.kmeans import KMeans, fit_all
-from farflung.operators.nearest import nearest_in_group, waves
+from farflung.operators.nearest import Vectors, waves
 from farflung.operators.points import packed_points
 from farflung.operators.statistics import moments
 from farflung.workspace import materialize
@@ -22,10 +22,9 @@ def scale_per_group(rows: DataFrame, vector: Column, width: int, group: str) ->
     A feature that is constant in a group becomes 0 there.
     """
     factor = F.coalesce(F.try_divide(F.lit(1.0), "std_sample"), F.lit(0.0))
-    pairs = F.collect_list(F.struct("position", factor.alias("factor")))
-    factors = materialize(
-        moments(rows, vector, [group]).groupBy(group).agg(F.sort_array(pairs)["factor"].alias("factors"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", factor.alias("factor"))))
+    per_group = moments(rows, vector, [group]).groupBy(group)
+    factors = materialize(per_group.agg(in_order["factor"].alias("factors")))
     entries = ", ".join(f"unscaled[{index}] * factors[{index}]" for index in range(width))
     return (
         rows.join(broadcast_if_small(factors), group)
@@ -35,22 +34,22 @@ def scale_per_group(rows: DataFrame, vector: Column, width: int, group: str) ->
 
 
 def cluster_per_group(
-    rows: DataFrame, vector: Column, width: int, group: str, settings: KMeans
+    rows: DataFrame, vectors: Vectors, group: str, settings: KMeans
 ) -> tuple[DataFrame, DataFrame]:
     """Fit one model per value of the integer column ``group``, all in the same passes.
 
     Every group stays spread over the cluster, however large it is. Returns the rows with their
     ``cluster`` and ``sq_dist``, and a table of each group's ``centres``.
     """
-    with packed_points(rows, vector, width, group=group) as points:
+    with packed_points(rows, vectors, group) as points:
         keys = collect_bounded(points.blocks.select("group").distinct(), "groups")
         fits = fit_all(points, [replace(settings, group=key) for (key,) in sorted(keys)])
 
     parts = []
-    for wave in waves([fit.centres.size for fit in fits]) or [[]]:
-        models = {fits[index].settings.group: fits[index].centres for index in wave}
+    for wave in waves(fits, lambda fit: fit.centres.size) or [[]]:
+        models = {fit.settings.group: fit.centres for fit in wave}
         members = rows.where(F.col(group).isin(list(models)))
-        matched = members.withColumn("match", nearest_in_group(vector, F.col(group), models))
+        matched = members.withColumn("match", vectors.nearest_in_group(group, models))
         parts.append(matched.select(*rows.columns, "match.*"))
     centres = small_frame(
         rows.sparkSession,

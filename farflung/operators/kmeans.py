@@ -18,7 +18,7 @@ from farflung.kernels.blocks import Centres
 from farflung.kernels.geometry import squared_distances
 from farflung.operators.nearest import waves
 from farflung.operators.points import Points, Tally
-from farflung.operators.seeding import POOL_FACTOR, PoolKey, draw_pools
+from farflung.operators.seeding import PoolKey, draw_pools, pool_size
 
 DEFAULT_SEED = 42
 
@@ -74,36 +74,26 @@ def suggested_k(n_rows: int) -> int:
 
 def fit_all(points: Points, settings: Sequence[KMeans]) -> list[Fit]:
     """Fit all ``settings`` and return the fits in that order; without points there are none."""
-    fits = {fit.settings: fit for fit in fit_as_finished(points, settings)}
+    fits = {fit.settings: fit for ended in fit_as_finished(points, settings) for fit in ended}
     return [fits[one] for one in settings if one in fits]
 
 
-def fit_as_finished(points: Points, settings: Sequence[KMeans]) -> Iterator[Fit]:
-    """Fit all ``settings`` in shared passes and yield each fit as soon as it ends."""
+def fit_as_finished(points: Points, settings: Sequence[KMeans]) -> Iterator[list[Fit]]:
+    """Fit all ``settings`` in shared passes; whenever some fits end, yield them."""
     distinct = list(dict.fromkeys(settings))
-    for wave in waves([POOL_FACTOR * one.k * points.width for one in distinct]):
-        yield from converge(points, _start(points, [distinct[index] for index in wave]))
+    for wave in waves(distinct, lambda one: pool_size(one.k) * points.width):
+        yield from _converge(points, _start(points, wave))
 
 
-def converge(points: Points, running: Sequence[Fit]) -> Iterator[Fit]:
-    """Move the centres to the means of their rows until they settle; empty clusters stay put."""
-    while running:
-        tallies = points.tally([fit.model for fit in running], measure=False)
-        unsettled = []
-        for fit, tally in zip(running, tallies):
-            moved = Fit(fit.settings, tally.means, fit.iterations + 1)
-            step = math.sqrt(squared_distances(moved.centres, fit.centres, points.scale).max())
-            if step <= fit.settings.tolerance or moved.iterations >= fit.settings.max_iterations:
-                yield moved
-            else:
-                unsettled.append(moved)
-        running = unsettled
+def refine(points: Points, centres: np.ndarray, settings: KMeans) -> Fit:
+    """Continue from the given ``centres``, which keep their order."""
+    return next(_converge(points, [Fit(replace(settings, k=len(centres)), centres)]))[0]
 
 
 def measure(points: Points, fits: Sequence[Fit]) -> list[Tally]:
     """Score the final centres of ``fits`` on ``points``."""
-    parts = waves([fit.centres.size for fit in fits])
-    return [tally for part in parts for tally in points.tally([fits[i].model for i in part])]
+    parts = waves([fit.model for fit in fits], lambda model: model.coordinates.size)
+    return [tally for models in parts for tally in points.tally(models)]
 
 
 def cost_curve(points: Points, centres: np.ndarray, iterations: int) -> list[Tally]:
@@ -139,3 +129,17 @@ def _start(points: Points, settings: Sequence[KMeans]) -> list[Fit]:
         for one in settings
         if (pool := pools.get(PoolKey(one.group, one.seed)))
     ]
+
+
+def _converge(points: Points, running: Sequence[Fit]) -> Iterator[list[Fit]]:
+    """Move the centres to the means of their rows until they settle; empty clusters stay put."""
+    while running:
+        ended, unsettled = [], []
+        for fit, tally in zip(running, points.tally([fit.model for fit in running], measure=False)):
+            moved = Fit(fit.settings, tally.means, fit.iterations + 1)
+            step = math.sqrt(squared_distances(moved.centres, fit.centres, points.scale).max())
+            done = step <= fit.settings.tolerance or moved.iterations >= fit.settings.max_iterations
+            (ended if done else unsettled).append(moved)
+        if ended:
+            yield ended
+        running = unsettled

@@ -1,34 +1,34 @@
 """Clusterings that can tag rows: those fitted here and those that analysts supply.
 
-``assign`` adds the nearest centre, ``sq_dist`` and ``dist`` to the usable rows of a table or stream.
+``assign`` adds the nearest centre and the distance to it to the usable rows of a table or stream.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.frames import collect_bounded, small_frame
 from farflung.functions.columns import constant, matrix
-from farflung.kernels.geometry import Scale
 from farflung.kernels.matching import MATCH_TYPE
 from farflung.operators.features import FeatureSpace, FeatureSpec
 from farflung.operators.kmeans import KMeans, fit_all
-from farflung.operators.nearest import MAX_COORDINATES, nearest, nearest_in_each
-from farflung.operators.points import Points, packed_points
+from farflung.operators.nearest import MAX_COORDINATES, Vectors
+from farflung.operators.points import Points, balanced, packed_points
 from farflung.sources.sinks import Saveable
 
 
 def scaled_points(rows: DataFrame, space: FeatureSpace) -> AbstractContextManager[Points]:
     """Hold the scaled vectors of the usable ``rows`` ready for fitting."""
-    return packed_points(space.spec.usable(rows), space.vector(), space.width)
+    usable = balanced(space.spec.usable(rows), space.n_rows)
+    return packed_points(usable, space.scaled_vectors())
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,8 @@ class ClusterModel(Saveable):
 
     def assign(self, rows: DataFrame, keep_unusable: bool = False) -> DataFrame:
         """Add ``cluster``, ``sq_dist`` and ``dist``; an unusable row is dropped or gets nulls."""
-        return _assign(rows, self.space.spec, self.space.vector(), self.centres, 1.0, keep_unusable)
+        vectors = self.space.scaled_vectors()
+        return _assign(rows, self.space.spec, vectors, self.centres, keep_unusable)
 
     def to_dict(self) -> dict[str, Any]:
         return {"space": self.space.to_dict(), "centres": self.centres.tolist()}
@@ -78,10 +79,10 @@ class CentreSet(Saveable):
 
     def assign(self, rows: DataFrame, keep_unusable: bool = False) -> DataFrame:
         """Like ``ClusterModel.assign``, and add ``centre_id``; ties go to the lowest id."""
-        spec = self.space.spec
         centres = self.centres[:0] if self.space.n_rows == 0 else self.centres
-        assigned = _assign(rows, spec, spec.numbers(), centres, self.space.factors, keep_unusable)
-        return assigned.withColumn("centre_id", F.get(constant(self.ids, "array<bigint>"), "cluster"))
+        assigned = _assign(rows, self.space.spec, self.space.raw_vectors(), centres, keep_unusable)
+        centre_id = F.get(constant(self.ids, "array<bigint>"), "cluster")
+        return assigned.withColumn("centre_id", centre_id)
 
     def explain(self, assigned: DataFrame, key: str) -> DataFrame:
         """Split each assigned row's squared distance into the ``share`` of every ``feature``."""
@@ -100,11 +101,12 @@ class CentreSet(Saveable):
 
     def points(self, rows: DataFrame) -> AbstractContextManager[Points]:
         """Hold the usable ``rows`` ready for refining these centres, in the same raw units."""
-        spec = self.space.spec
-        return packed_points(spec.usable(rows), spec.numbers(), self.space.width, self.space.factors)
+        usable = balanced(self.space.spec.usable(rows), self.space.n_rows)
+        return packed_points(usable, self.space.raw_vectors())
 
     def to_dict(self) -> dict[str, Any]:
-        return {"name": self.name, "ids": self.ids} | ClusterModel(self.space, self.centres).to_dict()
+        shared = ClusterModel(self.space, self.centres).to_dict()
+        return shared | {"name": self.name, "ids": self.ids}
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> CentreSet:
@@ -123,17 +125,13 @@ def read_centre_sets(table: DataFrame, space: FeatureSpace) -> list[CentreSet]:
     return sets
 
 
-def assign_to_each(
-    rows: DataFrame, vector: Column, models: Sequence[np.ndarray], scale: Scale = 1.0
-) -> DataFrame:
+def assign_to_each(rows: DataFrame, vectors: Vectors, models: Sequence[np.ndarray]) -> DataFrame:
     """Repeat each usable row per ``model``, numbered from 0, with ``cluster`` and ``sq_dist``.
 
     The rows are read once, and the copies never leave their task if an aggregation follows.
     """
-    no_matches = F.lit(None).cast(f"array<{MATCH_TYPE}>")
-    matches = nearest_in_each(vector, models, scale) if models else no_matches
     return (
-        rows.withColumn("matches", matches)
+        rows.withColumn("matches", vectors.nearest_in_each(models))
         .select(*rows.columns, F.posexplode("matches").alias("model", "match"))
         .select(*rows.columns, "model", "match.*")
     )
@@ -143,7 +141,7 @@ def assign_to_sets(rows: DataFrame, sets: Sequence[CentreSet]) -> DataFrame:
     """Like ``assign_to_each`` for supplied sets that share one feature space."""
     space = sets[0].space
     centres = [one.centres for one in sets]
-    return assign_to_each(space.spec.usable(rows), space.spec.numbers(), centres, space.factors)
+    return assign_to_each(space.spec.usable(rows), space.raw_vectors(), centres)
 
 
 def list_sets(spark: SparkSession, sets: Sequence[CentreSet]) -> DataFrame:
@@ -153,19 +151,15 @@ def list_sets(spark: SparkSession, sets: Sequence[CentreSet]) -> DataFrame:
 
 
 def _assign(
-    rows: DataFrame,
-    spec: FeatureSpec,
-    vector: Column,
-    centres: np.ndarray,
-    scale: Scale,
-    keep_unusable: bool,
+    rows: DataFrame, spec: FeatureSpec, vectors: Vectors, centres: np.ndarray, keep_unusable: bool
 ) -> DataFrame:
     if not len(centres):
         matched = rows.where(F.lit(keep_unusable)).withColumn("match", F.lit(None).cast(MATCH_TYPE))
     elif keep_unusable:
-        matched = rows.withColumn("match", nearest(F.when(spec.is_usable(), vector), centres, scale))
+        if_usable = replace(vectors, column=F.when(spec.is_usable(rows), vectors.column))
+        matched = rows.withColumn("match", if_usable.nearest(centres))
     else:
-        matched = spec.usable(rows).withColumn("match", nearest(vector, centres, scale))
+        matched = spec.usable(rows).withColumn("match", vectors.nearest(centres))
     sq_dist = F.col("match.sq_dist")
     added = {"cluster": F.col("match.cluster"), "sq_dist": sq_dist, "dist": F.sqrt(sq_dist)}
     return matched.withColumns(added).drop("match")

@@ -1,12 +1,14 @@
 """Nearest-centre columns. The centres travel to the rows, so nothing is joined or shuffled.
 
 A *match* is a struct of ``cluster``, the index of the nearest centre with ties going to the first,
-and ``sq_dist``. Only the vector leaves the JVM, and the columns work on streams too.
+and ``sq_dist``. Only the features leave the JVM, and the columns work on streams too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,42 +16,60 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farflung.kernels import matching
-from farflung.kernels.geometry import Scale
+from farflung.kernels.reading import PointReader
 
 # The most coordinates that are sent to the executors at once: 128 MB of doubles.
 MAX_COORDINATES = 1 << 24
 
+Model = TypeVar("Model")
 
-def nearest(vector: Column, centres: np.ndarray, scale: Scale = 1.0) -> Column:
-    """Match ``vector`` with ``centres``; a null vector gives null."""
-    check_size([centres])
-    return _function(matching.match, matching.MATCH_TYPE, centres, scale)(vector)
 
+@dataclass(frozen=True)
+class Vectors:
+    """A ``column`` of arrays of finite doubles, and the ``reader`` that makes points of them."""
 
-def nearest_in_each(vector: Column, models: Sequence[np.ndarray], scale: Scale = 1.0) -> Column:
-    """Match ``vector`` with several sets of centres at once, giving an array of matches."""
-    array_type = f"array<{matching.MATCH_TYPE}>"
-    parts = [[models[index] for index in wave] for wave in waves([m.size for m in models])]
-    return F.concat(*(_function(matching.match_each, array_type, p, scale)(vector) for p in parts))
+    column: Column
+    reader: PointReader
 
+    def nearest(self, centres: np.ndarray) -> Column:
+        """Match each row with ``centres``; a null array gives null."""
+        check_size([centres])
+        return self._call(matching.match, matching.MATCH_TYPE, [], centres)
 
-def nearest_in_group(vector: Column, group: Column, models: Mapping[int, np.ndarray]) -> Column:
-    """Match ``vector`` with the centres that ``models`` holds for its ``group``."""
-    check_size(list(models.values()))
-    return _function(matching.match_in_group, matching.MATCH_TYPE, dict(models))(vector, group)
+    def nearest_in_each(self, models: Sequence[np.ndarray]) -> Column:
+        """Match each row with several sets of centres at once, giving an array of matches."""
+        array_type = f"array<{matching.MATCH_TYPE}>"
+        parts = []
+        for wave in waves(models, np.size):
+            check_size(wave)
+            parts.append(self._call(matching.match_each, array_type, [], wave))
+        return F.concat(*parts) if parts else F.array().cast(array_type)
 
+    def nearest_in_group(self, group: str, models: Mapping[int, np.ndarray]) -> Column:
+        """Match each row with the centres that ``models`` holds for its ``group``."""
+        check_size(list(models.values()))
+        return self._call(matching.match_in_group, matching.MATCH_TYPE, [group], dict(models))
 
-def separation(
-    vector: Column, centres: np.ndarray, means: np.ndarray, variances: np.ndarray, scale: Scale
-) -> Column:
-    """Compare ``vector`` with the rows of clusters, known by their ``means`` and ``variances``.
+    def separation(self, centres: np.ndarray, means: np.ndarray, variances: np.ndarray) -> Column:
+        """Compare each row with the rows of clusters, known by their ``means`` and ``variances``.
 
-    Gives a struct of its ``cluster`` among ``centres``, its mean squared distance to the rows of
-    that cluster as ``own``, and the smallest such distance to another cluster as ``other``.
-    """
-    check_size([centres, means])
-    model = centres, means, variances, scale
-    return _function(matching.separation, matching.SEPARATION_TYPE, *model)(vector)
+        Gives a struct of its ``cluster`` among ``centres``, its mean squared distance to the rows
+        of that cluster as ``own``, and the smallest such distance to another cluster as ``other``.
+        """
+        check_size([centres, means])
+        shapes = centres, means, variances
+        return self._call(matching.separation, matching.SEPARATION_TYPE, [], *shapes)
+
+    def _call(
+        self, kernel: Callable[..., pa.Array], return_type: str, columns: Sequence[str], *model
+    ) -> Column:
+        reader = self.reader
+
+        def nearest_centre(*batch):
+            return kernel(*batch, reader, *model)
+
+        # The mark stops the optimizer from searching twice, for a filter and for the output.
+        return F.arrow_udf(nearest_centre, return_type).asNondeterministic()(self.column, *columns)
 
 
 def check_size(models: Sequence[np.ndarray]) -> None:
@@ -58,24 +78,14 @@ def check_size(models: Sequence[np.ndarray]) -> None:
         raise ValueError(f"The centres have more than {MAX_COORDINATES:,} coordinates.")
 
 
-def waves(sizes: Sequence[int]) -> list[list[int]]:
-    """Split models of these sizes, in order, into runs that can be sent out together."""
-    runs: list[list[int]] = []
+def waves(models: Sequence[Model], size_of: Callable[[Model], int]) -> list[list[Model]]:
+    """Split ``models``, in order, into runs with few enough coordinates to be sent out together."""
+    runs: list[list[Model]] = []
     room = 0
-    for index, size in enumerate(sizes):
-        if size > MAX_COORDINATES:
-            raise ValueError(f"One model needs more than {MAX_COORDINATES:,} coordinates.")
-        if not runs or size > room:
+    for model in models:
+        if not runs or size_of(model) > room:
             runs.append([])
             room = MAX_COORDINATES
-        runs[-1].append(index)
-        room -= size
+        runs[-1].append(model)
+        room -= size_of(model)
     return runs
-
-
-def _function(kernel: Callable[..., pa.Array], return_type: str, *model) -> Callable[..., Column]:
-    def nearest_centre(*columns):
-        return kernel(*columns, *model)
-
-    # The mark stops the optimizer from running the search twice, for a filter and for the output.
-    return F.arrow_udf(nearest_centre, return_type).asNondeterministic()

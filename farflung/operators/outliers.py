@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farflung.frames import broadcast_if_small
 from farflung.functions.columns import constant
-from farflung.operators.ranking import largest, with_running_weight
+from farflung.operators.ranking import largest, top_rows, with_running_weight
 from farflung.workspace import materialize
 
 # Rows kept beyond the top, so that ordinary ties at the threshold need no second pass.
@@ -67,7 +67,7 @@ def flag_farthest(scored: DataFrame, rule: Rule) -> Outliers:
     a flood of equal rows lies at the threshold, a second pass filters the table for all of them.
     """
     size = rule.top_n + _SPARE_ROWS
-    head = materialize(scored.orderBy(F.desc_nulls_last(rule.distance)).limit(size))
+    head = materialize(top_rows(scored, size, F.desc_nulls_last(rule.distance)))
     distances = largest(head, rule.distance, size)
     threshold = min(distances[: rule.top_n], default=None)
     flagged = head.where(rule.flags(threshold))

@@ -1,9 +1,9 @@
 """Vectors held ready for the many passes of K-means.
 
-The vectors are packed where they lie, without a shuffle, into cached blocks in which equal vectors
-are one weighted point. A pass sends centres out and gets per-cluster totals back, for any number
-of models at once, so a crowded cluster or a flood of equal rows loads no task more than another.
-Blocks that are lost with an executor are rebuilt from the source.
+The vectors are packed once into compressed blocks, in which equal vectors are one weighted point.
+A pass sends centres out and gets per-cluster totals back, for any number of models at once, so a
+crowded cluster or a flood of equal rows loads no task more than another. The blocks are cached on
+top of a checkpoint, from which those that are lost with an executor are read again.
 """
 
 from __future__ import annotations
@@ -14,20 +14,32 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from farflung.frames import cached, partition_count, spread
+from farflung.frames import cached, partition_count
 from farflung.kernels import blocks
-from farflung.kernels.arrow import as_matrix
 from farflung.kernels.blocks import LEADING_TOTALS, Centres
 from farflung.kernels.geometry import Scale
-from farflung.operators.nearest import check_size
+from farflung.kernels.reading import PointReader
+from farflung.operators.nearest import Vectors, check_size
 from farflung.operators.ranking import largest
+from farflung.workspace import materialize
 
 # Up to this many numbers (32 MB), the partitions' totals are fetched without being added up first.
 MAX_UNREDUCED_VALUES = 1 << 22
 
+# Between these numbers of rows per core, evening out the partitions pays for its shuffle.
+_MIN_ROWS_PER_TASK = 5_000
+_MAX_ROWS_TO_BALANCE = 2_000_000
+
+_VECTOR = ArrayType(DoubleType())
+_BLOCKS = "group bigint, n_points bigint, n_bytes bigint, payload binary"
+_DRAWN = StructType().add("model", "long").add("point", _VECTOR)
+_TOTALS = StructType().add("model", "long").add("cluster", "long").add("totals", _VECTOR)
+_NEAR_TOTALS = StructType([*_TOTALS]).add("sq_dist", "double")
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -77,7 +89,7 @@ class Points:
             return []
         check_size([model.coordinates for model in models])
         kernel = partial(blocks.tally, models=models, scale=self.scale, measure=measure)
-        totals = self.blocks.mapInArrow(kernel, blocks.TOTALS_SCHEMA)
+        totals = self.blocks.mapInArrow(kernel, _TOTALS)
         n_clusters = sum(len(model.coordinates) for model in models)
         if self.n_partitions * n_clusters * (LEADING_TOTALS + self.width) > MAX_UNREDUCED_VALUES:
             totals = self._reduce(totals)
@@ -93,8 +105,7 @@ class Points:
         kernel = partial(
             blocks.tally_near, centres=centres, scale=self.scale, top_n=top_n, margin=margin
         )
-        schema = f"{blocks.TOTALS_SCHEMA}, sq_dist double"
-        with cached(self.blocks.mapInArrow(kernel, schema)) as totals:
+        with cached(self.blocks.mapInArrow(kernel, _NEAR_TOTALS)) as totals:
             sq_dist, copies = F.col("sq_dist"), F.expr(f"int(least(totals[0], {top_n}))")
             repeated = F.explode(F.array_repeat(sq_dist, copies)).alias("sq_dist")
             threshold = min(largest(totals.select(repeated), "sq_dist", top_n), default=0.0)
@@ -110,8 +121,8 @@ class Points:
         """
         check_size([model.coordinates for model in models])
         kernel = partial(blocks.draw, models=models, scale=self.scale, rates=rates, seeds=seeds)
-        drawn = self.blocks.mapInArrow(kernel, blocks.DRAWN_SCHEMA).toArrow()
-        points = as_matrix(drawn["point"].combine_chunks(), self.width)
+        drawn = self.blocks.mapInArrow(kernel, _DRAWN).toArrow()
+        points = PointReader(self.width).points(drawn["point"].combine_chunks())
         owners = drawn["model"].to_numpy()
         return [np.unique(points[owners == number], axis=0) for number in range(len(models))]
 
@@ -122,7 +133,7 @@ class Points:
     def _fetch(self, totals: DataFrame, models: Sequence[np.ndarray]) -> list[Tally]:
         fetched = totals.toArrow()
         owners, clusters = fetched["model"].to_numpy(), fetched["cluster"].to_numpy()
-        values = as_matrix(fetched["totals"].combine_chunks(), LEADING_TOTALS + self.width)
+        values = PointReader(LEADING_TOTALS + self.width).points(fetched["totals"].combine_chunks())
         tallies = []
         for number, centres in enumerate(models):
             table = np.zeros((len(centres), values.shape[1]))
@@ -134,17 +145,29 @@ class Points:
 
 
 @contextmanager
-def packed_points(
-    rows: DataFrame, vector: Column, width: int, scale: Scale = 1.0, group: str | None = None
-) -> Iterator[Points]:
-    """Hold the finite vectors of ``rows`` as ``Points`` for the length of a ``with`` block.
+def packed_points(rows: DataFrame, vectors: Vectors, group: str | None = None) -> Iterator[Points]:
+    """Hold the ``vectors`` of ``rows`` as ``Points`` for the length of a ``with`` block.
 
-    An integer column ``group`` splits them into parts with models of their own; without it all
-    points are in group 0.
+    They are packed where they lie, without a shuffle. An integer column ``group`` splits them into
+    parts with models of their own; without it all points are in group 0.
     """
     key = F.col(group) if group else F.lit(0)
-    vectors = spread(rows.select(key.cast("bigint").alias("group"), vector.alias("vector")))
+    keyed = rows.select(key.cast("bigint").alias("group"), vectors.column.alias("vector"))
     if group:
-        vectors = vectors.sortWithinPartitions("group")
-    with cached(vectors.mapInArrow(partial(blocks.pack, width=width), blocks.BLOCK_SCHEMA)) as packed:
-        yield Points(packed, width, scale, partition_count(packed))
+        keyed = keyed.sortWithinPartitions("group")
+    reader = vectors.reader
+    packed = materialize(keyed.mapInArrow(partial(blocks.pack, reader=reader), _BLOCKS))
+    with cached(packed):
+        yield Points(packed, reader.width, reader.scale, partition_count(packed))
+
+
+def balanced(rows: DataFrame, n_rows: int | None) -> DataFrame:
+    """Deal a table of at most ``n_rows`` out evenly, if it is known to be small for the cluster.
+
+    Such a table has about as many file splits as there are cores, or fewer, and every pass would
+    wait for the largest. A large table has enough splits to even out by itself.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if n_rows is None or n_rows > cores * _MAX_ROWS_TO_BALANCE:
+        return rows
+    return rows.repartition(min(cores, n_rows // _MIN_ROWS_PER_TASK + 1))

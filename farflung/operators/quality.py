@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from farflung.functions.columns import constant
 from farflung.operators.models import CentreSet, assign_to_sets
-from farflung.operators.nearest import separation
 from farflung.operators.ranking import with_running_weight
 
 
@@ -77,17 +76,17 @@ def silhouettes(rows: DataFrame, sets: Sequence[CentreSet]) -> list[tuple[int, f
     Under squared distance a cluster's size, mean and variance stand in for all its rows. So two
     passes give the exact score of all sets, with no pairs of rows. It is None below two clusters.
     """
-    spec = sets[0].space.spec
-    shapes = _cluster_shapes(rows, sets)
-    found, scores = {}, {}
+    space, shapes = sets[0].space, _cluster_shapes(rows, sets)
+    separations, scores = {}, {}
     for number, (centre_set, clusters) in enumerate(zip(sets, shapes)):
         if len(clusters) > 1:
             _, used, sizes, means, variances = map(np.array, zip(*clusters))
-            centres, scale = centre_set.centres[used], centre_set.space.factors
-            found[f"set_{number}"] = separation(spec.numbers(), centres, means, variances, scale)
+            separation = space.raw_vectors().separation(centre_set.centres[used], means, variances)
+            separations[f"set_{number}"] = separation
             scores[number] = F.avg(_silhouette(F.col(f"set_{number}"), sizes))
     if scores:
-        scores = dict(zip(scores, spec.usable(rows).withColumns(found).agg(*scores.values()).first()))
+        compared = space.spec.usable(rows).withColumns(separations)
+        scores = dict(zip(scores, compared.agg(*scores.values()).first()))
     return [(len(clusters), scores.get(number)) for number, clusters in enumerate(shapes)]
 
 

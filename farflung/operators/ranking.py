@@ -6,19 +6,24 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farflung.frames import broadcast_if_small
 from farflung.workspace import materialize
 
+# The tops of all tasks meet in one place, so their number must not grow with the table.
+_MAX_HEAPS = 20_000
 
-def largest(rows: DataFrame, column: str, n: int) -> list[float]:
-    """Return the ``n`` largest non-null values, repeats included, in falling order.
 
-    Each task keeps a heap of ``n`` values; nothing is shuffled.
-    """
-    top = rows.select(column).orderBy(F.desc_nulls_last(column)).limit(n)
+def top_rows(rows: DataFrame, n: int, *order: Column) -> DataFrame:
+    """Return the first ``n`` rows in ``order``. Each task keeps a heap; no table is sorted."""
+    return rows.coalesce(_MAX_HEAPS).orderBy(*order).limit(n)
+
+
+def largest(rows: DataFrame, column: str, n: int) -> list[float]:
+    """Return the ``n`` largest non-null values, repeats included, in falling order."""
+    top = top_rows(rows.select(column), n, F.desc_nulls_last(column))
     return [value for (value,) in top.collect() if value is not None]
 
 
@@ -42,9 +47,8 @@ def with_running_weight(
     totals = ranged.groupBy(*keys).agg(F.sum(weight).alias("total"))
     group = Window.partitionBy(*by)
     offset = F.sum("total").over(group.orderBy("value_range")) - F.col("total")
-    offsets = materialize(
-        totals.select(*keys, offset.alias("offset"), F.sum("total").over(group).alias("weight_total"))
-    )
+    overall = F.sum("total").over(group).alias("weight_total")
+    offsets = materialize(totals.select(*keys, offset.alias("offset"), overall))
 
     in_range = Window.partitionBy(*keys).orderBy(value)
     tied = F.sum(weight).over(in_range.rangeBetween(Window.currentRow, Window.currentRow))

@@ -13,11 +13,10 @@ from typing import NamedTuple
 import numpy as np
 
 from farflung.kernels.blocks import Centres
-from farflung.kernels.geometry import Block, squared_distances
+from farflung.kernels.geometry import Block
 from farflung.operators.points import Points
 
-# A pass draws about 2k candidates, and drawing stops at 2.5k, so a pool stays below about 5k.
-POOL_FACTOR = 5
+# A pass draws up to about 2k candidates, and drawing stops once there are 2.5k.
 _DRAWN_PER_CENTRE = 2
 _ENOUGH_PER_CENTRE = 2.5
 _SMALLEST_K = 16
@@ -38,6 +37,7 @@ class Pool:
 
     def __init__(self, candidates: Block, weights: np.ndarray):
         self._candidates = candidates
+        self._scaled = candidates.points * candidates.scale
         self._weights = weights.astype(float)
         self._distances_from = lru_cache(_CACHED_DISTANCES // len(weights))(self._measure_from)
 
@@ -65,8 +65,8 @@ class Pool:
         return float(sq_dists @ self._weights), chosen
 
     def _measure_from(self, index: int) -> np.ndarray:
-        points = self._candidates.points
-        return squared_distances(points, points[index], self._candidates.scale)
+        differences = self._scaled - self._scaled[index]
+        return np.einsum("ij,ij->i", differences, differences)
 
 
 def _draw(weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
@@ -74,6 +74,11 @@ def _draw(weights: np.ndarray, count: int, random: np.random.Generator) -> np.nd
     return running[:-1].searchsorted(random.random(count) * running[-1], side="right")
 
 
+def pool_size(k: int) -> int:
+    """Return how many candidates to make room for, with a margin for the luck of the draw."""
+    return 6 * max(k, _SMALLEST_K)
+
+
 def draw_pools(points: Points, largest_k: Mapping[PoolKey, int]) -> dict[PoolKey, Pool]:
     """Draw all pools in shared passes. A group without points gets none."""
     wanted = {key: max(k, _SMALLEST_K) for key, k in largest_k.items()}
@@ -90,7 +95,9 @@ def draw_pools(points: Points, largest_k: Mapping[PoolKey, int]) -> dict[PoolKey
         }
         if not growing:
             break
-        rates = [_DRAWN_PER_CENTRE * wanted[key] / tallies[key].sq_dist_sums.sum() for key in growing]
+        rates = [
+            _DRAWN_PER_CENTRE * wanted[key] / tallies[key].sq_dist_sums.sum() for key in growing
+        ]
         drawn = points.draw(list(growing.values()), rates, [(key.seed, step) for key in growing])
         growing = {
             key: Centres(np.vstack([model.coordinates, new]), key.group)

@@ -19,7 +19,7 @@ def moments(rows: DataFrame, vector: Column, by: Sequence[str] = ()) -> DataFram
     Works on streams too.
     """
     value = shifted = F.col("value")
-    # Dates and codes are huge next to their spread; measuring from one of the rows keeps the digits.
+    # Dates and codes are huge next to their spread; measuring from one row keeps the digits.
     if not rows.isStreaming and (pivot := rows.select(vector).first()):
         shifted = value - constant(pivot[0])[F.col("position")]
 
@@ -53,5 +53,6 @@ def moments(rows: DataFrame, vector: Column, by: Sequence[str] = ()) -> DataFram
 
 def name_features(statistics: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the ``feature`` name to ``moments``, with a row for each even if nothing was counted."""
-    features = small_frame(statistics.sparkSession, enumerate(names), "position int, feature string")
+    spark = statistics.sparkSession
+    features = small_frame(spark, enumerate(names), "position int, feature string")
     return features.join(statistics, "position", "left").fillna(0, ["n_rows"])

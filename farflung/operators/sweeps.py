@@ -53,10 +53,10 @@ def resume_sweep(
 
     with scaled_points(rows, space) as points:
         for run_no, start in enumerate(range(0, len(missing), fits_per_run), first_run):
-            for fit in fit_as_finished(points, missing[start : start + fits_per_run]):
-                (tally,) = measure(points, [fit])
-                result = (fit.settings.k, run_no, tally.n_rows, tally.cost, fit.centres.tolist())
-                results.put(f"k-{fit.settings.k}", small_frame(spark, [result], _STORED_FIT))
+            for ended in fit_as_finished(points, missing[start : start + fits_per_run]):
+                for fit, tally in zip(ended, measure(points, ended)):
+                    row = fit.settings.k, run_no, tally.n_rows, tally.cost, fit.centres.tolist()
+                    results.put(f"k-{fit.settings.k}", small_frame(spark, [row], _STORED_FIT))
     return results.read(_STORED_FIT).where(F.col("k").isin([one.k for one in settings]))
 
 
@@ -68,10 +68,13 @@ def list_fits(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
 
 def assign_to_fits(rows: DataFrame, space: FeatureSpace, fits: Sequence[Fit]) -> DataFrame:
     """Repeat each usable row per fit, as ``model``, with its ``cluster`` and ``sq_dist``."""
-    return assign_to_each(space.spec.usable(rows), space.vector(), [fit.centres for fit in fits])
+    centres = [fit.centres for fit in fits]
+    return assign_to_each(space.spec.usable(rows), space.scaled_vectors(), centres)
 
 
-def count_labels(rows: DataFrame, space: FeatureSpace, fits: Sequence[Fit], label: str) -> DataFrame:
+def count_labels(
+    rows: DataFrame, space: FeatureSpace, fits: Sequence[Fit], label: str
+) -> DataFrame:
     """Count, in one pass, the labelled rows per ``model``, ``cluster`` and label."""
     assigned = assign_to_fits(rows.dropna(subset=label), space, fits)
     return materialize(count_rows(assigned, "model", "cluster", label))
@@ -80,7 +83,7 @@ def count_labels(rows: DataFrame, space: FeatureSpace, fits: Sequence[Fit], labe
 def count_hits(
     rows: DataFrame, space: FeatureSpace, fits: Sequence[Fit], rule: Rule, is_hit: Column
 ) -> DataFrame:
-    """Apply ``rule`` under each ``model`` and give its ``threshold``, ``n_flagged`` and ``n_hits``."""
+    """Apply ``rule`` per ``model`` and give its ``threshold``, ``n_flagged`` and ``n_hits``."""
     assigned = assign_to_fits(rows, space, fits).withColumn("dist", F.sqrt("sq_dist"))
     scored = assigned.select("model", rule.distance, is_hit.alias("is_hit"))
     return (

@@ -11,14 +11,7 @@ from pyspark.sql import functions as F
 from farflung.frames import small_frame, spread
 from farflung.functions.columns import constant
 from farflung.operators import spark_ml
-from farflung.operators.kmeans import (
-    DEFAULT_SEED,
-    Fit,
-    converge,
-    cost_curve,
-    measure,
-    trimmed_centres,
-)
+from farflung.operators.kmeans import DEFAULT_SEED, cost_curve, measure, refine, trimmed_centres
 from farflung.operators.models import ClusterModel
 from farflung.operators.outliers import Rule, flag_farthest
 from farflung.plans.detection import centres_column
@@ -78,7 +71,8 @@ def conn_ml_model_fit_and_save(
 
 
 def _describe_clusters(assigned: DataFrame, centres: list[list[float]]) -> DataFrame:
-    listed = small_frame(assigned.sparkSession, enumerate(centres), "cluster int, centre array<double>")
+    spark = assigned.sparkSession
+    listed = small_frame(spark, enumerate(centres), "cluster int, centre array<double>")
     totals = assigned.groupBy("cluster").agg(
         F.count("*").alias("n_rows"), F.sum("sq_dist").alias("sum_sq_dist")
     )
@@ -106,7 +100,7 @@ def fact_kmeans_warm_start(spark: SparkSession, tables: Tables) -> DataFrame:
     history = History.of_facts(spark, tables)
     live = history.live
     with live.points(history.rows) as points:
-        (fit,) = converge(points, [Fit(LONG_FIT.with_k(len(live.ids)), live.centres)])
+        fit = refine(points, live.centres, LONG_FIT)
         (tally,) = measure(points, [fit])
     centres = zip(live.ids, fit.centres.tolist(), tally.sizes.tolist())
     refined = small_frame(spark, centres, "centre_id bigint, centre array<double>, n_rows bigint")
@@ -120,7 +114,7 @@ def conn_kmeans_cost_by_round(
     history = History.of_connections(spark, tables)
     with history.live.points(history.rows) as points:
         curve = cost_curve(points, history.live.centres, iterations)
-    costs = ((number, tally.n_rows, tally.cost) for number, tally in enumerate(curve) if tally.n_rows)
+    costs = ((step, tally.n_rows, tally.cost) for step, tally in enumerate(curve) if tally.n_rows)
     return small_frame(spark, costs, "round_no int, n_rows bigint, cost double")
 
 

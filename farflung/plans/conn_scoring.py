@@ -49,7 +49,8 @@ def conn_cluster_label_counts(spark: SparkSession, tables: Tables) -> DataFrame:
 def conn_cluster_entropy(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show which labels each live cluster holds and, by their entropy, how mixed it is."""
     history = History.of_connections(spark, tables)
-    counts = count_rows(history.live.assign(history.rows.dropna(subset="label")), "centre_id", "label")
+    labelled = history.live.assign(history.rows.dropna(subset="label"))
+    counts = count_rows(labelled, "centre_id", "label")
     by_label = F.sort_array(F.collect_list(F.struct("label", "n_rows")))
     return (
         with_information(counts, "centre_id")
@@ -153,9 +154,13 @@ def conn_feed_label_confusion(spark: SparkSession, tables: Tables) -> DataFrame:
         .groupBy("centre_id")
         .agg(F.min_by("label", F.struct(-F.col("n_rows"), "label")).alias("predicted_label"))
     )
-    feed = _once_each(history.live.assign(read_table(spark, tables, "conn_feed")), "centre_id", "label")
-    named = count_rows(feed, "centre_id", "label").join(names, "centre_id", "left")
-    return sum_counts(named, "label", "predicted_label")
+    return (
+        history.live.assign(read_table(spark, tables, "conn_feed"))
+        .transform(_once_each, "centre_id", "label")
+        .transform(count_rows, "centre_id", "label")
+        .join(names, "centre_id", "left")
+        .transform(sum_counts, "label", "predicted_label")
+    )
 
 
 def conn_feed_cluster_drift(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farflung.frames import cached
+from farflung.frames import cached, spread
 from farflung.functions.columns import matrix, on_first_row
+from farflung.kernels.reading import PointReader
 from farflung.operators.detector import Detector
 from farflung.operators.features import FeatureSpec, Scaling
 from farflung.operators.grouped import cluster_per_group, scale_per_group
 from farflung.operators.kmeans import DEFAULT_SEED, KMeans, suggested_k
 from farflung.operators.models import ClusterModel
+from farflung.operators.nearest import Vectors
 from farflung.operators.outliers import flag_farthest, flag_farthest_per_group
 from farflung.plans.inputs import parsed_connections, parsed_facts
 from farflung.plans.presets import (
@@ -36,19 +38,29 @@ from farflung.workspace import new_folder
 
 
 def fact_outlier_job(
-    spark: SparkSession, tables: Tables, *, k: int = 240, top_n: int = TOP_N, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    k: int = 240,
+    top_n: int = TOP_N,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Go from raw transaction files to the transactions farthest from their cluster centres."""
-    settings = LONG_FIT.with_k(k, seed)
-    return _flag_records(parsed_facts(spark, tables), FACTS, FACT_SCALED, settings, top_n)
+    parsed = parsed_facts(spark, tables)
+    return _flag_records(parsed, FACTS, FACT_SCALED, LONG_FIT.with_k(k, seed), top_n)
 
 
 def conn_outlier_job(
-    spark: SparkSession, tables: Tables, *, k: int = 180, top_n: int = TOP_N, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    k: int = 180,
+    top_n: int = TOP_N,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Go from raw capture files to the connections farthest from their cluster centres."""
-    settings = LONG_FIT.with_k(k, seed)
-    return _flag_records(parsed_connections(spark, tables), CONNECTIONS, CONN_ENCODED, settings, top_n)
+    parsed = parsed_connections(spark, tables)
+    return _flag_records(parsed, CONNECTIONS, CONN_ENCODED, LONG_FIT.with_k(k, seed), top_n)
 
 
 def _flag_records(
@@ -79,7 +91,8 @@ def line_outlier_job(
     rule = strictly_beyond(top_n)
     with cached(parsed_connections(spark, tables).drop("file_name", "label")) as rows:
         model = ClusterModel.fit(rows, CONN_FULL_ZSCORES.fit(rows), MULTI_START_FIT.with_k(k, seed))
-        outliers = flag_farthest(model.assign(rows).select("line_id", "line", "cluster", "dist"), rule)
+        scored = model.assign(rows).select("line_id", "line", "cluster", "dist")
+        outliers = flag_farthest(scored, rule)
     Detector(model, rule, outliers.threshold).save(spark, folder or new_folder(spark, "detector"))
     report("Flagged lines", outliers.rows.orderBy(F.desc("dist")).select("line"), 10)
     centres = centres_column(outliers.rows, "line_id", model)
@@ -117,16 +130,22 @@ def conn_detector_on_new_data(
 
 
 def fact_weekly_outliers(
-    spark: SparkSession, tables: Tables, *, k: int = 240, top_n: int = TOP_N, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    k: int = 240,
+    top_n: int = TOP_N,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Flag the farthest transactions of every week, by that week's own scaling and clusters.
 
     A week's lowest flagged ``fact_id`` carries its centres.
     """
-    rows = FACT_SCALED.usable(read_table(spark, tables, "trans_facts"))
+    rows = spread(FACT_SCALED.usable(read_table(spark, tables, "trans_facts")))
     width, settings = len(FACTS.features), LONG_FIT.with_k(k, seed)
     scaled = scale_per_group(rows, FACT_SCALED.numbers(), width, "wk_id")
-    assigned, centres = cluster_per_group(scaled, F.col("scaled"), width, "wk_id", settings)
+    vectors = Vectors(F.col("scaled"), PointReader(width))
+    assigned, centres = cluster_per_group(scaled, vectors, "wk_id", settings)
     scored = assigned.select("fact_id", "wk_id", "label", "cluster", "sq_dist")
     flagged = flag_farthest_per_group(scored, at_or_beyond(top_n), "wk_id")
 
@@ -144,7 +163,8 @@ def embedding_outliers(
 ) -> DataFrame:
     """Flag the farthest rows of a table of embeddings, with k by the square-root rule of thumb."""
     rows = read_table(spark, tables, "embeddings")
-    space = FeatureSpec(("embedding",), Scaling.UNIT_DEVIATION, arrays={"embedding": width}).fit(rows)
+    spec = FeatureSpec(("embedding",), Scaling.UNIT_DEVIATION, arrays={"embedding": width})
+    space = spec.fit(rows)
     model = ClusterModel.fit(rows, space, LONG_FIT.with_k(max(suggested_k(space.n_rows), 1), seed))
     scored = model.assign(rows).select("vec_id", "label", "cluster", "sq_dist")
     flagged = flag_farthest(scored, at_or_beyond(top_n)).rows

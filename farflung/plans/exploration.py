@@ -83,7 +83,7 @@ def conn_projection_job(
     directions = random_directions(len(CONNECTIONS.numeric), 3, seed)
     return sample.select(
         "cluster",
-        *project(CONNECTIONS.numeric, directions, "xyz"),
+        *project(CONN_RAW.numbers(), directions, "xyz"),
         CONN_RAW.numbers().alias("features"),
         "centre",
         matrix(directions).alias("matrix"),
@@ -97,7 +97,8 @@ def _clustered_sample(
     rows = parsed_connections(spark, tables)
     model = ClusterModel.fit(rows, CONN_RAW.fit(rows), settings)
     sample = model.assign(rows.where(in_sample("line_id", probability, settings.seed)))
-    return materialize(sample.select("cluster", *CONNECTIONS.numeric)).select("*", _own_centre(model))
+    sample = materialize(sample.select("cluster", *CONNECTIONS.numeric))
+    return sample.select("*", _own_centre(model))
 
 
 def _own_centre(model: ClusterModel) -> Column:

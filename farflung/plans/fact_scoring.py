@@ -91,7 +91,8 @@ def fact_outliers_per_cluster(
     spark: SparkSession, tables: Tables, *, one_in: int = 1000
 ) -> DataFrame:
     """Flag the farthest 0.1% of each cluster, so wide clusters hide no outliers of tight ones."""
-    flagged = flag_farthest_share(fact_nearest_centre(spark, tables), "sq_dist", "centre_id", one_in)
+    scored = fact_nearest_centre(spark, tables)
+    flagged = flag_farthest_share(scored, "sq_dist", "centre_id", one_in)
     cluster_rows = F.col("group_rows").alias("cluster_rows")
     return flagged.select("fact_id", "centre_id", "sq_dist", "threshold", cluster_rows)
 
@@ -103,10 +104,13 @@ def fact_approx_top_percent(
     return flag_above_quantile(fact_nearest_centre(spark, tables), "sq_dist", quantile)
 
 
-def fact_detector_agreement(spark: SparkSession, tables: Tables, *, top_n: int = TOP_N) -> DataFrame:
+def fact_detector_agreement(
+    spark: SparkSession, tables: Tables, *, top_n: int = TOP_N
+) -> DataFrame:
     """List which sets of centres flag each transaction; those that all flag are the surest."""
     history = History.of_facts(spark, tables)
-    scored = assign_to_sets(history.rows, history.sets).select("fact_id", "label", "model", "sq_dist")
+    assigned = assign_to_sets(history.rows, history.sets)
+    scored = assigned.select("fact_id", "label", "model", "sq_dist")
     set_name = constant([one.name for one in history.sets], "array<string>")[F.col("model")]
     return (
         flag_farthest_per_group(scored, at_or_beyond(top_n), "model")
@@ -122,7 +126,8 @@ def fact_detector_precision_recall(
 ) -> DataFrame:
     """Show how precision and recall of wrong bookings trade off as more rows are flagged."""
     history = History.of_facts(spark, tables)
-    outliers = flag_farthest(history.assigned().select("label", "sq_dist"), at_or_beyond(max(top_ns)))
+    scored = history.assigned().select("label", "sq_dist")
+    outliers = flag_farthest(scored, at_or_beyond(max(top_ns)))
     levels = [
         {"top_n": top_n, "threshold": min(outliers.top_distances[:top_n], default=None)}
         for top_n in sorted(set(top_ns))

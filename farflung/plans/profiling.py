@@ -27,19 +27,20 @@ def label_counts(spark: SparkSession, tables: Tables) -> DataFrame:
         )
         for name in ("trans_facts", "net_connections")
     )
-    by_count = Window.partitionBy("source_table").orderBy(F.desc("n_rows"), F.asc_nulls_last("label"))
-    ranked = {"share": share_of("source_table"), "count_rank": F.row_number().over(by_count)}
+    by_count = F.desc("n_rows"), F.asc_nulls_last("label")
+    rank = F.row_number().over(Window.partitionBy("source_table").orderBy(*by_count))
+    ranked = {"share": share_of("source_table"), "count_rank": rank}
     return facts.union(connections).withColumns(ranked)
 
 
 def attack_category_rollup(spark: SparkSession, tables: Tables) -> DataFrame:
     """Roll connection labels up to attack categories; those the lookup lacks are ``unlisted``."""
-    counts = count_rows(read_table(spark, tables, "net_connections"), "label")
+    rows = read_table(spark, tables, "net_connections")
     return (
-        with_category(counts, read_table(spark, tables, "attack_types"))
+        with_category(count_rows(rows, "label"), read_table(spark, tables, "attack_types"))
         .groupBy("category")
         .agg(F.sum("n_rows").alias("n_rows"), F.count_distinct("attack").alias("n_labels"))
-        .withColumn("share", share_of())
+        .withColumn("share", F.col("n_rows") / rows.agg(F.count("*")).scalar())
     )
 
 
@@ -50,7 +51,7 @@ def conn_column_stats(spark: SparkSession, tables: Tables) -> DataFrame:
     """
     rows = read_table(spark, tables, "net_connections")
     bad_values = (
-        rows.where(~CONN_RAW.is_usable().eqNullSafe(True))
+        rows.where(~CONN_RAW.is_usable(rows).eqNullSafe(True))
         .select(F.posexplode(CONN_RAW.numbers()).alias("position", "value"))
         .groupBy("position")
         .agg((F.count("*") - F.count_if(F.expr(finite_sql("value")))).alias("n_bad"))
@@ -75,7 +76,8 @@ def conn_row_sample(
     spark: SparkSession, tables: Tables, *, probability: float = 0.05, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Draw a repeatable random sample of the loaded connections for inspection."""
-    return read_table(spark, tables, "net_connections").where(in_sample("conn_id", probability, seed))
+    rows = read_table(spark, tables, "net_connections")
+    return rows.where(in_sample("conn_id", probability, seed))
 
 
 def conn_approx_distinct_vectors(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -185,11 +185,12 @@ def _by_distance(
     with cached(rows.select(*spec.columns)) as features:
         results = cost_sweep(features, spec.fit(features), list(names))
     scores = (
-        (names[fit.settings], fit.settings.k, t.n_rows, t.cost, t.mean_dist, fit.centres.tolist())
-        for fit, t in results
+        (names[fit.settings], fit.settings.k, tally.n_rows, tally.cost, tally.mean_dist)
+        + (fit.centres.tolist(),)
+        for fit, tally in results
     )
-    schema = f"setting string, k int, n_rows bigint, cost double, mean_dist double, {CENTRES_COLUMN}"
-    return small_frame(rows.sparkSession, scores, schema)
+    columns = "setting string, k int, n_rows bigint, cost double, mean_dist double"
+    return small_frame(rows.sparkSession, scores, f"{columns}, {CENTRES_COLUMN}")
 
 
 def _by_entropy(
@@ -207,4 +208,5 @@ def _by_entropy(
     if inspect_k:
         inspected = by_k.where(F.col("k") == inspect_k).select("cluster", "label", "n_rows")
         report(f"Labels per cluster at k={inspect_k}", inspected.orderBy("cluster", "label"), 1000)
-    return weighted_entropy(counts).join(listed, "model").select("k", "n_rows", "entropy", "centres")
+    scores = weighted_entropy(counts).join(listed, "model")
+    return scores.select("k", "n_rows", "entropy", "centres")

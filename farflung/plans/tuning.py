@@ -137,7 +137,8 @@ def fact_choose_k_and_detect(
     fits = [fit for fit, _ in results]
     entropies = weighted_entropy(count_labels(rows, space, fits, "label"))
     entropy = dict(entropies.select("model", "entropy").collect())
-    hits = dict(count_hits(rows, space, fits, rule, _is_wrong()).select("model", "n_hits").collect())
+    flagged = count_hits(rows, space, fits, rule, _is_wrong())
+    hits = dict(flagged.select("model", "n_hits").collect())
     curves = [
         (fit.settings.k, tally.cost, entropy.get(number, 0.0), hits[number])
         for number, (fit, tally) in enumerate(results)

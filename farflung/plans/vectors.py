@@ -117,6 +117,6 @@ def conn_random_projection(
     return rows.select(
         "conn_id",
         "label",
-        *project(CONNECTIONS.numeric, directions, "xyz"),
+        *project(CONN_RAW.numbers(), directions, "xyz"),
         on_first_row(rows, "conn_id", matrix(directions)).alias("matrix"),
     )

@@ -8,15 +8,18 @@ from pyspark.sql import SparkSession
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # The JVM never compiles a longer method, so very wide tables are better off without fusing.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(name: str = "farflung", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; the master and resources come from ``settings`` or ``spark-submit``.
 
     No job depends on these defaults for its result, so any other session works as well.
     """
-    return SparkSession.builder.appName(name).config(map=_DEFAULTS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})})
+    return builder.getOrCreate()

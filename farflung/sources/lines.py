@@ -32,25 +32,23 @@ _SHORT_NUMBERS = {
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as a table of lines: ``line_id``, ``file_name`` and ``line``."""
-    lines = _with_file_name(spark.read.text(path))
+    lines = with_file_name(spark.read.text(path))
     return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
 
 
-def stream_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Stream the ``file_name`` and ``line`` of the text files that land in a folder."""
-    return _with_file_name(spark.readStream.text(path))
-
-
-def _with_file_name(text: DataFrame) -> DataFrame:
-    return text.select("_metadata.file_name", F.col("value").alias("line"))
+def with_file_name(text: DataFrame) -> DataFrame:
+    """Give the ``file_name`` and ``line`` of text files that are being read or streamed."""
+    # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Keep the well-formed lines and add their fields as typed columns."""
-    # The one-element explode keeps later filters from repeating the split for every column.
+    # Later filters cannot be pushed through the explode, to split again or cast unchecked fields.
     fields = F.explode(F.array(_fields(layout))).alias("fields")
     typed = [
-        f"try_cast(get(fields, {position}) AS {sql_type}) AS {quoted(name)}"
+        f"cast(get(fields, {position}) AS {sql_type}) AS {quoted(name)}"
         for position, (name, sql_type) in enumerate(layout.types.items())
     ]
     split = lines.where(is_well_formed(layout)).select("*", fields)

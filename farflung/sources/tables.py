@@ -8,7 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farflung.sources.lines import read_text_lines, stream_text_lines
+from farflung.sources.lines import read_text_lines, with_file_name
+
+# A backlog is worked off in batches of this size, so that a failure costs one of them at most.
+_BATCH_BYTES = 64 << 30
 
 
 @dataclass(frozen=True)
@@ -41,8 +44,9 @@ def stream_table(spark: SparkSession, tables: Tables, name: str) -> DataFrame:
     """Return the table called ``name`` as a stream of its present and future files."""
     if isinstance(tables, Mapping):
         return tables[name]
+    reader = spark.readStream.option("maxBytesPerTrigger", _BATCH_BYTES)
     if isinstance(tables, TextFiles):
-        return stream_text_lines(spark, tables.path_of(name))
+        return with_file_name(reader.text(tables.path_of(name)))
     schema = read_table(spark, tables, name).schema
     # A stream cannot start from the path of a single file, but a pattern matches file or folder.
-    return spark.readStream.schema(schema).parquet(f"{tables}/{{{name}.parquet}}")
+    return reader.schema(schema).parquet(f"{tables}/{{{name}.parquet}}")

@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farflung.functions.columns import time_slot
+from farflung.operators.ranking import top_rows
 from farflung.operators.revisions import latest_revisions, upsert
 from farflung.plans.inputs import History
 from farflung.plans.presets import TOP_N, at_or_beyond, strictly_beyond
 from farflung.sources.layouts import FACTS
 from farflung.sources.tables import Tables, stream_table
+from farflung.streaming.copies import drop_copies
 from farflung.streaming.running import append_to_table, keep_aggregate, keep_current
 from farflung.workspace import new_folder
 
@@ -72,11 +74,9 @@ def stream_alert_bursts(
 
 def _connection_alerts(spark: SparkSession, tables: Tables, top_n: int) -> DataFrame:
     detector = History.of_connections(spark, tables).detector(strictly_beyond(top_n))
-    return (
-        detector.outliers(stream_table(spark, tables, "conn_feed"))
-        .select("conn_id", "seen_at", "service", "centre_id", "dist", "threshold")
-        .dropDuplicates(["conn_id"])
-    )
+    alerts = detector.outliers(stream_table(spark, tables, "conn_feed"))
+    narrow = alerts.select("conn_id", "seen_at", "service", "centre_id", "dist", "threshold")
+    return drop_copies(narrow, "conn_id")
 
 
 def stream_top_outliers(
@@ -89,14 +89,14 @@ def stream_top_outliers(
     farthest_first = [F.desc("dist"), F.asc("conn_id")]
 
     def merge(top: DataFrame | None, batch: DataFrame) -> DataFrame:
-        candidates = batch if top is None else batch.union(top)
-        return candidates.distinct().orderBy(farthest_first).limit(top_n)
+        candidates = batch if top is None else batch.union(top.drop("dist_rank"))
+        rank = F.row_number().over(Window.orderBy(farthest_first)).alias("dist_rank")
+        return top_rows(candidates.distinct(), top_n, *farthest_first).select(rank, "*")
 
     live = History.of_connections(spark, tables).live
     scored = live.assign(stream_table(spark, tables, "conn_feed"))
     narrow = scored.select("conn_id", "service", "centre_id", "dist")
-    top = keep_current(narrow, folder or new_folder(spark, "top-outliers"), merge)
-    return top.select(F.row_number().over(Window.orderBy(farthest_first)).alias("dist_rank"), "*")
+    return keep_current(narrow, folder or new_folder(spark, "top-outliers"), merge)
 
 
 def stream_fact_alert_upsert(
@@ -110,8 +110,9 @@ def stream_fact_alert_upsert(
     detector = History.of_facts(spark, tables).detector(at_or_beyond(top_n))
 
     def merge(alerts: DataFrame | None, changed: DataFrame) -> DataFrame:
-        scored = detector.model.assign(changed, keep_unusable=True)
-        scored = scored.select("fact_id", "revision", "shop_cd", "trans_amt", "centre_id", "sq_dist")
+        scored = detector.model.assign(changed, keep_unusable=True).select(
+            "fact_id", "revision", "shop_cd", "trans_amt", "centre_id", "sq_dist"
+        )
         return upsert(alerts, scored, "fact_id").where(detector.rule.flags(detector.threshold))
 
     feed = stream_table(spark, tables, "fact_feed").select("fact_id", "revision", *FACTS.features)

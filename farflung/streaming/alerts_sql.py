@@ -13,7 +13,8 @@ STREAM_ALERT_BURSTS = f"""
             PARTITION BY service ORDER BY seen_at) AS gap
         FROM ({STREAM_CONN_ALERTS}) WHERE seen_at NOT NULL),
     bursts AS (
-        SELECT *, count(*) FILTER (gap > 600e6) OVER (PARTITION BY service ORDER BY seen_at) AS burst
+        SELECT *,
+               count(*) FILTER (gap > 600e6) OVER (PARTITION BY service ORDER BY seen_at) AS burst
         FROM gaps)
     SELECT service, min(seen_at) AS first_seen, max(seen_at) AS last_seen, count(*) AS n_alerts,
            max(dist) AS max_dist

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from farflung.frames import collect_bounded, small_frame
 from farflung.functions.columns import utc_day
-from farflung.kernels.blocks import Centres
 from farflung.operators.models import CentreSet
 from farflung.operators.quality import count_rows
 from farflung.plans.inputs import History
@@ -57,18 +56,26 @@ def stream_centre_updates(
 
     for day in (day for day in names if not done or day > done):
         rows = filed.where(F.col("sent_day") == day).dropDuplicates(["conn_id"])
-        current, weights = absorb(current, weights, rows)
+        current, weights = _absorb(current, weights, rows)
         states.put(names[day], _as_frame(spark, current, weights))
     return _as_frame(spark, current, weights)
 
 
-def absorb(current: CentreSet, weights: np.ndarray, rows: DataFrame) -> tuple[CentreSet, np.ndarray]:
+def _absorb(
+    current: CentreSet, weights: np.ndarray, rows: DataFrame
+) -> tuple[CentreSet, np.ndarray]:
     """Assign ``rows`` and add them to the weighted means that the centres are."""
-    with current.points(rows) as points:
-        (tally,) = points.tally([Centres(current.centres)], measure=False)
-    grown = weights + tally.sizes
-    pull = (tally.sums - tally.sizes[:, None] * current.centres) / grown[:, None]
-    return replace(current, centres=current.centres + pull), grown
+    totals = (
+        current.assign(rows)
+        .select("cluster", F.posexplode(CONN_RAW.numbers()).alias("position", "value"))
+        .groupBy("cluster", "position")
+        .agg(F.count("*"), F.sum("value"))
+    )
+    centres, grown = current.centres.copy(), weights.copy()
+    for cluster, position, n_rows, total in totals.collect():
+        grown[cluster] = weights[cluster] + n_rows
+        centres[cluster, position] += (total - n_rows * centres[cluster, position]) / grown[cluster]
+    return replace(current, centres=centres), grown
 
 
 def _as_frame(spark: SparkSession, current: CentreSet, weights: np.ndarray) -> DataFrame:

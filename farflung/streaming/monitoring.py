@@ -13,6 +13,7 @@ from farflung.plans.inputs import History
 from farflung.plans.presets import CONN_RAW
 from farflung.sources.layouts import CONNECTIONS
 from farflung.sources.tables import Tables, read_table, stream_table
+from farflung.streaming.copies import drop_copies
 from farflung.streaming.running import keep_aggregate
 from farflung.workspace import materialize, new_folder
 
@@ -26,7 +27,7 @@ def stream_cluster_hourly_stats(
     hourly = (
         live.assign(feed)
         .select("conn_id", utc_hour("seen_at").alias("hour_start"), "centre_id", "dist")
-        .dropDuplicates(["conn_id"])
+        .transform(drop_copies, "conn_id")
         .groupBy("hour_start", "centre_id")
         .agg(
             F.count("*").alias("n_rows"),
@@ -43,9 +44,9 @@ def stream_feature_stats(
 ) -> DataFrame:
     """Keep the running mean, deviation and range of each feature, ready for the next rescaling."""
     feed = CONN_RAW.usable(stream_table(spark, tables, "conn_feed"))
-    once = feed.select("conn_id", *CONNECTIONS.numeric).dropDuplicates(["conn_id"])
+    once = drop_copies(feed.select("conn_id", CONN_RAW.numbers().alias("features")), "conn_id")
     folder = folder or new_folder(spark, "feature-stats")
-    stored = keep_aggregate(moments(once, CONN_RAW.numbers()), folder, "position")
+    stored = keep_aggregate(moments(once, F.col("features")), folder, "position")
     named = name_features(stored, CONNECTIONS.numeric).where(F.col("n_rows") > 0)
     return named.select("feature", "n_rows", "mean", "std_pop", "min_value", "max_value")
 
@@ -63,7 +64,7 @@ def stream_new_categories(
     new_values = (
         category_values(feed, CONNECTIONS.categorical, keep=["conn_id", "seen_at"])
         .join(known, ["column_name", "value"], "left_anti")
-        .dropDuplicates(["conn_id", "column_name"])
+        .transform(drop_copies, "conn_id", "column_name")
         .groupBy("column_name", "value")
         .agg(
             F.count("*").alias("n_rows"),

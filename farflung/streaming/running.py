@@ -48,7 +48,8 @@ def for_each_batch(stream: DataFrame, folder: str, store: Callable[[DataFrame, s
             rows.count()
             store(rows, f"batch-{number:012d}")
 
-    _drain(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(process), folder)
+    writer = stream.writeStream.outputMode("update").foreachBatch(process)
+    _drain(stream.sparkSession, writer, folder)
 
 
 def keep_current(stream: DataFrame, folder: str, merge: Merge) -> DataFrame:

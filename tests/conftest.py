@@ -9,12 +9,12 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session with a time zone off the full hour and small batches, to catch reliance on either."""
+    """A session with an unusual time zone and small batches, to catch reliance on either."""
     session = build_session(
         "farflung-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "1500",

@@ -1,4 +1,4 @@
-"""Small tables full of awkward rows. Every value here, corrupt lines too, is made up for the tests."""
+"""Small tables of awkward rows. Every value, corrupt lines too, is made up for the tests."""
 
 from __future__ import annotations
 
@@ -164,15 +164,18 @@ def awkward() -> Rows:
     ]
     moments = [START + timedelta(minutes=10 * step) for step in range(-30, 30)]
     moments += [START + timedelta(minutes=300, microseconds=1), None]
+    hours = [START + timedelta(hours=step) for step in range(60)]
     conn_feed = [
-        row | {"seen_at": draw.choice(moments), "sent_at": START + timedelta(hours=draw.randrange(60))}
+        row | {"seen_at": draw.choice(moments), "sent_at": draw.choice(hours)}
         for row in numbered("conn_id", arrivals)
     ]
 
     numbers = BAD_NUMBERS + EDGE_NUMBERS
     fact_texts = [as_line(row, FACTS, draw.choice(",;")) for row in facts]
     fact_texts += [
-        as_line(fact(**{name: text}), FACTS) for name in ("trans_qty", "trans_amt") for text in numbers
+        as_line(fact(**{name: text}), FACTS)
+        for name in ("trans_qty", "trans_amt")
+        for text in numbers
     ]
     fact_texts += ["", ",".join(FACTS.columns), as_line(fact(trans_amt="1,5"), FACTS, ";")]
     fact_texts += [as_line(fact(), FACTS) + ending for ending in (",", ";", " ", "\u0085")]

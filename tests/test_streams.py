@@ -80,7 +80,8 @@ def test_failed_batch_is_neither_lost_nor_counted_twice(
 
 def test_corrections_update_and_withdraw_an_alert(spark, datasets, tmp_path):
     landing = Landing(datasets["awkward"], tmp_path, "fact_feed")
-    for revision, amount, open_revisions in [(1, 1e6, [1]), (2, 2e6, [2]), (4, 5, []), (3, 3e6, [])]:
+    steps = [(1, 1e6, [1]), (2, 2e6, [2]), (4, 5, []), (3, 3e6, [])]
+    for revision, amount, open_revisions in steps:
         sent = made_up.fact(fact_id=1, revision=revision, sent_at=made_up.START, trans_amt=amount)
         landing.land([sent])
         result = landing.run(spark, alerts.stream_fact_alert_upsert)
