@@ -6,7 +6,6 @@ plain distances to the centre, and then the sum of each coordinate. Such rows ca
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -32,8 +31,8 @@ class Centres(NamedTuple):
 
 def pack(batches: Batches, reader: PointReader) -> Batches:
     """Turn (group, vector) rows into compressed blocks of distinct points with their counts."""
-    for batch in batches:
-        keys, vectors = batch["group"].to_numpy(), reader.points(batch["vector"])
+    for part in (batch[rows] for batch in batches for rows in reader.portions(len(batch))):
+        keys, vectors = part["group"].to_numpy(), reader.points(part["vector"])
         for key in np.unique(keys):
             as_bytes = vectors[keys == key].view(f"V{vectors.itemsize * reader.width}")
             points, weights = np.unique(as_bytes, return_counts=True)
@@ -86,12 +85,12 @@ def draw(
 ) -> Batches:
     """Per model, keep each row with probability rate times its squared distance to the centres.
 
-    The random numbers follow from a block's content, so a repeated task draws the same points.
+    The random numbers follow from a block's id, so a repeated task draws the same points.
     """
     for row, block, weights in _unpack(batches, scale):
         for number, (centres, group) in enumerate(models):
             if group == row["group"]:
-                random = np.random.default_rng([*seeds[number], zlib.crc32(row["payload"])])
+                random = np.random.default_rng([*seeds[number], row["block_id"]])
                 chances = rates[number] * weights * block.assign(centres)[1]
                 points = block.points[random.random(len(weights)) < chances]
                 lists = as_lists(points.ravel(), centres.shape[1])

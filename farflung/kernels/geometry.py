@@ -20,6 +20,11 @@ def squared_distances(points: np.ndarray, others: np.ndarray, scale: Scale = 1.0
     return np.square(differences, out=differences).sum(axis=1)
 
 
+def slices(length: int, step: int) -> Iterator[slice]:
+    """Cut ``length`` positions into runs of at most ``step``."""
+    return (slice(start, start + step) for start in range(0, length, step))
+
+
 class Block:
     """Some thousand points, prepared once for any number of nearest-centre searches.
 
@@ -40,7 +45,7 @@ class Block:
 
         # Most indicators are at the origin throughout a chunk, whose product can leave them out.
         self._chunks = []
-        for rows in _slices(len(points), _CHUNK_ROWS):
+        for rows in slices(len(points), _CHUNK_ROWS):
             used = np.flatnonzero(self._coarse[rows].any(axis=0))
             self._chunks.append((rows, used, np.ascontiguousarray(self._coarse[rows, used])))
 
@@ -64,7 +69,7 @@ class Block:
             winners, best, second = self._two_best(factors, barred)
             limits = best + self._rounding_error(best)
             unsure = np.flatnonzero(~(second > limits))
-            for part in _slices(len(unsure), _EXACT_TERMS_AT_ONCE // factors.size + 1):
+            for part in slices(len(unsure), _EXACT_TERMS_AT_ONCE // factors.size + 1):
                 rows = unsure[part]
                 row, centre = np.nonzero(~(self._coarse[rows] @ factors > limits[rows, None]))
                 exact = np.full((len(rows), len(centres)), np.inf)
@@ -97,10 +102,6 @@ class Block:
         return np.where(reach < 1e18, relative * np.square(reach) + 1e-30, np.inf)
 
 
-def _slices(length: int, step: int) -> Iterator[slice]:
-    return (slice(start, start + step) for start in range(0, length, step))
-
-
 def _bar(scores: np.ndarray, barred: np.ndarray | None, rows: slice | np.ndarray) -> np.ndarray:
     if barred is not None:
         scores[np.arange(len(scores)), barred[rows]] = np.inf

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from farflung.kernels.geometry import Block, Scale
+from farflung.kernels.geometry import Block, Scale, slices
+
+_COORDINATES_AT_ONCE = 1 << 21
 
 
 class Expansion(NamedTuple):
@@ -37,6 +40,10 @@ class PointReader(NamedTuple):
     scale: Scale = 1.0
     expansion: Expansion | None = None
 
+    def portions(self, n_rows: int) -> Iterator[slice]:
+        """Cut a batch into parts whose points fit a task's memory, however wide they are."""
+        return slices(max(n_rows, 1), _COORDINATES_AT_ONCE // self.width + 1)
+
     def points(self, lists: pa.Array) -> np.ndarray:
         """Return a point for each non-null list."""
         if len(lists) == lists.null_count:

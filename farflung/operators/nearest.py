@@ -66,7 +66,8 @@ class Vectors:
         reader = self.reader
 
         def nearest_centre(*batch):
-            return kernel(*batch, reader, *model)
+            parts = ([column[rows] for column in batch] for rows in reader.portions(len(batch[0])))
+            return pa.concat_arrays([kernel(*part, reader, *model) for part in parts])
 
         # The mark stops the optimizer from searching twice, for a filter and for the output.
         return F.arrow_udf(nearest_centre, return_type).asNondeterministic()(self.column, *columns)

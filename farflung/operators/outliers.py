@@ -35,8 +35,12 @@ class Rule:
 
     def flags(self, threshold: Column | float | None) -> Column:
         """Tell whether a row is an outlier; null if its distance or the threshold is."""
-        limit = F.lit(threshold).cast("double") * self.margin
-        return F.col(self.distance) >= limit if self.inclusive else F.col(self.distance) > limit
+        return self.is_beyond(F.col(self.distance), F.lit(threshold).cast("double"))
+
+    def is_beyond(self, distance: Column | float, threshold: Column | float) -> Column | bool:
+        """Compare a distance with a threshold, as numbers or as columns."""
+        limit = threshold * self.margin
+        return distance >= limit if self.inclusive else distance > limit
 
     def find_threshold(self, scored: DataFrame) -> float | None:
         """Return the threshold of ``scored``, or None if it is empty."""
@@ -71,7 +75,7 @@ def flag_farthest(scored: DataFrame, rule: Rule) -> Outliers:
     distances = largest(head, rule.distance, size)
     threshold = min(distances[: rule.top_n], default=None)
     flagged = head.where(rule.flags(threshold))
-    if len(distances) == size and distances[-1] >= threshold * rule.margin:
+    if len(distances) == size and rule.is_beyond(distances[-1], threshold):
         flagged = materialize(scored.where(rule.flags(threshold)))
     threshold_column = F.lit(threshold).cast("double")
     return Outliers(flagged.withColumn("threshold", threshold_column), distances[: rule.top_n])

@@ -156,9 +156,10 @@ def packed_points(rows: DataFrame, vectors: Vectors, group: str | None = None) -
     if group:
         keyed = keyed.sortWithinPartitions("group")
     reader = vectors.reader
-    packed = materialize(keyed.mapInArrow(partial(blocks.pack, reader=reader), _BLOCKS))
-    with cached(packed):
-        yield Points(packed, reader.width, reader.scale, partition_count(packed))
+    packed = keyed.mapInArrow(partial(blocks.pack, reader=reader), _BLOCKS)
+    numbered = packed.withColumn("block_id", F.monotonically_increasing_id())
+    with cached(materialize(numbered)) as held:
+        yield Points(held, reader.width, reader.scale, partition_count(held))
 
 
 def balanced(rows: DataFrame, n_rows: int | None) -> DataFrame:

@@ -36,28 +36,34 @@ def cost_sweep(
         return list(zip(fits, measure(points, fits)))
 
 
-def resume_sweep(
-    rows: DataFrame, space: FeatureSpace, settings: Sequence[KMeans], folder: str, fits_per_run: int
-) -> DataFrame:
-    """Fit the cluster counts that ``folder`` lacks, store each as it ends, and return all.
+def continue_sweep(
+    rows: DataFrame, space: FeatureSpace, settings: Sequence[KMeans], folder: str, max_fits: int
+) -> None:
+    """Make one run of a sweep that is kept in ``folder``.
 
-    The fits are made ``fits_per_run`` at a time, in runs numbered on from those in the folder.
+    The run takes up to ``max_fits`` cluster counts that the folder lacks and stores each fit as
+    soon as it ends.
     """
     spark = rows.sparkSession
-    results = ResultFolder(spark, folder)
-    stored = results.read(_STORED_FIT).drop("centres").collect()
+    stored = stored_sweep(spark, folder).drop("centres").collect()
     if any(space.n_rows not in (None, row.n_rows) for row in stored):
         raise ValueError(f"{folder} holds a sweep over other rows.")
     missing = [one for one in settings if one.k not in {row.k for row in stored}]
-    first_run = max((row.run_no for row in stored), default=0) + 1
+    if not missing:
+        return
 
+    results = ResultFolder(spark, folder)
+    run_no = max((row.run_no for row in stored), default=0) + 1
     with scaled_points(rows, space) as points:
-        for run_no, start in enumerate(range(0, len(missing), fits_per_run), first_run):
-            for ended in fit_as_finished(points, missing[start : start + fits_per_run]):
-                for fit, tally in zip(ended, measure(points, ended)):
-                    row = fit.settings.k, run_no, tally.n_rows, tally.cost, fit.centres.tolist()
-                    results.put(f"k-{fit.settings.k}", small_frame(spark, [row], _STORED_FIT))
-    return results.read(_STORED_FIT).where(F.col("k").isin([one.k for one in settings]))
+        for ended in fit_as_finished(points, missing[:max_fits]):
+            for fit, tally in zip(ended, measure(points, ended)):
+                row = fit.settings.k, run_no, tally.n_rows, tally.cost, fit.centres.tolist()
+                results.put(f"k-{fit.settings.k}", small_frame(spark, [row], _STORED_FIT))
+
+
+def stored_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Return the finished fits in ``folder``, each with the ``run_no`` that made it."""
+    return ResultFolder(spark, folder).read(_STORED_FIT)
 
 
 def list_fits(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:

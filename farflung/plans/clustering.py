@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +44,7 @@ def fact_model_fit_and_save(
     ClusterModel.fit(rows, FACT_SCALED.fit(rows), LONG_FIT.with_k(k, seed)).save(spark, folder)
 
     model = ClusterModel.load(spark, folder)
-    deviations = constant(model.space.deviations or []).alias("deviations")
-    described = _describe_clusters(model.assign(rows), model.centres.tolist())
-    return described.select("cluster", "centre", deviations, "n_rows", "sum_sq_dist")
+    return _describe_clusters(model.assign(rows), model.centres, model.space.deviations or [])
 
 
 def conn_ml_model_fit_and_save(
@@ -57,26 +57,33 @@ def conn_ml_model_fit_and_save(
 ) -> DataFrame:
     """Cluster the connections as a standard Spark ML ``PipelineModel`` and save it to ``folder``.
 
-    Any Spark application can load it, without this package. One row per centre of the reloaded
-    copy gives its scaled coordinates and the number and summed squared distances of its rows.
+    Any Spark application can load it, without this package. The result describes the reloaded
+    copy like that of ``fact_model_fit_and_save``.
     """
     folder = folder or new_folder(spark, "conn-ml-model")
     rows = spark_ml.prepare(spread(read_table(spark, tables, "net_connections")), CONN_ENCODED)
     if rows.isEmpty():
-        return _describe_clusters(small_frame(spark, [], "cluster int, sq_dist double"), [])
+        return _describe_clusters(small_frame(spark, [], "cluster int, sq_dist double"), [], [])
     spark_ml.fit_pipeline(rows, CONN_ENCODED, LONG_FIT.with_k(k, seed)).save(folder)
 
     model = PipelineModel.load(folder)
-    return _describe_clusters(spark_ml.assign(model, rows), spark_ml.centres(model).tolist())
+    deviations = model.stages[-2].std.toArray()
+    return _describe_clusters(spark_ml.assign(model, rows), spark_ml.centres(model), deviations)
 
 
-def _describe_clusters(assigned: DataFrame, centres: list[list[float]]) -> DataFrame:
-    spark = assigned.sparkSession
-    listed = small_frame(spark, enumerate(centres), "cluster int, centre array<double>")
+def _describe_clusters(
+    assigned: DataFrame, centres: Sequence[np.ndarray], deviations: Sequence[float]
+) -> DataFrame:
+    numbered = enumerate(centre.tolist() for centre in centres)
     totals = assigned.groupBy("cluster").agg(
         F.count("*").alias("n_rows"), F.sum("sq_dist").alias("sum_sq_dist")
     )
-    return listed.join(totals, "cluster", "left").fillna(0, ["n_rows", "sum_sq_dist"])
+    return (
+        small_frame(assigned.sparkSession, numbered, "cluster int, centre array<double>")
+        .withColumn("deviations", constant(deviations))
+        .join(totals, "cluster", "left")
+        .fillna(0, ["n_rows", "sum_sq_dist"])
+    )
 
 
 def conn_cluster_assignments(

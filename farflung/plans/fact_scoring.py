@@ -87,6 +87,15 @@ def fact_outliers_given_centres(
     return outliers.rows.withColumn("dist_rank", outliers.rank("sq_dist"))
 
 
+def fact_outlier_explanations(
+    spark: SparkSession, tables: Tables, *, top_n: int = TOP_N, min_share: float = 0.1
+) -> DataFrame:
+    """Name the features that make up a large ``share`` of each flagged transaction's distance."""
+    history = History.of_facts(spark, tables)
+    flagged = flag_farthest(history.assigned(), at_or_beyond(top_n)).rows
+    return history.live.explain(flagged, "fact_id").where(F.col("share") >= min_share)
+
+
 def fact_outliers_per_cluster(
     spark: SparkSession, tables: Tables, *, one_in: int = 1000
 ) -> DataFrame:

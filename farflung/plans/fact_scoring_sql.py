@@ -28,6 +28,16 @@ FACT_OUTLIERS_GIVEN_CENTRES = f"""
            rank() OVER (ORDER BY sq_dist DESC)::INT AS dist_rank
     FROM live, limits WHERE sq_dist >= threshold"""
 
+_FEATURE_SHARE = """
+    SELECT fact_id, '{0}' AS feature, centre_id, r.{0}::DOUBLE AS row_value, c.{0} AS centre_value,
+           (r.{0} - c.{0}) ** 2 / v.{0} / nullif(sq_dist, 0) AS share
+    FROM flagged r JOIN fact_centres c USING (centre_id), fact_variances v"""
+
+FACT_OUTLIER_EXPLANATIONS = f"""
+    WITH {FACT_SCORES},
+    flagged AS MATERIALIZED (FROM live, limits WHERE sq_dist >= threshold)
+    SELECT * FROM ({each(_FEATURE_SHARE, FACTS.features, " UNION ALL ")}) WHERE share >= 0.1"""
+
 FACT_OUTLIERS_PER_CLUSTER = f"""
     WITH {FACT_SCORES},
     clusters AS (

@@ -7,7 +7,7 @@ the mean squared distance of all rows to their nearest centre and ``mean_dist``
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def fact_cost_sweep_job(
 ) -> DataFrame:
     """Compare cluster counts by cost on unscaled transactions, with default and longer fits."""
     settings = {"default": DEFAULT_FIT.sweep(ks, seed), "tuned": LONG_FIT.sweep(ks, seed)}
-    return _by_distance(parsed_facts(spark, tables), FACT_RAW, settings).drop("mean_dist")
+    return _by_distance(parsed_facts(spark, tables), FACT_RAW, "cost", **settings)
 
 
 def fact_scaled_sweep_job(
@@ -55,7 +55,8 @@ def fact_scaled_sweep_job(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Compare cluster counts by cost on transactions scaled to unit deviation."""
-    return _by_cost(parsed_facts(spark, tables), FACT_SCALED, LONG_FIT.sweep(ks, seed))
+    rows = parsed_facts(spark, tables)
+    return _by_distance(rows, FACT_SCALED, "cost", tuned=LONG_FIT.sweep(ks, seed))
 
 
 def fact_entropy_sweep_job(
@@ -80,7 +81,7 @@ def conn_cost_sweep_job(
 ) -> DataFrame:
     """Compare cluster counts by cost on unscaled connections, with default and longer fits."""
     settings = {"default": DEFAULT_FIT.sweep(ks, seed), "tuned": LONG_FIT.sweep(ks, seed)}
-    return _by_distance(parsed_connections(spark, tables), CONN_RAW, settings).drop("mean_dist")
+    return _by_distance(parsed_connections(spark, tables), CONN_RAW, "cost", **settings)
 
 
 def conn_scaled_sweep_job(
@@ -91,7 +92,8 @@ def conn_scaled_sweep_job(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Compare cluster counts by cost on numeric connection columns scaled to unit deviation."""
-    return _by_cost(parsed_connections(spark, tables), CONN_SCALED, LONG_FIT.sweep(ks, seed))
+    rows = parsed_connections(spark, tables)
+    return _by_distance(rows, CONN_SCALED, "cost", tuned=LONG_FIT.sweep(ks, seed))
 
 
 def conn_encoded_sweep_job(
@@ -102,7 +104,8 @@ def conn_encoded_sweep_job(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Compare cluster counts by cost on scaled connections with their categories encoded."""
-    return _by_cost(parsed_connections(spark, tables), CONN_ENCODED, LONG_FIT.sweep(ks, seed))
+    rows = parsed_connections(spark, tables)
+    return _by_distance(rows, CONN_ENCODED, "cost", tuned=LONG_FIT.sweep(ks, seed))
 
 
 def conn_entropy_sweep_job(
@@ -131,7 +134,7 @@ def line_distance_sweep_job(
         "default": DEFAULT_FIT.sweep(default_ks, seed),
         "tuned": MULTI_START_FIT.sweep(tuned_ks, seed),
     }
-    return _by_distance(parsed_connections(spark, tables), CONN_RAW, settings).drop("cost")
+    return _by_distance(parsed_connections(spark, tables), CONN_RAW, "mean_dist", **settings)
 
 
 def line_zscore_sweep_job(
@@ -142,8 +145,8 @@ def line_zscore_sweep_job(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Compare cluster counts by mean distance on standardised numeric connection columns."""
-    settings = MULTI_START_FIT.sweep(ks, seed)
-    return _by_mean_dist(parsed_connections(spark, tables), CONN_ZSCORES, settings)
+    rows = parsed_connections(spark, tables)
+    return _by_distance(rows, CONN_ZSCORES, "mean_dist", tuned=MULTI_START_FIT.sweep(ks, seed))
 
 
 def line_encoded_sweep_job(
@@ -154,8 +157,8 @@ def line_encoded_sweep_job(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Compare cluster counts by mean distance on standardised, fully encoded connections."""
-    settings = MULTI_START_FIT.sweep(ks, seed)
-    return _by_mean_dist(parsed_connections(spark, tables), CONN_FULL_ZSCORES, settings)
+    rows = parsed_connections(spark, tables)
+    return _by_distance(rows, CONN_FULL_ZSCORES, "mean_dist", tuned=MULTI_START_FIT.sweep(ks, seed))
 
 
 def line_entropy_sweep_job(
@@ -170,27 +173,20 @@ def line_entropy_sweep_job(
     return _by_entropy(parsed_connections(spark, tables), CONN_FULL_ZSCORES, settings)
 
 
-def _by_cost(rows: DataFrame, spec: FeatureSpec, settings: Sequence[KMeans]) -> DataFrame:
-    return _by_distance(rows, spec, {"": settings}).drop("setting", "mean_dist")
-
-
-def _by_mean_dist(rows: DataFrame, spec: FeatureSpec, settings: Sequence[KMeans]) -> DataFrame:
-    return _by_distance(rows, spec, {"": settings}).drop("setting", "cost")
-
-
 def _by_distance(
-    rows: DataFrame, spec: FeatureSpec, settings: Mapping[str, Sequence[KMeans]]
+    rows: DataFrame, spec: FeatureSpec, score: str, **settings: Sequence[KMeans]
 ) -> DataFrame:
+    """Score named lists of settings by ``cost`` or ``mean_dist``, and say which is which."""
     names = {one: name for name, named in settings.items() for one in named}
     with cached(rows.select(*spec.columns)) as features:
         results = cost_sweep(features, spec.fit(features), list(names))
-    scores = (
-        (names[fit.settings], fit.settings.k, tally.n_rows, tally.cost, tally.mean_dist)
-        + (fit.centres.tolist(),)
-        for fit, tally in results
-    )
-    columns = "setting string, k int, n_rows bigint, cost double, mean_dist double"
-    return small_frame(rows.sparkSession, scores, f"{columns}, {CENTRES_COLUMN}")
+    scores = []
+    for fit, tally in results:
+        name, k = names[fit.settings], fit.settings.k
+        scores.append((name, k, tally.n_rows, getattr(tally, score), fit.centres.tolist()))
+    schema = f"setting string, k int, n_rows bigint, {score} double, {CENTRES_COLUMN}"
+    table = small_frame(rows.sparkSession, scores, schema)
+    return table if len(settings) > 1 else table.drop("setting")
 
 
 def _by_entropy(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +16,13 @@ from farflung.operators.quality import weighted_entropy
 from farflung.operators.sampling import in_sample
 from farflung.operators.sweeps import (
     choose_k,
+    continue_sweep,
     cost_sweep,
     count_hits,
     count_labels,
     fit_sweep,
     list_fits,
-    resume_sweep,
+    stored_sweep,
 )
 from farflung.plans.presets import (
     CENTRES_COLUMN,
@@ -97,7 +99,10 @@ def fact_sweep_resume(
     """
     folder = folder or new_folder(spark, "fact-sweep")
     rows = read_table(spark, tables, "trans_facts")
-    return resume_sweep(rows, FACT_SCALED.fit(rows), LONG_FIT.sweep(ks, seed), folder, fits_per_run)
+    space = FACT_SCALED.fit(rows)
+    for _ in range(math.ceil(len(ks) / fits_per_run)):
+        continue_sweep(rows, space, LONG_FIT.sweep(ks, seed), folder, fits_per_run)
+    return stored_sweep(spark, folder).where(F.col("k").isin(list(ks)))
 
 
 def fact_outlier_hits_by_k(

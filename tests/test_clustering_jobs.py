@@ -33,8 +33,11 @@ def test_saved_model(spark, datasets, dataset):
 def test_saved_spark_ml_model(spark, datasets, dataset):
     rows = bf.load(datasets[dataset], "complete_connections")
     described = clustering.conn_ml_model_fit_and_save(spark, datasets[dataset], k=12)
-    points = bf.unit_scaled(bf.drop_last_encoded(rows))
-    assert_describes_clusters(rows_of(described.sort("cluster")), points, 12)
+    results, encoded = rows_of(described.sort("cluster")), bf.drop_last_encoded(rows)
+    deviations = np.array(results[0]["deviations"])
+    assert deviations == bf.close(bf.deviations(encoded, 1))
+    # A deviation's last digits shift a column that lies far from 0, so scale by the model's own.
+    assert_describes_clusters(results, encoded / np.where(deviations, deviations, np.inf), 12)
 
 
 def test_assignments(spark, datasets, dataset):

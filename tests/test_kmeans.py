@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from farflung import KMeans, cost_sweep
+from farflung import ClusterModel, FeatureSpec, KMeans, cost_sweep
 from farflung.kernels.blocks import Centres
 from farflung.kernels.reading import PointReader
 from farflung.operators import nearest, spark_ml
@@ -100,6 +100,25 @@ def test_models_too_large_to_send_together_go_in_waves(rows, points, monkeypatch
         vectors().nearest(np.zeros((101, 2)))
 
 
+def test_many_equal_blocks_still_give_all_centres(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    repeating = session.range(3000).select(F.expr("array(double(id % 3), 0D) AS point"))
+    with packed_points(repeating, vectors()) as points:
+        (fit,) = fit_all(points, [KMeans(3)])
+    assert sorted(fit.centres.tolist()) == [[0, 0], [1, 0], [2, 0]]
+
+
+def test_a_large_vocabulary_is_worked_through_in_portions(spark):
+    rows = spark.range(0, 3000, 1, 1).select(
+        F.col("id").cast("string").alias("code"), (F.col("id") % 2 * 100).alias("x")
+    )
+    space = FeatureSpec(("code", "x"), categorical=("code",)).fit(rows)
+    assigned = ClusterModel.fit(rows, space, KMeans(2)).assign(rows).collect()
+    assert len({(row.x, row.cluster) for row in assigned}) == 2
+    assert [row.sq_dist for row in assigned] == bf.close([1 - 1 / 1500] * 3000)
+
+
 def test_cost_is_no_worse_than_that_of_spark_ml(spark, datasets):
     rows = spark_ml.prepare(read_table(spark, datasets["small"], "trans_facts"), FACT_SCALED)
     model = spark_ml.fit_pipeline(rows, FACT_SCALED, KMeans(40))
