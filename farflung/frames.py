@@ -29,9 +29,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input. A large input is never shuffled."""
+    """Deal out a table so small that half the cores would idle. Others are never shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if partition_count(rows) < cores else rows
+    return rows.repartition(cores) if 2 * partition_count(rows) <= cores else rows
 
 
 def partition_count(rows: DataFrame) -> int:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from farflung.kernels.geometry import Block, Scale
+from farflung.kernels.geometry import Block, Scale, may_be_outliers
 from farflung.kernels.reading import PointReader, as_lists
 
 LEADING_TOTALS = 3
@@ -59,17 +59,12 @@ def tally(batches: Batches, models: Sequence[Centres], scale: Scale, measure: bo
 def tally_near(
     batches: Batches, centres: np.ndarray, scale: Scale, top_n: int, margin: float
 ) -> Batches:
-    """Like ``tally``, but list on their own, with ``sq_dist``, the points that may be outliers.
-
-    A block's ``top_n``-th largest distance cannot exceed that of the whole table, so a point
-    below ``margin`` times that distance is certainly no outlier.
-    """
+    """Like ``tally``, but list on their own, with ``sq_dist``, points that may be outliers."""
     table = np.zeros((len(centres), LEADING_TOTALS + centres.shape[1]))
     for _, block, weights in _unpack(batches, scale):
         terms = _terms(block, weights)
         clusters, sq_dists = _measure(block, centres, terms)
-        place = max(len(sq_dists) - top_n, 0)
-        far = sq_dists >= margin * np.partition(sq_dists, place)[place]
+        far = may_be_outliers(sq_dists, top_n, margin)
         table += _add_up(terms[:, ~far], clusters[~far], len(centres))
         yield _totals_batch(0, clusters[far], terms[:, far].T, sq_dist=sq_dists[far])
     used = np.flatnonzero(table[:, 0])
@@ -92,9 +87,8 @@ def draw(
             if group == row["group"]:
                 random = np.random.default_rng([*seeds[number], row["block_id"]])
                 chances = rates[number] * weights * block.assign(centres)[1]
-                points = block.points[random.random(len(weights)) < chances]
-                lists = as_lists(points.ravel(), centres.shape[1])
-                yield pa.record_batch({"model": np.full(len(points), number), "point": lists})
+                points = as_lists(block.points[random.random(len(weights)) < chances])
+                yield pa.record_batch({"model": np.full(len(points), number), "point": points})
 
 
 def _unpack(batches: Batches, scale: Scale) -> Iterator[tuple[dict, Block, np.ndarray]]:
@@ -125,6 +119,5 @@ def _add_up(terms: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:
 
 
 def _totals_batch(model: int, clusters: np.ndarray, totals: np.ndarray, **more) -> pa.RecordBatch:
-    lists = as_lists(totals.ravel(), totals.shape[1])
-    columns = {"model": np.full(len(clusters), model), "cluster": clusters, "totals": lists}
-    return pa.record_batch(columns | more)
+    owners = {"model": np.full(len(clusters), model), "cluster": clusters}
+    return pa.record_batch({**owners, "totals": as_lists(totals), **more})

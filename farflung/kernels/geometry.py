@@ -20,6 +20,15 @@ def squared_distances(points: np.ndarray, others: np.ndarray, scale: Scale = 1.0
     return np.square(differences, out=differences).sum(axis=1)
 
 
+def may_be_outliers(sq_dists: np.ndarray, top_n: int, margin: float) -> np.ndarray:
+    """Mark, per column, the distances that reach ``margin`` times the ``top_n``-th largest.
+
+    A batch's threshold cannot exceed that of the whole table, so the rest are surely no outliers.
+    """
+    place = max(len(sq_dists) - top_n, 0)
+    return sq_dists >= margin * np.partition(sq_dists, place, axis=0)[place]
+
+
 def slices(length: int, step: int) -> Iterator[slice]:
     """Cut ``length`` positions into runs of at most ``step``."""
     return (slice(start, start + step) for start in range(0, length, step))

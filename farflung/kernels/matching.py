@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 
-from farflung.kernels.geometry import Block, squared_distances
-from farflung.kernels.reading import PointReader, as_lists
+from farflung.kernels.geometry import Block, may_be_outliers, squared_distances
+from farflung.kernels.reading import PointReader
 
 MATCH_TYPE = "struct<cluster: int, sq_dist: double>"
+MATCHES_TYPE = "array<struct<model: int, cluster: int, sq_dist: double>>"
 SEPARATION_TYPE = "struct<cluster: int, own: double, other: double>"
 
 
@@ -23,10 +24,17 @@ def match(lists: pa.Array, reader: PointReader, centres: np.ndarray) -> pa.Array
     return matches.take(pa.array(present.cumsum() - 1, mask=~present))
 
 
-def match_each(lists: pa.Array, reader: PointReader, models: Sequence[np.ndarray]) -> pa.Array:
-    """List each point's nearest centre in every one of ``models``."""
-    clusters, sq_dists = zip(*map(reader.block(lists).assign, models))
-    return as_lists(_as_matches(np.column_stack(clusters), np.column_stack(sq_dists)), len(models))
+def match_each(
+    lists: pa.Array, reader: PointReader, models: Mapping[int, np.ndarray], top_n: int | None
+) -> pa.Array:
+    """List each point's nearest centre in all ``models``, or where it may be in the ``top_n``."""
+    found = zip(*map(reader.block(lists).assign, models.values()))
+    clusters, sq_dists = map(np.column_stack, found)
+    kept = may_be_outliers(sq_dists, top_n, 1.0) if top_n else np.ones(sq_dists.shape, bool)
+    numbers = np.broadcast_to(np.array(list(models), np.int32), kept.shape)
+    fields = [numbers[kept], clusters[kept].astype(np.int32), sq_dists[kept]]
+    matches = pa.StructArray.from_arrays(fields, ["model", "cluster", "sq_dist"])
+    return pa.ListArray.from_arrays(np.append(0, kept.sum(axis=1).cumsum()), matches)
 
 
 def match_in_group(
@@ -64,5 +72,5 @@ def separation(
 
 
 def _as_matches(clusters: np.ndarray, sq_dists: np.ndarray) -> pa.StructArray:
-    fields = [clusters.astype(np.int32).ravel(), sq_dists.ravel()]
+    fields = [clusters.astype(np.int32), sq_dists]
     return pa.StructArray.from_arrays(fields, ["cluster", "sq_dist"])

@@ -46,16 +46,20 @@ class PointReader(NamedTuple):
 
     def points(self, lists: pa.Array) -> np.ndarray:
         """Return a point for each non-null list."""
-        if len(lists) == lists.null_count:
-            return np.empty((0, self.width))
-        matrix = lists.flatten().to_numpy().reshape(len(lists) - lists.null_count, -1)
-        return self.expansion.apply(matrix) if self.expansion else matrix
+        matrix = as_matrix(lists, self.width)
+        return self.expansion.apply(matrix) if self.expansion and len(matrix) else matrix
 
     def block(self, lists: pa.Array) -> Block:
         """Return these points ready for searches."""
         return Block(self.points(lists), self.scale)
 
 
-def as_lists(values: pa.Array | np.ndarray, length: int) -> pa.ListArray:
-    """Cut a flat run of values into lists of the same ``length``."""
-    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length, np.int32), values)
+def as_matrix(lists: pa.Array, width_if_empty: int) -> np.ndarray:
+    """View the non-null lists of an Arrow column, all of one length, as the rows of a matrix."""
+    n_rows = len(lists) - lists.null_count
+    return lists.flatten().to_numpy().reshape(n_rows, -1 if n_rows else width_if_empty)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """Return the rows of a matrix as an Arrow list column."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farflung.frames import collect_bounded
 from farflung.functions.columns import constant, quoted
+from farflung.operators.counting import count_rows
 
 # Each value adds an entry to every vector, so a column of ids is refused rather than encoded.
 MAX_CATEGORY_VALUES = 100_000
@@ -37,11 +38,7 @@ def category_indexes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``frequency_index`` goes by falling count, ties in byte order; ``value_index`` by byte order.
     Only the distinct values are sorted.
     """
-    counts = (
-        category_values(rows, columns)
-        .groupBy("column_name", "value")
-        .agg(F.count("*").alias("n_rows"))
-    )
+    counts = count_rows(category_values(rows, columns), "column_name", "value")
     column = Window.partitionBy("column_name")
     return counts.withColumns(
         {

@@ -7,7 +7,7 @@ plain column expressions that apply to any table or stream with the same columns
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
 from functools import cached_property
@@ -158,43 +158,41 @@ class FeatureSpace(Saveable):
 
     def vector(self) -> Column:
         """Return a usable row's encoded and scaled vector; an unseen value sets no indicator."""
-        parts = []
-        for is_category, names in groupby(self.spec.columns, self.vocabularies.__contains__):
-            if is_category:
-                parts += [one_hot(name, self.vocabularies[name]) for name in names]
-            else:
-                parts.append(self.spec.numbers(names))
-        encoded = F.concat(*parts)
+        encoded = self._in_order(
+            self.spec.numbers, lambda name: one_hot(name, self.vocabularies[name])
+        )
         if self.spec.scaling == Scaling.NONE:
             return encoded
         # A loop, where code for every position would outgrow what the JVM compiles.
         offsets, factors = constant(self.offsets), constant(self.factors)
         return F.transform(encoded, lambda value, at: (value - offsets[at]) * factors[at])
 
-    def sparse_vector(self) -> Column:
-        """Return the non-zero entries of ``vector`` as an array of (position, entry) pairs.
+    def with_sparse_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the ascending ``positions`` and the ``entries`` at which ``vector`` is not 0.
 
         The zeros are never laid out. Centring would fill them in, so z-scores have no sparse form.
         """
         if self.spec.scaling == Scaling.ZSCORE:
             raise ValueError("Centred vectors are not sparse.")
-        positions = F.concat(constant(self._numeric_positions(), "array<int>"), self._indicators())
-        values = F.concat(self.spec.numbers(), constant([1.0] * len(self.vocabularies)))
+        positions = self._in_order(
+            lambda names: constant(self._positions_of(names), "array<int>"),
+            lambda name: F.array(self._indicator(name)),
+        )
+        values = self._in_order(self.spec.numbers, lambda _: constant([1.0]))
         factors = constant(self.factors)
-
-        def scaled(position: Column, value: Column) -> Column:
-            entry = value * F.get(factors, position)
-            return F.struct(position.alias("position"), entry.alias("entry"))
-
-        pairs = F.filter(F.zip_with(positions, values, scaled), lambda pair: pair["entry"] != 0)
-        return F.sort_array(pairs)
+        scaled = F.zip_with(values, positions, lambda value, at: value * F.get(factors, at))
+        return rows.withColumn("_scaled", scaled).select(
+            *map(quoted, rows.columns),
+            F.filter(positions, lambda _, index: F.col("_scaled")[index] != 0).alias("positions"),
+            F.filter("_scaled", lambda entry: entry != 0).alias("entries"),
+        )
 
     def scaled_vectors(self) -> Vectors:
         """Return ``vector`` for distance work. Rows travel compact and are expanded in the task."""
-        compact = self.spec.numbers()
-        if self.vocabularies:
-            compact = F.concat(compact, self._indicators().cast("array<double>"))
-        expansion = Expansion(self._numeric_positions(), self.offsets, self.factors)
+        indicators = (F.array(self._indicator(name).cast("double")) for name in self.vocabularies)
+        compact = F.concat(self.spec.numbers(), *indicators)
+        numeric = (name for name in self.spec.columns if name not in self.vocabularies)
+        expansion = Expansion(self._positions_of(numeric), self.offsets, self.factors)
         return Vectors(compact, PointReader(self.width, expansion=expansion))
 
     def raw_vectors(self) -> Vectors:
@@ -223,14 +221,19 @@ class FeatureSpace(Saveable):
         )
         return cls(**{**saved, "spec": spec})
 
-    def _numeric_positions(self) -> list[int]:
-        numeric = (taken for name, taken in self.positions.items() if name not in self.vocabularies)
-        return [position for taken in numeric for position in taken]
-
-    def _indicators(self) -> Column:
-        """List, per category, the position of the indicator that a row sets, or -1 for none."""
-        found = [
-            constant([-1, *self.positions[name]], "array<int>")[place_in(values, name)]
-            for name, values in self.vocabularies.items()
-        ]
-        return F.array(*found).cast("array<int>")
+    def _in_order(
+        self, of_numbers: Callable[[Iterable[str]], Column], of_category: Callable[[str], Column]
+    ) -> Column:
+        """Join, in column order, an array for each run of numeric columns and each category."""
+        parts = []
+        for is_category, names in groupby(self.spec.columns, lambda n: n in self.vocabularies):
+            parts += map(of_category, names) if is_category else [of_numbers(names)]
+        return F.concat(*parts)
+
+    def _positions_of(self, columns: Iterable[str]) -> list[int]:
+        return [position for name in columns for position in self.positions[name]]
+
+    def _indicator(self, category: str) -> Column:
+        """Return the position of the indicator that a row's value sets, or -1 for none."""
+        place = place_in(self.vocabularies[category], category)
+        return constant([-1, *self.positions[category]], "array<int>")[place]

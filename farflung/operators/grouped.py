@@ -49,8 +49,8 @@ def cluster_per_group(
     for wave in waves(fits, lambda fit: fit.centres.size) or [[]]:
         models = {fit.settings.group: fit.centres for fit in wave}
         members = rows.where(F.col(group).isin(list(models)))
-        matched = members.withColumn("match", vectors.nearest_in_group(group, models))
-        parts.append(matched.select(*rows.columns, "match.*"))
+        matched = members.withColumn("_match", vectors.nearest_in_group(group, models))
+        parts.append(matched.select(*rows.columns, "_match.*"))
     centres = small_frame(
         rows.sparkSession,
         ((fit.settings.group, fit.centres.tolist()) for fit in fits),

@@ -12,11 +12,11 @@ from itertools import groupby
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.frames import collect_bounded, small_frame
-from farflung.functions.columns import constant, matrix
+from farflung.functions.columns import constant, matrix, on_first_row
 from farflung.kernels.matching import MATCH_TYPE
 from farflung.operators.features import FeatureSpace, FeatureSpec
 from farflung.operators.kmeans import KMeans, fit_all
@@ -55,6 +55,10 @@ class ClusterModel(Saveable):
         vectors = self.space.scaled_vectors()
         return _assign(rows, self.space.spec, vectors, self.centres, keep_unusable)
 
+    def centres_column(self, rows: DataFrame, key: str) -> Column:
+        """Give all ``centres`` on the row of ``rows`` with the lowest ``key``, else null."""
+        return on_first_row(rows, key, matrix(self.centres)).alias("centres")
+
     def to_dict(self) -> dict[str, Any]:
         return {"space": self.space.to_dict(), "centres": self.centres.tolist()}
 
@@ -125,23 +129,22 @@ def read_centre_sets(table: DataFrame, space: FeatureSpace) -> list[CentreSet]:
     return sets
 
 
-def assign_to_each(rows: DataFrame, vectors: Vectors, models: Sequence[np.ndarray]) -> DataFrame:
-    """Repeat each usable row per ``model``, numbered from 0, with ``cluster`` and ``sq_dist``.
+def assign_to_sets(
+    rows: DataFrame, sets: Sequence[CentreSet], top_n: int | None = None
+) -> DataFrame:
+    """Repeat each usable row per set, numbered as ``model``, with its ``cluster`` and ``sq_dist``.
 
-    The rows are read once, and the copies never leave their task if an aggregation follows.
+    The sets share one feature space and the rows are read once. If only each set's ``top_n``
+    farthest rows and their ties are wanted, most others are left out at once.
     """
-    return (
-        rows.withColumn("matches", vectors.nearest_in_each(models))
-        .select(*rows.columns, F.posexplode("matches").alias("model", "match"))
-        .select(*rows.columns, "model", "match.*")
-    )
+    space = sets[0].space
+    matches = space.raw_vectors().nearest_in_each([one.centres for one in sets], top_n)
+    return each_match(space.spec.usable(rows), matches)
 
 
-def assign_to_sets(rows: DataFrame, sets: Sequence[CentreSet]) -> DataFrame:
-    """Like ``assign_to_each`` for supplied sets that share one feature space."""
-    space = sets[0].space
-    centres = [one.centres for one in sets]
-    return assign_to_each(space.spec.usable(rows), space.raw_vectors(), centres)
+def each_match(rows: DataFrame, matches: Column) -> DataFrame:
+    """Repeat each row for every one of its ``matches``, whose fields become columns."""
+    return rows.withColumn("_matches", matches).select("*", F.inline("_matches")).drop("_matches")
 
 
 def list_sets(spark: SparkSession, sets: Sequence[CentreSet]) -> DataFrame:
@@ -154,12 +157,12 @@ def _assign(
     rows: DataFrame, spec: FeatureSpec, vectors: Vectors, centres: np.ndarray, keep_unusable: bool
 ) -> DataFrame:
     if not len(centres):
-        matched = rows.where(F.lit(keep_unusable)).withColumn("match", F.lit(None).cast(MATCH_TYPE))
+        rows, match = rows.where(F.lit(keep_unusable)), F.lit(None).cast(MATCH_TYPE)
     elif keep_unusable:
-        if_usable = replace(vectors, column=F.when(spec.is_usable(rows), vectors.column))
-        matched = rows.withColumn("match", if_usable.nearest(centres))
+        if_usable = F.when(spec.is_usable(rows), vectors.column)
+        match = replace(vectors, column=if_usable).nearest(centres)
     else:
-        matched = spec.usable(rows).withColumn("match", vectors.nearest(centres))
-    sq_dist = F.col("match.sq_dist")
-    added = {"cluster": F.col("match.cluster"), "sq_dist": sq_dist, "dist": F.sqrt(sq_dist)}
-    return matched.withColumns(added).drop("match")
+        rows, match = spec.usable(rows), vectors.nearest(centres)
+    sq_dist = F.col("_match.sq_dist")
+    added = {"cluster": F.col("_match.cluster"), "sq_dist": sq_dist, "dist": F.sqrt(sq_dist)}
+    return rows.withColumn("_match", match).withColumns(added).drop("_match")

@@ -36,14 +36,17 @@ class Vectors:
         check_size([centres])
         return self._call(matching.match, matching.MATCH_TYPE, [], centres)
 
-    def nearest_in_each(self, models: Sequence[np.ndarray]) -> Column:
-        """Match each row with several sets of centres at once, giving an array of matches."""
-        array_type = f"array<{matching.MATCH_TYPE}>"
+    def nearest_in_each(self, models: Sequence[np.ndarray], top_n: int | None = None) -> Column:
+        """Match each row with several sets of centres, giving an array of matches with ``model``.
+
+        With ``top_n``, tasks leave out the matches that cannot be among, or tied with, a model's
+        ``top_n`` largest.
+        """
         parts = []
-        for wave in waves(models, np.size):
-            check_size(wave)
-            parts.append(self._call(matching.match_each, array_type, [], wave))
-        return F.concat(*parts) if parts else F.array().cast(array_type)
+        for wave in map(dict, waves(list(enumerate(models)), lambda numbered: numbered[1].size)):
+            check_size(list(wave.values()))
+            parts.append(self._call(matching.match_each, matching.MATCHES_TYPE, [], wave, top_n))
+        return F.concat(*parts) if parts else F.array().cast(matching.MATCHES_TYPE)
 
     def nearest_in_group(self, group: str, models: Mapping[int, np.ndarray]) -> Column:
         """Match each row with the centres that ``models`` holds for its ``group``."""

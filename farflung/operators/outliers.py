@@ -94,16 +94,16 @@ def flag_farthest_per_group(scored: DataFrame, rule: Rule, group: str) -> DataFr
         return _beyond(scored, thresholds, rule, group)
 
     falling = Window.partitionBy(group).orderBy(F.desc_nulls_last(rule.distance))
-    place = F.col("place")
+    place = F.col("_place")
     threshold = F.min(F.when(place <= rule.top_n, F.col(rule.distance)))
     head = materialize(
-        scored.withColumn("place", F.row_number().over(falling))
+        scored.withColumn("_place", F.row_number().over(falling))
         .where(place <= size)
         .withColumn("threshold", threshold.over(Window.partitionBy(group)))
         .where(rule.flags(F.col("threshold")))
     )
     if head.where(place == size).isEmpty():
-        return head.drop("place")
+        return head.drop("_place")
     return _beyond(scored, head.where(place == 1).select(group, "threshold"), rule, group)
 
 
@@ -115,12 +115,12 @@ def flag_farthest_share(scored: DataFrame, distance: str, group: str, one_in: in
     """
     floor = F.percentile_approx(distance, max(1 - 2 / one_in, 0.0), 4 * one_in)
     floors = materialize(
-        scored.groupBy(group).agg(F.count("*").alias("group_rows"), floor.alias("floor"))
+        scored.groupBy(group).agg(F.count("*").alias("group_rows"), floor.alias("_floor"))
     )
     candidates = materialize(
         scored.join(broadcast_if_small(floors), group)
-        .where(F.col(distance) >= F.col("floor"))
-        .drop("floor")
+        .where(F.col(distance) >= F.col("_floor"))
+        .drop("_floor")
     )
     wanted = F.expr(f"(group_rows + {one_in - 1}) div {one_in}")
     thresholds = _nth_largest(candidates.withColumn("n", wanted), distance, group)

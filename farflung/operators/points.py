@@ -22,7 +22,7 @@ from farflung.frames import cached, partition_count
 from farflung.kernels import blocks
 from farflung.kernels.blocks import LEADING_TOTALS, Centres
 from farflung.kernels.geometry import Scale
-from farflung.kernels.reading import PointReader
+from farflung.kernels.reading import as_matrix
 from farflung.operators.nearest import Vectors, check_size
 from farflung.operators.ranking import largest
 from farflung.workspace import materialize
@@ -30,9 +30,9 @@ from farflung.workspace import materialize
 # Up to this many numbers (32 MB), the partitions' totals are fetched without being added up first.
 MAX_UNREDUCED_VALUES = 1 << 22
 
-# Between these numbers of rows per core, evening out the partitions pays for its shuffle.
-_MIN_ROWS_PER_TASK = 5_000
+# Up to this many rows per core, evening out the partitions pays for its shuffle.
 _MAX_ROWS_TO_BALANCE = 2_000_000
+_MIN_ROWS_PER_TASK = 5_000
 
 _VECTOR = ArrayType(DoubleType())
 _BLOCKS = "group bigint, n_points bigint, n_bytes bigint, payload binary"
@@ -122,7 +122,7 @@ class Points:
         check_size([model.coordinates for model in models])
         kernel = partial(blocks.draw, models=models, scale=self.scale, rates=rates, seeds=seeds)
         drawn = self.blocks.mapInArrow(kernel, _DRAWN).toArrow()
-        points = PointReader(self.width).points(drawn["point"].combine_chunks())
+        points = as_matrix(drawn["point"].combine_chunks(), self.width)
         owners = drawn["model"].to_numpy()
         return [np.unique(points[owners == number], axis=0) for number in range(len(models))]
 
@@ -133,7 +133,7 @@ class Points:
     def _fetch(self, totals: DataFrame, models: Sequence[np.ndarray]) -> list[Tally]:
         fetched = totals.toArrow()
         owners, clusters = fetched["model"].to_numpy(), fetched["cluster"].to_numpy()
-        values = PointReader(LEADING_TOTALS + self.width).points(fetched["totals"].combine_chunks())
+        values = as_matrix(fetched["totals"].combine_chunks(), LEADING_TOTALS + self.width)
         tallies = []
         for number, centres in enumerate(models):
             table = np.zeros((len(centres), values.shape[1]))

@@ -5,29 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from farflung.functions.columns import constant
+from farflung.operators.counting import count_rows, share_of
 from farflung.operators.models import CentreSet, assign_to_sets
 from farflung.operators.ranking import with_running_weight
 
 
-def count_rows(rows: DataFrame, *keys: str | Column) -> DataFrame:
-    """Count the rows per value of ``keys`` as ``n_rows``; null is a value of its own."""
-    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"))
-
-
-def sum_counts(counts: DataFrame, *keys: str) -> DataFrame:
-    """Add ``n_rows`` up to the coarser ``keys``."""
-    return counts.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"))
-
-
-def share_of(*keys: str) -> Column:
-    """Return a counted row's ``n_rows`` as a share of all with the same ``keys``."""
-    return F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy(*keys))
-
-
 def with_information(label_counts: DataFrame, *cluster: str) -> DataFrame:
     """Add ``information``, which is -n ln p for a label with n rows and share p of its cluster."""
     counted = label_counts.where(F.col("n_rows") > 0)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farflung.functions.columns import constant
+from farflung.functions.columns import quoted
 
 
 def in_sample(key: str, probability: float, seed: int) -> Column:
@@ -28,8 +28,10 @@ def random_directions(width: int, dimensions: int, seed: int) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def project(vector: Column, directions: np.ndarray, names: Sequence[str]) -> list[Column]:
-    """Multiply ``vector`` by the matrix ``directions``, giving one column per name."""
-    products = (F.zip_with(vector, constant(axis), lambda x, w: x * w) for axis in directions.T)
-    sums = (F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) for terms in products)
-    return [total.alias(name) for name, total in zip(names, sums, strict=True)]
+def project(columns: Sequence[str], directions: np.ndarray, names: Sequence[str]) -> list[Column]:
+    """Multiply the row vector of ``columns`` by ``directions``, giving one column per name."""
+    axes = []
+    for name, weights in zip(names, directions.T.tolist(), strict=True):
+        terms = (f"{quoted(column)} * {weight!r}D" for column, weight in zip(columns, weights))
+        axes.append(F.expr(" + ".join(terms)).alias(name))
+    return axes

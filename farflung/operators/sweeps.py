@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.frames import small_frame
+from farflung.operators.counting import count_rows
 from farflung.operators.features import FeatureSpace
 from farflung.operators.kmeans import Fit, KMeans, fit_all, fit_as_finished, measure
-from farflung.operators.models import assign_to_each, scaled_points
+from farflung.operators.models import each_match, scaled_points
 from farflung.operators.outliers import Rule, flag_farthest_per_group
 from farflung.operators.points import Tally
-from farflung.operators.quality import count_rows
 from farflung.sources.sinks import ResultFolder
 from farflung.workspace import materialize
 
@@ -72,10 +72,12 @@ def list_fits(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
     return small_frame(spark, described, "model int, k int, centres array<array<double>>")
 
 
-def assign_to_fits(rows: DataFrame, space: FeatureSpace, fits: Sequence[Fit]) -> DataFrame:
-    """Repeat each usable row per fit, as ``model``, with its ``cluster`` and ``sq_dist``."""
-    centres = [fit.centres for fit in fits]
-    return assign_to_each(space.spec.usable(rows), space.scaled_vectors(), centres)
+def assign_to_fits(
+    rows: DataFrame, space: FeatureSpace, fits: Sequence[Fit], top_n: int | None = None
+) -> DataFrame:
+    """Do for fitted centres what ``assign_to_sets`` does for supplied ones."""
+    matches = space.scaled_vectors().nearest_in_each([fit.centres for fit in fits], top_n)
+    return each_match(space.spec.usable(rows), matches)
 
 
 def count_labels(
@@ -87,13 +89,13 @@ def count_labels(
 
 
 def count_hits(
-    rows: DataFrame, space: FeatureSpace, fits: Sequence[Fit], rule: Rule, is_hit: Column
+    rows: DataFrame, space: FeatureSpace, fits: Sequence[Fit], top_n: int, is_hit: Column
 ) -> DataFrame:
-    """Apply ``rule`` per ``model`` and give its ``threshold``, ``n_flagged`` and ``n_hits``."""
-    assigned = assign_to_fits(rows, space, fits).withColumn("dist", F.sqrt("sq_dist"))
-    scored = assigned.select("model", rule.distance, is_hit.alias("is_hit"))
+    """Per ``model``, flag the ``top_n`` farthest rows and their ties, and count the hits."""
+    assigned = assign_to_fits(rows, space, fits, top_n)
+    scored = assigned.select("model", "sq_dist", is_hit.alias("is_hit"))
     return (
-        flag_farthest_per_group(scored, rule, "model")
+        flag_farthest_per_group(scored, Rule(top_n=top_n), "model")
         .groupBy("model", "threshold")
         .agg(F.count("*").alias("n_flagged"), F.count_if("is_hit").alias("n_hits"))
     )

@@ -16,7 +16,6 @@ from farflung.operators import spark_ml
 from farflung.operators.kmeans import DEFAULT_SEED, cost_curve, measure, refine, trimmed_centres
 from farflung.operators.models import ClusterModel
 from farflung.operators.outliers import Rule, flag_farthest
-from farflung.plans.detection import centres_column
 from farflung.plans.inputs import History
 from farflung.plans.presets import CONN_ENCODED, FACT_SCALED, LONG_FIT, TOP_N
 from farflung.sources.tables import Tables, read_table
@@ -95,7 +94,7 @@ def conn_cluster_assignments(
     """
     rows = CONN_ENCODED.usable(read_table(spark, tables, "net_connections"))
     model = ClusterModel.fit(rows, CONN_ENCODED.fit(rows), LONG_FIT.with_k(k, seed))
-    centres = centres_column(rows, "conn_id", model)
+    centres = model.centres_column(rows, "conn_id")
     return model.assign(rows).select("conn_id", "label", "cluster", "sq_dist", centres)
 
 

@@ -13,17 +13,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farflung.functions.columns import utc_day
+from farflung.operators.counting import count_rows, share_of, sum_counts
 from farflung.operators.models import assign_to_sets, list_sets
 from farflung.operators.outliers import flag_farthest
-from farflung.operators.quality import (
-    count_rows,
-    distance_auc,
-    entropy,
-    share_of,
-    sum_counts,
-    weighted_entropy,
-    with_information,
-)
+from farflung.operators.quality import distance_auc, entropy, weighted_entropy, with_information
 from farflung.plans.attacks import NORMAL, attack_name, with_category
 from farflung.plans.inputs import History
 from farflung.plans.presets import TOP_N, strictly_beyond

@@ -6,11 +6,10 @@ in feature space, so that the result can be checked without the model.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.frames import cached, spread
-from farflung.functions.columns import matrix, on_first_row
 from farflung.kernels.reading import PointReader
 from farflung.operators.detector import Detector
 from farflung.operators.features import FeatureSpec, Scaling
@@ -71,7 +70,7 @@ def _flag_records(
         flagged = flag_farthest(model.assign(rows), at_or_beyond(top_n)).rows
     report("Number of flagged rows", flagged.agg(F.count("*").alias("n_flagged")))
     report("Flagged rows", flagged.orderBy(F.desc("sq_dist")).select(*layout.columns), top_n)
-    centres = centres_column(flagged, "line_id", model)
+    centres = model.centres_column(flagged, "line_id")
     return flagged.select(*layout.columns, "cluster", "sq_dist", "threshold", centres)
 
 
@@ -95,7 +94,7 @@ def line_outlier_job(
         outliers = flag_farthest(scored, rule)
     Detector(model, rule, outliers.threshold).save(spark, folder or new_folder(spark, "detector"))
     report("Flagged lines", outliers.rows.orderBy(F.desc("dist")).select("line"), 10)
-    centres = centres_column(outliers.rows, "line_id", model)
+    centres = model.centres_column(outliers.rows, "line_id")
     return outliers.rows.select("line", "cluster", "dist", "threshold", centres)
 
 
@@ -126,7 +125,7 @@ def conn_detector_on_new_data(
     detector = Detector.load(spark, folder)
     feed = CONN_FULL_ZSCORES.usable(read_table(spark, tables, "conn_feed"))
     verdicts = detector.score(feed).select("conn_id", "cluster", "dist", "threshold", "is_outlier")
-    return verdicts.distinct().select("*", centres_column(feed, "conn_id", detector.model))
+    return verdicts.distinct().select("*", detector.model.centres_column(feed, "conn_id"))
 
 
 def fact_weekly_outliers(
@@ -168,9 +167,4 @@ def embedding_outliers(
     model = ClusterModel.fit(rows, space, LONG_FIT.with_k(max(suggested_k(space.n_rows), 1), seed))
     scored = model.assign(rows).select("vec_id", "label", "cluster", "sq_dist")
     flagged = flag_farthest(scored, at_or_beyond(top_n)).rows
-    return flagged.select("*", centres_column(flagged, "vec_id", model))
-
-
-def centres_column(rows: DataFrame, key: str, model: ClusterModel) -> Column:
-    """Give the model's ``centres`` on the row of ``rows`` with the lowest ``key``."""
-    return on_first_row(rows, key, matrix(model.centres)).alias("centres")
+    return flagged.select("*", model.centres_column(flagged, "vec_id"))

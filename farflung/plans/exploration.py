@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farflung.functions.columns import matrix
+from farflung.operators.counting import count_rows, sum_counts
 from farflung.operators.features import FeatureSpec
 from farflung.operators.kmeans import DEFAULT_SEED, KMeans
 from farflung.operators.models import ClusterModel
-from farflung.operators.quality import count_rows, sum_counts
 from farflung.operators.sampling import in_sample, project, random_directions
 from farflung.plans.inputs import parsed_connections, parsed_facts
 from farflung.plans.presets import CONN_RAW, DEFAULT_FIT, FACT_RAW, MULTI_START_FIT
@@ -83,7 +83,7 @@ def conn_projection_job(
     directions = random_directions(len(CONNECTIONS.numeric), 3, seed)
     return sample.select(
         "cluster",
-        *project(CONN_RAW.numbers(), directions, "xyz"),
+        *project(CONNECTIONS.numeric, directions, "xyz"),
         CONN_RAW.numbers().alias("features"),
         "centre",
         matrix(directions).alias("matrix"),

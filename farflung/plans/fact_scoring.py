@@ -118,7 +118,7 @@ def fact_detector_agreement(
 ) -> DataFrame:
     """List which sets of centres flag each transaction; those that all flag are the surest."""
     history = History.of_facts(spark, tables)
-    assigned = assign_to_sets(history.rows, history.sets)
+    assigned = assign_to_sets(history.rows, history.sets, top_n)
     scored = assigned.select("fact_id", "label", "model", "sq_dist")
     set_name = constant([one.name for one in history.sets], "array<string>")[F.col("model")]
     return (

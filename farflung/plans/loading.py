@@ -36,16 +36,15 @@ def conn_csv_load(spark: SparkSession, tables: Tables, *, folder: str | None = N
 
 
 def _load(lines: DataFrame, layout: Layout, folder: str) -> DataFrame:
-    lines = spread(lines)
     reject_lines(lines, layout).write.parquet(f"{folder}/rejected")
-    typed = parse_lines(lines, layout).select("file_name", *layout.columns)
+    typed = parse_lines(spread(lines), layout).select("file_name", *layout.columns)
     return write_table(typed, f"{folder}/loaded")
 
 
 def line_rejects(spark: SparkSession, tables: Tables) -> DataFrame:
     """List the malformed lines of both raw sources with the reason, for suppliers to correct."""
     facts, connections = (
-        reject_lines(spread(read_table(spark, tables, name)), layout).select(
+        reject_lines(read_table(spark, tables, name), layout).select(
             F.lit(name).alias("source_table"),
             "line_id",
             "file_name",

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farflung.functions.columns import finite_sql
+from farflung.operators.counting import count_rows, share_of
 from farflung.operators.kmeans import DEFAULT_SEED
-from farflung.operators.quality import count_rows, share_of
 from farflung.operators.sampling import in_sample
 from farflung.operators.statistics import moments, name_features
 from farflung.plans.attacks import with_category

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.frames import cached, small_frame
+from farflung.operators.counting import sum_counts
 from farflung.operators.features import FeatureSpec
 from farflung.operators.kmeans import DEFAULT_SEED, KMeans
-from farflung.operators.quality import sum_counts, weighted_entropy
+from farflung.operators.quality import weighted_entropy
 from farflung.operators.sweeps import cost_sweep, count_labels, fit_sweep, list_fits
 from farflung.plans.inputs import parsed_connections, parsed_facts
 from farflung.plans.presets import (

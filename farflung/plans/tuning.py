@@ -117,7 +117,7 @@ def fact_outlier_hits_by_k(
     rows = FACT_SCALED.usable(read_table(spark, tables, "trans_facts"))
     space = FACT_SCALED.fit(rows)
     fits = fit_sweep(rows, space, LONG_FIT.sweep(ks, seed))
-    hits = count_hits(rows, space, fits, at_or_beyond(top_n), _is_wrong())
+    hits = count_hits(rows, space, fits, top_n, _is_wrong())
     n_wrong = rows.where(_is_wrong()).agg(F.count("*")).scalar().alias("n_wrong")
     listed = hits.join(list_fits(spark, fits), "model")
     return listed.select("k", "threshold", "n_flagged", "n_hits", n_wrong, "centres")
@@ -142,7 +142,7 @@ def fact_choose_k_and_detect(
     fits = [fit for fit, _ in results]
     entropies = weighted_entropy(count_labels(rows, space, fits, "label"))
     entropy = dict(entropies.select("model", "entropy").collect())
-    flagged = count_hits(rows, space, fits, rule, _is_wrong())
+    flagged = count_hits(rows, space, fits, top_n, _is_wrong())
     hits = dict(flagged.select("model", "n_hits").collect())
     curves = [
         (fit.settings.k, tally.cost, entropy.get(number, 0.0), hits[number])

@@ -76,16 +76,8 @@ def conn_feature_table(
     rows = read_table(spark, tables, "net_connections")
     space = CONN_ENCODED.fit(rows)
     space.save(spark, f"{folder}/space")
-    features = (
-        CONN_ENCODED.usable(rows)
-        .withColumn("sparse", space.sparse_vector())
-        .select(
-            "conn_id",
-            "label",
-            F.lit(space.width).alias("n_features"),
-            F.col("sparse.position").alias("positions"),
-            F.col("sparse.entry").alias("entries"),
-        )
+    features = space.with_sparse_vector(CONN_ENCODED.usable(rows)).select(
+        "conn_id", "label", F.lit(space.width).alias("n_features"), "positions", "entries"
     )
     return write_table(features, f"{folder}/features")
 
@@ -117,6 +109,6 @@ def conn_random_projection(
     return rows.select(
         "conn_id",
         "label",
-        *project(CONN_RAW.numbers(), directions, "xyz"),
+        *project(CONNECTIONS.numeric, directions, "xyz"),
         on_first_row(rows, "conn_id", matrix(directions)).alias("matrix"),
     )

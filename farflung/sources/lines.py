@@ -46,9 +46,9 @@ def with_file_name(text: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Keep the well-formed lines and add their fields as typed columns."""
     # Later filters cannot be pushed through the explode, to split again or cast unchecked fields.
-    fields = F.explode(F.array(_fields(layout))).alias("fields")
+    fields = F.explode(F.array(_fields(layout))).alias("_fields")
     typed = [
-        f"cast(get(fields, {position}) AS {sql_type}) AS {quoted(name)}"
+        f"cast(get(_fields, {position}) AS {sql_type}) AS {quoted(name)}"
         for position, (name, sql_type) in enumerate(layout.types.items())
     ]
     split = lines.where(is_well_formed(layout)).select("*", fields)
@@ -62,16 +62,16 @@ def reject_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     position counts from 1: ``empty_field`` or ``bad_number``.
     """
     has_all_fields = F.col("n_fields") == len(layout.columns)
-    first_bad = F.array_position(_field_checks(F.col("fields"), layout), False).cast("int")
+    first_bad = F.array_position(_field_checks(F.col("_fields"), layout), False).cast("int")
     reason = (
         F.when(~has_all_fields, "field_count")
-        .when(F.get("fields", F.col("bad_position") - 1) == "", "empty_field")
+        .when(F.get("_fields", F.col("bad_position") - 1) == "", "empty_field")
         .otherwise("bad_number")
     )
     return (
         lines.where(~is_well_formed(layout))
-        .withColumn("fields", _fields(layout))
-        .withColumn("n_fields", F.size("fields"))
+        .withColumn("_fields", _fields(layout))
+        .withColumn("n_fields", F.size("_fields"))
         .withColumn("bad_position", F.when(has_all_fields, first_bad))
         .select(*lines.columns, "n_fields", reason.alias("reason"), "bad_position")
     )
@@ -95,10 +95,10 @@ def infer_types(lines: DataFrame, n_fields: int, separators: str = ",") -> DataF
 
     ``inferred_type`` is the widest kind that occurs, and ``string`` if all values are empty.
     """
-    fields = lines.select(F.explode(F.array(_split(separators))).alias("fields"))
+    fields = lines.select(F.explode(F.array(_split(separators))).alias("_fields"))
     kinds = (
-        fields.where(F.size("fields") == n_fields)
-        .select(F.posexplode("fields"))
+        fields.where(F.size("_fields") == n_fields)
+        .select(F.posexplode("_fields"))
         .groupBy((F.col("pos") + 1).alias("field_position"), _kind(F.col("col")).alias("kind"))
         .count()
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from farflung.frames import collect_bounded, small_frame
 from farflung.functions.columns import utc_day
+from farflung.operators.counting import count_rows
 from farflung.operators.models import CentreSet
-from farflung.operators.quality import count_rows
 from farflung.plans.inputs import History
 from farflung.plans.presets import CONN_RAW
 from farflung.sources.layouts import CONNECTIONS

@@ -72,7 +72,8 @@ def test_sparse_and_spark_ml_vectors_equal_the_dense_ones(mixed):
     space, prepared = spec.fit(mixed), spark_ml.prepare(mixed, spec)
     dense = vectors_of(mixed, space)
 
-    sparse = [pairs for (pairs,) in spec.usable(mixed).select(space.sparse_vector()).collect()]
+    stored = space.with_sparse_vector(spec.usable(mixed)).collect()
+    sparse = [list(zip(row.positions, row.entries, strict=True)) for row in stored]
     assert sparse == [[pair for pair in enumerate(vector) if pair[1]] for vector in dense]
     transformed = spark_ml.fit_pipeline(prepared, spec, KMeans()).transform(prepared)
     features = transformed.select(vector_to_array("features")).collect()
