@@ -73,6 +73,8 @@ def build_pipeline(spec: FeatureSpec, settings: KMeans, handle_invalid: str = "e
         maxIter=settings.max_iterations,
         tol=settings.tolerance,
         seed=settings.seed,
+        # The block solver fails if there are fewer distinct rows than clusters.
+        solver="row",
     )
     return Pipeline(stages=[*stages, kmeans])
 
