@@ -22,6 +22,7 @@ _ENOUGH_PER_CENTRE = 2.5
 _SMALLEST_K = 16
 _MAX_DRAWS = 20
 _POLISH_STEPS = 10
+_GREEDY_CENTRES = 512
 _CACHED_DISTANCES = 1 << 24
 
 
@@ -53,15 +54,25 @@ class Pool:
         return centres
 
     def _spread_out(self, k: int, random: np.random.Generator) -> tuple[float, list[int]]:
-        """Greedy k-means++: of a few candidates drawn by cost, add the one that saves most."""
+        """Run k-means++ on the pool and return the cost with the chosen candidates.
+
+        The first centres are each the best of a few draws. That would take too long for a very
+        large k, whose further centres are drawn in batches.
+        """
         chosen = [int(_draw(self._weights, 1, random)[0])]
         sq_dists = self._distances_from(chosen[0])
-        while len(chosen) < k and sq_dists.any():
+        while len(chosen) < min(k, _GREEDY_CENTRES) and sq_dists.any():
             trials = _draw(self._weights * sq_dists, 2 + int(np.log(k)), random).tolist()
             outcomes = np.minimum([self._distances_from(trial) for trial in trials], sq_dists)
             best = (outcomes @ self._weights).argmin()
             chosen.append(trials[best])
             sq_dists = outcomes[best]
+        while len(chosen) < k and sq_dists.any():
+            count = min(k - len(chosen), len(chosen) // 16)
+            batch = np.unique(_draw(self._weights * sq_dists, count, random))
+            _, to_batch = self._candidates.assign(self._candidates.points[batch])
+            chosen += batch.tolist()
+            sq_dists = np.minimum(sq_dists, to_batch)
         return float(sq_dists @ self._weights), chosen
 
     def _measure_from(self, index: int) -> np.ndarray:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.frames import spread
-from farflung.operators.revisions import latest_revisions, upsert
+from farflung.operators.revisions import merge_revisions
 from farflung.operators.statistics import moments, name_features
 from farflung.plans.inputs import parsed_connections
 from farflung.plans.presets import CONN_RAW, FACT_RAW
 from farflung.sources.layouts import CONNECTIONS, FACTS, Layout
 from farflung.sources.lines import infer_types, parse_lines, reject_lines
-from farflung.sources.sinks import write_table
+from farflung.sources.sinks import ResultFolder, write_table
 from farflung.sources.tables import Tables, read_table
 from farflung.workspace import new_folder
 
@@ -79,14 +79,19 @@ def fact_merge_and_rescale(
 ) -> DataFrame:
     """Merge new and corrected transactions into the history and refresh the scaling statistics.
 
-    A record's highest revision replaces it whole, so merging the same feed again changes nothing.
-    The merged history is written as the table ``trans_facts`` of ``folder``, and the result gives
-    each feature's mean and sample deviation over its usable records.
+    A record's highest revision replaces it whole. The first call writes a merged copy of the
+    history to ``folder``; each later one merges into the latest copy there and adds a new version,
+    which is unchanged if the feed was. The result gives each feature's mean and sample deviation
+    over the usable merged records.
     """
-    folder = folder or new_folder(spark, "fact-merge")
-    changes = latest_revisions(read_table(spark, tables, "fact_feed"), "fact_id")
-    merged = upsert(read_table(spark, tables, "trans_facts"), changes, "fact_id")
-    merged = write_table(merged, f"{folder}/trans_facts.parquet")
+    versions = ResultFolder(spark, folder or new_folder(spark, "fact-merge"))
+    if (history := versions.latest()) is None:
+        never_corrected = F.lit(None).cast("int")
+        history = read_table(spark, tables, "trans_facts").withColumn("revision", never_corrected)
+    name = f"version-{len(versions.finished()):06d}"
+    versions.put(name, merge_revisions(history, read_table(spark, tables, "fact_feed"), "fact_id"))
+
+    merged = versions.latest()
     statistics = moments(FACT_RAW.usable(merged), FACT_RAW.numbers())
     return name_features(statistics, FACTS.features).select(
         "feature",

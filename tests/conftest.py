@@ -6,6 +6,24 @@ import pytest
 from farflung.session import build_session
 from tests import made_up
 
+# Nearly every job runs on several sets of tables. To save time, these run only on request.
+FURTHER_DATASETS = {"single", "empty"}
+
+
+def pytest_addoption(parser):
+    parser.addoption("--all-datasets", action="store_true", help="add one-row and empty tables")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("--all-datasets", default=False):
+        further = [item for item in items if _dataset_of(item) in FURTHER_DATASETS]
+        config.hook.pytest_deselected(items=further)
+        items[:] = [item for item in items if item not in further]
+
+
+def _dataset_of(item) -> str | None:
+    return item.callspec.params.get("dataset") if hasattr(item, "callspec") else None
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -49,6 +49,11 @@ def test_separate_groups_are_found(points):
     assert sorted(measure(points, [fit])[0].sizes) == [400, 400, 400, 400, 1400]
 
 
+def test_a_very_large_k_gets_all_its_centres(points):
+    for fit in fit_all(points, KMeans().sweep([1000, 5000])):
+        bf.assert_good_fit(POINTS, fit.centres, fit.settings.k)
+
+
 def test_fits_share_their_passes(points, monkeypatch):
     passes, tally = [], Points.tally
     monkeypatch.setattr(Points, "tally", lambda *a, **k: passes.append(1) or tally(*a, **k))

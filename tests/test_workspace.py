@@ -6,9 +6,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from farflung.plans.loading import fact_csv_load, fact_merge_and_rescale
+from farflung.sources.sinks import ResultFolder
 from farflung.sources.tables import read_table
 from farflung.workspace import shared_folder
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows
 
 
 def session_on(master: str, settings: dict[str, str]) -> Mock:
@@ -42,12 +43,16 @@ def test_a_load_accounts_for_every_line_and_never_overwrites(spark, datasets, tm
         fact_csv_load(spark, datasets["awkward"], folder=str(tmp_path))
 
 
-def test_merging_a_feed_again_changes_nothing(spark, datasets, tmp_path):
-    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
-    fact_merge_and_rescale(spark, datasets["awkward"], folder=once)
-    tables = {
-        "trans_facts": read_table(spark, once, "trans_facts"),
-        "fact_feed": read_table(spark, datasets["awkward"], "fact_feed"),
-    }
-    fact_merge_and_rescale(spark, tables, folder=twice)
-    assert_same_rows(read_table(spark, twice, "trans_facts"), run_sql(once, "FROM trans_facts"))
+def test_merging_a_feed_again_or_out_of_order_changes_nothing(spark, datasets, tmp_path):
+    history = read_table(spark, datasets["awkward"], "trans_facts")
+    feed = read_table(spark, datasets["awkward"], "fact_feed")
+
+    def merge(part, folder):
+        tables = {"trans_facts": history, "fact_feed": part}
+        fact_merge_and_rescale(spark, tables, folder=str(tmp_path / folder))
+        return ResultFolder(spark, str(tmp_path / folder)).latest()
+
+    expected = merge(feed, "whole").toArrow()
+    assert_same_rows(merge(feed, "whole"), expected)
+    merge(feed.where("revision > 1"), "parts")
+    assert_same_rows(merge(feed.where("revision = 1"), "parts"), expected)
