@@ -66,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("farflung", description="Find outliers by clustering.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
@@ -92,10 +92,16 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
                 nargs="+" if typing.get_origin(hints[name]) is Sequence else None,
                 required=required,
                 default=argparse.SUPPRESS,
-                help=None if required else f"default: {parameter.default}",
+                help=None if required else f"default: {_describe(parameter.default)}",
             )
 
 
+def _describe(default: object) -> str:
+    if default is None:
+        return "a new folder under spark.checkpoint.dir"
+    return " ".join(map(str, default)) if isinstance(default, Sequence) else str(default)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, print its reports, and write or show its result."""
     options = vars(build_parser().parse_args(arguments))

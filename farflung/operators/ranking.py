@@ -15,6 +15,10 @@ from farflung.workspace import materialize
 # The tops of all tasks meet in one place, so their number must not grow with the table.
 _MAX_HEAPS = 20_000
 
+# Ranges are hashed to tasks, which evens out only with several each; the sketch grows with them.
+_RANGES_PER_TASK = 4
+_MAX_RANGES = 20_000
+
 
 def top_rows(rows: DataFrame, n: int, *order: Column) -> DataFrame:
     """Return the first ``n`` rows in ``order``. Each task keeps a heap; no table is sorted."""
@@ -37,9 +41,10 @@ def with_running_weight(
     about equal size; each is summed on its own and shifted by the totals of those before it.
     """
     counts = materialize(counts)
-    n_ranges = max(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")), 2)
+    n_tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_ranges = min(_RANGES_PER_TASK * n_tasks, _MAX_RANGES)
     shares = [index / n_ranges for index in range(1, n_ranges)]
-    cuts = counts.approxQuantile(value, shares, 0.25 / n_ranges)
+    cuts = counts.approxQuantile(value, shares, 0.5 / n_ranges)
     splits = sorted({-math.inf, 0.0, *cuts, math.inf})
     ranged = Bucketizer(splits=splits, inputCol=value, outputCol="value_range").transform(counts)
 

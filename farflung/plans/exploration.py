@@ -46,7 +46,7 @@ def _explore(rows: DataFrame, spec: FeatureSpec, settings: KMeans) -> DataFrame:
     report("Some rows", assigned.select(spec.numbers().alias("features"), "label", "cluster"))
     by_count = counts.orderBy("cluster", F.desc("n_rows"), "label")
     report("Labels per cluster", by_count.select("cluster", "label", "n_rows"), 100)
-    return counts
+    return by_count
 
 
 def line_sample_export_job(

@@ -8,6 +8,7 @@ the mean squared distance of all rows to their nearest centre and ``mean_dist``
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,6 +194,10 @@ def _by_distance(
 def _by_entropy(
     rows: DataFrame, spec: FeatureSpec, settings: Sequence[KMeans], inspect_k: int | None = None
 ) -> DataFrame:
+    """Score ``settings`` by entropy. ``inspect_k`` is fitted along if it is not among them."""
+    ks = [one.k for one in settings]
+    if inspect_k and inspect_k not in ks:
+        settings = [*settings, replace(settings[0], k=inspect_k)]
     with cached(rows.select(*spec.columns, "label")) as labelled:
         space = spec.fit(labelled)
         fits = fit_sweep(labelled, space, settings)
@@ -205,5 +210,5 @@ def _by_entropy(
     if inspect_k:
         inspected = by_k.where(F.col("k") == inspect_k).select("cluster", "label", "n_rows")
         report(f"Labels per cluster at k={inspect_k}", inspected.orderBy("cluster", "label"), 1000)
-    scores = weighted_entropy(counts).join(listed, "model")
-    return scores.select("k", "n_rows", "entropy", "centres")
+    scores = weighted_entropy(counts).join(listed, "model").where(F.col("k").isin(ks))
+    return scores.select("k", "n_rows", "entropy", "centres").orderBy("k")

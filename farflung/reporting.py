@@ -12,4 +12,5 @@ logger = logging.getLogger("farflung.report")
 def report(title: str, rows: DataFrame, limit: int = 25) -> None:
     """Log the first ``limit`` rows at level INFO; nothing is computed if that level is off."""
     if logger.isEnabledFor(logging.INFO):
-        logger.info("%s\n%s\n", title, rows.limit(limit).toPandas().to_string(index=False))
+        table = rows.limit(limit).toPandas().to_string(index=False, justify="left")
+        logger.info("%s\n%s\n", title, table)

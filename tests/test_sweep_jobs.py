@@ -1,5 +1,7 @@
 """Sweeps and tuning jobs: every fit must be good, and every score must follow from its centres."""
 
+import logging
+
 import numpy as np
 import pytest
 
@@ -66,6 +68,16 @@ def test_sweep(spark, datasets, dataset, job):
             assert name not in result or result[name] == bf.close(score), name
 
 
+def test_an_inspected_k_outside_the_sweep_is_reported_but_not_returned(spark, datasets, caplog):
+    with caplog.at_level(logging.INFO, "farflung.report"):
+        result = sweeps.fact_entropy_sweep_job(spark, datasets["small"], ks=[3, 2], inspect_k=4)
+    title, _, *lines = caplog.messages[-1].splitlines()
+
+    assert [row.k for row in result.collect()] == [2, 3]
+    assert title == "Labels per cluster at k=4"
+    assert {line.split()[0] for line in lines} == set("0123")
+
+
 def test_hits_are_the_wrong_bookings_beyond_the_threshold(spark, datasets):
     rows = bf.load(datasets["awkward"], "facts")
     points, wrong = _SPACES["scaled facts"](rows), np.array([row["label"] == 0 for row in rows])
