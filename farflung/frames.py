@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 MAX_MODEL_ROWS = 1_000_000
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_FAN_IN = 20_000
 
 
 @contextmanager
@@ -34,6 +35,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * partition_count(rows) <= cores else rows
 
 
+def with_bounded_fan_in(rows: DataFrame) -> DataFrame:
+    """Let each task of a huge table read several splits. All rows stay, and none is shuffled.
+
+    The tasks' top lists or sketches meet in one place, so their number must not grow with the data.
+    """
+    return rows.coalesce(MAX_FAN_IN)
+
+
 def partition_count(rows: DataFrame) -> int:
     """Return the number of tasks that scanning ``rows`` takes."""
     return rows.rdd.getNumPartitions()

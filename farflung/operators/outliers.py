@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farflung.frames import broadcast_if_small
+from farflung.frames import broadcast_if_small, with_bounded_fan_in
 from farflung.functions.columns import constant
 from farflung.operators.ranking import largest, top_rows, with_running_weight
 from farflung.workspace import materialize
@@ -114,9 +114,8 @@ def flag_farthest_share(scored: DataFrame, distance: str, group: str, one_in: in
     bounded, gives a floor safely below each threshold; only the rows above it are ranked.
     """
     floor = F.percentile_approx(distance, max(1 - 2 / one_in, 0.0), 4 * one_in)
-    floors = materialize(
-        scored.groupBy(group).agg(F.count("*").alias("group_rows"), floor.alias("_floor"))
-    )
+    groups = with_bounded_fan_in(scored).groupBy(group)
+    floors = materialize(groups.agg(F.count("*").alias("group_rows"), floor.alias("_floor")))
     candidates = materialize(
         scored.join(broadcast_if_small(floors), group)
         .where(F.col(distance) >= F.col("_floor"))
@@ -134,7 +133,8 @@ def flag_above_quantile(
 
     The threshold's rank is off by at most one ``accuracy``-th of the rows.
     """
-    threshold = scored.agg(F.percentile_approx(distance, quantile, accuracy)).first()[0]
+    estimate = F.percentile_approx(distance, quantile, accuracy)
+    threshold = with_bounded_fan_in(scored).agg(estimate).first()[0]
     flagged = scored.where(Rule(distance).flags(threshold))
     return flagged.withColumn("threshold", F.lit(threshold).cast("double"))
 

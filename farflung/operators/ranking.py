@@ -9,12 +9,9 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farflung.frames import broadcast_if_small
+from farflung.frames import broadcast_if_small, with_bounded_fan_in
 from farflung.workspace import materialize
 
-# The tops of all tasks meet in one place, so their number must not grow with the table.
-_MAX_HEAPS = 20_000
-
 # Ranges are hashed to tasks, which evens out only with several each; the sketch grows with them.
 _RANGES_PER_TASK = 4
 _MAX_RANGES = 20_000
@@ -22,7 +19,7 @@ _MAX_RANGES = 20_000
 
 def top_rows(rows: DataFrame, n: int, *order: Column) -> DataFrame:
     """Return the first ``n`` rows in ``order``. Each task keeps a heap; no table is sorted."""
-    return rows.coalesce(_MAX_HEAPS).orderBy(*order).limit(n)
+    return with_bounded_fan_in(rows).orderBy(*order).limit(n)
 
 
 def largest(rows: DataFrame, column: str, n: int) -> list[float]:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farflung.frames import with_bounded_fan_in
 from farflung.functions.columns import utc_day
 from farflung.operators.counting import count_rows, share_of, sum_counts
 from farflung.operators.models import assign_to_sets, list_sets
@@ -84,6 +85,7 @@ def conn_approx_distance_quantiles(
     return (
         History.of_connections(spark, tables)
         .assigned()
+        .transform(with_bounded_fan_in)
         .groupBy("centre_id")
         .agg(
             F.count("*").alias("n_rows"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farflung.frames import with_bounded_fan_in
 from farflung.functions.columns import finite_sql
 from farflung.operators.counting import count_rows, share_of
 from farflung.operators.kmeans import DEFAULT_SEED
@@ -89,6 +90,7 @@ def conn_approx_distinct_vectors(spark: SparkSession, tables: Tables) -> DataFra
     n_distinct = F.least(F.hll_sketch_estimate(sketch), F.count("*"))
     return (
         CONN_RAW.usable(read_table(spark, tables, "net_connections"))
+        .transform(with_bounded_fan_in)
         .groupBy("label")
         .agg(F.count("*").alias("n_rows"), n_distinct.alias("n_distinct"))
     )

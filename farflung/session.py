@@ -10,6 +10,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a longer method, so very wide tables are better off without fusing.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A sketch for each of some hundred clusters fits in memory; by default Spark would sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

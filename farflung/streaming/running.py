@@ -17,7 +17,7 @@ from farflung.sources.sinks import ResultFolder
 
 _STATE = "spark.sql.streaming.stateStore"
 
-# State with a key per record outgrows the heap, so it goes to RocksDB unless the session objects.
+# State with a key per record outgrows the heap, so it goes to RocksDB unless set otherwise.
 _STATE_DEFAULTS = {
     f"{_STATE}.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,6 +25,7 @@ _STATE_DEFAULTS = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+Store = Callable[[DataFrame, str], None]
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
@@ -36,7 +37,7 @@ def append_to_table(stream: DataFrame, folder: str, partition_by: Sequence[str]
     return spark.read.schema(stream.schema).parquet(path)
 
 
-def for_each_batch(stream: DataFrame, folder: str, store: Callable[[DataFrame, str], None]) -> None:
+def for_each_batch(stream: DataFrame, folder: str, store: Store) -> None:
     """Call ``store`` with the new or changed rows and the name of each batch that has arrived.
 
     After a failure a batch comes again under the same name, and names sort in order of arrival.

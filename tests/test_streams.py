@@ -88,6 +88,16 @@ def test_corrections_update_and_withdraw_an_alert(spark, datasets, tmp_path):
         assert [row.revision for row in result.collect()] == open_revisions
 
 
+def test_a_flood_of_copies_is_one_key_in_rocksdb(spark, datasets, tmp_path):
+    landing = Landing(datasets["awkward"], tmp_path, "conn_feed")
+    landing.land([made_up.connection(conn_id=1, sent_at=made_up.START)] * 20_000)
+    result = landing.run(spark, monitoring.stream_feature_stats)
+
+    assert {row.n_rows for row in result.collect()} == {1}
+    assert "RocksDB" in Path(landing.folder, "checkpoint", "offsets", "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def assert_daily_updates(result, tables: str) -> None:
     supplied = bf.load(tables, "conn_centres")
     divisors = bf.population_divisors(bf.conn_numbers(bf.load(tables, "connections")))
