@@ -181,7 +181,9 @@ def _by_distance(
     """Score named lists of settings by ``cost`` or ``mean_dist``, and say which is which."""
     names = {one: name for name, named in settings.items() for one in named}
     with cached(rows.select(*spec.columns)) as features:
-        results = cost_sweep(features, spec.fit(features), list(names))
+        # Unscaled features are fitted without a count, but the count lets the passes be balanced.
+        space = replace(spec.fit(features), n_rows=features.count())
+        results = cost_sweep(features, space, list(names))
     scores = []
     for fit, tally in results:
         name, k = names[fit.settings], fit.settings.k
