@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farflung.frames import small_frame
+from farflung.workspace import locate
 
 _FINISHED = "_FINISHED"
 
@@ -60,7 +61,7 @@ class ResultFolder:
 
     def finished(self, name: str = "*") -> dict[str, str]:
         """Map the names of the finished results, in order, to their paths."""
-        file_system, pattern = self._locate(f"{self.path}/{name}/*/{_FINISHED}")
+        file_system, pattern = locate(self.spark, f"{self.path}/{name}/*/{_FINISHED}")
         attempts = (found.getPath().getParent() for found in file_system.globStatus(pattern) or [])
         return dict(sorted((path.getParent().getName(), path.toString()) for path in attempts))
 
@@ -70,7 +71,7 @@ class ResultFolder:
             return
         attempt = f"{self.path}/{name}/{uuid.uuid4().hex}"
         rows.write.parquet(attempt)
-        file_system, marker = self._locate(f"{attempt}/{_FINISHED}")
+        file_system, marker = locate(self.spark, f"{attempt}/{_FINISHED}")
         file_system.create(marker).close()
 
     def read(self, schema: str | StructType, name: str = "*") -> DataFrame:
@@ -84,8 +85,3 @@ class ResultFolder:
         """Return the result whose name sorts last; None if there is none."""
         paths = list(self.finished().values())
         return self.spark.read.parquet(paths[-1]) if paths else None
-
-    def _locate(self, path: str) -> tuple[Any, Any]:
-        """Return Hadoop's file system and path objects, for which PySpark has no wrapper."""
-        located = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return located.getFileSystem(self.spark._jsc.hadoopConfiguration()), located
