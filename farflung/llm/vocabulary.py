@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -11,8 +12,23 @@ import pyarrow as pa
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# Letters and numerals added after Unicode 16. The regex package knows them and tiktoken does not, so
+# for equal ids they must count as other characters.
+_NEWER = (
+    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D "
+    "107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F "
+    "12475-1247F 12550-12686 16EA0-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-191D2 "
+    "1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD "
+    "323B0-3FFFF"
+)
+_EXCEPTED = re.sub(r"(\w+) ?", lambda code: chr(int(code[1], 16)), _NEWER)
+_LETTER, _NUMERAL = (rf"[\p{{{kind}}}--[{_EXCEPTED}]]" for kind in "LN")
+
 # Cuts a text into the words that are encoded separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = (
+    rf"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?[a-z{_LETTER}]+| ?{_NUMERAL}+| ?[^\s{_LETTER}{_NUMERAL}]+"
+    r"|\s+(?!\S)|\s+"
+)
 
 # A token's rank is both its id and the priority of the merge that makes it, lowest first.
 Ranks = Mapping[bytes, int]
