@@ -45,10 +45,13 @@ _MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Elements that may outscore the article that they are part of.
+_PARTS = PARAGRAPHS | {"ul", "ol", "dl", "blockquote", "figure", "header", "hgroup"}
+
 _COMMAS = ",،、，"
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _CONTENT_BONUS = 3
-_SIBLING_SHARE = 0.2
+_SIBLING_SHARE, _LEAST_SIBLING_POINTS = 0.2, 4
 _SHORT_CHARS, _PROSE_CHARS = 25, 80
 _FEW_LINKS, _MOSTLY_LINKS = 0.25, 0.5
 
@@ -74,11 +77,7 @@ def main_text(html: str) -> str:
     good containers the first wins.
     """
     page = _Page(*parse_page(html))
-    if not page.scores:
-        return ""
-    best = page.best_container()
-    roots = {best} | {e for e in page.elements if e.parent is best.parent and page.continues(e, best)}
-    kept: set[Element] = set()
+    roots, kept = page.article_parts(), set()
     for element in page.elements:
         if element in roots or (element.parent in kept and not page.is_link_list(element)):
             kept.add(element)
@@ -97,61 +96,76 @@ class _Page:
     def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
         self.elements = _without_furniture(elements)
         self.paragraphs = _paragraphs(self.elements, blocks)
-        self.n_chars, self.n_linked, points = Counter(), Counter(), Counter()
+        self._n_chars, self._n_linked = Counter(), Counter()
+        for owner, text, n_linked in self.paragraphs:
+            self._n_chars[owner] += len(text)
+            self._n_linked[owner] += n_linked
+        for element in reversed(self.elements):
+            self._n_chars[element.parent] += self._n_chars[element]
+            self._n_linked[element.parent] += self._n_linked[element]
+        self._scores, self._own_points = self._score_containers()
+
+    def article_parts(self) -> set[Element]:
+        """Return the best container with the siblings that continue it."""
+        if not self._scores:
+            return set()
+        top = max(self._scores, key=lambda element: (self._scores[element], -element.number))
+        outwards = [element for element in reversed(self.elements) if element.holds(top)]
+        best = next((element for element in outwards if element.tag == "article"), top)
+        while best.parent and (best.tag in _PARTS or self._fills_parent(best)):
+            best = best.parent
+        parts = {element for element in outwards if best.holds(element)}
+
+        # Where the markup says what the article is, text beside it must be marked as well.
+        is_marked_up = any(element.tag in ("article", "main") for element in parts)
+        prose = {paragraph.owner for paragraph in filter(_is_prose, self.paragraphs)}
+        enough = _SIBLING_SHARE * self._own_points[top]
+
+        def continues(sibling: Element) -> bool:
+            if sibling.tag in HEADINGS:
+                return sibling.number < best.number and (sibling.tag == "h1" or not is_marked_up)
+            if _are_alike(sibling, best):
+                return True
+            is_rich = self._own_points[sibling] >= max(enough, _LEAST_SIBLING_POINTS)
+            return (sibling in prose or is_rich) and not is_marked_up
+
+        siblings = (element for element in self.elements if element.parent is best.parent)
+        return parts | {e for e in siblings if self._link_density(e) < _FEW_LINKS and continues(e)}
+
+    def is_link_list(self, element: Element) -> bool:
+        """Tell whether a group inside the article is a menu in all but name."""
+        is_group = element.tag in ("div", "section", "ul", "ol", "table")
+        return is_group and self._link_density(element) > _MOSTLY_LINKS
+
+    def _score_containers(self) -> tuple[dict[Element, float], Counter]:
+        """Return each container's score, and the points of the paragraphs right within it."""
         containers: dict[Element | None, tuple[Element, ...]] = {None: ()}
         for element in self.elements:
             own = (element,) if element.tag in CONTAINERS else ()
             containers[element] = (own + containers[element.parent])[: len(_SHARES_BY_LEVEL)]
-        for owner, text, n_linked in self.paragraphs:
-            self.n_chars[owner] += len(text)
-            self.n_linked[owner] += n_linked
+        points, own_points, titled = Counter(), Counter(), set()
+        for owner, text, _ in self.paragraphs:
             earned = min(len(text) / _SHORT_CHARS, 1) + min(len(text) // 100, 3)
             earned += sum(map(text.count, _COMMAS))
+            own_points[containers[owner][0]] += earned
             for container, share in zip(containers[owner], _SHARES_BY_LEVEL):
                 points[container] += share * earned
-        for element in reversed(self.elements):
-            self.n_chars[element.parent] += self.n_chars[element]
-            self.n_linked[element.parent] += self.n_linked[element]
-        self.scores = {
-            element: earned * (1 - density) * (_CONTENT_BONUS if _is_content(element) else 1)
-            for element, earned in points.items()
-            if (density := self.link_density(element)) < 1
+            if owner.tag == "h1":
+                titled.add(containers[owner][0])
+        for element in filter(self._fills_parent, reversed(self.elements)):
+            own_points[element.parent] += own_points[element]
+        scores = {
+            e: earned * (1 - density) * (_CONTENT_BONUS if e in titled or _is_content(e) else 1)
+            for e, earned in points.items()
+            if (density := self._link_density(e)) < 1
         }
+        return scores, own_points
 
-    def link_density(self, element: Element) -> float:
-        """Return the share of the element's characters that are in links."""
-        return self.n_linked[element] / max(self.n_chars[element], 1)
-
-    def best_container(self) -> Element:
-        """Return the top scorer, widened to its ``article`` and through wrappers that add nothing."""
-        top = max(self.scores, key=lambda element: (self.scores[element], -element.number))
-        around = [element for element in self.elements if element.holds(top)]
-        best = next((element for element in reversed(around) if element.tag == "article"), top)
-        while best.parent and (_is_part(best) or self.n_chars[best.parent] == self.n_chars[best]):
-            best = best.parent
-        self.scores[best] = self.scores[top]
-        self._is_marked_up = any(e.tag in ("article", "main") for e in around if best.holds(e))
-        return best
-
-    def continues(self, sibling: Element, best: Element) -> bool:
-        """Tell whether ``sibling`` belongs to the same article as ``best``."""
-        if not self.n_chars[sibling] or self.link_density(sibling) >= _FEW_LINKS:
-            return False
-        if sibling.tag in HEADINGS:
-            return sibling.number < best.number and (sibling.tag == "h1" or not self._is_marked_up)
-        kinds = [(element.tag, element.attributes.get("class")) for element in (sibling, best)]
-        if kinds[0] == kinds[1] and (kinds[0][1] or sibling.tag == "section"):
-            return True
-        if self._is_marked_up and not _is_content(sibling):
-            return False
-        if sibling.tag in PARAGRAPHS:
-            return self.n_chars[sibling] >= _PROSE_CHARS
-        return self.scores.get(sibling, 0) >= _SIBLING_SHARE * self.scores[best]
+    def _link_density(self, element: Element) -> float:
+        return self._n_linked[element] / max(self._n_chars[element], 1)
 
-    def is_link_list(self, element: Element) -> bool:
-        """Tell whether a group inside the article is a menu in all but name."""
-        is_group = element.tag in ("div", "section", "ul", "ol", "table")
-        return is_group and self.link_density(element) > _MOSTLY_LINKS
+    def _fills_parent(self, element: Element) -> bool:
+        return self._n_chars[element] == self._n_chars[element.parent]
 
 
 def _without_furniture(elements: list[Element]) -> list[Element]:
@@ -198,12 +212,12 @@ def _is_foreign(element: Element) -> bool:
 
 
 def _is_furniture(element: Element) -> bool:
-    words = _words(element) | {element.tag} & _FURNITURE_TAGS
-    if element.parent and element.parent.tag == "article" or not _CONTENT_WORDS.isdisjoint(words):
+    words = _words(element)
+    marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
+    if words & _CONTENT_WORDS - {"main"} or (element.parent and element.parent.tag == "article"):
         # The article's own header holds its title.
-        words -= {"header"}
-    is_named = bool(words & _FURNITURE_WORDS or words & _FURNITURE_TAGS & {element.tag})
-    return is_named or element.attributes.get("role") in _FURNITURE_ROLES
+        marks -= {"header"}
+    return bool(marks) or element.attributes.get("role") in _FURNITURE_ROLES
 
 
 def _is_content(element: Element) -> bool:
@@ -211,9 +225,15 @@ def _is_content(element: Element) -> bool:
     return bool(marks) or not _CONTENT_WORDS.isdisjoint(_words(element))
 
 
-def _is_part(element: Element) -> bool:
-    """Tell whether the element is a list, quotation or the like, rather than a whole article."""
-    return element.tag in PARAGRAPHS or element.tag in ("ul", "ol", "dl", "blockquote", "figure")
+def _is_prose(paragraph: _Paragraph) -> bool:
+    is_sentence = paragraph.text.endswith(".") and not paragraph.n_linked
+    return paragraph.owner.tag == "p" and (len(paragraph.text) >= _PROSE_CHARS or is_sentence)
+
+
+def _are_alike(first: Element, second: Element) -> bool:
+    """Tell whether two elements are marked up as parts of one text."""
+    kind, other = ((element.tag, element.attributes.get("class")) for element in (first, second))
+    return kind == other and first.tag != "article" and (first.tag == "section" or _is_content(first))
 
 
 def _words(element: Element) -> set[str]:

@@ -57,8 +57,8 @@ class Block:
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """Return elements, the first being the root, and blocks in page order. Any markup will do."""
     builder = _TreeBuilder()
-    # Browsers read marked sections as comments, whereas the standard parser may refuse them.
-    builder.feed(re.sub(r"<!\[", "<! [", html))
+    # The standard parser fails on marked sections, which are comments, and on endless references.
+    builder.feed(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html.replace("<![", "<! [")))
     builder.close()
     return builder.elements, builder.blocks
 
