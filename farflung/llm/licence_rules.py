@@ -6,14 +6,18 @@ from typing import NamedTuple
 
 # A sentence is looked at only if it has one of these, so each known sentence must contain one.
 LEGAL_WORDS = (
-    *("licens", "licenc", "copyright", "©", "reserved", "permi", "redistribut", "warrant"),
-    *("liable", "domain", "commons", "gpl", "cc0", "cc by", "cc-by", "acknowledg", "misrepresent"),
-)
+    "licens,licenc,copyright,©,rights,permission,redistribut,warrant,be liable,held liable,domain,"
+    "commons,gpl,cc0,cc by,cc-by,acknowledg,misrepresent"
+).split(",")
 
-UNKNOWN = "unknown"
+# A sentence that is not known but matches this is listed, so that someone can read it.
+UNKNOWN, UNKNOWN_PATTERN = "unknown", r"licens|copyright|redistribut|gpl|creative commons"
 
-_GRANT = r"(?:under|licensed?)(?: the terms(?: and conditions)? of)?(?: either| the| an?)*"
-_ALSO = rf"(?:{_GRANT}|or(?: the| an?)?|and(?: the)?)"
+# A short name counts as a licence only after words that grant one, or after another licence.
+_GRANT = (
+    r"(?:under|licensed?(?: identifier)?|(?<=\d |license |later |only |clause |mit )(?:or|and))"
+    r"(?: the terms(?: and conditions)? of)?(?: either)?(?: the| an?)?"
+)
 _GNU = r"(?:gnu )?"
 _CC = r"(?:cc by|creative commons attribution)(?: \d\.\d)?"
 _NC, _SA, _ND = r" (?:nc|non ?commercial)", r" (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
@@ -37,7 +41,7 @@ _AGPL = r"(?:affero (?:general public license|gpl)|agpl)"
 SENTENCES = {
     "copyright": r"copyright (?:copyright |\d{4})\w*",
     "rights_reserved": r"all rights reserved",
-    "mit_named": rf"mit licensed?|{_ALSO} mit",
+    "mit_named": rf"mit licensed?|{_GRANT} mit",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"copyright notice and this permission notice (?:\w+ ){0,6}shall be included",
     "isc_named": r"isc license",
@@ -48,15 +52,15 @@ SENTENCES = {
     "bsd_advertising": r"use of this software must display the following acknowledge?ment",
     "bsd_endorsing": r"to endorse or promote products derived from this software without specific"
     r" prior written permission",
-    "bsd2_named": r"(?:bsd 2 clause|2 clause bsd|simplified bsd) license",
-    "bsd3_named": r"(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd) license",
+    "bsd2_named": r"bsd 2 clause|2 clause bsd|simplified bsd license",
+    "bsd3_named": r"bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd license",
     "zlib_grant": r"permission is granted to anyone to use this software for any purpose",
     "zlib_origin": r"the origin of this software must not be misrepresented",
-    "apache2_named": rf"apache (?:software )?license{_version('2')}|{_ALSO} apache{_version('2')}"
+    "apache2_named": rf"apache (?:software )?license{_version('2')}|{_GRANT} apache{_version('2')}"
     rf"|apache{_version('2')} licensed?",
     "apache_copy": r"you may obtain a copy of the license at",
     "apache_terms": r"see the license for the specific language governing permissions",
-    "mpl2_named": rf"mozilla public license{_version('2')}|{_ALSO} mpl{_version('2')}",
+    "mpl2_named": rf"mozilla public license{_version('2')}|{_GRANT} mpl{_version('2')}",
     "epl2_named": rf"eclipse public license{_version('2')}",
     "gpl2_named": _gnu(_GPL, "2"),
     "gpl3_named": _gnu(_GPL, "3"),
@@ -91,7 +95,7 @@ class LicenceRule(NamedTuple):
     """Names a ``licence`` where the identifiers of ``sequence`` follow each other.
 
     Identifiers are parted by spaces; ``a|b`` allows either, and ``a?`` may be missing. Sentences
-    without legal words do not interrupt a sequence. A ``last_resort`` counts only on its own.
+    that get no identifier do not interrupt a sequence. A ``last_resort`` counts only on its own.
     """
 
     licence: str

@@ -17,13 +17,17 @@ from farflung.llm.licence_rules import (
     RULES,
     SENTENCES,
     UNKNOWN,
+    UNKNOWN_PATTERN,
     LicenceRule,
 )
 from farflung.llm.texts import or_empty
 
 # Licence texts are wrapped, so a single line break ends no sentence; nor does "v." for "version".
 _SENTENCE_END = r"[.!?\n](?:(?<=[.!?])(?<!\bv\.)\s|(?<=\n)[ \t\r#*/]*\n)"
-_DENIAL = r"\b(?:not|never|no longer) (?:be |been )?(?:licensed|released|distributed) under(?: (?!but\b)\S+){1,8}"
+_DENIAL = (
+    r"\b(?:not|never|no longer) (?:be |been )?(?:licensed|released|distributed) under"
+    r"(?: (?!but\b)\S+){1,8}"
+)
 
 
 def scan_licences(
@@ -35,8 +39,8 @@ def scan_licences(
     """Add ``sentence_ids``, ``licences`` and ``licence_category`` to every row.
 
     ``sentence_ids`` names the legal sentences of the whole text in order, with ``unknown`` for one
-    that matches no pattern or denies a licence. ``licences`` are sorted, and the category is the
-    strictest of theirs. Without any it is ``unknown`` if there are legal sentences, which someone
+    on licensing that matches no pattern or denies a licence. ``licences`` are sorted, and the
+    category is the strictest of theirs. Without any it is ``unknown`` if there are legal sentences, which someone
     should read, and otherwise ``none``, as for a null or empty text. Each row is judged on its
     own, so rows may repeat. Columns that have the names of results are replaced.
     """
@@ -69,7 +73,7 @@ def _normalise(sentence: Column) -> Column:
         ("licenc", "licens"),
         (r"(?<!\d)\.|\.(?!\d)", " "),
         (r"[^\p{L}\p{N}.]+", " "),
-        (_DENIAL, "denied"),
+        (_DENIAL, "unlicensed"),
     ):
         sentence = F.regexp_replace(sentence, pattern, replacement)
     return sentence
@@ -85,7 +89,13 @@ def _identify(sentence: Column, known: Mapping[str, str]) -> Column:
         for name, pattern in known.items()
     )
     names = F.sort_array(F.filter(F.array(*places), lambda found: found.place > 0))["name"]
-    return F.transform(F.array(names), lambda n: F.when(F.size(n) > 0, n).otherwise(F.lit([UNKNOWN])))[0]
+
+    def or_unknown(found: Column) -> Column:
+        is_unknown = (F.size(found) == 0) & sentence.rlike(UNKNOWN_PATTERN)
+        return F.when(is_unknown, F.lit([UNKNOWN])).otherwise(found)
+
+    # As the argument of a function, the names are computed only once.
+    return F.transform(F.array(names), or_unknown)[0]
 
 
 def _match_rules(identifiers: Column, rules: Sequence[LicenceRule]) -> Column:

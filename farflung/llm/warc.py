@@ -111,7 +111,7 @@ def _open(path: str, content: pa.BinaryScalar) -> io.BufferedIOBase:
     if content.is_valid:
         return io.BytesIO(content.as_py())
     file_system, inner_path = fs.FileSystem.from_uri(quote(path, ":/@").replace("s3a:", "s3:", 1))
-    return io.BufferedReader(file_system.open_input_stream(inner_path), _BATCH_BYTES)
+    return io.BufferedReader(file_system.open_input_stream(inner_path, None), _BATCH_BYTES)
 
 
 def _as_batches(path: str, records: Iterable[dict[str, Any]], strict: bool) -> Batches:
