@@ -6,14 +6,15 @@ plain distances to the centre, and then the sum of each coordinate. Such rows ca
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from farflung.kernels.geometry import Block, Scale, may_be_outliers
+from farflung.kernels.geometry import Block, Matches, Scale
 from farflung.kernels.reading import PointReader, as_lists
+from farflung.kernels.tops import RunningTop
 
 LEADING_TOTALS = 3
 
@@ -23,95 +24,155 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class Centres(NamedTuple):
-    """Centres to compare with the points of one ``group``."""
+    """Centres to compare with the points of one ``group``; see ``NEAR_TIE`` for ``tie``.
+
+    A slice of a larger model is numbered from ``first``, and goes on from the matches that
+    ``search`` has noted in the blocks for the slices before it.
+    """
 
     coordinates: np.ndarray
     group: int = 0
+    tie: float = 0.0
+    first: int = 0
+
+
+class _Unpacked(NamedTuple):
+    """A stored ``row`` with its points, their counts, and hashes of their values."""
+
+    row: dict
+    block: Block
+    weights: np.ndarray
+    hashes: np.ndarray
+
+    def assign(self, model: Centres) -> Matches:
+        best = None
+        if model.first:
+            best = np.frombuffer(self.row["clusters"], np.intp), np.frombuffer(self.row["sq_dists"])
+        return self.block.improve(best, model.coordinates, model.first, model.tie)
+
+    def terms(self) -> np.ndarray:
+        """Lay out what each point adds to the totals of its cluster, one point per column."""
+        terms = np.zeros((LEADING_TOTALS + self.block.points.shape[1], len(self.weights)))
+        terms[0] = self.weights
+        np.multiply(self.block.points.T, self.weights, out=terms[LEADING_TOTALS:])
+        return terms
+
+    def measure(self, model: Centres, terms: np.ndarray) -> Matches:
+        """Assign the points and enter their distances in ``terms``."""
+        clusters, sq_dists = self.assign(model)
+        terms[1], terms[2] = terms[0] * sq_dists, terms[0] * np.sqrt(sq_dists)
+        return clusters, sq_dists
 
 
 def pack(batches: Batches, reader: PointReader) -> Batches:
-    """Turn (group, vector) rows into compressed blocks of distinct points with their counts."""
+    """Turn (group, vector, hash) rows into compressed blocks of distinct points with their counts."""
     for part in (batch[rows] for batch in batches for rows in reader.portions(len(batch))):
         keys, vectors = part["group"].to_numpy(), reader.points(part["vector"])
         for key in np.unique(keys):
             as_bytes = vectors[keys == key].view(f"V{vectors.itemsize * reader.width}")
-            points, weights = np.unique(as_bytes, return_counts=True)
-            columns = np.vstack([weights, points.view(float).reshape(-1, reader.width).T])
+            points, firsts, weights = np.unique(as_bytes, return_index=True, return_counts=True)
+            hashes = part["hash"].to_numpy()[keys == key][firsts] & (1 << 52) - 1
+            columns = np.vstack([weights, hashes, points.view(float).reshape(-1, reader.width).T])
             payload = pa.compress(columns.tobytes(), _CODEC, asbytes=True)
             row = {"group": key, "n_points": len(points), "n_bytes": columns.nbytes}
             yield pa.RecordBatch.from_pylist([row | {"payload": payload}])
 
 
-def tally(batches: Batches, models: Sequence[Centres], scale: Scale, measure: bool) -> Batches:
-    """Total a partition's points per model and cluster; distances stay 0 unless ``measure``."""
+def search(batches: Batches, model: Centres, scale: Scale) -> Batches:
+    """Note in each block its points' best matches up to and including one slice of a model."""
+    for one in _unpack(batches, scale):
+        clusters, sq_dists = (values.tobytes() for values in one.assign(model))
+        yield pa.RecordBatch.from_pylist([one.row | {"clusters": clusters, "sq_dists": sq_dists}])
+
+
+def tally(batches: Batches, models: Mapping[int, Centres], scale: Scale, measure: bool) -> Batches:
+    """Total a partition's points per model and cluster; distances count only if ``measure``."""
     totals: dict[int, np.ndarray] = {}
-    for row, block, weights in _unpack(batches, scale):
-        terms = _terms(block, weights)
-        for number, (centres, group) in enumerate(models):
-            if group == row["group"]:
-                clusters = _measure(block, centres, terms)[0] if measure else block.nearest(centres)
-                totals[number] = totals.get(number, 0) + _add_up(terms, clusters, len(centres))
+    for one in _unpack(batches, scale):
+        terms = one.terms()
+        for number, model in models.items():
+            if model.group == one.row["group"]:
+                if measure or model.first:
+                    clusters, _ = one.measure(model, terms)
+                else:
+                    clusters = one.block.nearest(model.coordinates, tie=model.tie)
+                k = model.first + len(model.coordinates)
+                totals[number] = totals.get(number, 0) + _add_up(terms, clusters, k)
     for number, table in totals.items():
         used = np.flatnonzero(table[:, 0])
         yield _totals_batch(number, used, table[used])
 
 
 def tally_near(
-    batches: Batches, centres: np.ndarray, scale: Scale, top_n: int, margin: float
+    batches: Batches, models: Mapping[int, Centres], scale: Scale, top_n: int, margin: float
 ) -> Batches:
-    """Like ``tally``, but list on their own, with ``sq_dist``, points that may be outliers."""
-    table = np.zeros((len(centres), LEADING_TOTALS + centres.shape[1]))
-    for _, block, weights in _unpack(batches, scale):
-        terms = _terms(block, weights)
-        clusters, sq_dists = _measure(block, centres, terms)
-        far = may_be_outliers(sq_dists, top_n, margin)
-        table += _add_up(terms[:, ~far], clusters[~far], len(centres))
-        yield _totals_batch(0, clusters[far], terms[:, far].T, sq_dist=sq_dists[far])
+    """Like ``tally`` for model 0, but list on their own the partition's farthest points.
+
+    Points are held back until farther ones show that they are no outliers.
+    """
+    model, top = models[0], RunningTop(top_n)
+    k, width = model.first + len(model.coordinates), LEADING_TOTALS + model.coordinates.shape[1]
+    table = np.zeros((k, width))
+    held = np.empty((width, 0)), np.empty(0, np.intp), np.empty(0)
+    for one in _unpack(batches, scale):
+        terms = one.terms()
+        clusters, sq_dists = one.measure(model, terms)
+        floor = margin * top.floor(sq_dists)
+        terms, clusters, sq_dists = map(np.hstack, zip(held, (terms, clusters, sq_dists)))
+        far = sq_dists >= floor
+        table += _add_up(terms[:, ~far], clusters[~far], k)
+        held = terms[:, far], clusters[far], sq_dists[far]
+    yield _totals_batch(0, held[1], held[0].T, sq_dist=held[2])
     used = np.flatnonzero(table[:, 0])
     yield _totals_batch(0, used, table[used], sq_dist=pa.nulls(len(used), pa.float64()))
 
 
 def draw(
     batches: Batches,
-    models: Sequence[Centres],
+    models: Mapping[int, Centres],
     scale: Scale,
-    rates: Sequence[float],
+    quotas: Sequence[np.ndarray],
     seeds: Sequence[Sequence[int]],
 ) -> Batches:
-    """Per model, keep each row with probability rate times its squared distance to the centres.
+    """Let the points of each cluster race for its quota of slots; list this partition's winners.
 
-    The random numbers follow from a block's id, so a repeated task draws the same points.
+    A point enters one slot with an exponential ``time`` over its squared distance, so it wins in
+    proportion to that distance. Both follow from its hash, and are the same for all of its copies.
     """
-    for row, block, weights in _unpack(batches, scale):
-        for number, (centres, group) in enumerate(models):
-            if group == row["group"]:
-                random = np.random.default_rng([*seeds[number], row["block_id"]])
-                chances = rates[number] * weights * block.assign(centres)[1]
-                points = as_lists(block.points[random.random(len(weights)) < chances])
-                yield pa.record_batch({"model": np.full(len(points), number), "point": points})
-
-
-def _unpack(batches: Batches, scale: Scale) -> Iterator[tuple[dict, Block, np.ndarray]]:
+    leaders: dict[int, tuple[np.ndarray, ...]] = {}
+    for one in _unpack(batches, scale):
+        for number, model in models.items():
+            if model.group == one.row["group"]:
+                clusters, sq_dists = one.assign(model)
+                n_slots = quotas[number][clusters]
+                lane, luck = _uniform(one.hashes, seeds[number])
+                slots = quotas[number].cumsum()[clusters] - (lane * n_slots).astype(int)
+                runs = (n_slots > 0) & (sq_dists > 0)
+                field = slots[runs], -np.log(luck[runs]) / sq_dists[runs], one.block.points[runs]
+                if number in leaders:
+                    field = tuple(map(np.concatenate, zip(leaders[number], field)))
+                order = np.lexsort((field[1], field[0]))
+                winners = order[np.diff(field[0][order], prepend=-1) != 0]
+                leaders[number] = tuple(values[winners] for values in field)
+    for number, (slots, times, points) in leaders.items():
+        owners = {"model": np.full(len(slots), number), "slot": slots}
+        yield pa.record_batch(owners | {"time": times, "point": as_lists(points)})
+
+
+def _unpack(batches: Batches, scale: Scale) -> Iterator[_Unpacked]:
     for batch in batches:
         for row in batch.to_pylist():
             content = pa.decompress(row["payload"], row["n_bytes"], _CODEC)
             columns = np.frombuffer(content).reshape(-1, row["n_points"])
-            yield row, Block(columns[1:].T, scale), columns[0]
-
-
-def _terms(block: Block, weights: np.ndarray) -> np.ndarray:
-    """Lay out what each point adds to the totals of its cluster, one point per column."""
-    terms = np.zeros((LEADING_TOTALS + block.points.shape[1], len(weights)))
-    terms[0] = weights
-    np.multiply(block.points.T, weights, out=terms[LEADING_TOTALS:])
-    return terms
+            yield _Unpacked(row, Block(columns[2:].T, scale), *columns[:2])
 
 
-def _measure(block: Block, centres: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Assign the points and enter their distances in ``terms``."""
-    clusters, sq_dists = block.assign(centres)
-    terms[1], terms[2] = terms[0] * sq_dists, terms[0] * np.sqrt(sq_dists)
-    return clusters, sq_dists
+def _uniform(hashes: np.ndarray, seed: Sequence[int]) -> np.ndarray:
+    """Turn each hash into two independent numbers strictly between 0 and 1."""
+    factors = np.random.default_rng(seed).integers(0, 1 << 64, (2, 2, 1), np.uint64) | np.uint64(1)
+    mixed = hashes.astype(np.uint64) * factors[0]
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * factors[1]
+    return ((mixed >> np.uint64(12)) + 0.5) / (1 << 52)
 
 
 def _add_up(terms: np.ndarray, clusters: np.ndarray, k: int) -> np.ndarray:

@@ -8,9 +8,15 @@ import numpy as np
 
 # The scores of this many points against some hundred centres stay in the processor's cache.
 _CHUNK_ROWS = 384
+_CENTRES_AT_ONCE = 8192
 _EXACT_TERMS_AT_ONCE = 1 << 22
 
+# While fitting from a seed, distances this close in proportion are a tie. Else a row midway between
+# two centres would go by the last digits of sums, and so by the order in which they were added.
+NEAR_TIE = 1e-7
+
 Scale = float | np.ndarray
+Matches = tuple[np.ndarray, np.ndarray]
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray, scale: Scale = 1.0) -> np.ndarray:
@@ -20,13 +26,9 @@ def squared_distances(points: np.ndarray, others: np.ndarray, scale: Scale = 1.0
     return np.square(differences, out=differences).sum(axis=1)
 
 
-def may_be_outliers(sq_dists: np.ndarray, top_n: int, margin: float) -> np.ndarray:
-    """Mark, per column, the distances that reach ``margin`` times the ``top_n``-th largest.
-
-    A batch's threshold cannot exceed that of the whole table, so the rest are surely no outliers.
-    """
-    place = max(len(sq_dists) - top_n, 0)
-    return sq_dists >= margin * np.partition(sq_dists, place, axis=0)[place]
+def first_least(values: np.ndarray, tie: float) -> np.ndarray:
+    """Return, per row, the first place whose value is within the share ``tie`` of the least."""
+    return (values <= values.min(axis=-1, keepdims=True) * (1 + tie)).argmax(axis=-1)
 
 
 def slices(length: int, step: int) -> Iterator[slice]:
@@ -59,18 +61,35 @@ class Block:
             self._chunks.append((rows, used, np.ascontiguousarray(self._coarse[rows, used])))
 
     def assign(
-        self, centres: np.ndarray, barred: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
+        self, centres: np.ndarray, barred: np.ndarray | None = None, tie: float = 0.0
+    ) -> Matches:
         """Return each point's nearest centre and its squared distance to it."""
-        clusters = self.nearest(centres, barred)
+        clusters = self.nearest(centres, barred, tie)
         return clusters, squared_distances(self.points, centres[clusters], self.scale)
 
-    def nearest(self, centres: np.ndarray, barred: np.ndarray | None = None) -> np.ndarray:
+    def improve(
+        self, best: Matches | None, centres: np.ndarray, first: int, tie: float = 0.0
+    ) -> Matches:
+        """Go on from the ``best`` matches so far with further centres, numbered from ``first``."""
+        clusters, sq_dists = self.assign(centres, tie=tie)
+        if best is None:
+            return clusters + first, sq_dists
+        stays = best[1] <= sq_dists * (1 + tie)
+        return np.where(stays, best[0], clusters + first), np.where(stays, best[1], sq_dists)
+
+    def nearest(
+        self, centres: np.ndarray, barred: np.ndarray | None = None, tie: float = 0.0
+    ) -> np.ndarray:
         """Return each point's nearest centre, ties to the first; ``barred`` rules one out for each.
 
         A single-precision product ranks the centres. Wherever its rounding error could change
         the winner, the contenders are compared again by their exact distances.
         """
+        if len(centres) > _CENTRES_AT_ONCE and barred is None:
+            matches = None
+            for part in slices(len(centres), _CENTRES_AT_ONCE):
+                matches = self.improve(matches, centres[part], part.start, tie)
+            return matches[0]
         with np.errstate(over="ignore", invalid="ignore"):
             shifted = (centres - self._origin) * self.scale
             factors = np.vstack([-2 * shifted.T, np.square(shifted).sum(axis=1)])
@@ -84,7 +103,7 @@ class Block:
                 exact = np.full((len(rows), len(centres)), np.inf)
                 contenders = self.points[rows][row], centres[centre]
                 exact[row, centre] = squared_distances(*contenders, self.scale)
-                winners[rows] = _bar(exact, barred, rows).argmin(axis=1)
+                winners[rows] = first_least(_bar(exact, barred, rows), tie)
         return winners
 
     def _two_best(self, factors: np.ndarray, barred: np.ndarray | None) -> tuple[np.ndarray, ...]:

@@ -7,8 +7,9 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 
-from farflung.kernels.geometry import Block, may_be_outliers, squared_distances
+from farflung.kernels.geometry import Block, squared_distances
 from farflung.kernels.reading import PointReader
+from farflung.kernels.tops import RunningTop
 
 MATCH_TYPE = "struct<cluster: int, sq_dist: double>"
 MATCHES_TYPE = "array<struct<model: int, cluster: int, sq_dist: double>>"
@@ -24,13 +25,25 @@ def match(lists: pa.Array, reader: PointReader, centres: np.ndarray) -> pa.Array
     return matches.take(pa.array(present.cumsum() - 1, mask=~present))
 
 
+def match_partly(lists: pa.Array, reader: PointReader, centres: np.ndarray) -> pa.Array:
+    """Find each point's nearest centre in the features it has, one pattern of gaps at a time."""
+    points = lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), reader.width)
+    patterns, kinds = np.unique(~np.isnan(points), axis=0, return_inverse=True)
+    clusters, sq_dists = np.empty(len(points), np.intp), np.empty(len(points))
+    for kind, present in enumerate(patterns):
+        block = Block(np.nan_to_num(points[kinds == kind]), reader.scale * present)
+        clusters[kinds == kind], sq_dists[kinds == kind] = block.assign(centres)
+    rows = pa.array(np.arange(len(points)), mask=np.isnan(points).all(axis=1))
+    return _as_matches(clusters, sq_dists).take(rows)
+
+
 def match_each(
-    lists: pa.Array, reader: PointReader, models: Mapping[int, np.ndarray], top_n: int | None
+    lists: pa.Array, reader: PointReader, models: Mapping[int, np.ndarray], top: RunningTop | None
 ) -> pa.Array:
-    """List each point's nearest centre in all ``models``, or where it may be in the ``top_n``."""
+    """List each point's nearest centre in all ``models``, or where it may be in the ``top``."""
     found = zip(*map(reader.block(lists).assign, models.values()))
     clusters, sq_dists = map(np.column_stack, found)
-    kept = may_be_outliers(sq_dists, top_n, 1.0) if top_n else np.ones(sq_dists.shape, bool)
+    kept = sq_dists >= top.floor(sq_dists) if top else np.ones(sq_dists.shape, bool)
     numbers = np.broadcast_to(np.array(list(models), np.int32), kept.shape)
     fields = [numbers[kept], clusters[kept].astype(np.int32), sq_dists[kept]]
     matches = pa.StructArray.from_arrays(fields, ["model", "cluster", "sq_dist"])

@@ -15,10 +15,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from farflung.kernels.blocks import Centres
-from farflung.kernels.geometry import squared_distances
+from farflung.kernels.geometry import NEAR_TIE, squared_distances
 from farflung.operators.nearest import waves
 from farflung.operators.points import Points, Tally
-from farflung.operators.seeding import PoolKey, draw_pools, pool_size
+from farflung.operators.seeding import PoolKey, Start, draw_pools, pick_centres, pool_size
 
 DEFAULT_SEED = 42
 
@@ -30,7 +30,8 @@ class KMeans:
     A fit ends after the first iteration in which no centre moves farther than ``tolerance``, or
     after ``max_iterations``. ``starts`` random starts compete on the candidate pool and only the
     best goes on to the full data; for complete restarts, fit with several seeds. ``group`` picks
-    a part of grouped points. The same seed, rows and partitioning give the same centres.
+    a part of grouped points. The same seed and rows give the same centres up to rounding, however
+    the rows are partitioned.
     """
 
     k: int = 2
@@ -60,11 +61,12 @@ class Fit:
     settings: KMeans
     centres: np.ndarray
     iterations: int = 0
+    tie: float = 0.0
 
     @property
     def model(self) -> Centres:
         """The centres in the form that a pass takes."""
-        return Centres(self.centres, self.settings.group)
+        return Centres(self.centres, self.settings.group, self.tie)
 
 
 def suggested_k(n_rows: int) -> int:
@@ -92,8 +94,7 @@ def refine(points: Points, centres: np.ndarray, settings: KMeans) -> Fit:
 
 def measure(points: Points, fits: Sequence[Fit]) -> list[Tally]:
     """Score the final centres of ``fits`` on ``points``."""
-    parts = waves([fit.model for fit in fits], lambda model: model.coordinates.size)
-    return [tally for models in parts for tally in points.tally(models)]
+    return points.tally([fit.model for fit in fits])
 
 
 def cost_curve(points: Points, centres: np.ndarray, iterations: int) -> list[Tally]:
@@ -124,11 +125,13 @@ def trimmed_centres(
 def _start(points: Points, settings: Sequence[KMeans]) -> list[Fit]:
     by_rising_k = sorted(settings, key=lambda one: one.k)
     pools = draw_pools(points, {PoolKey(one.group, one.seed): one.k for one in by_rising_k})
-    return [
-        Fit(one, pool.pick(one.k, one.starts, np.random.default_rng([one.seed, one.k])))
+    starts = {
+        one: Start(pool, one.k, one.starts, one.seed)
         for one in settings
         if (pool := pools.get(PoolKey(one.group, one.seed)))
-    ]
+    }
+    picked = pick_centres(points, list(starts.values()))
+    return [Fit(one, centres, tie=NEAR_TIE) for one, centres in zip(starts, picked)]
 
 
 def _converge(points: Points, running: Sequence[Fit]) -> Iterator[list[Fit]]:
@@ -136,7 +139,7 @@ def _converge(points: Points, running: Sequence[Fit]) -> Iterator[list[Fit]]:
     while running:
         ended, unsettled = [], []
         for fit, tally in zip(running, points.tally([fit.model for fit in running], measure=False)):
-            moved = Fit(fit.settings, tally.means, fit.iterations + 1)
+            moved = replace(fit, centres=tally.means, iterations=fit.iterations + 1)
             step = math.sqrt(squared_distances(moved.centres, fit.centres, points.scale).max())
             done = step <= fit.settings.tolerance or moved.iterations >= fit.settings.max_iterations
             (ended if done else unsettled).append(moved)

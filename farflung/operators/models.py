@@ -5,8 +5,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from contextlib import AbstractContextManager
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import Any
@@ -15,14 +16,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farflung.frames import collect_bounded, small_frame
-from farflung.functions.columns import constant, matrix, on_first_row
+from farflung.frames import cached, collect_bounded, small_frame
+from farflung.functions.columns import constant, matrix, on_first_row, quoted
 from farflung.kernels.matching import MATCH_TYPE
 from farflung.operators.features import FeatureSpace, FeatureSpec
 from farflung.operators.kmeans import KMeans, fit_all
-from farflung.operators.nearest import MAX_COORDINATES, Vectors
+from farflung.operators.nearest import MAX_COORDINATES, Vectors, sliced
 from farflung.operators.points import Points, balanced, packed_points
 from farflung.sources.sinks import Saveable
+from farflung.workspace import materialize
 
 
 def scaled_points(rows: DataFrame, space: FeatureSpace) -> AbstractContextManager[Points]:
@@ -31,6 +33,21 @@ def scaled_points(rows: DataFrame, space: FeatureSpace) -> AbstractContextManage
     return packed_points(usable, space.scaled_vectors())
 
 
+@contextmanager
+def fitted_points(rows: DataFrame, spec: FeatureSpec) -> Iterator[tuple[FeatureSpace, Points]]:
+    """Fit ``spec`` to rows that are costly to compute, such as parsed lines, and hold their points.
+
+    The rows are computed once. Their features are cached only until they are packed.
+    """
+    with ExitStack() as held:
+        with cached(rows.select(*map(quoted, spec.columns))) as features:
+            space = spec.fit(features)
+            if space.n_rows is None:
+                space = replace(space, n_rows=spec.usable(features).count())
+            points = held.enter_context(scaled_points(features, space))
+        yield space, points
+
+
 @dataclass(frozen=True)
 class ClusterModel(Saveable):
     """A feature space and centres in it. Clusters are numbered from 0."""
@@ -42,7 +59,12 @@ class ClusterModel(Saveable):
     def fit(cls, rows: DataFrame, space: FeatureSpace, settings: KMeans) -> ClusterModel:
         """Cluster the usable ``rows``; without any, the model has no centres."""
         with scaled_points(rows, space) as points:
-            fits = fit_all(points, [settings])
+            return cls.of_points(space, points, settings)
+
+    @classmethod
+    def of_points(cls, space: FeatureSpace, points: Points, settings: KMeans) -> ClusterModel:
+        """Cluster points that are already held in ``space``."""
+        fits = fit_all(points, [settings])
         return cls(space, fits[0].centres) if fits else cls.empty(space)
 
     @classmethod
@@ -88,6 +110,27 @@ class CentreSet(Saveable):
         centre_id = F.get(constant(self.ids, "array<bigint>"), "cluster")
         return assigned.withColumn("centre_id", centre_id)
 
+    def assign_incomplete(self, rows: DataFrame) -> DataFrame:
+        """Add ``centre_id`` and ``sq_dist`` by the finite features that each row has.
+
+        Also adds the names of the ``missing_features``, and the ``filled_features`` with the
+        centre's values in the gaps. A row without any feature gets nulls.
+        """
+        spec = self.space.spec
+        values = F.transform(spec.numbers(), lambda value: F.when(F.abs(value) < math.inf, value))
+        match = F.lit(None).cast(MATCH_TYPE)
+        if self.space.n_rows != 0:
+            match = replace(self.space.raw_vectors(), column=values).nearest_partly(self.centres)
+        cluster, names = F.col("_match.cluster"), constant(spec.columns, "array<string>")
+        added = {
+            "missing_features": F.filter(names, lambda _, at: F.col("_values")[at].isNull()),
+            "centre_id": F.get(constant(self.ids, "array<bigint>"), cluster),
+            "sq_dist": F.col("_match.sq_dist"),
+            "filled_features": F.zip_with("_values", F.get(matrix(self.centres), cluster), F.ifnull),
+        }
+        matched = rows.withColumns({"_values": values, "_match": match})
+        return matched.withColumns(added).drop("_values", "_match")
+
     def explain(self, assigned: DataFrame, key: str) -> DataFrame:
         """Split each assigned row's squared distance into the ``share`` of every ``feature``."""
         spec, position = self.space.spec, F.col("position")
@@ -157,12 +200,27 @@ def _assign(
     rows: DataFrame, spec: FeatureSpec, vectors: Vectors, centres: np.ndarray, keep_unusable: bool
 ) -> DataFrame:
     if not len(centres):
-        rows, match = rows.where(F.lit(keep_unusable)), F.lit(None).cast(MATCH_TYPE)
+        rows = rows.where(F.lit(keep_unusable))
     elif keep_unusable:
-        if_usable = F.when(spec.is_usable(rows), vectors.column)
-        match = replace(vectors, column=if_usable).nearest(centres)
+        vectors = replace(vectors, column=F.when(spec.is_usable(rows), vectors.column))
     else:
-        rows, match = spec.usable(rows), vectors.nearest(centres)
+        rows = spec.usable(rows)
     sq_dist = F.col("_match.sq_dist")
     added = {"cluster": F.col("_match.cluster"), "sq_dist": sq_dist, "dist": F.sqrt(sq_dist)}
-    return rows.withColumn("_match", match).withColumns(added).drop("_match")
+    return _with_match(rows, vectors, centres).withColumns(added).drop("_match")
+
+
+def _with_match(rows: DataFrame, vectors: Vectors, centres: np.ndarray) -> DataFrame:
+    """Add ``_match``. A model that is too large to send out at once takes a pass per slice."""
+    match = F.lit(None).cast(MATCH_TYPE)
+    for first, part in sliced(centres).items():
+        if first:
+            rows = rows.withColumn("_match", match)
+            rows = rows if rows.isStreaming else materialize(rows.drop("_rival"))
+            rows, rival = rows.withColumn("_rival", vectors.nearest(part)), F.col("_rival")
+            renumbered = rival.withField("cluster", rival.cluster + first)
+            is_nearer = rival.sq_dist < F.col("_match.sq_dist")
+            match = F.when(is_nearer, renumbered).otherwise(F.col("_match"))
+        else:
+            match = vectors.nearest(part)
+    return rows.withColumn("_match", match).drop("_rival")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from farflung.kernels import matching
 from farflung.kernels.reading import PointReader
+from farflung.kernels.tops import RunningTop
 
 # The most coordinates that are sent to the executors at once: 128 MB of doubles.
 MAX_COORDINATES = 1 << 24
@@ -26,16 +27,26 @@ Model = TypeVar("Model")
 
 @dataclass(frozen=True)
 class Vectors:
-    """A ``column`` of arrays of finite doubles, and the ``reader`` that makes points of them."""
+    """A ``column`` of arrays of finite doubles, and the ``reader`` that makes points of them.
+
+    Random draws hash the column. If its last digits vary from run to run, as after scaling by
+    computed deviations, ``source`` names the exact values that it comes from.
+    """
 
     column: Column
     reader: PointReader
+    source: Column | None = None
 
     def nearest(self, centres: np.ndarray) -> Column:
         """Match each row with ``centres``; a null array gives null."""
         check_size([centres])
         return self._call(matching.match, matching.MATCH_TYPE, [], centres)
 
+    def nearest_partly(self, centres: np.ndarray) -> Column:
+        """Match each row by those entries that are not null; without any it gives null."""
+        check_size([centres])
+        return self._call(matching.match_partly, matching.MATCH_TYPE, [], centres)
+
     def nearest_in_each(self, models: Sequence[np.ndarray], top_n: int | None = None) -> Column:
         """Match each row with several sets of centres, giving an array of matches with ``model``.
 
@@ -45,7 +56,8 @@ class Vectors:
         parts = []
         for wave in map(dict, waves(list(enumerate(models)), lambda numbered: numbered[1].size)):
             check_size(list(wave.values()))
-            parts.append(self._call(matching.match_each, matching.MATCHES_TYPE, [], wave, top_n))
+            top = RunningTop(top_n) if top_n else None
+            parts.append(self._call(matching.match_each, matching.MATCHES_TYPE, [], wave, top))
         return F.concat(*parts) if parts else F.array().cast(matching.MATCHES_TYPE)
 
     def nearest_in_group(self, group: str, models: Mapping[int, np.ndarray]) -> Column:
@@ -82,6 +94,12 @@ def check_size(models: Sequence[np.ndarray]) -> None:
         raise ValueError(f"The centres have more than {MAX_COORDINATES:,} coordinates.")
 
 
+def sliced(centres: np.ndarray) -> dict[int, np.ndarray]:
+    """Cut a model into slices that can each be sent out, by the number of their first centre."""
+    step = max(MAX_COORDINATES // centres.shape[1], 1)
+    return {first: centres[first : first + step] for first in range(0, len(centres), step)}
+
+
 def waves(models: Sequence[Model], size_of: Callable[[Model], int]) -> list[list[Model]]:
     """Split ``models``, in order, into runs with few enough coordinates to be sent out together."""
     runs: list[list[Model]] = []

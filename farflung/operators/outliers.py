@@ -4,17 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.frames import broadcast_if_small, with_bounded_fan_in
 from farflung.functions.columns import constant
-from farflung.operators.ranking import largest, top_rows, with_running_weight
+from farflung.operators.ranking import contenders, largest, top_rows, with_running_weight
 from farflung.workspace import materialize
 
-# Rows kept beyond the top, so that ordinary ties at the threshold need no second pass.
-_SPARE_ROWS = 200
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -44,7 +41,8 @@ class Rule:
 
     def find_threshold(self, scored: DataFrame) -> float | None:
         """Return the threshold of ``scored``, or None if it is empty."""
-        return min(largest(scored, self.distance, self.top_n), default=None)
+        far = contenders(scored.select(self.distance), self.distance, self.top_n)
+        return min(largest(far, self.distance, self.top_n), default=None)
 
 
 @dataclass(frozen=True)
@@ -65,46 +63,23 @@ class Outliers:
 
 
 def flag_farthest(scored: DataFrame, rule: Rule) -> Outliers:
-    """Apply ``rule`` to the whole table and materialize the flagged rows.
+    """Apply ``rule`` to the whole table.
 
-    One pass keeps the top rows and some more. Only if even the last of those is flagged, as when
-    a flood of equal rows lies at the threshold, a second pass filters the table for all of them.
+    One pass stores the rows that their own task cannot rule out; the threshold comes from those.
     """
-    size = rule.top_n + _SPARE_ROWS
-    head = materialize(top_rows(scored, size, F.desc_nulls_last(rule.distance)))
-    distances = largest(head, rule.distance, size)
-    threshold = min(distances[: rule.top_n], default=None)
-    flagged = head.where(rule.flags(threshold))
-    if len(distances) == size and rule.is_beyond(distances[-1], threshold):
-        flagged = materialize(scored.where(rule.flags(threshold)))
-    threshold_column = F.lit(threshold).cast("double")
-    return Outliers(flagged.withColumn("threshold", threshold_column), distances[: rule.top_n])
+    far = materialize(contenders(scored, rule.distance, rule.top_n, margin=rule.margin))
+    distances = largest(far, rule.distance, rule.top_n)
+    threshold = F.lit(min(distances, default=None)).cast("double")
+    return Outliers(far.where(rule.flags(threshold)).withColumn("threshold", threshold), distances)
 
 
 def flag_farthest_per_group(scored: DataFrame, rule: Rule, group: str) -> DataFrame:
-    """Apply ``rule`` within each non-null ``group``, as ``flag_farthest`` does for a table.
-
-    Spark cuts each task's rows down to the top of every group before it shuffles them. It does so
-    only for short lists; longer ones take their thresholds from running counts instead.
-    """
-    size = rule.top_n + _SPARE_ROWS
-    longest = scored.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
-    if size > int(longest):
-        thresholds = _nth_largest(scored.withColumn("n", F.lit(rule.top_n)), rule.distance, group)
-        return _beyond(scored, thresholds, rule, group)
-
-    falling = Window.partitionBy(group).orderBy(F.desc_nulls_last(rule.distance))
-    place = F.col("_place")
-    threshold = F.min(F.when(place <= rule.top_n, F.col(rule.distance)))
-    head = materialize(
-        scored.withColumn("_place", F.row_number().over(falling))
-        .where(place <= size)
-        .withColumn("threshold", threshold.over(Window.partitionBy(group)))
-        .where(rule.flags(F.col("threshold")))
-    )
-    if head.where(place == size).isEmpty():
-        return head.drop("_place")
-    return _beyond(scored, head.where(place == 1).select(group, "threshold"), rule, group)
+    """Apply ``rule`` within each non-null ``group``, as ``flag_farthest`` does for a table."""
+    far = materialize(contenders(scored, rule.distance, rule.top_n, group, rule.margin))
+    falling = F.desc_nulls_last(rule.distance)
+    top = top_rows(far.select(group, rule.distance), rule.top_n, falling, by=[group])
+    thresholds = top.groupBy(group).agg(F.min(rule.distance).alias("threshold"))
+    return _beyond(far, materialize(thresholds), rule, group)
 
 
 def flag_farthest_share(scored: DataFrame, distance: str, group: str, one_in: int) -> DataFrame:

@@ -8,7 +8,7 @@ top of a checkpoint, from which those that are lost with an executor are read ag
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -23,7 +23,7 @@ from farflung.kernels import blocks
 from farflung.kernels.blocks import LEADING_TOTALS, Centres
 from farflung.kernels.geometry import Scale
 from farflung.kernels.reading import as_matrix
-from farflung.operators.nearest import Vectors, check_size
+from farflung.operators.nearest import Vectors, sliced, waves
 from farflung.operators.ranking import largest
 from farflung.workspace import materialize
 
@@ -36,7 +36,8 @@ _MIN_ROWS_PER_TASK = 5_000
 
 _VECTOR = ArrayType(DoubleType())
 _BLOCKS = "group bigint, n_points bigint, n_bytes bigint, payload binary"
-_DRAWN = StructType().add("model", "long").add("point", _VECTOR)
+_SEARCHED_BLOCKS = f"{_BLOCKS}, clusters binary, sq_dists binary"
+_DRAWN = "model bigint, slot bigint, time double, point array<double>"
 _TOTALS = StructType().add("model", "long").add("cluster", "long").add("totals", _VECTOR)
 _NEAR_TOTALS = StructType([*_TOTALS]).add("sq_dist", "double")
 
@@ -84,58 +85,81 @@ class Points:
     n_partitions: int
 
     def tally(self, models: Sequence[Centres], measure: bool = True) -> list[Tally]:
-        """Assign all points under each model in one pass; without ``measure``, skip distances."""
-        if not models:
-            return []
-        check_size([model.coordinates for model in models])
-        kernel = partial(blocks.tally, models=models, scale=self.scale, measure=measure)
-        totals = self.blocks.mapInArrow(kernel, _TOTALS)
-        n_clusters = sum(len(model.coordinates) for model in models)
-        if self.n_partitions * n_clusters * (LEADING_TOTALS + self.width) > MAX_UNREDUCED_VALUES:
-            totals = self._reduce(totals)
-        return self._fetch(totals, [model.coordinates for model in models])
+        """Assign all points under each model; without ``measure``, distances may be skipped."""
+        kernel, tallies = partial(blocks.tally, measure=measure), []
+        for wave, totals in self._passes(models, kernel, _TOTALS):
+            if self._is_much(sum(len(centres) for centres in wave.values())):
+                totals = self._reduce(totals)
+            tallies += self._fetch(totals, wave)
+        return tallies
 
     def tally_trimmed(self, centres: np.ndarray, top_n: int, margin: float) -> Tally:
         """Tally the points below ``margin`` times the ``top_n``-th largest squared distance.
 
-        This takes one pass: the few points that may be that far are set aside until the
+        This takes one pass: the farthest points of each task are set aside until the
         threshold is known, and all others are added up at once.
         """
-        check_size([centres])
-        kernel = partial(
-            blocks.tally_near, centres=centres, scale=self.scale, top_n=top_n, margin=margin
-        )
-        with cached(self.blocks.mapInArrow(kernel, _NEAR_TOTALS)) as totals:
+        kernel = partial(blocks.tally_near, top_n=top_n, margin=margin)
+        ((wave, listed),) = self._passes([Centres(centres)], kernel, _NEAR_TOTALS)
+        with cached(listed) as totals:
             sq_dist, copies = F.col("sq_dist"), F.expr(f"int(least(totals[0], {top_n}))")
             repeated = F.explode(F.array_repeat(sq_dist, copies)).alias("sq_dist")
             threshold = min(largest(totals.select(repeated), "sq_dist", top_n), default=0.0)
             near = totals.where(sq_dist.isNull() | (sq_dist < margin * threshold))
-            return self._fetch(self._reduce(near), [centres])[0]
+            return self._fetch(self._reduce(near), wave)[0]
 
     def draw(
-        self, models: Sequence[Centres], rates: Sequence[float], seeds: Sequence[Sequence[int]]
+        self,
+        models: Sequence[Centres],
+        quotas: Sequence[np.ndarray],
+        seeds: Sequence[Sequence[int]],
     ) -> list[np.ndarray]:
-        """Per model, draw each row with probability rate times squared distance to its centre.
-
-        A rate of m over the summed squared distances gives m points at most, on average.
+        """Per model, draw from each cluster up to its quota of points, by their squared distances."""
+        kernel, drawn = partial(blocks.draw, quotas=quotas, seeds=seeds), []
+        for wave, entries in self._passes(models, kernel, _DRAWN):
+            if self._is_much(sum(quotas[number].sum() for number in wave)):
+                fastest = F.min("time").alias("time"), F.min_by("point", "time").alias("point")
+                entries = entries.groupBy("model", "slot").agg(*fastest)
+            fetched = entries.toArrow().sort_by("time")
+            for own in (fetched.filter(fetched["model"].to_numpy() == number) for number in wave):
+                _, winners = np.unique(own["slot"].to_numpy(), return_index=True)
+                drawn.append(as_matrix(own["point"].combine_chunks(), self.width)[winners])
+        return drawn
+
+    def _passes(
+        self, models: Sequence[Centres], kernel: Callable, schema: StructType | str
+    ) -> Iterator[tuple[dict[int, np.ndarray], DataFrame]]:
+        """Apply ``kernel`` to as many models at a time as can be sent out, by their numbers.
+
+        A model that is too large on its own goes out in slices. Each but the last takes a pass
+        that stores the best matches so far.
         """
-        check_size([model.coordinates for model in models])
-        kernel = partial(blocks.draw, models=models, scale=self.scale, rates=rates, seeds=seeds)
-        drawn = self.blocks.mapInArrow(kernel, _DRAWN).toArrow()
-        points = as_matrix(drawn["point"].combine_chunks(), self.width)
-        owners = drawn["model"].to_numpy()
-        return [np.unique(points[owners == number], axis=0) for number in range(len(models))]
+        for wave in map(dict, waves(list(enumerate(models)), lambda one: one[1].coordinates.size)):
+            held, sent = self.blocks, {}
+            for number, model in wave.items():
+                parts = sliced(model.coordinates).items()
+                *earlier, sent[number] = (model._replace(first=n, coordinates=c) for n, c in parts)
+                for part in earlier:
+                    search = partial(blocks.search, model=part, scale=self.scale)
+                    own = held.where(F.col("group") == model.group)
+                    held = materialize(own.mapInArrow(search, _SEARCHED_BLOCKS))
+            result = held.mapInArrow(partial(kernel, models=sent, scale=self.scale), schema)
+            yield {number: model.coordinates for number, model in wave.items()}, result
+
+    def _is_much(self, rows_per_task: int) -> bool:
+        n_values = self.n_partitions * rows_per_task * (LEADING_TOTALS + self.width)
+        return n_values > MAX_UNREDUCED_VALUES
 
     def _reduce(self, totals: DataFrame) -> DataFrame:
         sums = ", ".join(f"sum(totals[{index}])" for index in range(LEADING_TOTALS + self.width))
         return totals.groupBy("model", "cluster").agg(F.expr(f"array({sums}) AS totals"))
 
-    def _fetch(self, totals: DataFrame, models: Sequence[np.ndarray]) -> list[Tally]:
+    def _fetch(self, totals: DataFrame, models: dict[int, np.ndarray]) -> list[Tally]:
         fetched = totals.toArrow()
         owners, clusters = fetched["model"].to_numpy(), fetched["cluster"].to_numpy()
         values = as_matrix(fetched["totals"].combine_chunks(), LEADING_TOTALS + self.width)
         tallies = []
-        for number, centres in enumerate(models):
+        for number, centres in models.items():
             table = np.zeros((len(centres), values.shape[1]))
             np.add.at(table, clusters[owners == number], values[owners == number])
             sizes, sq_dists, dists = table[:, :LEADING_TOTALS].T
@@ -152,13 +176,16 @@ def packed_points(rows: DataFrame, vectors: Vectors, group: str | None = None) -
     parts with models of their own; without it all points are in group 0.
     """
     key = F.col(group) if group else F.lit(0)
-    keyed = rows.select(key.cast("bigint").alias("group"), vectors.column.alias("vector"))
+    keyed = rows.select(
+        key.cast("bigint").alias("group"),
+        vectors.column.alias("vector"),
+        F.xxhash64(vectors.column if vectors.source is None else vectors.source).alias("hash"),
+    )
     if group:
         keyed = keyed.sortWithinPartitions("group")
     reader = vectors.reader
     packed = keyed.mapInArrow(partial(blocks.pack, reader=reader), _BLOCKS)
-    numbered = packed.withColumn("block_id", F.monotonically_increasing_id())
-    with cached(materialize(numbered)) as held:
+    with cached(materialize(packed)) as held:
         yield Points(held, reader.width, reader.scale, partition_count(held))
 
 
@@ -166,7 +193,8 @@ def balanced(rows: DataFrame, n_rows: int | None) -> DataFrame:
     """Deal a table of at most ``n_rows`` out evenly, if it is known to be small for the cluster.
 
     Such a table has about as many file splits as there are cores, or fewer, and every pass would
-    wait for the largest. A large table has enough splits to even out by itself.
+    wait for the largest. A large table has enough splits to even out by itself. Fits are the
+    same either way.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if n_rows is None or n_rows > cores * _MAX_ROWS_TO_BALANCE:

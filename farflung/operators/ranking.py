@@ -3,27 +3,63 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farflung.frames import broadcast_if_small, with_bounded_fan_in
+from farflung.frames import MAX_FAN_IN, broadcast_if_small, with_bounded_fan_in
+from farflung.kernels.tops import may_be_top
 from farflung.workspace import materialize
 
 # Ranges are hashed to tasks, which evens out only with several each; the sketch grows with them.
 _RANGES_PER_TASK = 4
 _MAX_RANGES = 20_000
 
+_MERGES_PER_GROUP = math.isqrt(MAX_FAN_IN)
 
-def top_rows(rows: DataFrame, n: int, *order: Column) -> DataFrame:
-    """Return the first ``n`` rows in ``order``. Each task keeps a heap; no table is sorted."""
-    return with_bounded_fan_in(rows).orderBy(*order).limit(n)
+
+def contenders(
+    rows: DataFrame,
+    column: str,
+    n: int,
+    group: str | None = None,
+    margin: float = 1.0,
+    distinct: bool = False,
+) -> DataFrame:
+    """Drop, without a sort or shuffle, most rows that are not among a group's ``n`` largest.
+
+    Each task keeps a running top list and lets through what reaches ``margin`` times its end: some
+    n log(rows / n) rows. With ``distinct`` it counts equal values once, for rows that may repeat.
+    """
+
+    def reaches_top(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return may_be_top(batches, n, margin, distinct)
+
+    is_contender = F.arrow_udf(reaches_top, "boolean").asNondeterministic()
+    key = F.col(group) if group else F.lit(0)
+    return with_bounded_fan_in(rows).where(is_contender(key, F.col(column).cast("double")))
+
+
+def top_rows(rows: DataFrame, n: int, *order: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Return the first ``n`` rows in ``order`` of each group of ``by``.
+
+    The rows are merged in two levels, so that no task receives those of all tasks before it.
+    """
+
+    def first_rows(of: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return of.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _MERGES_PER_GROUP)
+    merged = first_rows(salted, *by, "_salt").drop("_salt")
+    return first_rows(merged, *by) if by else merged.orderBy(*order).limit(n)
 
 
 def largest(rows: DataFrame, column: str, n: int) -> list[float]:
-    """Return the ``n`` largest non-null values, repeats included, in falling order."""
+    """Return the ``n`` largest non-null values of some contenders, with repeats, in falling order."""
     top = top_rows(rows.select(column), n, F.desc_nulls_last(column))
     return [value for (value,) in top.collect() if value is not None]
 

@@ -1,29 +1,36 @@
-"""Starting centres by k-means|| (Bahmani et al., "Scalable K-Means++", 2012).
+"""Starting centres, after k-means|| (Bahmani et al., "Scalable K-Means++", 2012).
 
-A few passes draw a pool of candidates, favouring rows far from those already drawn, and weigh each
-by the rows nearest to it. The pool's size depends on k alone, and one pool serves all smaller k.
+A few passes draw a pool of candidates, favouring points far from those already drawn, and weigh
+each by the rows nearest to it. The pool's size depends on k alone, and one pool serves all smaller
+k. Tasks then choose the centres from the pool by greedy k-means++.
+
+Every random number follows from the seed and the values of a point, and everything else from totals
+over all rows, so the centres do not depend on how the rows are partitioned or ordered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import lru_cache
+from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
+from farflung.frames import small_frame
+from farflung.kernels import picking
 from farflung.kernels.blocks import Centres
-from farflung.kernels.geometry import Block
-from farflung.operators.points import Points
+from farflung.kernels.geometry import NEAR_TIE, Scale
+from farflung.kernels.reading import as_matrix
+from farflung.operators.points import Points, Tally
+
+# K-means++ takes time k times the candidates, so a task gets no more of a pool than this.
+MAX_PART_CANDIDATES = 2048
 
-# A pass draws up to about 2k candidates, and drawing stops once there are 2.5k.
-_DRAWN_PER_CENTRE = 2
+# A pass draws up to k candidates, and drawing stops once there are 2.5k.
 _ENOUGH_PER_CENTRE = 2.5
 _SMALLEST_K = 16
-_MAX_DRAWS = 20
-_POLISH_STEPS = 10
-_GREEDY_CENTRES = 512
-_CACHED_DISTANCES = 1 << 24
+
+_PART = "part int, k int, starts int, seed array<bigint>, points binary, weights binary"
 
 
 class PoolKey(NamedTuple):
@@ -33,91 +40,95 @@ class PoolKey(NamedTuple):
     seed: int
 
 
-class Pool:
+class Pool(NamedTuple):
     """A small weighted stand-in for all the points of a group."""
 
-    def __init__(self, candidates: Block, weights: np.ndarray):
-        self._candidates = candidates
-        self._scaled = candidates.points * candidates.scale
-        self._weights = weights.astype(float)
-        self._distances_from = lru_cache(_CACHED_DISTANCES // len(weights))(self._measure_from)
-
-    def pick(self, k: int, starts: int, random: np.random.Generator) -> np.ndarray:
-        """Choose up to ``k`` centres, the cheapest on the pool out of ``starts`` attempts."""
-        _, chosen = min(self._spread_out(k, random) for _ in range(starts))
-        centres = self._candidates.points[chosen]
-        for _ in range(_POLISH_STEPS):
-            clusters = self._candidates.nearest(centres)
-            shares = self._weights / np.bincount(clusters, self._weights)[clusters]
-            pulls = (self._candidates.points - centres[clusters]) * shares[:, None]
-            np.add.at(centres, clusters, pulls)
-        return centres
-
-    def _spread_out(self, k: int, random: np.random.Generator) -> tuple[float, list[int]]:
-        """Run k-means++ on the pool and return the cost with the chosen candidates.
-
-        The first centres are each the best of a few draws. That would take too long for a very
-        large k, whose further centres are drawn in batches.
-        """
-        chosen = [int(_draw(self._weights, 1, random)[0])]
-        sq_dists = self._distances_from(chosen[0])
-        while len(chosen) < min(k, _GREEDY_CENTRES) and sq_dists.any():
-            trials = _draw(self._weights * sq_dists, 2 + int(np.log(k)), random).tolist()
-            outcomes = np.minimum([self._distances_from(trial) for trial in trials], sq_dists)
-            best = (outcomes @ self._weights).argmin()
-            chosen.append(trials[best])
-            sq_dists = outcomes[best]
-        while len(chosen) < k and sq_dists.any():
-            count = min(k - len(chosen), len(chosen) // 16)
-            batch = np.unique(_draw(self._weights * sq_dists, count, random))
-            _, to_batch = self._candidates.assign(self._candidates.points[batch])
-            chosen += batch.tolist()
-            sq_dists = np.minimum(sq_dists, to_batch)
-        return float(sq_dists @ self._weights), chosen
-
-    def _measure_from(self, index: int) -> np.ndarray:
-        differences = self._scaled - self._scaled[index]
-        return np.einsum("ij,ij->i", differences, differences)
-
-
-def _draw(weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    running = weights.cumsum()
-    return running[:-1].searchsorted(random.random(count) * running[-1], side="right")
+    points: np.ndarray
+    weights: np.ndarray
+
+
+class Start(NamedTuple):
+    """A request for up to ``k`` centres, the cheapest on ``pool`` out of ``attempts``."""
+
+    pool: Pool
+    k: int
+    attempts: int
+    seed: int
 
 
 def pool_size(k: int) -> int:
-    """Return how many candidates to make room for, with a margin for the luck of the draw."""
-    return 6 * max(k, _SMALLEST_K)
+    """Return how many candidates to make room for."""
+    return 4 * max(k, _SMALLEST_K)
 
 
 def draw_pools(points: Points, largest_k: Mapping[PoolKey, int]) -> dict[PoolKey, Pool]:
-    """Draw all pools in shared passes. A group without points gets none."""
+    """Draw all pools in shared passes. A group without points gets none.
+
+    Each pass adds to every pool that is still short, until it holds all of its distinct points.
+    """
     wanted = {key: max(k, _SMALLEST_K) for key, k in largest_k.items()}
     origins = [Centres(np.zeros((1, points.width)), key.group) for key in wanted]
     totals = zip(wanted, points.tally(origins, measure=False))
-    growing = {key: Centres(total.means, key.group) for key, total in totals if total.n_rows}
+    growing = {key: Centres(one.means, key.group, NEAR_TIE) for key, one in totals if one.n_rows}
 
-    tallies = dict(zip(growing, points.tally(list(growing.values()))))
-    for step in range(_MAX_DRAWS):
+    tallies: dict[PoolKey, Tally] = {}
+    while growing:
+        tallies.update(zip(growing, points.tally(list(growing.values()))))
         growing = {
             key: model
             for key, model in growing.items()
             if tallies[key].cost > 0 and len(model.coordinates) < _ENOUGH_PER_CENTRE * wanted[key]
         }
-        if not growing:
-            break
-        rates = [
-            _DRAWN_PER_CENTRE * wanted[key] / tallies[key].sq_dist_sums.sum() for key in growing
-        ]
-        drawn = points.draw(list(growing.values()), rates, [(key.seed, step) for key in growing])
+        seeds = [(key.seed, len(model.coordinates)) for key, model in growing.items()]
+        quotas = [_share_out(wanted[key], tallies[key].sq_dist_sums) for key in growing]
+        drawn = points.draw(list(growing.values()), quotas, seeds)
         growing = {
-            key: Centres(np.vstack([model.coordinates, new]), key.group)
+            key: model._replace(coordinates=np.vstack([model.coordinates, new]))
             for (key, model), new in zip(growing.items(), drawn)
         }
-        tallies.update(zip(growing, points.tally(list(growing.values()))))
-
-    pools = {}
-    for key, tally in tallies.items():
-        used = tally.sizes > 0
-        pools[key] = Pool(Block(tally.means[used], points.scale), tally.sizes[used])
-    return pools
+    return {
+        key: Pool(tally.means[tally.sizes > 0], tally.sizes[tally.sizes > 0].astype(float))
+        for key, tally in tallies.items()
+    }
+
+
+def pick_centres(points: Points, starts: Sequence[Start]) -> list[np.ndarray]:
+    """Choose the centres of all ``starts`` on the executors, one part of a pool at a time."""
+    owners, parts = [], []
+    for number, (pool, k, attempts, seed) in enumerate(starts):
+        for place, (part, share) in enumerate(_divide(pool, k, points.scale)):
+            content = part.points.tobytes(), part.weights.tobytes()
+            parts.append((len(parts), share, attempts, [seed, k, place], *content))
+            owners.append(number)
+    spark = points.blocks.sparkSession
+    n_tasks = min(len(parts), spark.sparkContext.defaultParallelism) or 1
+    dealt = small_frame(spark, parts, _PART).repartition(n_tasks)
+    kernel = partial(picking.pick, scale=points.scale)
+    picked = dealt.mapInArrow(kernel, "part bigint, centre array<double>").toArrow().sort_by("part")
+    centres = as_matrix(picked["centre"].combine_chunks(), points.width)
+    owner = np.array(owners)[picked["part"].to_numpy()]
+    return [centres[owner == number] for number in range(len(starts))]
+
+
+def _share_out(total: int, costs: np.ndarray) -> np.ndarray:
+    """Split ``total`` into whole numbers in proportion to ``costs``, which may be infinite."""
+    running = np.minimum(costs, np.finfo(float).max / (2 * len(costs))).cumsum()
+    # An odd offset, since equal costs would put a rounding at one half on the edge.
+    return np.diff(np.floor(total * (running / running[-1]) + np.sqrt(0.2)), prepend=0).astype(int)
+
+
+def _divide(pool: Pool, k: int, scale: Scale) -> list[tuple[Pool, int]]:
+    """Halve a pool along its widest feature until the parts suit a task, each with its share of k.
+
+    Candidates are dense where centres are needed, so equal numbers of them get equal shares.
+    """
+    if len(pool.points) <= MAX_PART_CANDIDATES or k == 1:
+        return [(pool, k)]
+    widest = (pool.points.std(axis=0) * scale).argmax()
+    order = np.argsort(pool.points[:, widest].astype(np.float32), kind="stable")
+    halves = zip(np.split(order, [len(order) * (k // 2) // k]), (k // 2, k - k // 2))
+    return [
+        part
+        for rows, share in halves
+        for part in _divide(Pool(pool.points[rows], pool.weights[rows]), share, scale)
+    ]

@@ -1,5 +1,6 @@
 """K-means itself: what it finds, when it stops, and that its paths for large inputs agree."""
 
+import os
 from dataclasses import replace
 
 import numpy as np
@@ -8,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from farflung import ClusterModel, FeatureSpec, KMeans, cost_sweep
+from farflung.kernels import picking
 from farflung.kernels.blocks import Centres
 from farflung.kernels.reading import PointReader
-from farflung.operators import nearest, spark_ml
+from farflung.operators import nearest, seeding, spark_ml
 from farflung.operators import points as points_module
 from farflung.operators.grouped import cluster_per_group
 from farflung.operators.kmeans import fit_all, measure, refine, suggested_k
@@ -54,12 +56,42 @@ def test_a_very_large_k_gets_all_its_centres(points):
         bf.assert_good_fit(POINTS, fit.centres, fit.settings.k)
 
 
+def test_a_large_pool_is_picked_from_in_parts_on_the_executors(points, monkeypatch):
+    here, pick = os.getpid(), picking.pick
+
+    def pick_small_parts_elsewhere(batches, scale):
+        for batch in batches:
+            assert os.getpid() != here and max(map(len, batch["weights"].to_pylist())) <= 8 * 50
+            yield from pick([batch], scale)
+
+    monkeypatch.setattr(seeding, "MAX_PART_CANDIDATES", 50)
+    monkeypatch.setattr(picking, "pick", pick_small_parts_elsewhere)
+    (fit,) = fit_all(points, [KMeans(201)])
+    bf.assert_good_fit(POINTS, fit.centres, 201)
+
+
+def test_more_starts_give_cheaper_fits(points):
+    def costs(starts):
+        settings = [KMeans(12, max_iterations=1, starts=starts, seed=seed) for seed in range(30)]
+        return [tally.cost for tally in measure(points, fit_all(points, settings))]
+
+    assert np.mean(costs(10)) < 0.99 * np.mean(costs(1))
+
+
+def test_floods_that_lie_close_together_get_their_own_centres(spark):
+    floods = np.array([[x, 0.0] for x in range(10)]).repeat(3000, axis=0)
+    crowded = np.vstack([floods, NOISE[:300] * 20])
+    with packed_points(spark.createDataFrame(pa.table({"point": crowded.tolist()})), vectors()) as held:
+        (fit,) = fit_all(held, [KMeans(30)])
+    assert bf.assign(floods, fit.centres)[1].max() < 0.01
+
+
 def test_fits_share_their_passes(points, monkeypatch):
     passes, tally = [], Points.tally
     monkeypatch.setattr(Points, "tally", lambda *a, **k: passes.append(1) or tally(*a, **k))
     fits = fit_all(points, KMeans(max_iterations=4, tolerance=0).sweep(range(20, 40)))
     assert [(len(fit.centres), fit.iterations) for fit in fits] == [(k, 4) for k in range(20, 40)]
-    assert len(passes) <= 10
+    assert len(passes) <= 11
 
 
 def test_the_seed_decides_and_lost_blocks_change_nothing(points):
@@ -89,6 +121,14 @@ def test_totals_are_the_same_when_a_shuffle_adds_them_up(points, monkeypatch):
         assert reduced.means == bf.close(direct.means)
 
 
+@pytest.mark.parametrize("limit", [(points_module, "MAX_UNREDUCED_VALUES"), (nearest, "MAX_COORDINATES")])
+def test_fits_are_the_same_with_shuffled_totals_and_with_sliced_centres(points, monkeypatch, limit):
+    (expected,) = fit_all(points, [KMeans(25, max_iterations=2)])
+    monkeypatch.setattr(*limit, 40)
+    (fit,) = fit_all(points, [expected.settings])
+    assert fit.centres == pytest.approx(expected.centres, rel=1e-12, abs=1e-9)
+
+
 def test_models_too_large_to_send_together_go_in_waves(rows, points, monkeypatch):
     monkeypatch.setattr(nearest, "MAX_COORDINATES", 200)
     settings = KMeans(20, max_iterations=2)

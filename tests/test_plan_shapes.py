@@ -2,9 +2,15 @@
 
 import re
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from farflung.frames import broadcast_if_small
+from farflung.kernels.reading import PointReader
+from farflung.operators.models import each_match
+from farflung.operators.nearest import Vectors
+from farflung.operators.ranking import contenders, top_rows
 from farflung.plans import conn_scoring, detection, fact_scoring, loading, vectors
 from farflung.plans.inputs import History
 from farflung.plans.presets import strictly_beyond
@@ -54,6 +60,21 @@ def test_generated_methods_are_short_enough_to_be_compiled(spark, datasets, plan
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+@pytest.mark.parametrize("by", [[], ["kind"]])
+def test_no_task_receives_the_top_lists_of_all_others(spark, plan_of, by):
+    rows = spark.range(0, 1000, 1, 10).selectExpr("id % 2 AS kind", "id")
+    plan = plan_of(top_rows(rows, 5, F.desc("id"), by=by))
+    assert re.search(r"Exchange hashpartitioning\(.*_salt.*\n.*WindowGroupLimit.*5, Partial", plan)
+    assert "_salt" in re.findall("Exchange.*", plan)[-1]
+
+
+def test_tasks_thin_their_rows_across_batches(spark):
+    rows = spark.range(0, 300_000, 1, 1).select(F.rand(1).alias("x"))
+    matches = Vectors(F.array("x"), PointReader(1)).nearest_in_each([np.zeros((1, 1))], 100)
+    assert 100 <= contenders(rows, "x", 100).count() < 1000
+    assert 100 <= each_match(rows, matches).count() < 1000
+
+
 def test_only_a_small_side_is_broadcast(spark, plan_of):
     assert "broadcast" in plan_of(broadcast_if_small(spark.range(3), limit=3), "extended")
     assert "broadcast" not in plan_of(broadcast_if_small(spark.range(4), limit=3), "extended")
