@@ -8,7 +8,7 @@ from farflung.operators.models import CentreSet, ClusterModel
 from farflung.operators.outliers import Rule, flag_farthest
 from farflung.operators.sweeps import cost_sweep
 from farflung.sources.layouts import Layout
-from farflung.sources.lines import parse_lines, read_text_lines, reject_lines
+from farflung.sources.lines import infer_layout, parse_lines, read_text_lines, reject_lines
 
 __all__ = [
     "CentreSet",
@@ -23,6 +23,7 @@ __all__ = [
     "Scaling",
     "cost_sweep",
     "flag_farthest",
+    "infer_layout",
     "parse_lines",
     "read_text_lines",
     "reject_lines",

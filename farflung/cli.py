@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from farflung import reporting
+from farflung import reporting, workspace
 from farflung.plans import (
     clustering,
     conn_scoring,
@@ -76,6 +76,7 @@ def build_parser() -> argparse.ArgumentParser:
             "--lines", dest="tables", type=TextFiles, metavar="PATH", help="raw text file or folder"
         )
         command.add_argument("--output", metavar="FOLDER", help="write the result here as Parquet")
+        command.add_argument("--quiet", action="store_true", help="skip the side reports")
         _add_options(command, job)
     return parser
 
@@ -103,14 +104,16 @@ def _describe(default: object) -> str:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, print its reports, and write or show its result."""
+    """Run one job, print its reports, and write or print its whole result."""
     options = vars(build_parser().parse_args(arguments))
     job, tables, output = (options.pop(name) for name in ("job", "tables", "output"))
     logging.basicConfig(stream=sys.stdout, format="%(message)s")
-    reporting.logger.setLevel(logging.INFO)
+    workspace.logger.setLevel(logging.INFO)
+    reporting.logger.setLevel(logging.WARNING if options.pop("quiet") else logging.INFO)
 
     result = job(build_session(job.__name__), tables, **options)
     if output:
         result.write.parquet(output)
     else:
-        result.show(100, truncate=40)
+        for page in reporting.pages(result):
+            print(page)

@@ -105,8 +105,6 @@ class FeatureSpec:
             else:
                 statistics += islice(remaining, self.arrays.get(name, 1))
         means, deviations = np.array(statistics).reshape(-1, 2).T
-        if not np.isfinite(deviations).all():
-            raise ValueError("A feature has values so large that their variance overflows.")
         if self.scaling == Scaling.UNIT_DEVIATION and n_rows > 1:
             deviations *= math.sqrt(n_rows / (n_rows - 1))
         return FeatureSpace(self, vocabularies, n_rows, means.tolist(), deviations.tolist())

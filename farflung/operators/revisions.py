@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_revisions(feed: DataFrame, key: str) -> DataFrame:
+def latest_revisions(feed: DataFrame, *key: str) -> DataFrame:
     """Keep each key's highest ``revision``, nulls included, of a table or stream.
 
     Rows of the same key and revision must be copies. This is an aggregation rather than a window,
     so a record that is sent very often shrinks to one row per task before the shuffle.
     """
-    values = (F.max_by(name, "revision").alias(name) for name in feed.columns if name != key)
-    return feed.groupBy(key).agg(*values)
+    values = (F.max_by(name, "revision").alias(name) for name in feed.columns if name not in key)
+    return feed.groupBy(*key).agg(*values)
 
 
 def upsert(table: DataFrame | None, changes: DataFrame, *key: str) -> DataFrame:
@@ -23,13 +23,3 @@ def upsert(table: DataFrame | None, changes: DataFrame, *key: str) -> DataFrame:
     changed = changes.select(*(F.col(name).alias(f"changed_{name}") for name in key))
     same_key = [F.col(name).eqNullSafe(F.col(f"changed_{name}")) for name in key]
     return table.join(changed, same_key, "left_anti").union(changes.select(table.columns))
-
-
-def merge_revisions(table: DataFrame, feed: DataFrame, key: str) -> DataFrame:
-    """Apply a feed to a table that notes each record's ``revision``, null if never corrected.
-
-    A revision that is no higher than the stored one changes nothing, so feeds can be merged in
-    any order and any number of times.
-    """
-    corrected = table.where(F.col("revision").isNotNull())
-    return upsert(table, latest_revisions(corrected.union(feed.select(table.columns)), key), key)

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from farflung.frames import small_frame
 from farflung.functions.columns import constant
 
+# Squares overflow only if some value is far above _HUGE, beside which those below it count for
+# nothing. So the huge ones alone, shrunk by an exact factor, give the moments in that case.
+_HUGE, _SHRINK = 1e100, 2.0**-600
+
 
 def moments(rows: DataFrame, vector: Column, by: Sequence[str] = ()) -> DataFrame:
     """Describe each ``position`` of a vector of finite numbers, for every group of ``by``.
@@ -23,6 +27,7 @@ def moments(rows: DataFrame, vector: Column, by: Sequence[str] = ()) -> DataFram
     if not rows.isStreaming and (pivot := rows.select(vector).first()):
         shifted = value - constant(pivot[0])[F.col("position")]
 
+    shrunk = F.when(F.abs(value) > _HUGE, value * _SHRINK).otherwise(0.0)
     sums = (
         rows.select(*by, F.posexplode(vector).alias("position", "value"))
         .groupBy(*by, "position")
@@ -31,26 +36,34 @@ def moments(rows: DataFrame, vector: Column, by: Sequence[str] = ()) -> DataFram
             F.sum(value).alias("total"),
             F.sum(value * value).alias("sum_squares"),
             F.var_pop(shifted).alias("variance"),
+            F.sum(shrunk).alias("shrunk_total"),
+            F.var_pop(shrunk).alias("shrunk_variance"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
         )
     )
     n_rows, is_constant = F.col("n_rows"), F.col("min_value") == F.col("max_value")
-    variance = F.when(is_constant, 0.0).otherwise(F.col("variance"))
+    mean = _unless_overflown(F.col("total") / n_rows, F.col("shrunk_total") / n_rows)
+    deviation = _unless_overflown(F.sqrt("variance"), F.sqrt("shrunk_variance"))
+    deviation = F.when(is_constant, 0.0).otherwise(deviation)
     return sums.select(
         *by,
         "position",
         "n_rows",
         "total",
         "sum_squares",
-        F.when(is_constant, F.col("min_value")).otherwise(F.col("total") / n_rows).alias("mean"),
-        F.sqrt(variance).alias("std_pop"),
-        F.sqrt(variance * F.try_divide(n_rows, n_rows - 1)).alias("std_sample"),
+        F.when(is_constant, F.col("min_value")).otherwise(mean).alias("mean"),
+        deviation.alias("std_pop"),
+        (deviation * F.sqrt(F.try_divide(n_rows, n_rows - 1))).alias("std_sample"),
         "min_value",
         "max_value",
     )
 
 
+def _unless_overflown(plain: Column, shrunk: Column) -> Column:
+    return F.when(F.abs(plain) < float("inf"), plain).otherwise(shrunk / _SHRINK)
+
+
 def name_features(statistics: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the ``feature`` name to ``moments``, with a row for each even if nothing was counted."""
     spark = statistics.sparkSession

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from dataclasses import asdict
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.frames import small_frame
+from farflung.functions.columns import quoted
 from farflung.operators.counting import count_rows
-from farflung.operators.features import FeatureSpace
+from farflung.operators.features import FeatureSpace, FeatureSpec
 from farflung.operators.kmeans import Fit, KMeans, fit_all, fit_as_finished, measure
 from farflung.operators.models import each_match, scaled_points
 from farflung.operators.outliers import Rule, flag_farthest_per_group
@@ -18,7 +22,10 @@ from farflung.operators.points import Tally
 from farflung.sources.sinks import ResultFolder
 from farflung.workspace import materialize
 
-_STORED_FIT = "k int, run_no int, n_rows bigint, cost double, centres array<array<double>>"
+_STORED_FIT = (
+    "k int, run_no int, n_rows bigint, cost double, centres array<array<double>>, "
+    "settings string, space string, input_hash string"
+)
 
 
 def fit_sweep(rows: DataFrame, space: FeatureSpace, settings: Sequence[KMeans]) -> list[Fit]:
@@ -39,26 +46,39 @@ def cost_sweep(
 def continue_sweep(
     rows: DataFrame, space: FeatureSpace, settings: Sequence[KMeans], folder: str, max_fits: int
 ) -> None:
-    """Make one run of a sweep that is kept in ``folder``.
+    """Fit the cluster counts that the sweep kept in ``folder`` lacks, ``max_fits`` to a run.
 
-    The run takes up to ``max_fits`` cluster counts that the folder lacks and stores each fit as
-    soon as it ends.
+    Each fit is stored as soon as it ends, with its settings, its feature space and a hash of the
+    input. A folder that holds fits to other rows, features or settings is refused.
     """
-    spark = rows.sparkSession
-    stored = stored_sweep(spark, folder).drop("centres").collect()
-    if any(space.n_rows not in (None, row.n_rows) for row in stored):
-        raise ValueError(f"{folder} holds a sweep over other rows.")
+    spark, input_hash = rows.sparkSession, _input_hash(rows, space.spec)
+    described = {one.k: json.dumps(asdict(one) | {"k": None}) for one in settings}
+    stored = stored_sweep(spark, folder).drop("centres", "space").collect()
+    for row in stored:
+        if row.input_hash != input_hash:
+            raise ValueError(f"{folder} holds a sweep over other rows or features.")
+        if row.settings not in ([described[row.k]] if row.k in described else described.values()):
+            raise ValueError(f"{folder} holds a sweep with other settings: {row.settings}")
     missing = [one for one in settings if one.k not in {row.k for row in stored}]
     if not missing:
         return
 
-    results = ResultFolder(spark, folder)
-    run_no = max((row.run_no for row in stored), default=0) + 1
+    results, saved_space = ResultFolder(spark, folder), json.dumps(space.to_dict())
+    first_run = max((row.run_no for row in stored), default=0) + 1
     with scaled_points(rows, space) as points:
-        for ended in fit_as_finished(points, missing[:max_fits]):
-            for fit, tally in zip(ended, measure(points, ended)):
-                row = fit.settings.k, run_no, tally.n_rows, tally.cost, fit.centres.tolist()
-                results.put(f"k-{fit.settings.k}", small_frame(spark, [row], _STORED_FIT))
+        for run_no, run in enumerate(batched(missing, max_fits), first_run):
+            for ended in fit_as_finished(points, run):
+                for fit, tally in zip(ended, measure(points, ended)):
+                    k, scores = fit.settings.k, (tally.n_rows, tally.cost, fit.centres.tolist())
+                    row = k, run_no, *scores, described[k], saved_space, input_hash
+                    results.put(f"k-{k}", small_frame(spark, [row], _STORED_FIT))
+
+
+def _input_hash(rows: DataFrame, spec: FeatureSpec) -> str:
+    """Hash the recipe and the usable rows' features, in whatever order the rows come."""
+    hashes = F.xxhash64(F.lit(json.dumps(asdict(spec))), *map(quoted, spec.columns))
+    n_rows, total = spec.usable(rows).agg(F.count("*"), F.sum(hashes.cast("decimal(38)"))).first()
+    return f"{n_rows}:{total}"
 
 
 def stored_sweep(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,20 +6,27 @@ in feature space, so that the result can be checked without the model.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farflung.frames import cached, spread
+from farflung.frames import small_frame, spread
+from farflung.functions.columns import quoted
 from farflung.kernels.reading import PointReader
+from farflung.operators.categories import Encoding
 from farflung.operators.detector import Detector
 from farflung.operators.features import FeatureSpec, Scaling
 from farflung.operators.grouped import cluster_per_group, scale_per_group
-from farflung.operators.kmeans import DEFAULT_SEED, KMeans, suggested_k
-from farflung.operators.models import ClusterModel
+from farflung.operators.kmeans import DEFAULT_SEED, KMeans, fit_all, measure, suggested_k
+from farflung.operators.models import ClusterModel, fitted_points
 from farflung.operators.nearest import Vectors
 from farflung.operators.outliers import flag_farthest, flag_farthest_per_group
-from farflung.plans.inputs import parsed_connections, parsed_facts
+from farflung.operators.sweeps import assign_to_fits
+from farflung.plans.inputs import load_inferred, parsed_connections, parsed_facts
 from farflung.plans.presets import (
+    CENTRES_COLUMN,
     CONN_ENCODED,
     CONN_FULL_ZSCORES,
     FACT_SCALED,
@@ -62,16 +69,45 @@ def conn_outlier_job(
     return _flag_records(parsed, CONNECTIONS, CONN_ENCODED, LONG_FIT.with_k(k, seed), top_n)
 
 
+def inferred_outlier_job(
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    names: Sequence[str] = CONNECTIONS.columns,
+    separator: str = ",",
+    categorical: Sequence[str] = (),
+    k: int = 100,
+    top_n: int = TOP_N,
+    seed: int = DEFAULT_SEED,
+    folder: str | None = None,
+) -> DataFrame:
+    """Go from headerless files of any layout to the rows farthest from their cluster centres.
+
+    The files are loaded into ``folder`` as by ``line_inferred_load_job``. The features are the
+    columns that turn out numeric, except ``label``, and indicators for the ``categorical`` ones,
+    all scaled to unit deviation. Rows that lack a feature are skipped.
+    """
+    loaded, layout = load_inferred(spark, tables, names, separator, folder)
+    loaded = loaded.withColumns({name: F.col(quoted(name)).cast("string") for name in categorical})
+    features = tuple(dict.fromkeys([*layout.numeric, *categorical]))
+    spec = FeatureSpec(features, Scaling.UNIT_DEVIATION, tuple(categorical), Encoding.DROP_LAST)
+    columns = ((name, sql_type, name in features) for name, sql_type in layout.types.items())
+    report("Columns", small_frame(spark, columns, "name string, type string, is_feature boolean"))
+    return _flag_records(loaded, layout, spec, LONG_FIT.with_k(k, seed), top_n)
+
+
 def _flag_records(
     parsed: DataFrame, layout: Layout, spec: FeatureSpec, settings: KMeans, top_n: int
 ) -> DataFrame:
-    with cached(parsed.select("line_id", *layout.columns)) as rows:
-        model = ClusterModel.fit(rows, spec.fit(rows), settings)
-        flagged = flag_farthest(model.assign(rows), at_or_beyond(top_n)).rows
+    with fitted_points(parsed, spec) as (space, points):
+        model = ClusterModel.of_points(space, points, settings)
+    columns = [quoted(name) for name in layout.columns]
+    scored = model.assign(parsed).select("line_id", *columns, "cluster", "sq_dist")
+    flagged = flag_farthest(scored, at_or_beyond(top_n)).rows
     report("Number of flagged rows", flagged.agg(F.count("*").alias("n_flagged")))
-    report("Flagged rows", flagged.orderBy(F.desc("sq_dist")).select(*layout.columns), top_n)
+    report("Flagged rows", flagged.orderBy(F.desc("sq_dist")).select(columns))
     centres = model.centres_column(flagged, "line_id")
-    return flagged.select(*layout.columns, "cluster", "sq_dist", "threshold", centres)
+    return flagged.select(*columns, "cluster", "sq_dist", "threshold", centres)
 
 
 def line_outlier_job(
@@ -87,17 +123,58 @@ def line_outlier_job(
 
     The detector is saved to ``folder``, for ``apply_line_detector`` to use on further lines.
     """
-    rule = strictly_beyond(top_n)
-    with cached(parsed_connections(spark, tables).drop("file_name", "label")) as rows:
-        model = ClusterModel.fit(rows, CONN_FULL_ZSCORES.fit(rows), MULTI_START_FIT.with_k(k, seed))
-        scored = model.assign(rows).select("line_id", "line", "cluster", "dist")
-        outliers = flag_farthest(scored, rule)
+    rows, rule = parsed_connections(spark, tables), strictly_beyond(top_n)
+    with fitted_points(rows, CONN_FULL_ZSCORES) as (space, points):
+        model = ClusterModel.of_points(space, points, MULTI_START_FIT.with_k(k, seed))
+    outliers = flag_farthest(model.assign(rows).select("line_id", "line", "cluster", "dist"), rule)
     Detector(model, rule, outliers.threshold).save(spark, folder or new_folder(spark, "detector"))
-    report("Flagged lines", outliers.rows.orderBy(F.desc("dist")).select("line"), 10)
+    report("Ten farthest lines", outliers.rows.orderBy(F.desc("dist")).select("line").limit(10))
     centres = model.centres_column(outliers.rows, "line_id")
     return outliers.rows.select("line", "cluster", "dist", "threshold", centres)
 
 
+def line_restart_detector_job(
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    k: int = 150,
+    starts: int = 10,
+    top_n: int = TOP_N,
+    seed: int = DEFAULT_SEED,
+    folder: str | None = None,
+) -> DataFrame:
+    """Build the line detector from the best of several complete fits, and compare what they flag.
+
+    Each start gives a row with its ``flagged_ids``, of which the cheapest fit flags ``n_shared``
+    too. That fit's detector is saved to ``folder``, for ``apply_line_detector``.
+    """
+    rows, rule = parsed_connections(spark, tables), strictly_beyond(top_n)
+    with fitted_points(rows, CONN_FULL_ZSCORES) as (space, points):
+        fits = fit_all(points, [TIGHT_FIT.with_k(k, seed + start) for start in range(starts)])
+        costs = [tally.cost for tally in measure(points, fits)]
+    scored = assign_to_fits(rows, space, fits, top_n)
+    scored = scored.select("model", "line_id", F.sqrt("sq_dist").alias("dist"))
+    # Rows at the threshold tell it even if none is beyond, and fewer than top_n can be.
+    farthest = flag_farthest_per_group(scored, replace(rule, inclusive=True), "model")
+    ids = F.collect_list(F.when(rule.flags(F.col("threshold")), F.col("line_id")))
+    found = sorted(farthest.groupBy("model", "threshold").agg(F.sort_array(ids)).collect())
+
+    detector, described = Detector(ClusterModel.empty(space), rule, None), []
+    if fits:
+        best, best_threshold, best_ids = found[costs.index(min(costs))]
+        detector = Detector(ClusterModel(space, fits[best].centres), rule, best_threshold)
+        for (number, threshold, flagged), fit, cost in zip(found, fits, costs):
+            shared, centres = len({*flagged} & {*best_ids}), fit.centres.tolist()
+            described.append((number + 1, cost, number == best, threshold, flagged, shared, centres))
+    detector.save(spark, folder or new_folder(spark, "detector"))
+    return small_frame(
+        spark,
+        described,
+        "start_no int, cost double, is_best boolean, threshold double, "
+        f"flagged_ids array<bigint>, n_shared int, {CENTRES_COLUMN}",
+    )
+
+
 def apply_line_detector(spark: SparkSession, tables: Tables, *, folder: str) -> DataFrame:
     """Return the raw connection lines that the detector saved in ``folder`` flags."""
     flagged = Detector.load(spark, folder).outliers(parsed_connections(spark, tables))
@@ -143,7 +220,7 @@ def fact_weekly_outliers(
     rows = spread(FACT_SCALED.usable(read_table(spark, tables, "trans_facts")))
     width, settings = len(FACTS.features), LONG_FIT.with_k(k, seed)
     scaled = scale_per_group(rows, FACT_SCALED.numbers(), width, "wk_id")
-    vectors = Vectors(F.col("scaled"), PointReader(width))
+    vectors = Vectors(F.col("scaled"), PointReader(width), source=FACT_SCALED.numbers())
     assigned, centres = cluster_per_group(scaled, vectors, "wk_id", settings)
     scored = assigned.select("fact_id", "wk_id", "label", "cluster", "sq_dist")
     flagged = flag_farthest_per_group(scored, at_or_beyond(top_n), "wk_id")

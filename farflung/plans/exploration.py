@@ -18,6 +18,8 @@ from farflung.sources.layouts import CONNECTIONS
 from farflung.sources.tables import Tables
 from farflung.workspace import materialize, new_folder
 
+_N_EXAMPLES = 25
+
 
 def fact_explore_job(
     spark: SparkSession, tables: Tables, *, k: int = 2, seed: int = DEFAULT_SEED
@@ -35,17 +37,17 @@ def conn_explore_job(
 
 def _explore(rows: DataFrame, spec: FeatureSpec, settings: KMeans) -> DataFrame:
     model = ClusterModel.fit(rows, spec.fit(rows), settings)
-    assigned = model.assign(rows)
-    counts = materialize(count_rows(assigned, "cluster", "label")).select(
+    counts = materialize(count_rows(model.assign(rows), "cluster", "label")).select(
         "*",
         F.sum("n_rows").over(Window.partitionBy("label")).alias("label_rows"),
         _own_centre(model),
     )
     report("Rows per label", sum_counts(counts, "label").orderBy(F.desc("n_rows"), "label"))
-    report("Centres", counts.select("cluster", "centre").distinct().orderBy("cluster"), settings.k)
-    report("Some rows", assigned.select(spec.numbers().alias("features"), "label", "cluster"))
+    report("Centres", counts.select("cluster", "centre").distinct().orderBy("cluster"))
+    examples = model.assign(rows.limit(_N_EXAMPLES)).withColumn("features", spec.numbers())
+    report(f"Up to {_N_EXAMPLES} example rows", examples.select("features", "label", "cluster"))
     by_count = counts.orderBy("cluster", F.desc("n_rows"), "label")
-    report("Labels per cluster", by_count.select("cluster", "label", "n_rows"), 100)
+    report("Labels per cluster", by_count.select("cluster", "label", "n_rows"))
     return by_count
 
 
@@ -79,7 +81,7 @@ def conn_projection_job(
 ) -> DataFrame:
     """Cluster all connection lines and project a random sample to x, y and z for plotting."""
     sample = _clustered_sample(spark, tables, KMeans(k, max_iterations=40, seed=seed), probability)
-    report("Sampled rows per cluster", count_rows(sample, "cluster").orderBy("cluster"), k)
+    report("Sampled rows per cluster", count_rows(sample, "cluster").orderBy("cluster"))
     directions = random_directions(len(CONNECTIONS.numeric), 3, seed)
     return sample.select(
         "cluster",

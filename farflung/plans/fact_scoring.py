@@ -165,6 +165,27 @@ def fact_feed_scores(spark: SparkSession, tables: Tables, *, top_n: int = TOP_N)
     return scored.select("fact_id", "revision", "centre_id", "sq_dist", "is_outlier")
 
 
+def fact_incomplete_row_scores(
+    spark: SparkSession, tables: Tables, *, top_n: int = TOP_N
+) -> DataFrame:
+    """Judge the transactions that other jobs skip by the features they have, and fill their gaps.
+
+    The nearest centre's values are the most harmless filling there is, so a row that is an outlier
+    here would be one whatever its missing values were.
+    """
+    history = History.of_facts(spark, tables)
+    detector = history.detector(at_or_beyond(top_n))
+    incomplete = history.rows.where(~FACT_SCALED.is_usable(history.rows).eqNullSafe(True))
+    return history.live.assign_incomplete(incomplete).select(
+        "fact_id",
+        "missing_features",
+        "centre_id",
+        "sq_dist",
+        "filled_features",
+        detector.rule.flags(detector.threshold).alias("is_outlier"),
+    )
+
+
 def shop_week_outlier_summary(
     spark: SparkSession, tables: Tables, *, top_n: int = TOP_N
 ) -> DataFrame:

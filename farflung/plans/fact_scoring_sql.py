@@ -74,3 +74,21 @@ SHOP_WEEK_OUTLIER_SUMMARY = f"""
            coalesce(sum(abs(trans_amt)) FILTER (sq_dist >= threshold), 0) AS flagged_amt,
            avg(sq_dist) AS mean_sq_dist, max(sq_dist) AS max_sq_dist
     FROM live, limits GROUP BY shop_cd, wk_id"""
+
+_PRESENT_SQ_DIST = each("coalesce((r.{0} - c.{0}) ** 2 / v.{0}, 0)", FACTS.features, " + ")
+_MISSING = each("if({0} IS NULL, ['{0}'], [])", FACTS.features, " || ")
+
+FACT_INCOMPLETE_ROW_SCORES = f"""
+    WITH {FACT_SCORES},
+    gaps AS (
+        SELECT fact_id, {each("if(isfinite({0}::DOUBLE), {0}::DOUBLE, NULL) AS {0}", FACTS.features)}
+        FROM trans_facts ANTI JOIN fact_rows USING (fact_id)),
+    matches AS (
+        SELECT fact_id, centre_id, {_PRESENT_SQ_DIST} AS sq_dist,
+               [{each("coalesce(r.{0}, c.{0})", FACTS.features)}] AS filled_features
+        FROM gaps r, fact_centres c, fact_variances v
+        WHERE set_name = 'live' AND coalesce({each("r.{0}", FACTS.features)}) IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY fact_id ORDER BY sq_dist, centre_id) = 1)
+    SELECT fact_id, {_MISSING} AS missing_features, centre_id, sq_dist, filled_features,
+           sq_dist >= (FROM limits) AS is_outlier
+    FROM gaps LEFT JOIN matches USING (fact_id)"""

@@ -14,9 +14,11 @@ from farflung.operators.features import FeatureSpace
 from farflung.operators.models import CentreSet, read_centre_sets
 from farflung.operators.outliers import Rule
 from farflung.plans.presets import CONN_ZSCORES, FACT_SCALED
-from farflung.sources.layouts import CONNECTIONS, FACTS
-from farflung.sources.lines import parse_lines
+from farflung.sources.layouts import CONNECTIONS, FACTS, Layout
+from farflung.sources.lines import LOADED, classify_lines, infer_layout, parse_lines
+from farflung.sources.sinks import write_table
 from farflung.sources.tables import Tables, read_table
+from farflung.workspace import new_folder
 
 LIVE_SET = "live"
 
@@ -31,6 +33,21 @@ def parsed_connections(spark: SparkSession, tables: Tables) -> DataFrame:
     return parse_lines(spread(read_table(spark, tables, "conn_lines")), CONNECTIONS)
 
 
+def load_lines(lines: DataFrame, layout: Layout, folder: str, lenient: bool = False) -> DataFrame:
+    """Write the rows of ``classify_lines`` to ``folder``/table, and return the loaded ones."""
+    stored = write_table(classify_lines(lines, layout, lenient), f"{folder}/table", ["outcome"])
+    return stored.where(F.col("outcome") == LOADED).drop("outcome", "reject")
+
+
+def load_inferred(
+    spark: SparkSession, tables: Tables, names: Sequence[str], separator: str, folder: str | None
+) -> tuple[DataFrame, Layout]:
+    """Load ``conn_lines``, or the text files given in their place, with inferred types."""
+    lines = spread(read_table(spark, tables, "conn_lines"))
+    layout = infer_layout(lines, names, separator)
+    return load_lines(lines, layout, folder or new_folder(spark, "load"), lenient=True), layout
+
+
 @dataclass(frozen=True)
 class History:
     """A loaded table, the deviations that it gives to distances, and the analysts' centres."""

@@ -2,43 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.frames import spread
-from farflung.operators.revisions import merge_revisions
+from farflung.functions.columns import constant, on_first_row, quoted
+from farflung.operators.merged_table import ROWS_PER_RANGE, MergedTable
 from farflung.operators.statistics import moments, name_features
-from farflung.plans.inputs import parsed_connections
+from farflung.plans.inputs import load_inferred, load_lines, parsed_connections
 from farflung.plans.presets import CONN_RAW, FACT_RAW
-from farflung.sources.layouts import CONNECTIONS, FACTS, Layout
-from farflung.sources.lines import infer_types, parse_lines, reject_lines
-from farflung.sources.sinks import ResultFolder, write_table
+from farflung.sources.layouts import CONNECTIONS, FACTS
+from farflung.sources.lines import infer_types, reject_lines
 from farflung.sources.tables import Tables, read_table
 from farflung.workspace import new_folder
 
 
 def fact_csv_load(spark: SparkSession, tables: Tables, *, folder: str | None = None) -> DataFrame:
-    """Load transaction files into ``folder``/loaded and malformed lines into ``folder``/rejected.
+    """Load transaction files into a typed table, and malformed lines into a quarantine.
 
+    Both are written in one pass, as the partitions of ``folder``/table by ``outcome``.
     Returns the loaded table: ``file_name`` and the eight values of every well-formed line.
     """
-    lines = read_table(spark, tables, "fact_lines")
-    return _load(lines, FACTS, folder or new_folder(spark, "fact-load"))
+    lines = spread(read_table(spark, tables, "fact_lines"))
+    loaded = load_lines(lines, FACTS, folder or new_folder(spark, "fact-load"))
+    return loaded.select("file_name", *FACTS.columns)
 
 
 def conn_csv_load(spark: SparkSession, tables: Tables, *, folder: str | None = None) -> DataFrame:
-    """Load capture files into ``folder``/loaded and malformed lines into ``folder``/rejected.
+    """Load capture files into a typed table, and malformed lines into a quarantine.
 
+    Both are written in one pass, as the partitions of ``folder``/table by ``outcome``.
     Returns the loaded table: ``file_name`` and the 42 values of every well-formed line.
     """
-    lines = read_table(spark, tables, "conn_lines")
-    return _load(lines, CONNECTIONS, folder or new_folder(spark, "conn-load"))
-
+    lines = spread(read_table(spark, tables, "conn_lines"))
+    loaded = load_lines(lines, CONNECTIONS, folder or new_folder(spark, "conn-load"))
+    return loaded.select("file_name", *CONNECTIONS.columns)
+
+
+def line_inferred_load_job(
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    names: Sequence[str] = CONNECTIONS.columns,
+    separator: str = ",",
+    folder: str | None = None,
+) -> DataFrame:
+    """Load headerless files of any layout, given only the ``names`` of their fields.
 
-def _load(lines: DataFrame, layout: Layout, folder: str) -> DataFrame:
-    reject_lines(lines, layout).write.parquet(f"{folder}/rejected")
-    typed = parse_lines(spread(lines), layout).select("file_name", *layout.columns)
-    return write_table(typed, f"{folder}/loaded")
+    Each column gets the narrowest type that fits all its values, and an empty field is null. Lines
+    with another number of fields are quarantined as by ``conn_csv_load``. The result lists each
+    stored row's values by type; the first row also has the ``layout``, as "name type".
+    """
+    loaded, layout = load_inferred(spark, tables, names, separator, folder)
+
+    def values(*types: str) -> Column:
+        own = (quoted(name) for name, sql_type in layout.types.items() if sql_type in types)
+        return F.array(*own).cast(f"array<{types[-1]}>")
+
+    described = constant([" ".join(field) for field in layout.types.items()], "array<string>")
+    return loaded.select(
+        "line_id",
+        values("int", "bigint").alias("int_values"),
+        values("double").alias("double_values"),
+        values("string").alias("string_values"),
+        on_first_row(loaded, "line_id", described).alias("layout"),
+    )
 
 
 def line_rejects(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -75,23 +105,27 @@ def line_numeric_vectors(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def fact_merge_and_rescale(
-    spark: SparkSession, tables: Tables, *, folder: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    rows_per_range: int = ROWS_PER_RANGE,
+    folder: str | None = None,
 ) -> DataFrame:
     """Merge new and corrected transactions into the history and refresh the scaling statistics.
 
     A record's highest revision replaces it whole. The first call writes a merged copy of the
-    history to ``folder``; each later one merges into the latest copy there and adds a new version,
-    which is unchanged if the feed was. The result gives each feature's mean and sample deviation
-    over the usable merged records.
+    history to ``folder``, in ranges of ``fact_id``. Later calls rewrite only the ranges for which
+    the feed has something newer, so a rerun writes nothing. The result gives each feature's mean
+    and sample deviation over the usable merged records.
     """
-    versions = ResultFolder(spark, folder or new_folder(spark, "fact-merge"))
-    if (history := versions.latest()) is None:
-        never_corrected = F.lit(None).cast("int")
-        history = read_table(spark, tables, "trans_facts").withColumn("revision", never_corrected)
-    name = f"version-{len(versions.finished()):06d}"
-    versions.put(name, merge_revisions(history, read_table(spark, tables, "fact_feed"), "fact_id"))
-
-    merged = versions.latest()
+    table = MergedTable(spark, folder or new_folder(spark, "fact-merge"), "fact_id")
+    feed = read_table(spark, tables, "fact_feed")
+    if table.exists():
+        table.merge(feed)
+    else:
+        table.create(read_table(spark, tables, "trans_facts"), feed, rows_per_range)
+
+    merged = table.read()
     statistics = moments(FACT_RAW.usable(merged), FACT_RAW.numbers())
     return name_features(statistics, FACTS.features).select(
         "feature",

@@ -41,6 +41,21 @@ LINE_TYPE_INFERENCE = _type_inference("conn_checked")
 
 FACT_TYPE_INFERENCE = _type_inference("fact_checked")
 
+_VALUES = "[nullif(fields[i], '') FOR i IN range(1, len(fields) + 1) IF types[i] LIKE '%{0}']"
+
+LINE_INFERRED_LOAD_JOB = f"""
+    WITH {LINES},
+    inferred AS (
+        SELECT list(inferred_type ORDER BY field_position) AS types,
+               {list(CONNECTIONS.columns)} AS names
+        FROM ({LINE_TYPE_INFERENCE}))
+    SELECT line_id, {_VALUES.format("int")}::BIGINT[] AS int_values,
+           {_VALUES.format("double")}::DOUBLE[] AS double_values,
+           {_VALUES.format("string")} AS string_values,
+           if(line_id = min(line_id) OVER (),
+              [names[i] || ' ' || types[i] FOR i IN range(1, len(names) + 1)], NULL) AS layout
+    FROM conn_checked, inferred WHERE complete"""
+
 LINE_NUMERIC_VECTORS = f"""
     WITH {LINES}
     SELECT line_id, label, [{each("{0}::DOUBLE", CONNECTIONS.numeric)}] AS features

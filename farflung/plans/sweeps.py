@@ -13,12 +13,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farflung.frames import cached, small_frame
+from farflung.frames import small_frame
+from farflung.functions.columns import matrix
 from farflung.operators.counting import sum_counts
 from farflung.operators.features import FeatureSpec
-from farflung.operators.kmeans import DEFAULT_SEED, KMeans
+from farflung.operators.kmeans import DEFAULT_SEED, Fit, KMeans, fit_all, measure
+from farflung.operators.models import fitted_points
 from farflung.operators.quality import weighted_entropy
-from farflung.operators.sweeps import cost_sweep, count_labels, fit_sweep, list_fits
+from farflung.operators.sweeps import count_labels, list_fits
 from farflung.plans.inputs import parsed_connections, parsed_facts
 from farflung.plans.presets import (
     CENTRES_COLUMN,
@@ -34,7 +36,9 @@ from farflung.plans.presets import (
     MULTI_START_FIT,
 )
 from farflung.reporting import report
+from farflung.sources.sinks import write_table
 from farflung.sources.tables import Tables
+from farflung.workspace import new_folder
 
 
 def fact_cost_sweep_job(
@@ -175,17 +179,48 @@ def line_entropy_sweep_job(
     return _by_entropy(parsed_connections(spark, tables), CONN_FULL_ZSCORES, settings)
 
 
+def cluster_inspection_job(
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    fact_k: int = 220,
+    conn_k: int = 180,
+    seed: int = DEFAULT_SEED,
+    folder: str | None = None,
+) -> DataFrame:
+    """Cluster both raw sources at their chosen counts and store how labels fall into clusters.
+
+    ``folder``/sizes gets each cluster's rows and centre, and ``folder``/labels its rows per label.
+    The result joins the two.
+    """
+
+    def inspect(name: str, rows: DataFrame, spec: FeatureSpec, k: int) -> list[DataFrame]:
+        fits, counts = _labels_per_cluster(rows, spec, [LONG_FIT.with_k(k, seed)])
+        source, label = F.lit(name).alias("source_table"), F.col("label").cast("string")
+        centre = F.get(matrix(fits[0].centres if fits else []), "cluster").alias("centre")
+        sizes = sum_counts(counts, "cluster").withColumnRenamed("n_rows", "cluster_rows")
+        return [counts.select(source, "cluster", label, "n_rows"), sizes.select(source, "*", centre)]
+
+    folder = folder or new_folder(spark, "inspection")
+    facts = inspect("fact_lines", parsed_facts(spark, tables), FACT_SCALED, fact_k)
+    connections = inspect("conn_lines", parsed_connections(spark, tables), CONN_ENCODED, conn_k)
+    labels, sizes = (
+        write_table(of_facts.union(of_connections), f"{folder}/{name}")
+        for name, of_facts, of_connections in zip(("labels", "sizes"), facts, connections)
+    )
+    return labels.join(sizes, ["source_table", "cluster"])
+
+
 def _by_distance(
     rows: DataFrame, spec: FeatureSpec, score: str, **settings: Sequence[KMeans]
 ) -> DataFrame:
     """Score named lists of settings by ``cost`` or ``mean_dist``, and say which is which."""
     names = {one: name for name, named in settings.items() for one in named}
-    with cached(rows.select(*spec.columns)) as features:
-        # Unscaled features are fitted without a count, but the count lets the passes be balanced.
-        space = replace(spec.fit(features), n_rows=features.count())
-        results = cost_sweep(features, space, list(names))
+    with fitted_points(rows, spec) as (_, points):
+        fits = fit_all(points, list(names))
+        tallies = measure(points, fits)
     scores = []
-    for fit, tally in results:
+    for fit, tally in zip(fits, tallies):
         name, k = names[fit.settings], fit.settings.k
         scores.append((name, k, tally.n_rows, getattr(tally, score), fit.centres.tolist()))
     schema = f"setting string, k int, n_rows bigint, {score} double, {CENTRES_COLUMN}"
@@ -200,17 +235,21 @@ def _by_entropy(
     ks = [one.k for one in settings]
     if inspect_k and inspect_k not in ks:
         settings = [*settings, replace(settings[0], k=inspect_k)]
-    with cached(rows.select(*spec.columns, "label")) as labelled:
-        space = spec.fit(labelled)
-        fits = fit_sweep(labelled, space, settings)
-        counts = count_labels(labelled, space, fits, "label")
+    fits, counts = _labels_per_cluster(rows, spec, settings)
     listed = list_fits(rows.sparkSession, fits)
 
     by_k = counts.join(listed.select("model", "k"), "model")
-    sizes = sum_counts(by_k, "k", "cluster").orderBy("k", "cluster")
-    report("Rows per cluster", sizes, sum(one.k for one in settings))
+    report("Rows per cluster", sum_counts(by_k, "k", "cluster").orderBy("k", "cluster"))
     if inspect_k:
         inspected = by_k.where(F.col("k") == inspect_k).select("cluster", "label", "n_rows")
-        report(f"Labels per cluster at k={inspect_k}", inspected.orderBy("cluster", "label"), 1000)
+        report(f"Labels per cluster at k={inspect_k}", inspected.orderBy("cluster", "label"))
     scores = weighted_entropy(counts).join(listed, "model").where(F.col("k").isin(ks))
     return scores.select("k", "n_rows", "entropy", "centres").orderBy("k")
+
+
+def _labels_per_cluster(
+    rows: DataFrame, spec: FeatureSpec, settings: Sequence[KMeans]
+) -> tuple[list[Fit], DataFrame]:
+    with fitted_points(rows, spec) as (space, points):
+        fits = fit_all(points, settings)
+    return fits, count_labels(rows, space, fits, "label")

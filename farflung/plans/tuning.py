@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farflung.frames import small_frame
+from farflung.frames import collect_bounded, small_frame
+from farflung.functions.columns import utc_day
+from farflung.operators.detector import Detector
 from farflung.operators.kmeans import DEFAULT_SEED
 from farflung.operators.models import ClusterModel
 from farflung.operators.outliers import flag_farthest
@@ -24,6 +27,7 @@ from farflung.operators.sweeps import (
     list_fits,
     stored_sweep,
 )
+from farflung.plans.attacks import NORMAL, attack_name
 from farflung.plans.presets import (
     CENTRES_COLUMN,
     CONN_ZSCORES,
@@ -32,15 +36,20 @@ from farflung.plans.presets import (
     TIGHT_FIT,
     TOP_N,
     at_or_beyond,
+    strictly_beyond,
 )
 from farflung.reporting import report
 from farflung.sources.layouts import WRONG_BOOKING
+from farflung.sources.sinks import write_table
 from farflung.sources.tables import Tables, read_table
-from farflung.workspace import new_folder
+from farflung.workspace import new_folder, scratch_folder
 
 # Cluster counts to try for the detector: two as a baseline, the others around its default of 240.
 DETECTOR_KS = (2, 224, 230, 235, 238, 240, 245, 248, 250, 260, 280, 320)
 
+# Days have scalings of their own and so cannot share passes, but one fills the gaps of another.
+_DAYS_AT_ONCE = 3
+
 
 def conn_best_of_restarts(
     spark: SparkSession, tables: Tables, *, k: int = 100, starts: int = 10, seed: int = DEFAULT_SEED
@@ -94,15 +103,14 @@ def fact_sweep_resume(
     """Sweep cluster counts in runs of a few fits, storing each fit in ``folder`` when it ends.
 
     Fits that share their passes also end at about the same time, so short runs bound what a stop
-    can cost. Calling the job again with the same folder fits only what is missing. ``run_no``
-    tells which run a fit comes from.
+    can cost. Calling the job again with the same folder fits only what is missing, and fails if
+    the rows or the seed have changed. ``run_no`` tells which run a fit comes from.
     """
     folder = folder or new_folder(spark, "fact-sweep")
     rows = read_table(spark, tables, "trans_facts")
-    space = FACT_SCALED.fit(rows)
-    for _ in range(math.ceil(len(ks) / fits_per_run)):
-        continue_sweep(rows, space, LONG_FIT.sweep(ks, seed), folder, fits_per_run)
-    return stored_sweep(spark, folder).where(F.col("k").isin(list(ks)))
+    continue_sweep(rows, FACT_SCALED.fit(rows), LONG_FIT.sweep(ks, seed), folder, fits_per_run)
+    stored = stored_sweep(spark, folder).where(F.col("k").isin(list(ks)))
+    return stored.select("k", "run_no", "n_rows", "cost", "centres")
 
 
 def fact_outlier_hits_by_k(
@@ -149,7 +157,7 @@ def fact_choose_k_and_detect(
         for number, (fit, tally) in enumerate(results)
     ]
     table = small_frame(spark, curves, "k int, cost double, entropy double, n_hits bigint")
-    report("Scores per cluster count", table, len(curves))
+    report("Scores per cluster count", table)
 
     model, k = ClusterModel.empty(space), None
     if curves:
@@ -163,5 +171,52 @@ def fact_choose_k_and_detect(
     )
 
 
+def conn_daily_refit_backtest_job(
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    k: int = 150,
+    top_n: int = TOP_N,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Replay nightly retraining, and count the attacks that each day's detector would have caught.
+
+    For every UTC day of the feed, scaling, centres and threshold are fitted afresh to the loaded
+    connections and those sent on earlier days. A day with nothing to train on is left out.
+    """
+    history = CONN_ZSCORES.usable(read_table(spark, tables, "net_connections"))
+    features = CONN_ZSCORES.columns
+    feed = CONN_ZSCORES.usable(read_table(spark, tables, "conn_feed")).select(
+        "conn_id",
+        *features,
+        (attack_name() != NORMAL).alias("is_attack"),
+        utc_day("sent_at").alias("sent_day"),
+    )
+
+    def replay(day: date) -> tuple | None:
+        earlier = filed.where(F.col("sent_day") < day)
+        training = history.select(*features).union(earlier.select(*features))
+        space = CONN_ZSCORES.fit(training)
+        if not space.n_rows:
+            return None
+        model = ClusterModel.fit(training, space, TIGHT_FIT.with_k(k, seed))
+        detector = Detector.calibrate(model, strictly_beyond(top_n), training)
+        kinds = ("true", "is_attack", "is_outlier", "is_attack AND is_outlier")
+        scored = detector.score(filed.where(F.col("sent_day") == day))
+        counts = scored.agg(*(F.count_if(F.expr(kind)) for kind in kinds)).first()
+        return day, space.n_rows, *counts, detector.threshold, model.centres.tolist()
+
+    with scratch_folder(spark, "backtest") as folder, ThreadPoolExecutor(_DAYS_AT_ONCE) as pool:
+        filed = write_table(feed.distinct(), f"{folder}/feed", ["sent_day"])
+        days = sorted(day for (day,) in collect_bounded(filed.select("sent_day").distinct(), "days"))
+        replayed = list(filter(None, pool.map(replay, days)))
+    return small_frame(
+        spark,
+        replayed,
+        "sent_day date, n_train bigint, n_rows bigint, n_attacks bigint, n_flagged bigint, "
+        f"n_hits bigint, threshold double, {CENTRES_COLUMN}",
+    )
+
+
 def _is_wrong() -> Column:
     return F.col("label") == WRONG_BOOKING

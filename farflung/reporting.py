@@ -1,16 +1,41 @@
-"""Tables that a job shows to the person running it, beside the result it returns."""
+"""Tables that a job shows to the person running it, beside the result it returns.
+
+They go to the logger ``farflung.report``, or to standard error where logging is not set up. Raise
+that logger's level above INFO to turn them off; they are then not computed.
+"""
 
 from __future__ import annotations
 
 import logging
+import sys
+from collections.abc import Iterator
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
+_ROWS_PER_PAGE = 10_000
+
 logger = logging.getLogger("farflung.report")
+if logger.level == logging.NOTSET:
+    logger.setLevel(logging.INFO)
 
 
-def report(title: str, rows: DataFrame, limit: int = 25) -> None:
-    """Log the first ``limit`` rows at level INFO; nothing is computed if that level is off."""
+def report(title: str, rows: DataFrame) -> None:
+    """Show all ``rows`` under ``title``."""
     if logger.isEnabledFor(logging.INFO):
-        table = rows.limit(limit).toPandas().to_string(index=False, justify="left")
-        logger.info("%s\n%s\n", title, table)
+        for page in pages(rows):
+            if logger.hasHandlers():
+                logger.info("%s\n%s\n", title, page)
+            else:
+                print(title, page, "", sep="\n", file=sys.stderr)
+
+
+def pages(rows: DataFrame) -> Iterator[str]:
+    """Lay out a table, uncut, as pages of aligned text, fetching one partition at a time."""
+    fetched = batched(rows.toLocalIterator(), _ROWS_PER_PAGE)
+    page = next(fetched, ())
+    while page is not None:
+        lines = [rows.columns, *([str(value) for value in row] for row in page)]
+        widths = [max(map(len, column)) for column in zip(*lines)]
+        yield "\n".join("  ".join(map(str.ljust, line, widths)).rstrip() for line in lines)
+        page = next(fetched, None)

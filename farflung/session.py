@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A sketch for each of some hundred clusters fits in memory; by default Spark would sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Lines are written apart by their outcome; with one open file per task Spark would sort them.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -9,16 +9,23 @@ reader is too forgiving for that: it takes ``NaN``, ``1e3`` and ``+1`` for numbe
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farflung.frames import broadcast_if_small
 from farflung.functions.columns import constant, quoted
 from farflung.sources.layouts import Layout
+from farflung.workspace import materialize
 
 # The kinds of field, from the narrowest to the widest.
 FIELD_KINDS = ("empty", "int", "bigint", "double", "string")
 
+LOADED, REJECTED = "loaded", "rejected"
+
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 _WHOLE_NUMBER = r"\A-?[0-9]++\z"
 _PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
@@ -31,28 +38,43 @@ _SHORT_NUMBERS = {
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as a table of lines: ``line_id``, ``file_name`` and ``line``."""
-    lines = with_file_name(spark.read.text(path))
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "*")
+    """Read text files as a table of lines: ``line_id``, ``file_name`` and ``line``.
 
+    Lines are numbered from 0 through the files in order of their paths, however Spark splits them.
+    That takes one pass, which counts the lines of each split.
+    """
+    # Later scans must split the files alike, also if the cluster has grown or shrunk by then.
+    if spark.conf.get(_MIN_SPLITS, None) is None:
+        spark.conf.set(_MIN_SPLITS, spark.sparkContext.defaultParallelism)
+    split = ["file_path", "file_block_start", "task"]
+    lines = with_file_name(
+        spark.read.text(path),
+        F.col("_metadata.file_path"),
+        F.col("_metadata.file_block_start"),
+        F.spark_partition_id().alias("task"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    counts = lines.groupBy(split).agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    before = F.sum("n").over(Window.orderBy(split)) - F.col("n")
+    shifts = materialize(counts.select(*split, (before - F.col("first")).alias("shift")))
+    shift = F.coalesce("shift", F.raise_error(f"The split settings changed while reading {path}."))
+    numbered = lines.join(broadcast_if_small(shifts), split, "left")
+    return numbered.select((F.col("place") + shift).alias("line_id"), "file_name", "line")
 
-def with_file_name(text: DataFrame) -> DataFrame:
+
+def with_file_name(text: DataFrame, *more: Column) -> DataFrame:
     """Give the ``file_name`` and ``line`` of text files that are being read or streamed."""
     # Spark gives the name as part of a URI, in which a plus sign stands for itself.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+    return text.select(file_name.alias("file_name"), F.col("value").alias("line"), *more)
 
 
 def parse_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """Keep the well-formed lines and add their fields as typed columns."""
     # Later filters cannot be pushed through the explode, to split again or cast unchecked fields.
     fields = F.explode(F.array(_fields(layout))).alias("_fields")
-    typed = [
-        f"cast(get(_fields, {position}) AS {sql_type}) AS {quoted(name)}"
-        for position, (name, sql_type) in enumerate(layout.types.items())
-    ]
     split = lines.where(is_well_formed(layout)).select("*", fields)
-    return split.selectExpr(*map(quoted, lines.columns), *typed)
+    return split.selectExpr(*map(quoted, lines.columns), *_typed_fields(layout))
 
 
 def reject_lines(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -61,19 +83,28 @@ def reject_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     The reason is ``field_count``, or else says what is wrong with the first bad field, whose
     position counts from 1: ``empty_field`` or ``bad_number``.
     """
-    has_all_fields = F.col("n_fields") == len(layout.columns)
-    first_bad = F.array_position(_field_checks(F.col("_fields"), layout), False).cast("int")
-    reason = (
-        F.when(~has_all_fields, "field_count")
-        .when(F.get("_fields", F.col("bad_position") - 1) == "", "empty_field")
-        .otherwise("bad_number")
-    )
-    return (
-        lines.where(~is_well_formed(layout))
-        .withColumn("_fields", _fields(layout))
-        .withColumn("n_fields", F.size("_fields"))
-        .withColumn("bad_position", F.when(has_all_fields, first_bad))
-        .select(*lines.columns, "n_fields", reason.alias("reason"), "bad_position")
+    faults = lines.where(~is_well_formed(layout)).withColumn("_fault", _fault(layout))
+    return faults.select(*map(quoted, lines.columns), "_fault.*")
+
+
+def classify_lines(lines: DataFrame, layout: Layout, lenient: bool = False) -> DataFrame:
+    """Do ``parse_lines`` and ``reject_lines`` in one pass, adding each line's ``outcome``.
+
+    A ``loaded`` row has its typed fields, and a ``rejected`` one instead a struct ``reject`` of the
+    unchanged line and what is wrong with it. If ``lenient``, only the number of fields is checked,
+    which suits a layout from ``infer_layout``, and an empty field is null.
+    """
+    kept = [name for name in lines.columns if name != "line"]
+    if taken := {name.lower() for name in layout.columns} & {*kept, "outcome", "reject"}:
+        raise ValueError(f"A field cannot be called {taken.pop()}.")
+    is_good = F.size(_fields(layout)) == len(layout.columns) if lenient else is_well_formed(layout)
+    fields = F.explode(F.array(F.when(is_good, _fields(layout)))).alias("_fields")
+    is_bad = F.col("_fields").isNull()
+    return lines.select("*", fields).select(
+        *map(quoted, kept),
+        *map(F.expr, _typed_fields(layout, "nullif({}, '')" if lenient else "{}")),
+        F.when(is_bad, _fault(layout).withField("line", F.col("line"))).alias("reject"),
+        F.when(is_bad, REJECTED).otherwise(LOADED).alias("outcome"),
     )
 
 
@@ -109,6 +140,36 @@ def infer_types(lines: DataFrame, n_fields: int, separators: str = ",") -> DataF
     return counts.withColumn("inferred_type", F.coalesce(*occurring, F.lit("string")))
 
 
+def infer_layout(lines: DataFrame, names: Sequence[str], separator: str = ",") -> Layout:
+    """Give the fields ``names`` the types that ``infer_types`` finds in all lines."""
+    if len(separator) != 1 or len({name.lower() for name in names}) != len(names):
+        raise ValueError("The separator must be one character, and no name may repeat.")
+    inferred = infer_types(lines, len(names), separator).select("field_position", "inferred_type")
+    types = dict(inferred.collect())
+    return Layout({name: types.get(n, "string") for n, name in enumerate(names, 1)}, separator)
+
+
+def _typed_fields(layout: Layout, cleaned: str = "{}") -> list[str]:
+    return [
+        f"cast({cleaned.format(f'get(_fields, {position})')} AS {sql_type}) AS {quoted(name)}"
+        for position, (name, sql_type) in enumerate(layout.types.items())
+    ]
+
+
+def _fault(layout: Layout) -> Column:
+    """Describe a malformed line by ``n_fields``, ``reason`` and ``bad_position``."""
+    fields = _fields(layout)
+    has_all_fields = F.size(fields) == len(layout.columns)
+    first_bad = F.array_position(_field_checks(fields, layout), False).cast("int")
+    reason = (
+        F.when(~has_all_fields, "field_count")
+        .when(F.get(fields, first_bad - 1) == "", "empty_field")
+        .otherwise("bad_number")
+    )
+    position = F.when(has_all_fields, first_bad).alias("bad_position")
+    return F.struct(F.size(fields).alias("n_fields"), reason.alias("reason"), position)
+
+
 def _fields(layout: Layout) -> Column:
     return _split(layout.separators)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, Self
 
@@ -18,9 +18,9 @@ from farflung.workspace import locate
 _FINISHED = "_FINISHED"
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return that table."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -38,13 +38,27 @@ class Saveable(ABC):
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
-        document = small_frame(spark, [(json.dumps(self.to_dict()),)], "value string")
-        document.write.text(path)
+        self.to_frame(spark).write.text(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a saved model, which gives bit for bit the same results."""
-        return cls.from_dict(json.loads(spark.read.text(path).first().value))
+        return cls.from_frame(spark.read.text(path))
+
+    @classmethod
+    def kept_in(cls, results: ResultFolder, make: Callable[[], Self]) -> Self:
+        """Return the model that ``results`` holds, calling ``make`` only if there is none yet."""
+        stored = results.get_or_put(cls.__name__, lambda: make().to_frame(results.spark))
+        return cls.from_frame(stored)
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """Return the model as one row of text."""
+        return small_frame(spark, [(json.dumps(self.to_dict()),)], "value string")
+
+    @classmethod
+    def from_frame(cls, document: DataFrame) -> Self:
+        """Rebuild the model from ``to_frame``."""
+        return cls.from_dict(json.loads(document.first().value))
 
 
 @dataclass(frozen=True)
@@ -65,15 +79,21 @@ class ResultFolder:
         attempts = (found.getPath().getParent() for found in file_system.globStatus(pattern) or [])
         return dict(sorted((path.getParent().getName(), path.toString()) for path in attempts))
 
-    def put(self, name: str, rows: DataFrame) -> None:
+    def put(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store ``rows`` under ``name``, unless that result is already finished."""
         if self.finished(name):
             return
         attempt = f"{self.path}/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(attempt)
+        rows.write.partitionBy(*partition_by).parquet(attempt)
         file_system, marker = locate(self.spark, f"{attempt}/{_FINISHED}")
         file_system.create(marker).close()
 
+    def get_or_put(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """Return the result called ``name``, calling ``make`` only if it is not finished yet."""
+        if not self.finished(name):
+            self.put(name, make())
+        return self.latest(name)
+
     def read(self, schema: str | StructType, name: str = "*") -> DataFrame:
         """Return the rows of the result called ``name``, by default those of all results."""
         paths = self.finished(name).values()
@@ -81,7 +101,7 @@ class ResultFolder:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def latest(self) -> DataFrame | None:
-        """Return the result whose name sorts last; None if there is none."""
-        paths = list(self.finished().values())
+    def latest(self, name: str = "*") -> DataFrame | None:
+        """Return the result called ``name``, by default the last in order; None if there is none."""
+        paths = list(self.finished(name).values())
         return self.spark.read.parquet(paths[-1]) if paths else None

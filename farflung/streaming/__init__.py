@@ -2,4 +2,5 @@
 
 Every job processes what has arrived, stops, and returns its stored result. Calling it again with
 the same ``folder`` continues where the last call ended, whether that call finished or failed.
+With ``every_seconds``, a job keeps running and looks for arrivals at that interval.
 """

@@ -10,23 +10,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farflung.functions.columns import time_slot
-from farflung.operators.ranking import top_rows
+from farflung.operators.ranking import contenders, top_rows
 from farflung.operators.revisions import latest_revisions, upsert
 from farflung.plans.inputs import History
 from farflung.plans.presets import TOP_N, at_or_beyond, strictly_beyond
 from farflung.sources.layouts import FACTS
 from farflung.sources.tables import Tables, stream_table
 from farflung.streaming.copies import drop_copies
-from farflung.streaming.running import append_to_table, keep_aggregate, keep_current
-from farflung.workspace import new_folder
+from farflung.streaming.models import live_connection_centres, live_detector
+from farflung.streaming.running import StreamJob
 
 
 def stream_conn_alerts(
-    spark: SparkSession, tables: Tables, *, top_n: int = TOP_N, folder: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    top_n: int = TOP_N,
+    folder: str | None = None,
+    every_seconds: int = 0,
 ) -> DataFrame:
     """Append one alert to a table for each arriving connection beyond the threshold."""
-    alerts = _connection_alerts(spark, tables, top_n)
-    return append_to_table(alerts, folder or new_folder(spark, "conn-alerts"))
+    job = StreamJob.open(spark, "conn-alerts", folder, every_seconds)
+    return job.append(_connection_alerts(job, tables, top_n))
 
 
 def stream_alert_bursts(
@@ -36,6 +41,7 @@ def stream_alert_bursts(
     top_n: int = TOP_N,
     gap_seconds: int = 600,
     folder: str | None = None,
+    every_seconds: int = 0,
 ) -> DataFrame:
     """Group the alerts of each service into bursts, so that one wave of attacks is one incident.
 
@@ -43,8 +49,9 @@ def stream_alert_bursts(
     that length, within which no burst can end, and the bursts are chained from the stored slots.
     So a flood on one service is a few rows, and a late alert can join two bursts.
     """
+    job = StreamJob.open(spark, "alert-bursts", folder, every_seconds)
     slots = (
-        _connection_alerts(spark, tables, top_n)
+        _connection_alerts(job, tables, top_n)
         .where(F.col("seen_at").isNotNull())
         .groupBy("service", time_slot("seen_at", gap_seconds).alias("slot"))
         .agg(
@@ -54,7 +61,7 @@ def stream_alert_bursts(
             F.max("dist").alias("max_dist"),
         )
     )
-    stored = keep_aggregate(slots, folder or new_folder(spark, "alert-bursts"), "service", "slot")
+    stored = job.keep_aggregate(slots, "service", "slot")
 
     in_time = Window.partitionBy("service").orderBy("slot")
     gap = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(in_time))
@@ -72,42 +79,57 @@ def stream_alert_bursts(
     )
 
 
-def _connection_alerts(spark: SparkSession, tables: Tables, top_n: int) -> DataFrame:
-    detector = History.of_connections(spark, tables).detector(strictly_beyond(top_n))
+def _connection_alerts(job: StreamJob, tables: Tables, top_n: int) -> DataFrame:
+    detector = live_detector(job, History.of_connections, tables, strictly_beyond(top_n))
     alerts = detector.outliers(stream_table(spark, tables, "conn_feed"))
     narrow = alerts.select("conn_id", "seen_at", "service", "centre_id", "dist", "threshold")
     return drop_copies(narrow, "conn_id")
 
 
 def stream_top_outliers(
-    spark: SparkSession, tables: Tables, *, top_n: int = TOP_N, folder: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    top_n: int = TOP_N,
+    folder: str | None = None,
+    every_seconds: int = 0,
 ) -> DataFrame:
     """Keep a running list of the arriving connections that lie farthest from their centres.
 
     The list is the only state: a resent connection is either on it already or still too near.
+    Tasks pass on only what may enter it.
     """
+    job = StreamJob.open(spark, "top-outliers", folder, every_seconds)
     farthest_first = [F.desc("dist"), F.asc("conn_id")]
 
-    def merge(top: DataFrame | None, batch: DataFrame) -> DataFrame:
-        candidates = batch if top is None else batch.union(top.drop("dist_rank"))
+    def merge(top: DataFrame | None, candidates: DataFrame) -> DataFrame:
+        if top is not None:
+            last = top.where(F.col("dist_rank") == top_n).first()
+            candidates = candidates.where(F.col("dist") >= (last.dist if last else 0))
+            candidates = candidates.union(top.drop("dist_rank"))
         rank = F.row_number().over(Window.orderBy(farthest_first)).alias("dist_rank")
         return top_rows(candidates.distinct(), top_n, *farthest_first).select(rank, "*")
 
-    live = History.of_connections(spark, tables).live
-    scored = live.assign(stream_table(spark, tables, "conn_feed"))
+    scored = live_connection_centres(job, tables).assign(stream_table(spark, tables, "conn_feed"))
     narrow = scored.select("conn_id", "service", "centre_id", "dist")
-    return keep_current(narrow, folder or new_folder(spark, "top-outliers"), merge)
+    return job.keep_current(contenders(narrow, "dist", top_n, distinct=True), merge)
 
 
 def stream_fact_alert_upsert(
-    spark: SparkSession, tables: Tables, *, top_n: int = TOP_N, folder: str | None = None
+    spark: SparkSession,
+    tables: Tables,
+    *,
+    top_n: int = TOP_N,
+    folder: str | None = None,
+    every_seconds: int = 0,
 ) -> DataFrame:
     """Keep a table of open transaction alerts current as corrections add, change and end them.
 
     The stream remembers every record's highest revision, so a lower one that arrives late cannot
     revive an alert.
     """
-    detector = History.of_facts(spark, tables).detector(at_or_beyond(top_n))
+    job = StreamJob.open(spark, "fact-alerts", folder, every_seconds)
+    detector = live_detector(job, History.of_facts, tables, at_or_beyond(top_n))
 
     def merge(alerts: DataFrame | None, changed: DataFrame) -> DataFrame:
         scored = detector.model.assign(changed, keep_unusable=True).select(
@@ -116,5 +138,4 @@ def stream_fact_alert_upsert(
         return upsert(alerts, scored, "fact_id").where(detector.rule.flags(detector.threshold))
 
     feed = stream_table(spark, tables, "fact_feed").select("fact_id", "revision", *FACTS.features)
-    folder = folder or new_folder(spark, "fact-alerts")
-    return keep_current(latest_revisions(feed, "fact_id"), folder, merge)
+    return job.keep_current(latest_revisions(feed, "fact_id"), merge)

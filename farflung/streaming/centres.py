@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -13,50 +14,53 @@ from farflung.frames import collect_bounded, small_frame
 from farflung.functions.columns import utc_day
 from farflung.operators.counting import count_rows
 from farflung.operators.models import CentreSet
-from farflung.plans.inputs import History
 from farflung.plans.presets import CONN_RAW
 from farflung.sources.layouts import CONNECTIONS
 from farflung.sources.sinks import ResultFolder
 from farflung.sources.tables import Tables, stream_table
-from farflung.streaming.running import append_to_table
-from farflung.workspace import new_folder
+from farflung.streaming.copies import drop_copies
+from farflung.streaming.models import live_connection_centres
+from farflung.streaming.running import StreamJob
 
 _STATE = "centre_id bigint, centre array<double>, weight bigint"
 
 
 def stream_centre_updates(
-    spark: SparkSession, tables: Tables, *, folder: str | None = None
+    spark: SparkSession, tables: Tables, *, folder: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
     """Move the live centres once per UTC day of ``sent_at``, in place of a full refit.
 
     Every centre starts with weight 1 and is the running mean of itself and the rows it wins. The
-    stream files arrivals by day, and the days are then applied in ascending order. The state after
-    each is stored under the day and the number of rows filed up to it. So a later call skips the
-    days that are done, unless late rows have changed one; it then goes on from the day before.
+    stream files each connection once, by day, and the days are then applied in ascending order.
+    The state after each is stored under the day and the number of connections up to it. So days
+    that are done are skipped, unless late connections have changed one or an earlier one.
     """
-    folder = folder or new_folder(spark, "centre-updates")
-    history = History.of_connections(spark, tables)
-    if history.is_empty:
+    job = StreamJob.open(spark, "centre-updates", folder, every_seconds)
+    live = live_connection_centres(job, tables)
+    if live.space.n_rows == 0:
         return small_frame(spark, [], _STATE)
 
     feed = CONN_RAW.usable(stream_table(spark, tables, "conn_feed"))
     arrivals = feed.select("conn_id", *CONNECTIONS.numeric, utc_day("sent_at").alias("sent_day"))
-    filed = append_to_table(arrivals, folder, ["sent_day"])
+    catch_up = partial(_apply_days, live, ResultFolder(spark, f"{job.folder}/centres"))
+    return catch_up(job.append(drop_copies(arrivals, "conn_id"), ["sent_day"], catch_up))
+
+
+def _apply_days(live: CentreSet, states: ResultFolder, filed: DataFrame) -> DataFrame:
+    spark = states.spark
     counts = dict(sorted(collect_bounded(count_rows(filed, "sent_day"), "days")))
     names = {day: f"{day}-rows-{n}" for day, n in zip(counts, accumulate(counts.values()))}
 
-    states = ResultFolder(spark, f"{folder}/centres")
     finished = states.finished()
     done = max((day for day, name in names.items() if name in finished), default=None)
-    current, weights = history.live, np.ones(len(history.live.ids), np.int64)
+    current, weights = live, np.ones(len(live.ids), np.int64)
     if done:
         ids, centres, stored_weights = zip(*sorted(states.read(_STATE, names[done]).collect()))
         current = replace(current, ids=list(ids), centres=np.array(centres))
         weights = np.array(stored_weights)
 
     for day in (day for day in names if not done or day > done):
-        rows = filed.where(F.col("sent_day") == day).dropDuplicates(["conn_id"])
-        current, weights = _absorb(current, weights, rows)
+        current, weights = _absorb(current, weights, filed.where(F.col("sent_day") == day))
         states.put(names[day], _as_frame(spark, current, weights))
     return _as_frame(spark, current, weights)
 

@@ -6,32 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.sources.layouts import FACTS
-from farflung.sources.lines import parse_lines, reject_lines
+from farflung.sources.lines import LOADED, REJECTED, classify_lines
 from farflung.sources.tables import Tables, stream_table
-from farflung.streaming.running import append_to_table
-from farflung.workspace import new_folder
+from farflung.streaming.running import StreamJob
 
 
 def stream_fact_line_ingest(
-    spark: SparkSession, tables: Tables, *, folder: str | None = None
+    spark: SparkSession, tables: Tables, *, folder: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
     """Append new transaction lines to a typed table or to a quarantine, and audit each file.
 
-    The tables are ``folder``/loaded/table and ``folder``/rejected/table, and the audit is taken
-    from them. Neither stream keeps state or shuffles.
+    One stream, without state or shuffle, writes both: ``folder``/table is partitioned by
+    ``outcome``. So a line is in exactly one of them or not yet read. The audit is taken from there.
     """
-    folder = folder or new_folder(spark, "fact-ingest")
-    lines = stream_table(spark, tables, "fact_lines")
-    loaded = append_to_table(parse_lines(lines, FACTS).drop("line"), f"{folder}/loaded")
-    rejected = append_to_table(reject_lines(lines, FACTS), f"{folder}/rejected")
-    return (
-        loaded.unionByName(rejected, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            F.count_if(F.col("reason").isNull()).alias("n_loaded"),
-            F.count("reason").alias("n_rejected"),
-            F.coalesce(F.sum("trans_qty"), F.lit(0)).alias("total_qty"),
-            F.min("trans_dt").alias("min_trans_dt"),
-            F.max("trans_dt").alias("max_trans_dt"),
-        )
+    job = StreamJob.open(spark, "fact-ingest", folder, every_seconds)
+    lines = classify_lines(stream_table(spark, tables, "fact_lines"), FACTS)
+    files = job.append(lines, ["outcome"]).groupBy("file_name")
+    return files.agg(
+        F.count_if(F.col("outcome") == LOADED).alias("n_loaded"),
+        F.count_if(F.col("outcome") == REJECTED).alias("n_rejected"),
+        F.coalesce(F.sum("trans_qty"), F.lit(0)).alias("total_qty"),
+        F.min("trans_dt").alias("min_trans_dt"),
+        F.max("trans_dt").alias("max_trans_dt"),
     )

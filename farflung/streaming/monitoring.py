@@ -9,20 +9,20 @@ from farflung.frames import broadcast_if_small
 from farflung.functions.columns import utc_hour
 from farflung.operators.categories import category_values
 from farflung.operators.statistics import moments, name_features
-from farflung.plans.inputs import History
 from farflung.plans.presets import CONN_RAW
 from farflung.sources.layouts import CONNECTIONS
 from farflung.sources.tables import Tables, read_table, stream_table
 from farflung.streaming.copies import drop_copies
-from farflung.streaming.running import keep_aggregate
-from farflung.workspace import materialize, new_folder
+from farflung.streaming.models import live_connection_centres
+from farflung.streaming.running import StreamJob
 
 
 def stream_cluster_hourly_stats(
-    spark: SparkSession, tables: Tables, *, folder: str | None = None
+    spark: SparkSession, tables: Tables, *, folder: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
     """Monitor traffic per live cluster and UTC hour of event time; late rows update their hour."""
-    live = History.of_connections(spark, tables).live
+    job = StreamJob.open(spark, "hourly-stats", folder, every_seconds)
+    live = live_connection_centres(job, tables)
     feed = stream_table(spark, tables, "conn_feed").where(F.col("seen_at").isNotNull())
     hourly = (
         live.assign(feed)
@@ -35,31 +35,35 @@ def stream_cluster_hourly_stats(
             F.max("dist").alias("max_dist"),
         )
     )
-    folder = folder or new_folder(spark, "hourly-stats")
-    return keep_aggregate(hourly, folder, "hour_start", "centre_id")
+    return job.keep_aggregate(hourly, "hour_start", "centre_id")
 
 
 def stream_feature_stats(
-    spark: SparkSession, tables: Tables, *, folder: str | None = None
+    spark: SparkSession, tables: Tables, *, folder: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
     """Keep the running mean, deviation and range of each feature, ready for the next rescaling."""
     feed = CONN_RAW.usable(stream_table(spark, tables, "conn_feed"))
     once = drop_copies(feed.select("conn_id", CONN_RAW.numbers().alias("features")), "conn_id")
-    folder = folder or new_folder(spark, "feature-stats")
-    stored = keep_aggregate(moments(once, F.col("features")), folder, "position")
+    job = StreamJob.open(spark, "feature-stats", folder, every_seconds)
+    stored = job.keep_aggregate(moments(once, F.col("features")), "position")
     named = name_features(stored, CONNECTIONS.numeric).where(F.col("n_rows") > 0)
     return named.select("feature", "n_rows", "mean", "std_pop", "min_value", "max_value")
 
 
 def stream_new_categories(
-    spark: SparkSession, tables: Tables, *, folder: str | None = None
+    spark: SparkSession, tables: Tables, *, folder: str | None = None, every_seconds: int = 0
 ) -> DataFrame:
     """Watch for protocols, services and flags that the loaded connections do not have.
 
     Known values are dropped first, so that only connections with a new one are remembered.
     """
-    loaded = category_values(read_table(spark, tables, "net_connections"), CONNECTIONS.categorical)
-    known = broadcast_if_small(materialize(loaded.distinct()))
+    job = StreamJob.open(spark, "new-categories", folder, every_seconds)
+
+    def loaded_values() -> DataFrame:
+        loaded = read_table(spark, tables, "net_connections")
+        return category_values(loaded, CONNECTIONS.categorical).distinct()
+
+    known = broadcast_if_small(job.models.get_or_put("known", loaded_values))
     feed = stream_table(spark, tables, "conn_feed")
     new_values = (
         category_values(feed, CONNECTIONS.categorical, keep=["conn_id", "seen_at"])
@@ -72,5 +76,4 @@ def stream_new_categories(
             F.max("seen_at").alias("last_seen"),
         )
     )
-    folder = folder or new_folder(spark, "new-categories")
-    return keep_aggregate(new_values, folder, "column_name", "value")
+    return job.keep_aggregate(new_values, "column_name", "value")

@@ -1,19 +1,19 @@
-"""Running a stream into a stored result, exactly once.
-
-A job's ``folder`` holds Spark's checkpoint beside the result, so the two always belong together.
-"""
+"""Running a stream into a stored result, exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from farflung.frames import cached
-from farflung.operators.revisions import upsert
+from farflung.operators.revisions import latest_revisions
 from farflung.sources.sinks import ResultFolder
+from farflung.workspace import new_folder
 
 _STATE = "spark.sql.streaming.stateStore"
 
@@ -25,64 +25,105 @@ _STATE_DEFAULTS = {
     f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-Store = Callable[[DataFrame, str], None]
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
-def append_to_table(stream: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Append what has arrived to the Parquet table ``folder``/table and return that table."""
-    spark, path = stream.sparkSession, f"{folder}/table"
-    writer = stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
-    _drain(spark, writer, folder)
-    return spark.read.schema(stream.schema).parquet(path)
-
-
-def for_each_batch(stream: DataFrame, folder: str, store: Store) -> None:
-    """Call ``store`` with the new or changed rows and the name of each batch that has arrived.
-
-    After a failure a batch comes again under the same name, and names sort in order of arrival.
-    """
-
-    def process(batch: DataFrame, number: int) -> None:
-        with cached(batch) as rows:
-            # Spark saves its state as the rows are computed, so even a stored batch must be.
-            rows.count()
-            store(rows, f"batch-{number:012d}")
-
-    writer = stream.writeStream.outputMode("update").foreachBatch(process)
-    _drain(stream.sparkSession, writer, folder)
-
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream's ``folder``: its model, Spark's checkpoint and its result, which belong together.
 
-def keep_current(stream: DataFrame, folder: str, merge: Merge) -> DataFrame:
-    """Fold what has arrived into a stored table and return its latest version.
-
-    ``merge`` makes a version from the one before, None at first, and a batch. Versions are never
-    changed, so readers always see a whole one and a batch that comes again is skipped.
+    The stream works off what has arrived and stops. With ``every_seconds`` it looks for arrivals at
+    that interval instead, until its query is stopped.
     """
-    spark = stream.sparkSession
-
-    def store(batch: DataFrame, name: str) -> None:
-        versions = ResultFolder(batch.sparkSession, f"{folder}/versions")
-        versions.put(name, merge(versions.latest(), batch))
-
-    for_each_batch(stream, folder, store)
-    latest = ResultFolder(spark, f"{folder}/versions").latest()
-    return merge(None, spark.createDataFrame([], stream.schema)) if latest is None else latest
-
 
-def keep_aggregate(stream: DataFrame, folder: str, *key: str) -> DataFrame:
-    """Keep the rows of a streaming aggregation by ``key`` current in a stored table."""
-    return keep_current(stream, folder, lambda table, changes: upsert(table, changes, *key))
-
-
-def _drain(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
-    with _state_defaults(spark):
-        query = writer.start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    spark: SparkSession
+    folder: str
+    every_seconds: int = 0
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, purpose: str, folder: str | None, every_seconds: int
+    ) -> StreamJob:
+        """Continue in ``folder``, or begin in a new one if none is given."""
+        return cls(spark, folder or new_folder(spark, purpose), every_seconds)
+
+    @property
+    def models(self) -> ResultFolder:
+        """Where the first call keeps what it learns from the history, for all later ones."""
+        return ResultFolder(self.spark, f"{self.folder}/model")
+
+    def append(
+        self,
+        stream: DataFrame,
+        partition_by: Sequence[str] = (),
+        between_batches: Callable[[DataFrame], object] | None = None,
+    ) -> DataFrame:
+        """Append arrivals to the Parquet table ``folder``/table and return that table.
+
+        While the stream keeps running, ``between_batches`` gets the table whenever it has grown.
+        """
+        path = f"{self.folder}/table"
+
+        def table() -> DataFrame:
+            return self.spark.read.schema(stream.schema).parquet(path)
+
+        writer = stream.writeStream.format("parquet").option("path", path)
+        on_progress = between_batches and (lambda: between_batches(table()))
+        self._run(writer.partitionBy(*partition_by), on_progress)
+        return table()
+
+    def keep_current(self, stream: DataFrame, merge: Merge) -> DataFrame:
+        """Fold arrivals into a short stored table and return its latest version.
+
+        ``merge`` makes a version from the one before, None at first, and a batch. Versions are
+        never changed, so readers always see a whole one and a batch that comes again is skipped.
+        """
+        versions = self._store_batches(stream, lambda batch, _, done: merge(done.latest(), batch))
+        latest = versions.latest()
+        if latest is None:
+            return merge(None, self.spark.createDataFrame([], stream.schema))
+        return latest
+
+    def keep_aggregate(self, stream: DataFrame, *key: str) -> DataFrame:
+        """Return the current rows of an aggregation by ``key``; a batch stores just its changes."""
+
+        def revised(batch: DataFrame, number: int, _: ResultFolder | None = None) -> DataFrame:
+            return batch.withColumn("revision", F.lit(number).cast("bigint"))
+
+        changes = self._store_batches(stream, revised).read(revised(stream, 0).schema)
+        return latest_revisions(changes, *key).select(stream.columns)
+
+    def _store_batches(
+        self, stream: DataFrame, result_of: Callable[[DataFrame, int, ResultFolder], DataFrame]
+    ) -> ResultFolder:
+        """Store a result for each batch, given its changed rows, its number and those before it."""
+        path = f"{self.folder}/batches"
+
+        def process(batch: DataFrame, number: int) -> None:
+            results = ResultFolder(batch.sparkSession, path)
+            with cached(batch) as rows:
+                # Spark saves its state as the rows are computed, so even a stored batch must be.
+                rows.count()
+                results.put(f"batch-{number:012d}", result_of(rows, number, results))
+
+        self._run(stream.writeStream.outputMode("update").foreachBatch(process))
+        return ResultFolder(self.spark, path)
+
+    def _run(self, writer: DataStreamWriter, on_progress: Callable | None = None) -> None:
+        interval = self.every_seconds
+        trigger = {"processingTime": f"{interval} seconds"} if interval else {"availableNow": True}
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+        with _state_defaults(self.spark):
+            query = writer.start()
+        try:
+            seen = None
+            while interval and on_progress and not query.awaitTermination(interval):
+                if (progress := query.lastProgress) and progress.timestamp != seen:
+                    seen = progress.timestamp
+                    on_progress()
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 @contextmanager

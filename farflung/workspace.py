@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import logging
 import shutil
 import tempfile
 import uuid
@@ -12,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farflung.reporting import logger
+logger = logging.getLogger("farflung")
 
 
 def shared_folder(spark: SparkSession) -> str:

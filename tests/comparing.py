@@ -34,6 +34,12 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def reports_in(caplog) -> dict[str, list[list[str]]]:
+    """Return, by title, the words in each row of the logged reports."""
+    pages = (message.splitlines() for message in caplog.messages)
+    return {page[0]: [row.split() for row in page[2:]] for page in pages if len(page) > 1}
+
+
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     """Require the same columns, types and rows; doubles may differ by rounding."""
     actual = result.toArrow()

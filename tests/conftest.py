@@ -6,24 +6,6 @@ import pytest
 from farflung.session import build_session
 from tests import made_up
 
-# Nearly every job runs on several sets of tables. To save time, these run only on request.
-FURTHER_DATASETS = {"single", "empty"}
-
-
-def pytest_addoption(parser):
-    parser.addoption("--all-datasets", action="store_true", help="add one-row and empty tables")
-
-
-def pytest_collection_modifyitems(config, items):
-    if not config.getoption("--all-datasets", default=False):
-        further = [item for item in items if _dataset_of(item) in FURTHER_DATASETS]
-        config.hook.pytest_deselected(items=further)
-        items[:] = [item for item in items if item not in further]
-
-
-def _dataset_of(item) -> str | None:
-    return item.callspec.params.get("dataset") if hasattr(item, "callspec") else None
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -31,9 +13,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "farflung-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[4]",
             "spark.driver.memory": "2g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.execution.arrow.maxRecordsPerBatch": "1500",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -46,8 +28,12 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory) -> dict[str, str]:
     """Folders of tables by name: two given ones, and those that the tests make up."""
-    given = Path(os.environ["TEST_DATA_DIR"])
-    folders = {"small": str(given / "sf0.001"), "medium": str(given / "sf0.01")}
-    for name, build in made_up.DATASETS.items():
-        folders[name] = made_up.write_tables(tmp_path_factory.mktemp(name), build())
-    return folders
+    built = made_up.DATASETS.items()
+    return _Datasets((n, made_up.write_tables(tmp_path_factory.mktemp(n), b())) for n, b in built)
+
+
+class _Datasets(dict):
+    """Looks for the given tables only when a test asks for them."""
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"], {"small": "sf0.001", "medium": "sf0.01"}[name]))

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import farflung
+from farflung import cli
 from farflung.cli import build_parser, find_jobs
 from farflung.sources.layouts import FACTS
 from farflung.sources.tables import TextFiles
@@ -29,7 +30,7 @@ def test_options_follow_the_signature_of_the_job():
     arguments = "fact_entropy_sweep_job --tables data --ks 2 4 --inspect-k 4".split()
     options = vars(build_parser().parse_args(arguments))
     assert options.pop("job").__name__ == "fact_entropy_sweep_job"
-    assert options == {"tables": "data", "output": None, "ks": [2, 4], "inspect_k": 4}
+    assert options == {"tables": "data", "output": None, "quiet": False, "ks": [2, 4], "inspect_k": 4}
 
 
 def test_every_job_is_listed_in_the_help_and_the_readme():
@@ -51,6 +52,19 @@ def test_outlier_job_runs_where_executors_cannot_import_the_package(files, tmp_p
     assert pq.read_table(tmp_path / "flagged")["trans_amt"].to_pylist() == [17.25]
 
 
+def test_any_layout_is_loaded_searched_and_printed_whole(spark, tmp_path, capsys, monkeypatch):
+    note = "a made-up remark that is far too long to fit into forty characters"
+    lines = [f"{n % 3}|{note}|{'xy'[n % 2]}|{n}.5" for n in range(300)] + ["cut|short", "1||x|"]
+    (tmp_path / "any.txt").write_text("\n".join(lines))
+    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    layout = ["--names", "n", "a.note", "kind", "size", "--separator", "|", "--categorical", "kind"]
+    cli.main(["inferred_outlier_job", "--lines", str(tmp_path), *layout, "--k", "2", "--top-n", "300"])
+
+    header, *rows = capsys.readouterr().out.splitlines()
+    assert header.split()[:5] == ["n", "a.note", "kind", "size", "cluster"]
+    assert [note in row for row in rows] == [True] * 300
+
+
 def test_text_files_can_be_streamed(spark, files):
     audit = stream_fact_line_ingest(spark, TextFiles(str(files)))
     assert audit.collect() == [("week.csv", 401, 1, 20001, 20241021, 20241021)]

@@ -1,6 +1,5 @@
 """Fitted, refined and sampled clusterings against brute force."""
 
-import logging
 from collections import Counter
 
 import numpy as np
@@ -9,7 +8,7 @@ import pytest
 from farflung import FeatureSpace
 from farflung.plans import clustering, exploration, vectors
 from tests import brute_force as bf
-from tests.comparing import rows_of
+from tests.comparing import reports_in, rows_of
 
 pytestmark = pytest.mark.parametrize("dataset", ["small", "awkward", "single"])
 
@@ -32,12 +31,12 @@ def test_saved_model(spark, datasets, dataset):
 
 def test_saved_spark_ml_model(spark, datasets, dataset):
     rows = bf.load(datasets[dataset], "complete_connections")
-    described = clustering.conn_ml_model_fit_and_save(spark, datasets[dataset], k=12)
+    described = clustering.conn_ml_model_fit_and_save(spark, datasets[dataset])
     results, encoded = rows_of(described.sort("cluster")), bf.drop_last_encoded(rows)
     deviations = np.array(results[0]["deviations"])
     assert deviations == bf.close(bf.deviations(encoded, 1))
     # A deviation's last digits shift a column that lies far from 0, so scale by the model's own.
-    assert_describes_clusters(results, encoded / np.where(deviations, deviations, np.inf), 12)
+    assert_describes_clusters(results, encoded / np.where(deviations, deviations, np.inf), 180)
 
 
 def test_assignments(spark, datasets, dataset):
@@ -111,8 +110,7 @@ def test_trimmed_kmeans(spark, datasets, dataset):
 )
 def test_exploration(spark, datasets, dataset, job, source, numbers, caplog):
     rows = bf.load(datasets[dataset], source)
-    with caplog.at_level(logging.INFO, "farflung.report"):
-        results = rows_of(job(spark, datasets[dataset]).sort("cluster"))
+    results = rows_of(job(spark, datasets[dataset]).sort("cluster"))
     centres = list({result["cluster"]: result["centre"] for result in results}.values())
     labels = [row["label"] for row in rows]
 
@@ -120,8 +118,12 @@ def test_exploration(spark, datasets, dataset, job, source, numbers, caplog):
     pairs = Counter(zip(bf.assign(numbers(rows), centres)[0], labels))
     assert {(r["cluster"], r["label"]): r["n_rows"] for r in results} == pairs
     assert {r["label"]: r["label_rows"] for r in results} == Counter(labels)
-    titles = [message.splitlines()[0] for message in caplog.messages]
-    assert titles == ["Rows per label", "Centres", "Some rows", "Labels per cluster"]
+    reports = reports_in(caplog)
+    assert list(map(len, reports.values())) == [len({*labels}), len(centres), min(25, len(rows)), len(pairs)]
+    by_label = [n for _, n in Counter(labels).most_common()]
+    by_cluster = [n for _, n in sorted(pairs.most_common(), key=lambda pair: pair[0][0])]
+    assert [int(row[-1]) for row in reports["Rows per label"]] == by_label
+    assert [int(row[-1]) for row in reports["Labels per cluster"]] == by_cluster
 
 
 def assert_clustered_sample(results, sampled, points, probability):

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from farflung.operators import nearest
 from farflung.plans import detection
 from farflung.sources.layouts import CONNECTIONS, FACTS
 from tests import brute_force as bf
@@ -71,6 +72,27 @@ def test_line_detector_and_its_saved_copy(spark, datasets, dataset, tmp_path):
         assert_farthest(results, rows, points, carried_centres(results), ["line"], "dist")
 
 
+def test_the_best_of_ten_complete_fits_becomes_the_detector(spark, datasets, dataset, tmp_path):
+    rows, folder = bf.load(datasets[dataset], "conn_lines"), str(tmp_path / "detector")
+    points, ids = bf.zscores(bf.fully_encoded(rows)), np.array([row["line_id"] for row in rows])
+    results = detection.line_restart_detector_job(spark, datasets[dataset], folder=folder).collect()
+    best = min(results, key=lambda result: result.cost)
+
+    assert [(r.start_no, r.is_best) for r in results] == [(n, n == best.start_no) for n in range(1, 11)]
+    assert len({result.cost for result in results}) == (10 if len(rows) > 1 else 1)
+    for result in results:
+        dists = np.sqrt(bf.assign(points, result.centres)[1])
+        surely, possibly = ({*ids[dists > result.threshold + slack]} for slack in (1e-6, -1e-6))
+        bf.assert_good_fit(points, result.centres, 150)
+        assert (result.cost, result.threshold) == bf.close((np.mean(dists**2), bf.threshold_of(dists)))
+        assert surely <= {*result.flagged_ids} <= possibly and len(result.flagged_ids) < 100
+        assert result.flagged_ids == sorted(result.flagged_ids)
+        assert result.n_shared == len({*result.flagged_ids} & {*best.flagged_ids})
+    applied = detection.apply_line_detector(spark, datasets[dataset], folder=folder).collect()
+    flagged = (row["line"] for row in rows if row["line_id"] in best.flagged_ids)
+    assert Counter(row.line for row in applied) == Counter(flagged)
+
+
 def test_detector_on_new_data(spark, datasets, dataset):
     history = bf.load(datasets[dataset], "complete_connections")
     feed = bf.load(datasets[dataset], "complete_feed")
@@ -98,7 +120,9 @@ def test_every_week_has_its_own_detector(spark, datasets, dataset):
         assert_farthest(own, own_rows, points, centres, ["fact_id", "label"])
 
 
-def test_embeddings(spark, datasets, dataset):
+@pytest.mark.parametrize("coordinates", [nearest.MAX_COORDINATES, 15 * 64], ids=["whole", "sliced"])
+def test_embeddings(spark, datasets, dataset, monkeypatch, coordinates):
+    monkeypatch.setattr(nearest, "MAX_COORDINATES", coordinates)
     rows = bf.load(datasets[dataset], "embeddings")
     points = bf.unit_scaled(np.array([row["embedding"] for row in rows]))
     results = rows_of(detection.embedding_outliers(spark, datasets[dataset]))

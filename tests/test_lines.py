@@ -3,6 +3,7 @@
 import pytest
 
 from farflung import Layout, parse_lines, read_text_lines, reject_lines
+from farflung.sources.lines import classify_lines, infer_layout
 
 LAYOUT = Layout({"n": "int", "name": "string", "big": "bigint", "x": "double"}, separators=";,")
 
@@ -33,6 +34,33 @@ def test_every_line_is_parsed_or_rejected(spark, ansi):
     parsed = parse_lines(lines, LAYOUT).where("n < 100")
     assert {row.line: row[1:] for row in parsed.collect()} == WELL_FORMED
     assert {row.line: row[1:] for row in reject_lines(lines, LAYOUT).collect()} == MALFORMED
+    classified = classify_lines(lines, LAYOUT).collect()
+    assert [row[:4] for row in classified if row.outcome == "loaded"] == list(WELL_FORMED.values())
+    assert {r.reject.line: r.reject[:3] for r in classified if r.outcome == "rejected"} == MALFORMED
+
+
+def test_inferred_types_are_the_narrowest_that_fit(spark):
+    texts = [f"007|{2**31}|1|{2**63}|1e3|", "|-1|0.5|1| 2|", "too|few"]
+    lines = spark.createDataFrame(zip(texts), "line string")
+    layout = infer_layout(lines, "abcdef", "|")
+
+    assert list(layout.types.values()) == ["int", "bigint", "double", "double", "string", "string"]
+    assert classify_lines(lines, layout, lenient=True).drop("reject").collect() == [
+        (7, 2**31, 1.0, 2.0**63, "1e3", None, "loaded"),
+        (None, -1, 0.5, 1.0, " 2", None, "loaded"),
+        (*[None] * 6, "rejected"),
+    ]
+
+
+@pytest.mark.parametrize("split_bytes", ["700", "5000", "128m"])
+def test_line_ids_do_not_depend_on_the_split_size(spark, tmp_path, split_bytes):
+    for number, name in enumerate("abc"):
+        (tmp_path / name).write_text("".join(f"{1000 * number + n}\n" for n in range(1000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    lines = read_text_lines(session, str(tmp_path)).where("file_name != 'b' AND line != '7'")
+    expected = [(n, str(n)) for n in (*range(1000), *range(2000, 3000)) if n != 7]
+    assert sorted(lines.select("line_id", "line").coalesce(2).collect()) == expected
 
 
 def test_text_files_keep_empty_and_repeated_lines(spark, tmp_path):

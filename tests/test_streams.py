@@ -2,14 +2,18 @@
 
 import random
 import shutil
-from itertools import groupby
+import time
+from concurrent.futures import ThreadPoolExecutor
+from itertools import count, groupby
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
+from farflung.plans import inputs
 from farflung.sources.sinks import ResultFolder
 from farflung.streaming import alerts, centres, ingest, monitoring
 from tests import brute_force as bf
@@ -41,18 +45,22 @@ class Landing:
 
     def land(self, rows: list[dict]) -> None:
         number = len(list(self._files.iterdir()))
-        pq.write_table(made_up.as_arrow(self.name, rows), self._files / f"{number}.parquet")
+        pq.write_table(made_up.as_arrow(self.name, rows), self._files / "_landing")
+        (self._files / "_landing").rename(self._files / f"{number}.parquet")
 
     def run(self, spark, job):
         return job(spark, self.tables, folder=self.folder)
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
-def test_result_is_current_after_every_restart(spark, datasets, tmp_path, job):
+def test_result_is_current_after_every_restart(spark, datasets, tmp_path, monkeypatch, job):
     landing = Landing(datasets["awkward"], tmp_path, STREAMS[job])
     for rows in (landing.rows[0::2], landing.rows[1::2] + landing.rows[:50]):
         landing.land(rows)
         assert_same_rows(landing.run(spark, job), run_sql(landing.tables, statement_of(job)))
+        # From now on the job must make do with the model in its folder.
+        for module in (inputs, monitoring):
+            monkeypatch.setattr(module, "read_table", None)
     assert_same_rows(landing.run(spark, job), run_sql(landing.tables, statement_of(job)))
 
 
@@ -78,6 +86,55 @@ def test_failed_batch_is_neither_lost_nor_counted_twice(
     assert_same_rows(landing.run(spark, job), run_sql(datasets["awkward"], statement_of(job)))
 
 
+def test_a_file_that_lands_in_mid_run_is_audited_whole_or_not_at_all(
+    spark, datasets, tmp_path, monkeypatch
+):
+    landing, job = Landing(datasets["awkward"], tmp_path, "fact_lines"), ingest.stream_fact_line_ingest
+    wait, names = StreamingQuery.awaitTermination, (f"{n}.csv" for n in count())
+
+    def land_another_file():
+        name = next(names)
+        landing.land([row | {"file_name": name} for row in landing.rows])
+
+    def land_while_waiting(query):
+        land_another_file()
+        wait(query)
+        land_another_file()
+
+    land_another_file()
+    with monkeypatch.context() as patch:
+        patch.setattr(StreamingQuery, "awaitTermination", land_while_waiting)
+        audit = landing.run(spark, job).collect()
+    assert {row.n_loaded + row.n_rejected for row in audit} == {len(landing.rows)}
+    assert_same_rows(landing.run(spark, job), run_sql(landing.tables, statement_of(job)))
+
+
+def test_a_folder_with_another_rule_is_refused(spark, datasets, tmp_path):
+    alerts.stream_conn_alerts(spark, datasets["single"], folder=str(tmp_path))
+    with pytest.raises(ValueError, match="another rule"):
+        alerts.stream_conn_alerts(spark, datasets["single"], top_n=5, folder=str(tmp_path))
+
+
+def test_a_running_stream_takes_up_files_as_they_land(spark, datasets, tmp_path):
+    landing = Landing(datasets["awkward"], tmp_path, "conn_feed")
+    states = ResultFolder(spark, f"{landing.folder}/centres")
+    landing.land([])
+    with ThreadPoolExecutor(1) as pool:
+        options = {"folder": landing.folder, "every_seconds": 1}
+        running = pool.submit(centres.stream_centre_updates, spark, landing.tables, **options)
+        try:
+            for n_days, day in enumerate(sorted({row["sent_at"].day for row in landing.rows}), 1):
+                landing.land([row for row in landing.rows if row["sent_at"].day == day])
+                deadline = time.monotonic() + 300
+                while len(states.finished()) < n_days and not running.done():
+                    assert time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_daily_updates(running.result(), datasets["awkward"])
+
+
 def test_corrections_update_and_withdraw_an_alert(spark, datasets, tmp_path):
     landing = Landing(datasets["awkward"], tmp_path, "fact_feed")
     steps = [(1, 1e6, [1]), (2, 2e6, [2]), (4, 5, []), (3, 3e6, [])]
@@ -134,3 +191,4 @@ def test_centre_updates_skip_finished_days_and_redo_changed_ones(spark, datasets
     for _ in range(2):
         assert_daily_updates(landing.run(spark, centres.stream_centre_updates), datasets["awkward"])
         assert len(states.finished()) == 5
+        landing.land(landing.rows[:20])

@@ -1,13 +1,16 @@
 """Sweeps and tuning jobs: every fit must be good, and every score must follow from its centres."""
 
-import logging
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from farflung.operators.sampling import in_sample
 from farflung.plans import sweeps, tuning
+from farflung.sources.tables import read_table
 from tests import brute_force as bf
-from tests.comparing import rows_of
+from tests.comparing import reports_in, rows_of
 
 DATASETS = ["small", "awkward", "single"]
 
@@ -69,13 +72,51 @@ def test_sweep(spark, datasets, dataset, job):
 
 
 def test_an_inspected_k_outside_the_sweep_is_reported_but_not_returned(spark, datasets, caplog):
-    with caplog.at_level(logging.INFO, "farflung.report"):
-        result = sweeps.fact_entropy_sweep_job(spark, datasets["small"], ks=[3, 2], inspect_k=4)
-    title, _, *lines = caplog.messages[-1].splitlines()
+    result = sweeps.fact_entropy_sweep_job(spark, datasets["small"], ks=[3, 2], inspect_k=1100)
+    reports, n_rows = reports_in(caplog), len(bf.load(datasets["small"], "fact_lines"))
+    inspected = [list(map(int, row)) for row in reports["Labels per cluster at k=1100"]]
 
     assert [row.k for row in result.collect()] == [2, 3]
-    assert title == "Labels per cluster at k=4"
-    assert {line.split()[0] for line in lines} == set("0123")
+    assert inspected == sorted(inspected) and {row[0] for row in inspected} == set(range(1100))
+    assert sum(row[-1] for row in inspected) == n_rows
+    assert sum(int(row[-1]) for row in reports["Rows per cluster"]) == 3 * n_rows
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_inspection_stores_every_count(spark, datasets, dataset, tmp_path):
+    inspection = sweeps.cluster_inspection_job(spark, datasets[dataset], folder=str(tmp_path))
+    results = rows_of(inspection.sort("cluster"))
+    for source, space, k in (("fact_lines", "scaled facts", 220), ("conn_lines", "encoded", 180)):
+        rows = bf.load(datasets[dataset], source)
+        own, points = [r for r in results if r["source_table"] == source], _SPACES[space](rows)
+        centres = {result["cluster"]: result["centre"] for result in own}
+        clusters = np.array(list(centres))[bf.assign(points, centres.values())[0]]
+
+        bf.assert_good_fit(points, list(centres.values()), k)
+        pairs = Counter(zip(clusters, (str(row["label"]) for row in rows)))
+        assert {(r["cluster"], r["label"]): r["n_rows"] for r in own} == pairs
+        assert {r["cluster"]: r["cluster_rows"] for r in own} == Counter(clusters)
+    assert spark.read.parquet(str(tmp_path / "labels")).count() == len(results)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_each_day_is_judged_by_a_fit_to_what_came_before(spark, datasets, dataset):
+    history, feed = bf.load(datasets[dataset], "connections"), bf.load(datasets[dataset], "feed")
+    results = tuning.conn_daily_refit_backtest_job(spark, datasets[dataset]).collect()
+
+    assert [result.sent_day for result in results] == sorted({row["sent_at"].date() for row in feed})
+    for result in results:
+        earlier = bf.conn_numbers(history + [r for r in feed if r["sent_at"].date() < result.sent_day])
+        own = [row for row in feed if row["sent_at"].date() == result.sent_day]
+        threshold = bf.threshold_of(bf.assign(bf.zscores(earlier), result.centres)[1]) ** 0.5
+        dists = bf.assign(bf.zscores(bf.conn_numbers(own), earlier), result.centres)[1] ** 0.5
+        is_attack = np.array([row["label"] not in (None, "normal", "normal.") for row in own])
+
+        bf.assert_good_fit(bf.zscores(earlier), result.centres, 150)
+        assert result[1:4] == (len(earlier), len(own), is_attack.sum())
+        assert result.threshold == bf.close(threshold)
+        for counted, among in ((result.n_flagged, dists), (result.n_hits, dists[is_attack])):
+            assert (among > threshold + 1e-6).sum() <= counted <= (among > threshold - 1e-6).sum()
 
 
 def test_hits_are_the_wrong_bookings_beyond_the_threshold(spark, datasets):
@@ -109,18 +150,51 @@ def test_sample_fit_is_scored_on_all_rows(spark, datasets, dataset):
     assert result["n_fitted"] > 0
     assert abs(result["n_fitted"] - 0.1 * len(points)) <= 5 * np.sqrt(0.09 * len(points))
     assert result["cost"] == bf.close(bf.assign(points, result["centres"])[1].mean())
-    assert result["sample_cost"] <= result["cost"] <= points.var(axis=0).sum()
+    facts = read_table(spark, datasets[dataset], "trans_facts")
+    drawn = {row.fact_id for row in facts.where(in_sample("fact_id", 0.1, 42)).collect()}
+    is_drawn = [row["fact_id"] in drawn for row in bf.load(datasets[dataset], "facts")]
+    sample = points[is_drawn] if any(is_drawn) else points
+    assert result["n_fitted"] == len(sample)
+    assert result["sample_cost"] == bf.close(bf.assign(sample, result["centres"])[1].mean())
+    bf.assert_good_fit(sample, result["centres"], 240)
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-def test_chosen_k_is_one_of_the_sweep(spark, datasets, dataset):
-    n_rows = len(bf.load(datasets[dataset], "facts"))
-    flagged = rows_of(tuning.fact_choose_k_and_detect(spark, datasets[dataset], ks=[2, 30, 300]))
-
-    assert len(flagged) >= min(100, n_rows)
-    assert all(row["sq_dist"] >= row["threshold"] for row in flagged)
-    assert [point["k"] for point in flagged[0]["curves"]] == [2, 30, 300]
-    assert {row["k"] for row in flagged} in ({2}, {30})
+def test_chosen_k_curves_and_flagged_rows_follow_from_the_fits(spark, datasets, dataset, monkeypatch):
+    rows, ks = bf.load(datasets[dataset], "facts"), [2, 10, 30, 100, 300]
+    points, wrong = _SPACES["scaled facts"](rows), np.array([row["label"] == 0 for row in rows])
+    fits, cost_sweep = [], tuning.cost_sweep
+    monkeypatch.setattr(tuning, "cost_sweep", lambda *a: fits.extend(cost_sweep(*a)) or fits)
+    flagged = rows_of(tuning.fact_choose_k_and_detect(spark, datasets[dataset], ks=ks))
+
+    curves, beyond = flagged[0]["curves"], []
+    for k, (fit, _), point in zip(ks, fits, curves, strict=True):
+        scores, sq_dists = scores_of(points, rows, fit.centres), bf.assign(points, fit.centres)[1]
+        surely, possibly = (sq_dists >= scores["threshold"] + slack for slack in (1e-7, -1e-7))
+        beyond.append([{row["fact_id"] for row in np.array(rows)[far]} for far in (surely, possibly)])
+        assert list(point.values())[:3] == bf.close([k, scores["cost"], scores["entropy"]])
+        assert (surely & wrong).sum() <= point["n_hits"] <= (possibly & wrong).sum()
+
+    table = np.array([[point["cost"], point["entropy"], -point["n_hits"]] for point in curves])
+    varying = [(curve - curve.min()) / np.ptp(curve) for curve in table.T if np.ptp(curve)]
+    elbow = np.argmin((np.array(ks) - 2) / 298 + np.mean(varying or [0], axis=0))
+    assert {row["k"] for row in flagged} == {ks[elbow]}
+    assert beyond[elbow][0] <= {row["fact_id"] for row in flagged} <= beyond[elbow][1]
+    assert len(flagged) >= min(100, len(rows))
+
+
+def test_a_stored_sweep_is_refused_for_other_values_or_another_seed(spark, datasets, tmp_path):
+    def sweep(rows, seed=42):
+        options = {"ks": [2], "seed": seed, "folder": str(tmp_path)}
+        return tuning.fact_sweep_resume(spark, {"trans_facts": rows}, **options).collect()
+
+    facts = read_table(spark, datasets["small"], "trans_facts")
+    is_first = F.col("fact_id") == bf.load(datasets["small"], "facts")[0]["fact_id"]
+    assert sweep(facts) == sweep(facts.repartition(3))
+    with pytest.raises(ValueError, match="other rows"):
+        sweep(facts.withColumn("trans_amt", F.col("trans_amt") + is_first.cast("int")))
+    with pytest.raises(ValueError, match="other settings"):
+        sweep(facts, seed=1)
 
 
 def test_sweep_resumes_without_refitting_or_trusting_half_written_fits(spark, datasets, tmp_path):

@@ -5,8 +5,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import AnalysisException
 
+from farflung.operators.merged_table import MergedTable
 from farflung.plans.loading import fact_csv_load, fact_merge_and_rescale
-from farflung.sources.sinks import ResultFolder
 from farflung.sources.tables import read_table
 from farflung.workspace import shared_folder
 from tests.comparing import assert_same_rows
@@ -21,9 +21,10 @@ def test_the_folder_of_the_cluster_is_used():
     assert shared_folder(session) == "hdfs:///work"
 
 
-def test_a_cluster_never_gets_a_local_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_gets_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session_on("yarn", {}))
+        shared_folder(session_on(master, {}))
 
 
 def test_one_machine_gets_a_temporary_folder():
@@ -35,7 +36,8 @@ def test_one_machine_gets_a_temporary_folder():
 def test_a_load_accounts_for_every_line_and_never_overwrites(spark, datasets, tmp_path):
     lines = read_table(spark, datasets["awkward"], "fact_lines")
     loaded = fact_csv_load(spark, datasets["awkward"], folder=str(tmp_path))
-    rejected = spark.read.parquet(str(tmp_path / "rejected")).select(lines.columns)
+    rejected = spark.read.parquet(str(tmp_path / "table" / "outcome=rejected"))
+    rejected = rejected.select("line_id", "file_name", "reject.line")
 
     assert loaded.count() + rejected.count() == lines.count()
     assert rejected.exceptAll(lines).isEmpty()
@@ -49,10 +51,26 @@ def test_merging_a_feed_again_or_out_of_order_changes_nothing(spark, datasets, t
 
     def merge(part, folder):
         tables = {"trans_facts": history, "fact_feed": part}
-        fact_merge_and_rescale(spark, tables, folder=str(tmp_path / folder))
-        return ResultFolder(spark, str(tmp_path / folder)).latest()
+        fact_merge_and_rescale(spark, tables, rows_per_range=100, folder=str(tmp_path / folder))
+        return MergedTable(spark, str(tmp_path / folder), "fact_id").read()
 
-    expected = merge(feed, "whole").toArrow()
+    expected, files = merge(feed, "whole").toArrow(), set(tmp_path.rglob("*"))
     assert_same_rows(merge(feed, "whole"), expected)
+    assert set(tmp_path.rglob("*")) == files
     merge(feed.where("revision > 1"), "parts")
     assert_same_rows(merge(feed.where("revision = 1"), "parts"), expected)
+
+
+def test_a_small_feed_rewrites_only_the_ranges_that_it_changes(spark, tmp_path):
+    def feed(*rows):
+        return spark.createDataFrame(rows, "id bigint, revision int, value string")
+
+    table = MergedTable(spark, str(tmp_path), "id")
+    table.create(spark.range(100).selectExpr("id", "'old' AS value"), feed((5, 3, "kept")), 10)
+    table.merge(feed((5, 2, "late"), (42, 2, "new"), (1000, 1, "added")))
+
+    rewritten = {path.name for path in tmp_path.glob("versions/version-000001/*/key_range=*")}
+    assert rewritten == {"key_range=4", "key_range=100"}
+    changed = [(5, "kept", 3), (42, "new", 2), (1000, "added", 1)]
+    assert sorted(table.read().where("value != 'old'").collect()) == changed
+    assert table.read().count() == 101
