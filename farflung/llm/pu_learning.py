@@ -11,7 +11,7 @@ import numpy as np
 
 _STEPS = 300
 _LEARNING_RATE = 0.05
-_PENALTY = 1e-3
+_LEAST_PENALTY = 1e-3
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -26,7 +26,7 @@ def fit_selection(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
         pull = (sigmoid(positive @ weights) - 1) @ positive / len(positive)
         return (pull + sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)) / 2
 
-    return _descend(gradient, np.zeros(positive.shape[1], positive.dtype))
+    return _descend(gradient, np.zeros(positive.shape[1], positive.dtype), len(positive))
 
 
 def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
@@ -66,12 +66,16 @@ def fit_non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: f
             return -negative_slope
         return negative_slope - prior * positive_slope
 
-    return _descend(gradient, fit_selection(positive, unlabelled))
+    return _descend(gradient, fit_selection(positive, unlabelled), len(positive))
 
 
-def _descend(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """Run full-batch Adam with a falling rate and a ridge penalty on all but the intercept."""
-    penalty = np.append(np.full(len(weights) - 1, _PENALTY), 0).astype(weights.dtype)
+def _descend(gradient: Callable, weights: np.ndarray, n_positive: int) -> np.ndarray:
+    """Run full-batch Adam with a falling rate and a ridge penalty on all but the intercept.
+
+    The fewer the positives, the higher the penalty, lest they be learned by heart.
+    """
+    penalty = np.zeros_like(weights)
+    penalty[:-1] = _LEAST_PENALTY + 1 / n_positive
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
         slope = gradient(weights) + penalty * weights

@@ -23,7 +23,7 @@ from farflung.llm.texts import map_texts, or_empty
 from farflung.sources.sinks import Saveable
 from farflung.workspace import materialize
 
-MAX_EXAMPLES = 20_000
+MIN_EXAMPLES, MAX_EXAMPLES = 8, 20_000
 
 _SCORE_BINS = 1000
 _LEAST_DEVIATION = 0.02
@@ -53,10 +53,10 @@ class QualityModel(Saveable):
 
         Weights are fitted on at most ``max_examples`` distinct texts of each table, drawn by their
         hashes and so whatever the partitioning. The prior comes from the scores of the whole
-        corpus. With under two trusted texts, or no corpus, every text gets the score 0.5.
+        corpus. With under ``MIN_EXAMPLES`` trusted texts, or no corpus, every score is 0.5.
         """
         positive, unlabelled = (_examples(rows, text, max_examples) for rows in (trusted, corpus))
-        if len(positive) < 2 or not len(unlabelled):
+        if len(positive) < MIN_EXAMPLES or not len(unlabelled):
             return cls(np.zeros(1), np.ones(1), np.zeros(1))
         shapes = positive[:, :-N_WORD_BUCKETS]
         mean, deviation = shapes.mean(axis=0), np.maximum(shapes.std(axis=0), _LEAST_DEVIATION)
