@@ -8,6 +8,7 @@ import logging
 import sys
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -48,11 +49,11 @@ _JOB_MODULES = (
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """Return, by name, the public functions of the job modules that take (spark, tables)."""
+def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
+    """Return, by name, the public functions of ``modules`` that take (spark, tables)."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -61,11 +62,11 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """Return a parser with one sub-command per job."""
     parser = argparse.ArgumentParser("farflung", description="Find outliers by clustering.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -93,19 +94,21 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
                 nargs="+" if typing.get_origin(hints[name]) is Sequence else None,
                 required=required,
                 default=argparse.SUPPRESS,
-                help=None if required else f"default: {_describe(parameter.default)}",
+                help=None if required else f"default: {_describe(name, parameter.default)}",
             )
 
 
-def _describe(default: object) -> str:
-    if default is None:
+def _describe(name: str, default: object) -> str:
+    if name == "folder":
         return "a new folder under spark.checkpoint.dir"
     return " ".join(map(str, default)) if isinstance(default, Sequence) else str(default)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES
+) -> None:
     """Run one job, print its reports, and write or print its whole result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, tables, output = (options.pop(name) for name in ("job", "tables", "output"))
     logging.basicConfig(stream=sys.stdout, format="%(message)s")
     workspace.logger.setLevel(logging.INFO)

@@ -81,7 +81,7 @@ def stream_alert_bursts(
 
 def _connection_alerts(job: StreamJob, tables: Tables, top_n: int) -> DataFrame:
     detector = live_detector(job, History.of_connections, tables, strictly_beyond(top_n))
-    alerts = detector.outliers(stream_table(spark, tables, "conn_feed"))
+    alerts = detector.outliers(stream_table(job.spark, tables, "conn_feed"))
     narrow = alerts.select("conn_id", "seen_at", "service", "centre_id", "dist", "threshold")
     return drop_copies(narrow, "conn_id")
 

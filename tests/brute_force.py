@@ -109,8 +109,10 @@ def threshold_of(distances: np.ndarray, top_n: int = 100) -> float:
 
 
 def weighted_entropy(clusters: np.ndarray, rows: Rows) -> float:
-    sizes, pairs = Counter(clusters), Counter(zip(clusters, (row["label"] for row in rows)))
-    return -sum(n * np.log(n / sizes[cluster]) for (cluster, _), n in pairs.items()) / len(rows)
+    """Rows without a label do not count."""
+    labelled = [(one, row["label"]) for one, row in zip(clusters, rows) if row["label"] is not None]
+    sizes, pairs = Counter(cluster for cluster, _ in labelled), Counter(labelled)
+    return -sum(n * np.log(n / sizes[cluster]) for (cluster, _), n in pairs.items()) / len(labelled)
 
 
 def assert_good_fit(points: np.ndarray, centres, k: int) -> None:

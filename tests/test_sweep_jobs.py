@@ -72,8 +72,8 @@ def test_sweep(spark, datasets, dataset, job):
 
 
 def test_an_inspected_k_outside_the_sweep_is_reported_but_not_returned(spark, datasets, caplog):
-    result = sweeps.fact_entropy_sweep_job(spark, datasets["small"], ks=[3, 2], inspect_k=1100)
-    reports, n_rows = reports_in(caplog), len(bf.load(datasets["small"], "fact_lines"))
+    result = sweeps.fact_entropy_sweep_job(spark, datasets["medium"], ks=[3, 2], inspect_k=1100)
+    reports, n_rows = reports_in(caplog), len(bf.load(datasets["medium"], "fact_lines"))
     inspected = [list(map(int, row)) for row in reports["Labels per cluster at k=1100"]]
 
     assert [row.k for row in result.collect()] == [2, 3]
