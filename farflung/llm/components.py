@@ -13,7 +13,7 @@ from farflung.workspace import materialize, scratch_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Turn links (``id``, ``parent``) into one row per id whose parent is the smallest id reachable.
+    """Turn links (``id``, ``parent``) into one row per id, with the smallest id it reaches.
 
     Links may run either way and repeat. The smallest id of a component gets no row. The number of
     steps grows with the logarithm of the longest chain, and no step gathers a node's neighbours.
@@ -43,13 +43,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     as_child = edges.select(F.col("id").alias("parent"), F.col("parent").alias("lowest"))
     nodes = as_parent.unionByName(as_child).groupBy("parent")
     lowest = nodes.agg(F.min("lowest").alias("lowest"), F.count("*").alias("n_rows"))
-    moved = join_summary(edges, lowest.where("lowest < parent AND n_rows > 1"), "parent", "left")
+    moved = join_summary(edges, lowest, "parent", "lowest < parent AND n_rows > 1", "left")
     return moved.select("id", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its other parents to its smallest parent."""
     lowest = edges.groupBy("id").agg(F.min("parent").alias("lowest"), F.count("*").alias("n_rows"))
-    moved = join_summary(edges, lowest.where("n_rows > 1"), "id", "left")
+    moved = join_summary(edges, lowest, "id", "n_rows > 1", "left")
     child = F.when(F.col("parent") > F.col("lowest"), F.col("parent")).otherwise(F.col("id"))
-    return moved.select(child.alias("id"), F.coalesce("lowest", "parent").alias("parent")).distinct()
+    return moved.select(child, F.coalesce("lowest", "parent")).toDF("id", "parent").distinct()

@@ -10,19 +10,26 @@ from farflung.workspace import materialize
 # Narrow rows only: this many make a hash table of some 50 MB.
 MAX_BROADCAST_KEYS = 400_000
 
+# A key with no more rows than this loads no task, however it is shuffled.
+MAX_LIGHT_ROWS = 10_000
 
-def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: str, needed: str = "true", how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` (inner or left) with ``summary``: one narrow row per key, with its ``n_rows``.
 
-    A small summary is broadcast. Of a large one, only the keys with over one part in
-    ``MAX_BROADCAST_KEYS`` of the rows are, of which there cannot be more than that number. The rows
-    of hot keys thus stay where they are, and only light keys are shuffled.
+    Only keys that meet the condition ``needed`` are matched. If they are few, they are broadcast.
+    Otherwise only those with over one part in ``MAX_BROADCAST_KEYS`` of the rows are, of which there
+    cannot be more than that number. The rows of hot keys thus stay where they are, needed or not,
+    and only light keys are shuffled.
     """
-    summary = materialize(summary)
+    summary = materialize(summary.where(f"({needed}) OR n_rows > {MAX_LIGHT_ROWS}"))
     n_keys, n_rows = summary.agg(F.count("*"), F.sum("n_rows")).first()
     if n_keys <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(summary), key, how)
-    is_hot = F.col("n_rows") > n_rows / MAX_BROADCAST_KEYS
-    hot = F.broadcast(summary.where(is_hot))
-    light = rows.join(hot, key, "left_anti").join(summary.where(~is_hot).hint("merge"), key, how)
-    return rows.join(hot, key).unionByName(light)
+        return rows.join(F.broadcast(summary.where(needed)), key, how)
+    is_hot = F.col("n_rows") > max(n_rows / MAX_BROADCAST_KEYS, MAX_LIGHT_ROWS)
+    hot, light = summary.where(is_hot), summary.where(~is_hot).where(needed)
+    shuffled = rows.join(F.broadcast(hot), key, "left_anti").join(light.hint("merge"), key, how)
+    in_place = rows.join(F.broadcast(hot), key, "left_semi")
+    return in_place.join(F.broadcast(hot.where(needed)), key, how).unionByName(shuffled)

@@ -41,19 +41,19 @@ def find_near_duplicates(
     texts = docs.select(F.col(key).alias("id"), or_empty(text).alias("text")).dropna(subset="id")
     sketches = materialize(_sketch(texts, minhash))
     copies = sketches.where("n_shingles > 0").groupBy("digest")
-    copies = copies.agg(F.min("id").alias("original"), F.count("*").alias("n_rows"))
-    sketches = join_summary(sketches, copies.where("n_rows > 1"), "digest", "left")
-    sketches = sketches.withColumn("original", F.coalesce("original", "id"))
-    originals = sketches.where("id = original AND n_shingles > 0").select("id", "digest", "halves")
+    copies = copies.agg(F.min("id").alias("id"), F.count("*").alias("n_rows"))
+    copies = materialize(copies.where("n_rows > 1"))
+    originals = _with_group(sketches, copies, F.col("id")).where("n_shingles > 0 AND id = group")
+    originals = originals.select("id", "digest", "halves")
 
     members = materialize(_bucket_members(originals))
     candidates = materialize(_fetch_texts(members, originals, texts))
-    parents = _verified_components(members, candidates, minhash).toDF("original", "parent")
+    parents = _verified_components(members, candidates, minhash)
+    parents = broadcast_if_small(parents, MAX_BROADCAST_KEYS)
 
-    # Spark splits this join's partitions where a huge group of exact copies makes one too large.
-    placed = sketches.join(broadcast_if_small(parents, MAX_BROADCAST_KEYS), "original", "left")
-    component = F.coalesce("parent", "original")
-    return placed.select(
+    placed = _with_group(sketches, copies.join(parents, "id", "left"), F.coalesce("parent", "id"))
+    component = F.coalesce("parent", "group")
+    return placed.join(parents, "id", "left").select(
         F.col("id").alias(key),
         "n_shingles",
         component.alias("component_id"),
@@ -91,6 +91,13 @@ def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return chosen.select("id", "n_versions", "version.digest", "version.sketch.*")
 
 
+def _with_group(sketches: DataFrame, copies: DataFrame, name: Column) -> DataFrame:
+    """Add as ``group`` the ``name`` of each text's exact copies, or without any its own id."""
+    groups = copies.select("digest", "n_rows", name.alias("group"))
+    grouped = join_summary(sketches, groups, "digest", how="left")
+    return grouped.withColumn("group", F.coalesce("group", "id"))
+
+
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """Return (``bucket``, ``id``, ``anchor``) for the table keys that several texts have.
 
@@ -98,8 +105,8 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     half-keys. A bucket's anchor stands for its most central text: that with most shared halves.
     """
     halves = originals.select("id", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
-    texts = join_summary(halves, shared, "half").groupBy("id")
+    counts = halves.groupBy("half").agg(F.count("*").alias("n_rows"))
+    texts = join_summary(halves, counts, "half", "n_rows > 1").groupBy("id")
     texts = texts.agg(F.sort_array(F.collect_list("half")).alias("halves"))
     centrality = F.shiftleft(F.size("halves").cast("long"), 48)
     keys = (
@@ -109,8 +116,9 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
         .withColumn("first", F.explode(F.slice("halves", 1, F.col("place"))))
         .select(F.xxhash64("first", "second").alias("bucket"), "id", "rank")
     )
-    buckets = keys.groupBy("bucket").agg(F.min("rank").alias("anchor"), F.count("*").alias("n_rows"))
-    return join_summary(keys, buckets.where("n_rows > 1"), "bucket").select("bucket", "id", "anchor")
+    buckets = keys.groupBy("bucket")
+    buckets = buckets.agg(F.min("rank").alias("anchor"), F.count("*").alias("n_rows"))
+    return join_summary(keys, buckets, "bucket", "n_rows > 1").select("bucket", "id", "anchor")
 
 
 def _fetch_texts(members: DataFrame, originals: DataFrame, texts: DataFrame) -> DataFrame:
@@ -170,7 +178,7 @@ def _unsettled_members(members: DataFrame, placed: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
     )
     is_stray = (F.col("component") != F.col("largest")).alias("is_stray")
-    unsettled = join_summary(members, buckets.where("is_open"), "bucket")
+    unsettled = join_summary(members, buckets, "bucket", "is_open")
     return unsettled.select("bucket", "id", "block", "component", is_stray)
 
 

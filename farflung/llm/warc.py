@@ -134,7 +134,7 @@ def _with_originals(pages: DataFrame, archiving: Archiving) -> DataFrame:
     digests = materialize(eligible.select("page_id", "digest"))
     copies = digests.groupBy("digest")
     copies = copies.agg(F.min("page_id").alias("original"), F.count("*").alias("n_rows"))
-    revisits = join_summary(digests, copies.where("n_rows > 1"), "digest")
+    revisits = join_summary(digests, copies, "digest", "n_rows > 1")
     revisits = materialize(revisits.where("page_id != original").drop("n_rows").distinct())
     revisits = broadcast_if_small(revisits, MAX_BROADCAST_KEYS)
     return pages.join(revisits, ["page_id", "digest"], "left").drop("digest")

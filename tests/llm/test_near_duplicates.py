@@ -48,6 +48,7 @@ def test_hot_groups_lose_no_link_when_dealt_into_small_blocks(spark, monkeypatch
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
     monkeypatch.setattr(near_duplicates, "_HUBS", 1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(joins, "MAX_LIGHT_ROWS", 10)
     draw, chain = random.Random(0), prose(3, 400)
     texts = [" ".join(prose(0, 50))] * 150
     texts += [edited(prose(1, 100), draw.randint(1, 6), draw) for _ in range(150)]
