@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -18,6 +18,7 @@ PORTION_BYTES = 2 << 20
 
 Arrays = Iterator[pa.Array]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LOWER_CASE = bytes(range(256)).lower()
 
 
@@ -41,10 +42,22 @@ def map_texts(
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from transform(part for batch in batches for part in portions(batch, portion_bytes))
+        # Workers outlive their tasks, and an idle one would keep what this one has freed.
+        pa.default_memory_pool().release_unused()
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(run, returns)(text)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send 4 MB at a time to Python rather than 64, unless the session says otherwise.
+
+    A batch of texts is held several times over, outside the JVM's heap and in the worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> Arrays:
     """Yield runs of whole texts, as bytes; without its first text a run is under ``max_bytes``."""
     texts = texts.cast(pa.large_binary())
