@@ -7,15 +7,18 @@ from typing import NamedTuple
 
 import numpy as np
 
-_TILE_ENTRIES = 1 << 21
+from farflung.kernels.geometry import slices
+
+_TILE_QUERIES, _TILE_ROWS = 256, 4096
+_VALUES_AT_ONCE = 1 << 18
 _INT8_MAX = 127
 
-# Covers all rounding in the bounds and in the exact products, relative to |q| |x|.
-_ROUNDING = 1e-9
+# Covers the rounding of the estimates to single precision, relative to |q| |x|.
+_ROUNDING = 1e-5
 
 
 class Quantised(NamedTuple):
-    """Vectors as ``scales`` times int8 ``codes``, with their ``norms`` and those of the ``errors``."""
+    """Vectors as ``scales`` times int8 ``codes``, with their ``norms`` and those of the errors."""
 
     codes: np.ndarray
     scales: np.ndarray
@@ -32,59 +35,99 @@ class Quantised(NamedTuple):
         return cls(codes.astype(np.int8), scales, norms, errors)
 
 
-def product_bounds(queries: Quantised, rows: Quantised) -> tuple[np.ndarray, np.ndarray]:
-    """Bound every q.x from below and above, in units of the query's scale.
+class Estimates(NamedTuple):
+    """Query i's product with row j is within ``slack[i]`` of ``units[i] * values[i, j]``."""
+
+    values: np.ndarray
+    units: np.ndarray
+    slack: np.ndarray
+
+
+class Hits(NamedTuple):
+    """Exact ``products`` of numbered ``queries`` with the rows ``ids``."""
+
+    queries: np.ndarray = np.empty(0, np.intp)
+    ids: np.ndarray = np.empty(0, np.int64)
+    products: np.ndarray = np.empty(0)
+
+
+def estimate_products(queries: Quantised, rows: Quantised) -> Estimates:
+    """Multiply a tile of codes.
 
     With q' and x' the quantised vectors, |q.x - q'.x'| <= |q - q'| |x| + |q'| |x - x'|.
     """
     # BLAS has no integer product, but sums of int8 products are exact in floats while they fit.
     dtype = np.float32 if queries.codes.shape[1] * _INT8_MAX**2 < 1 << 24 else np.float64
-    estimates = (queries.codes.astype(dtype) @ rows.codes.astype(dtype).T) * rows.scales
-    factors = [queries.errors + _ROUNDING * queries.norms, queries.norms + queries.errors]
-    slack = (np.array(factors) / queries.scales).T @ np.array([rows.norms, rows.errors])
-    return estimates - slack, np.add(estimates, slack, out=estimates)
+    values = queries.codes.astype(dtype) @ rows.codes.astype(dtype).T
+    values *= (rows.scales / rows.scales.max()).astype(dtype)
+    slack = (queries.errors + _ROUNDING * queries.norms) * rows.norms.max()
+    slack += (queries.norms + queries.errors) * rows.errors.max()
+    return Estimates(values, queries.scales * rows.scales.max(), slack)
 
 
 def top_products(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Yield (query number, id, product) of each query's best ``k`` rows with another id, in order.
+) -> Iterator[Hits]:
+    """Yield each query's best ``k`` rows with another id, in order.
 
-    A pair is recomputed in double precision only if its upper bound reaches the query's k-th
-    largest lower bound, which no pair of the true top k fails to do.
+    A pair is recomputed in double precision only if its upper bound reaches a floor that k other
+    rows are known to reach. Long vectors come first, which raises the floors early.
     """
     ids, vectors = _without_surplus_copies(ids, vectors, k + 1)
-    coded, n_queries = Quantised.of(vectors), max(1, _TILE_ENTRIES // len(ids))
-    kth = max(len(ids) - k, 0)
-    for start in range(0, len(queries), n_queries):
-        tile = slice(start, start + n_queries)
-        lower, upper = product_bounds(Quantised.of(queries[tile]), coded)
-        is_own = query_ids[tile, None] == ids
-        lower[is_own] = -np.inf
-        lower.partition(kth, axis=1)
-        query, row = np.nonzero(~(upper < lower[:, [kth]]) & ~is_own)
-        products = _exact_products(queries[tile], query, vectors, row)
-        order = np.lexsort((ids[row], -products, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        yield start + query[best], ids[row[best]], products[best]
+    tiles = [(ids[n], vectors[n], Quantised.of(vectors[n])) for n in slices(len(ids), _TILE_ROWS)]
+    for some in slices(len(queries), _TILE_QUERIES):
+        asking, best = Quantised.of(queries[some]), Hits()
+        floors = np.full(len(asking.codes), -np.inf)
+        for tile_ids, tile, coded in tiles:
+            query, row = _survivors(estimate_products(asking, coded), floors, k + 1)
+            is_other = query_ids[some][query] != tile_ids[row]
+            query, row = query[is_other], row[is_other]
+            found = Hits(query, tile_ids[row], _exact_products(queries[some], query, tile, row))
+            best, places = _keep_best(best, found, k)
+            floors[best.queries[places == k - 1]] = best.products[places == k - 1]
+        yield best._replace(queries=best.queries + some.start)
+
+
+def _survivors(estimates: Estimates, floors: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the pairs that may reach their floor, or while there is none, the tile's top ``n``."""
+    values, units, slack = estimates
+    if np.isinf(floors).any() and values.shape[1] >= n:
+        floors = np.maximum(floors, np.partition(values, -n, axis=1)[:, -n] * units - slack)
+    with np.errstate(over="ignore"):
+        limits = ((floors - slack) / units).astype(values.dtype)
+    return np.divmod(np.flatnonzero(values >= limits[:, None]), values.shape[1])
 
 
 def _exact_products(
     queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, row: np.ndarray
 ) -> np.ndarray:
     """Sum from the first component on, so that a pair's product is the same in every tile."""
-    products = np.zeros(len(query))
-    for ours, theirs in zip(queries.T.astype(float), vectors.T):
-        products += ours[query] * theirs[row]
+    products = np.empty(len(query))
+    for pairs in slices(len(query), _VALUES_AT_ONCE // queries.shape[1] + 1):
+        terms = np.multiply(queries[query[pairs]], vectors[row[pairs]], dtype=float)
+        products[pairs] = terms.cumsum(axis=1)[:, -1]
     return products
 
 
+def _keep_best(kept: Hits, found: Hits, k: int) -> tuple[Hits, np.ndarray]:
+    """Return each query's best ``k`` of both, in order, and their places from 0."""
+    both = Hits(*map(np.concatenate, zip(kept, found)))
+    order = np.lexsort((both.ids, -both.products, both.queries))
+    places = _places_in_runs(both.queries[order])
+    return Hits(*(column[order[places < k]] for column in both)), places[places < k]
+
+
 def _without_surplus_copies(
     ids: np.ndarray, vectors: np.ndarray, n_copies: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Keep the smallest ``n_copies`` ids of each distinct vector; ties shut the others out."""
+    """Keep, longest first, the smallest ``n_copies`` ids of each vector; ties shut out the rest."""
     as_bytes = np.ascontiguousarray(vectors).view(f"V{vectors.itemsize * vectors.shape[1]}")
     kinds = np.unique(as_bytes.ravel(), return_inverse=True)[1]
     order = np.lexsort((ids, kinds))
-    kept = order[np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order]) < n_copies]
+    kept = order[_places_in_runs(kinds[order]) < n_copies]
+    kept = kept[np.argsort(-np.einsum("ij,ij->i", vectors, vectors, dtype=float)[kept])]
     return ids[kept], vectors[kept]
+
+
+def _places_in_runs(ascending: np.ndarray) -> np.ndarray:
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)

@@ -9,22 +9,26 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
+from functools import reduce
 from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from farflung.llm.int8_tiles import top_products
+from farflung.kernels.geometry import slices
+from farflung.llm.int8_tiles import Hits, top_products
 from farflung.workspace import materialize
 
-# Vector components per block of rows and of queries, and the lists that one merge takes.
-ROW_BLOCK_VALUES = 4 << 20
-QUERY_BLOCK_VALUES = 1 << 20
+# Vector components per block, and the lists that one merge takes.
+BLOCK_VALUES = 4 << 20
 MERGE_FAN_IN = 256
 
+# The rows are shuffled once per block of queries, so only this many are searched at a time.
+_QUERY_BLOCKS_PER_WAVE = 2
+
 _LISTS = "query_id bigint, block bigint, ids array<bigint>, scores array<double>"
 _TILE = ["width", "query_block", "block"]
 
@@ -43,27 +47,13 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be at least 1.")
     queries, rows = (materialize(_usable(side, key, vector)) for side in (queries, rows))
-    n_blocks = _count_blocks(rows, ROW_BLOCK_VALUES)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_query_blocks = max(_count_blocks(queries, QUERY_BLOCK_VALUES), math.ceil(cores / n_blocks))
-    n_tasks = max(cores, min(n_blocks * n_query_blocks, 100 * cores))
-
-    def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        side = side.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)))
-        side = side.withColumn(other, F.explode(F.expr(f"sequence(0L, {n_other - 1}L)")))
-        return side.repartition(4 * n_tasks, *_TILE)
-
-    def search(tile: tuple, asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(tile[-1].as_py(), asking, offered, k)
-
-    asking = dealt(queries, "query_block", n_query_blocks, "block", n_blocks).groupBy(_TILE)
-    offered = dealt(rows, "block", n_blocks, "query_block", n_query_blocks).groupBy(_TILE)
-    lists = asking.cogroup(offered).applyInArrow(search, _LISTS)
-    while n_blocks > 1:
-        n_blocks = math.ceil(n_blocks / MERGE_FAN_IN)
-        lists = lists.withColumn("block", F.col("block") % n_blocks).repartition("query_id", "block")
-        lists = lists.sortWithinPartitions("query_id", "block")
-        lists = lists.mapInArrow(lambda batches: _merge_lists(batches, k), _LISTS)
+    n_blocks = max(_count_blocks(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    n_query_blocks = _count_blocks(queries)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
+    queries = queries.withColumn("query_block", F.pmod(F.xxhash64("id"), F.lit(n_query_blocks)))
+    waves = (range(n_query_blocks)[some] for some in slices(n_query_blocks, _QUERY_BLOCKS_PER_WAVE))
+    stored = [materialize(_search_wave(queries, rows, wave, n_blocks, k)) for wave in waves]
+    lists = reduce(DataFrame.union, stored)
     found = lists.select("query_id", "scores", F.posexplode("ids").alias("place", "id"))
     return found.select(
         "query_id",
@@ -73,6 +63,29 @@ def nearest_neighbours(
     )
 
 
+def _search_wave(queries: DataFrame, rows: DataFrame, wave: range, n_blocks: int, k: int) -> DataFrame:
+    """Let the query blocks of ``wave`` meet all blocks of rows, and merge each query's lists."""
+
+    def tiles(side: DataFrame, other_block: str, numbers: range) -> GroupedData:
+        others = F.explode(F.expr(f"sequence({numbers[0]}L, {numbers[-1]}L)"))
+        # Twice as many tasks as tiles, since tiles are hashed to them.
+        dealt = side.withColumn(other_block, others).repartition(2 * len(wave) * n_blocks, *_TILE)
+        return dealt.groupBy(_TILE)
+
+    def search(tile: tuple, asking: pa.Table, offered: pa.Table) -> pa.Table:
+        return _search_tile(tile[-1].as_py(), asking, offered, k)
+
+    asking = tiles(queries.where(F.col("query_block").isin(*wave)), "block", range(n_blocks))
+    lists = asking.cogroup(tiles(rows, "query_block", wave)).applyInArrow(search, _LISTS)
+    n_lists = n_blocks
+    while n_lists > 1:
+        n_lists = math.ceil(n_lists / MERGE_FAN_IN)
+        lists = lists.withColumn("block", F.col("block") % n_lists).repartition("query_id", "block")
+        lists = lists.sortWithinPartitions("query_id", "block")
+        lists = lists.mapInArrow(lambda batches: _merge_lists(batches, k), _LISTS)
+    return lists
+
+
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     """Return ``id``, ``vector`` and ``width``; single precision is kept, to shuffle half as much."""
     is_single = rows.select(vector).dtypes[0][1] == "array<float>"
@@ -84,13 +97,13 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return distinct.withColumn("width", F.size("vector"))
 
 
-def _count_blocks(rows: DataFrame, block_values: int) -> int:
-    return math.ceil((rows.agg(F.sum("width")).first()[0] or 1) / block_values)
+def _count_blocks(rows: DataFrame) -> int:
+    return math.ceil((rows.agg(F.sum("width")).first()[0] or 1) / BLOCK_VALUES)
 
 
 def _search_tile(block: int, asking: pa.Table, offered: pa.Table, k: int) -> pa.Table:
     """Return a row of ``_LISTS`` for each query."""
-    found = [(np.empty(0, int), np.empty(0, np.int64), np.empty(0))]
+    found = [Hits()]
     if len(asking) and len(offered):
         found += top_products(*_as_matrix(asking), *_as_matrix(offered), k)
     owners, ids, scores = map(np.concatenate, zip(*found))

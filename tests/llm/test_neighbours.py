@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from farflung.frames import small_frame
-from farflung.llm import neighbours, queries
-from farflung.llm.int8_tiles import Quantised, product_bounds
+from farflung.llm import int8_tiles, neighbours, queries
+from farflung.llm.int8_tiles import Quantised, estimate_products, top_products
 from farflung.llm.neighbours import nearest_neighbours
 from tests.llm import plainly
 
@@ -22,6 +22,15 @@ def plain_neighbours(rows, k=20):
         yield from ((query_id, rank, n, -score) for rank, (score, n) in enumerate(ranked[:k], 1))
 
 
+def awkward_rows():
+    """Norms of all sizes, vectors closer than int8 can tell, and a third of all rows equal."""
+    random = np.random.default_rng(0)
+    spread = random.normal(size=(300, 8)) * 10.0 ** random.integers(-30, 2, (300, 1))
+    close = 20 + random.normal(size=(100, 8)) * 1e-4
+    vectors = random.permutation(np.vstack([spread, close, np.full((200, 8), -15.0)]))
+    return list(enumerate(vectors.tolist(), -100))
+
+
 def test_given_embeddings_have_recall_one(spark, datasets):
     rows = plainly.table(datasets["small"], "embeddings", "vec_id", "embedding")
     found = queries.embedding_neighbours(spark, datasets["small"])
@@ -30,14 +39,9 @@ def test_given_embeddings_have_recall_one(spark, datasets):
 
 
 def test_ties_a_flood_and_unequal_norms_across_many_blocks(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "ROW_BLOCK_VALUES", 700)
-    monkeypatch.setattr(neighbours, "QUERY_BLOCK_VALUES", 100)
-    monkeypatch.setattr(neighbours, "MERGE_FAN_IN", 3)
-    random = np.random.default_rng(0)
-    spread = random.normal(size=(300, 8)) * 10.0 ** random.integers(-30, 2, (300, 1))
-    close = 20 + random.normal(size=(100, 8)) * 1e-4
-    vectors = random.permutation(np.vstack([spread, close, np.full((200, 8), -15.0)]))
-    rows = list(enumerate(vectors.tolist(), -100))
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 100)
+    monkeypatch.setattr(neighbours, "MERGE_FAN_IN", 7)
+    rows = awkward_rows()
     found = queries.embedding_neighbours(spark, {"embeddings": small_frame(spark, rows, VECTORS)})
     assert sorted(found.collect()) == list(plain_neighbours(rows))
 
@@ -58,10 +62,19 @@ def test_unusable_repeated_and_too_few_vectors(spark):
 def test_bounds_hold_and_are_tight(width):
     random = np.random.default_rng(width)
     asking, offered = (random.normal(size=(n, width)) * random.lognormal(size=(n, 1)) for n in (30, 200))
-    coded = Quantised.of(asking)
-    lower, upper = (bound * coded.scales[:, None] for bound in product_bounds(coded, Quantised.of(offered)))
-    lengths = np.outer(np.linalg.norm(asking, axis=1), np.linalg.norm(offered, axis=1))
-
-    assert coded.codes.dtype == np.int8
-    assert (lower <= asking @ offered.T).all() and (asking @ offered.T <= upper).all()
-    assert ((upper - lower) / lengths).max() < 0.06
+    values, units, slack = estimate_products(Quantised.of(asking), Quantised.of(offered))
+
+    assert Quantised.of(asking).codes.dtype == np.int8
+    assert (np.abs(values * units[:, None] - asking @ offered.T).max(axis=1) <= slack).all()
+    assert (slack < 0.03 * np.linalg.norm(asking, axis=1) * np.linalg.norm(offered, axis=1).max()).all()
+
+
+@pytest.mark.parametrize("tile_rows", [7, 64, 4096])
+def test_screening_loses_no_neighbour_whatever_the_tiles(monkeypatch, tile_rows):
+    monkeypatch.setattr(int8_tiles, "_TILE_ROWS", tile_rows)
+    monkeypatch.setattr(int8_tiles, "_TILE_QUERIES", 8)
+    ids, vectors = map(np.array, zip(*awkward_rows()))
+    vectors = vectors.astype(np.float32)
+    hits = top_products(ids[::20], vectors[::20], ids, vectors, 20)
+    found = [(ids[20 * query], n, score) for some in hits for query, n, score in zip(*some)]
+    assert found == [(query, n, score) for query, _, n, score in plain_neighbours(awkward_rows())]
