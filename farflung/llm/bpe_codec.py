@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import heapq
+import string
 from collections.abc import Callable, Mapping
 from functools import cached_property
 
@@ -15,7 +16,7 @@ import regex
 from farflung.llm.texts import cut_bytes, joined_bytes, runs
 from farflung.llm.vocabulary import SPLIT_PATTERN
 
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 5 << 20
 
 # The query rewrites all rows of a word for each merge, so its work grows with the squared length.
 MAX_QUERY_WORD_BYTES = 512
@@ -23,6 +24,12 @@ MAX_QUERY_WORD_BYTES = 512
 _ROWS_PER_QUERY = 250_000
 _MAX_REMEMBERED_BYTES = 32 << 20
 
+# Kinds of byte. Nothing is assumed of control characters and of those outside ASCII.
+_UNKNOWN, _SPACE, _LINE_BREAK, _SIGN, _LETTER = range(5)
+_KINDS = {" ": _SPACE, "\n": _LINE_BREAK} | dict.fromkeys(string.digits + string.punctuation, _SIGN)
+_KINDS |= dict.fromkeys(string.ascii_letters, _LETTER)
+_KIND_OF_BYTE = bytes(_KINDS.get(chr(byte), _UNKNOWN) for byte in range(256))
+
 # A row is a token at a place of a word, with the token that follows it. Each step finds every
 # word's lowest merge, leftmost on ties, drops the pair's first row and rewrites its neighbours.
 CONTRACT_WORDS = """
@@ -62,7 +69,7 @@ class Codec:
         self._spellings = tables["tokens"]["bytes"].cast(pa.large_binary()).combine_chunks()
         self._tokens = tables["tokens"]["token"].combine_chunks()
         self._byte_tokens = self._look_up(cut_bytes(bytes(range(256)), np.arange(257))).to_numpy()
-        self._phrases, self._words = _Memo(), _Memo()
+        self._phrases = _Memo()
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._db.from_arrow(tables["merges"]).create("merges")
         self._db.from_arrow(tables["tokens"]).select("token, hex(bytes) AS digits").create("spellings")
@@ -72,7 +79,7 @@ class Codec:
         self._db.close()
 
     def encode(self, texts: pa.LargeBinaryArray) -> pa.ListArray:
-        """Return the ids of valid UTF-8 texts. Each distinct word is contracted only once."""
+        """Return the ids of valid UTF-8 texts. What has been met before is looked up."""
         phrases, bounds = _cut_phrases(texts)
         return _concatenate(self._phrases.get(phrases, self._encode_phrases), bounds)
 
@@ -94,7 +101,8 @@ class Codec:
         strings = phrases.cast(pa.large_string()).to_numpy(zero_copy_only=False)
         split = regex.compile(SPLIT_PATTERN).findall
         words = pa.array([split(phrase) for phrase in strings], pa.list_(pa.large_binary()))
-        return _concatenate(self._words.get(words.values, self._encode_words), words.offsets)
+        coded = words.values.dictionary_encode()
+        return _concatenate(self._encode_words(coded.dictionary).take(coded.indices), words.offsets)
 
     def _encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
         """Encode distinct words. One that is a token as a whole stays that token."""
@@ -160,17 +168,19 @@ class _Memo:
 
 
 def _cut_phrases(texts: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
-    """Cut before each space that touches a visible ASCII character; also give each text's bounds.
+    """Cut the texts where the split pattern surely would; also give each text's bounds.
 
-    The split pattern starts a word there whatever stands around it, so it need only run on the
-    distinct phrases rather than on all of the text.
+    That is before a space that touches a visible character, between a letter and anything else, and
+    after a lone line break. Most phrases are thus one word, and only distinct ones need the pattern.
     """
     data, offsets = joined_bytes(texts)
-    values = np.frombuffer(data, np.uint8)
-    visible = np.pad((values > 0x20) & (values < 0x7F), 1)
-    precedes_visible = visible[2:].copy()
-    precedes_visible[offsets[offsets > 0] - 1] = False
-    is_cut = np.append((values == 0x20) & (visible[:-2] | precedes_visible), True)
+    kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
+    before, after = np.roll(kinds, 1), np.roll(kinds, -1)
+    before[offsets[offsets < len(data)]], after[offsets[offsets > 0] - 1] = _UNKNOWN, _UNKNOWN
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:] = (kinds == _LINE_BREAK) & (before >= _SIGN) & (after >= _SIGN)
+    is_cut[:-1] |= (kinds == _SPACE) & ((before >= _SIGN) | (after >= _SIGN))
+    is_cut[:-1] |= (before == _LETTER) & (kinds != _LETTER) & (kinds != _UNKNOWN)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)

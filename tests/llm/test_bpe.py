@@ -42,7 +42,7 @@ def assert_as_tiktoken(codec, texts, tokenizer=None):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-@settings(max_examples=150, deadline=None)
+@settings(max_examples=400, deadline=None)
 @given(st.lists(st.text(" \n\t 'sé1.ab") | st.text(st.characters(codec="utf-8")), min_size=1))
 def test_any_texts(codec, texts):
     assert_as_tiktoken(codec, texts)
