@@ -6,9 +6,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from farflung.llm.texts import Arrays, Words, chain_hashes, offsets_of, ranges
 
@@ -16,6 +18,8 @@ SKETCH = "struct<n_shingles: bigint, halves: array<bigint>>"
 
 _SHINGLES_AT_ONCE = 2048
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -42,14 +46,17 @@ class MinHash:
         agree, n = similarity**self.half_size, self.n_halves
         return (1 - agree) ** n + n * agree * (1 - agree) ** (n - 1)
 
+    def shingle(self, portions: Arrays) -> Arrays:
+        """Give each text the hashes of its distinct shingles."""
+        for sets in map(self._hashed_sets, portions):
+            yield pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
+
     def sketch(self, portions: Arrays) -> Arrays:
         """Give each text its number of distinct shingles and its half-keys."""
         shape = (2, self.n_halves * self.half_size, 1)
         factors, shifts = np.random.default_rng(self.seed).integers(0, 1 << 32, shape, np.uint32)
         factors |= 1
-        for texts in portions:
-            words = Words.of(texts)
-            sets = self._shingle_sets(words, words.hashes(), chain_hashes)
+        for sets in map(self._hashed_sets, portions):
             minima = np.array([_minima(shingles, factors, shifts) for shingles in sets])
             halves = np.tile(np.arange(self.n_halves, dtype=np.uint64), len(sets))
             for column in minima.reshape(-1, self.half_size).T:
@@ -77,18 +84,18 @@ class MinHash:
         names, labels = np.unique(tile["component"].to_numpy(), return_inverse=True)
         parents = np.arange(len(names))
 
-        hopeful = np.flatnonzero(self._is_similar(n_shared, sizes + n_shared))
+        hopeful = np.flatnonzero(self.is_similar(n_shared, sizes + n_shared))
         for place, text in enumerate(hopeful):
             others = hopeful[place + 1 :]
             others = others[parents[labels[others]] != parents[labels[text]]]
             at_most = np.minimum(n_shared[others], n_shared[text])
-            others = others[self._is_similar(at_most, sizes[others] + sizes[text])]
+            others = others[self.is_similar(at_most, sizes[others] + sizes[text])]
             others = others[(halves[others] == halves[text]).sum(axis=1) >= 2]
             if len(others):
                 theirs = np.concatenate([sets[other] for other in others])
                 found = np.isin(theirs, sets[text], kind="table")
                 common = np.add.reduceat(found, offsets_of(n_shared[others])[:-1], dtype=np.int64)
-                linked = others[self._is_similar(common, sizes[others] + sizes[text])]
+                linked = others[self.is_similar(common, sizes[others] + sizes[text])]
                 joined = parents[labels[np.append(linked, text)]]
                 parents[np.isin(parents, joined)] = joined.min()
 
@@ -97,11 +104,15 @@ class MinHash:
         links = [pa.array(names[moved], id_type), pa.array(names[parents[moved]], id_type)]
         return pa.table(links, ["id", "parent"])
 
-    def _is_similar(self, common: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
-        """Compare in whole numbers, so that a pair exactly at the threshold is linked."""
+    def is_similar(self, common: Counts, both_sizes: Counts) -> Counts:
+        """Judge two sets by their overlap and summed sizes, exactly, as arrays or as columns."""
         ratio = Fraction(self.threshold).limit_denominator()
         return common * ratio.denominator >= (both_sizes - common) * ratio.numerator
 
+    def _hashed_sets(self, texts: pa.LargeBinaryArray) -> list[np.ndarray]:
+        words = Words.of(texts)
+        return self._shingle_sets(words, words.hashes(), chain_hashes)
+
     def _shingle_sets(self, words: Words, values: np.ndarray, extend: Callable) -> list[np.ndarray]:
         """Return each text's distinct shingles, folding the words' non-zero ``values`` together.
 

@@ -5,7 +5,8 @@ pairs in a bucket are candidates, but pairs are never listed. Texts that are lik
 of each other are dealt into *blocks* of bounded size, and a task verifies the candidates of a block
 and returns only a spanning forest. That settles nearly everything, also in a huge group of near
 copies. Buckets that still span several blocks and components are then finished exactly, two blocks
-to a task. Nothing is capped.
+to a task; one that spans many is first replaced by the buckets of its texts' rarest shingles.
+Nothing is capped.
 """
 
 from __future__ import annotations
@@ -17,12 +18,17 @@ from farflung.frames import broadcast_if_small
 from farflung.llm.components import connected_components
 from farflung.llm.joins import MAX_BROADCAST_KEYS, join_summary
 from farflung.llm.minhash import SKETCH, MinHash
+from farflung.llm.prefix_filter import rare_shingle_buckets
 from farflung.llm.texts import map_texts, or_empty, text_digest
+from farflung.operators.counting import count_rows
 from farflung.workspace import materialize
 
 BLOCK_TEXTS = 2_000
 BLOCK_BYTES = 4 << 20
 
+# Finishing a bucket sends its texts to each of its blocks, which pays only for about so many.
+MAX_CROSSED_BLOCKS = 8
+
 # About this many texts of a neighbourhood visit all of its blocks and so tie them together.
 _HUBS = 16
 
@@ -105,8 +111,7 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     half-keys. A bucket's anchor stands for its most central text: that with most shared halves.
     """
     halves = originals.select("id", F.explode("halves").alias("half"))
-    counts = halves.groupBy("half").agg(F.count("*").alias("n_rows"))
-    texts = join_summary(halves, counts, "half", "n_rows > 1").groupBy("id")
+    texts = join_summary(halves, count_rows(halves, "half"), "half", "n_rows > 1").groupBy("id")
     texts = texts.agg(F.sort_array(F.collect_list("half")).alias("halves"))
     centrality = F.shiftleft(F.size("halves").cast("long"), 48)
     keys = (
@@ -136,9 +141,12 @@ def _verified_components(members: DataFrame, candidates: DataFrame, minhash: Min
     placed = materialize(_deal_into_blocks(sizes))
     parents = connected_components(_verify(_own_tiles(placed), candidates, minhash))
 
-    placed = placed.join(broadcast_if_small(parents, MAX_BROADCAST_KEYS), "id", "left")
-    placed = materialize(placed.select("id", "block", F.coalesce("parent", "id").alias("component")))
+    placed = materialize(_with_components(placed.select("id", "block"), parents))
     unsettled = materialize(_unsettled_members(members, placed))
+    if not (wide := unsettled.where("is_wide")).isEmpty():
+        texts = candidates.join(wide.select("id").distinct(), "id")
+        narrower = _unsettled_members(rare_shingle_buckets(texts, minhash), placed)
+        unsettled = materialize(unsettled.where("NOT is_wide").unionByName(narrower))
     if unsettled.isEmpty():
         return parents
     links = _verify(_crossing_tiles(unsettled, sizes), candidates, minhash)
@@ -162,24 +170,31 @@ def _own_tiles(placed: DataFrame) -> DataFrame:
     return visits.withColumn("component", F.col("id"))
 
 
+def _with_components(placed: DataFrame, parents: DataFrame) -> DataFrame:
+    """Add the ``component`` that each text is known to be in, and its ``size``."""
+    placed = placed.join(broadcast_if_small(parents, MAX_BROADCAST_KEYS), "id", "left")
+    placed = placed.select("id", "block", F.coalesce("parent", "id").alias("component"))
+    sized = join_summary(placed, count_rows(placed, "component"), "component")
+    return sized.withColumnRenamed("n_rows", "size")
+
+
 def _unsettled_members(members: DataFrame, placed: DataFrame) -> DataFrame:
     """Return the members of buckets that span several blocks and several components.
 
     A member ``is_stray`` unless it is in the largest component of its bucket. Every link that is
     still missing has a stray end, so the members of a huge component never meet each other again.
     """
-    sizes = placed.groupBy("component").agg(F.count("*").alias("n_rows"))
-    placed = join_summary(placed, sizes, "component").withColumnRenamed("n_rows", "size")
     members = members.join(broadcast_if_small(placed, MAX_BROADCAST_KEYS), "id")
     is_open = (F.min("block") != F.max("block")) & (F.min("component") != F.max("component"))
     buckets = members.groupBy("bucket").agg(
         is_open.alias("is_open"),
+        (F.approx_count_distinct("block", 0.3) > MAX_CROSSED_BLOCKS).alias("is_wide"),
         F.max_by("component", "size").alias("largest"),
         F.count("*").alias("n_rows"),
     )
     is_stray = (F.col("component") != F.col("largest")).alias("is_stray")
     unsettled = join_summary(members, buckets, "bucket", "is_open")
-    return unsettled.select("bucket", "id", "block", "component", is_stray)
+    return unsettled.select("bucket", "id", "block", "component", "is_wide", is_stray)
 
 
 def _crossing_tiles(unsettled: DataFrame, sizes: DataFrame) -> DataFrame:

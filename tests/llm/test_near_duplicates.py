@@ -11,6 +11,7 @@ from farflung.llm import joins, near_duplicates, queries
 from farflung.llm.components import connected_components
 from farflung.llm.minhash import MinHash
 from farflung.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from farflung.llm.prefix_filter import rare_shingle_buckets
 from tests.llm import plainly
 from tests.llm.plainly import prose
 
@@ -43,8 +44,9 @@ def test_odd_texts_and_pairs_at_the_threshold(spark, width):
     assert_as_all_pairs(spark, [(2**40 - n, text) for n, text in enumerate(texts)], width)
 
 
-@pytest.mark.parametrize("broadcast_keys", [joins.MAX_BROADCAST_KEYS, 20])
-def test_hot_groups_lose_no_link_when_dealt_into_small_blocks(spark, monkeypatch, broadcast_keys):
+@pytest.mark.parametrize(("broadcast_keys", "crossed"), [(10**6, 0), (10**6, 1000), (20, 8)])
+def test_hot_groups_lose_no_link_when_dealt_into_small_blocks(spark, monkeypatch, broadcast_keys, crossed):
+    monkeypatch.setattr(near_duplicates, "MAX_CROSSED_BLOCKS", crossed)
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
     monkeypatch.setattr(near_duplicates, "_HUBS", 1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
@@ -58,6 +60,12 @@ def test_hot_groups_lose_no_link_when_dealt_into_small_blocks(spark, monkeypatch
     assert_as_all_pairs(spark, list(enumerate(texts, -50)), 2)
 
 
+def test_a_common_passage_alone_makes_no_rare_shingle_bucket(spark):
+    texts = [(n, " ".join(prose(0, 85) + prose(n, 15))) for n in range(1, 300)]
+    rows = small_frame(spark, [*texts, (0, texts[0][1] + " end")], "id bigint, text string")
+    assert {row.id for row in rare_shingle_buckets(rows, MinHash(2)).collect()} == {0, 1}
+
+
 def test_dropping_keeps_columns_and_one_row_per_group(spark):
     copied, other = " ".join(prose(0, 60)), " ".join(prose(1, 60))
     docs = [(3, copied), (2, copied + " more"), (2, copied + " more"), (4, other), (4, "second text")]
