@@ -72,7 +72,8 @@ class Codec:
         self._phrases = _Memo()
         self._db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self._db.from_arrow(tables["merges"]).create("merges")
-        self._db.from_arrow(tables["tokens"]).select("token, hex(bytes) AS digits").create("spellings")
+        tokens = self._db.from_arrow(tables["tokens"])
+        tokens.select("token, hex(bytes) AS digits").create("spellings")
 
     def close(self) -> None:
         """Release the database's memory."""
@@ -113,7 +114,7 @@ class Codec:
         parts = [pa.ListArray.from_arrays(np.arange(is_token.sum() + 1), whole.drop_null())]
         for rows in runs(lengths[usual], _ROWS_PER_QUERY):
             parts.append(self._contract(words.take(usual[rows])))
-        by_heap = [_contract_by_heap(word, self._ranks) for word in words.take(overlong).to_pylist()]
+        by_heap = [_contract_by_heap(word.as_py(), self._ranks) for word in words.take(overlong)]
         parts.append(pa.array(by_heap, pa.list_(pa.int32())))
         order = np.concatenate([np.flatnonzero(is_token), usual, overlong])
         return pa.concat_arrays(parts).take(np.argsort(order))
@@ -171,7 +172,7 @@ def _cut_phrases(texts: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.nd
     """Cut the texts where the split pattern surely would; also give each text's bounds.
 
     That is before a space that touches a visible character, between a letter and anything else, and
-    after a lone line break. Most phrases are thus one word, and only distinct ones need the pattern.
+    after a lone line break. Most phrases are one word, and only distinct ones need the pattern.
     """
     data, offsets = joined_bytes(texts)
     kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)

@@ -21,7 +21,7 @@ from farflung.llm.joins import MAX_BROADCAST_KEYS
 from farflung.llm.texts import or_empty, text_digest
 from farflung.workspace import materialize
 
-# A conversation is worked on in segments of so many turn numbers, so none is ever in one task whole.
+# Work goes by segments of so many turn numbers, so that no task gets all of a huge conversation.
 SEGMENT_TURNS = 4096
 
 _HASHES = ("hash_a", "hash_b")
@@ -106,7 +106,8 @@ def _number_turns(turns: DataFrame) -> DataFrame:
     distinct = materialize(turns.select(*_SEGMENT, "turn", "digest").distinct())
     sizes = distinct.groupBy(_SEGMENT).count()
     offsets = sizes.select(*_SEGMENT, _over_earlier_segments(F.sum("count")).alias("offset"))
-    place = F.col("offset") + F.row_number().over(_in_segment()) - 1
+    in_segment = Window.partitionBy(*_SEGMENT).orderBy("turn", "digest")
+    place = F.col("offset") + F.row_number().over(in_segment) - 1
     hashes = {name: F.xxhash64(F.lit(name), "place", "digest") for name in _HASHES}
     numbered = distinct.join(offsets, _SEGMENT).withColumn("place", place).withColumns(hashes)
     return numbered.select(*_SEGMENT, "place", *_HASHES)
@@ -121,7 +122,7 @@ def _maximal(numbered: DataFrame) -> DataFrame:
     totals = [F.bit_xor(name).alias(name) for name in _HASHES]
     segments = numbered.groupBy(_SEGMENT).agg(F.count("*").alias("n_turns"), *totals)
     carries = (_over_earlier_segments(F.bit_xor(name)).alias(f"carry_{name}") for name in _HASHES)
-    earlier = Window.partitionBy(*_SEGMENT).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _earlier_rows(Window.partitionBy(*_SEGMENT).orderBy("place"))
     rolled = (
         F.zeroifnull(F.bit_xor(name).over(earlier)).bitwiseXOR(F.col(f"carry_{name}")).alias(name)
         for name in _HASHES
@@ -135,10 +136,9 @@ def _maximal(numbered: DataFrame) -> DataFrame:
     return copies.join(prefixes, _FINGERPRINT, "left_anti").select("conv_id", "n_turns", "n_copies")
 
 
-def _in_segment() -> WindowSpec:
-    return Window.partitionBy(*_SEGMENT).orderBy("turn", "digest")
+def _over_earlier_segments(total: Column) -> Column:
+    return F.zeroifnull(total.over(_earlier_rows(Window.partitionBy("conv_id").orderBy("segment"))))
 
 
-def _over_earlier_segments(total: Column) -> Column:
-    earlier = Window.partitionBy("conv_id").orderBy("segment")
-    return F.zeroifnull(total.over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+def _earlier_rows(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)

@@ -115,7 +115,7 @@ def _hits(rows: DataFrame, items: DataFrame, width: int) -> DataFrame:
 
 
 def _with_earlier(found: DataFrame, hits: list[DataFrame]) -> DataFrame:
-    gathered = [F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in ("spans", "items")]
+    gathered = [F.flatten(F.collect_list(n)).alias(f"more_{n}") for n in ("spans", "items")]
     earlier = materialize(reduce(DataFrame.unionByName, hits).groupBy("digest").agg(*gathered))
     found = found.withColumn("digest", text_digest(F.col("text"))).join(earlier, "digest", "left")
     spans, items = (

@@ -24,7 +24,8 @@ _NOT_TEXT = frozenset(
 )
 _FURNITURE_TAGS = frozenset("nav aside header footer menu form dialog".split())
 _FURNITURE_ROLES = frozenset(
-    "navigation banner contentinfo complementary search menu menubar dialog alert alertdialog".split()
+    "navigation banner contentinfo complementary search menu menubar "
+    "dialog alert alertdialog".split()
 )
 
 # Words in class names and ids: of other people's articles, of furniture, and of the main text.
@@ -233,7 +234,8 @@ def _is_prose(paragraph: _Paragraph) -> bool:
 def _are_alike(first: Element, second: Element) -> bool:
     """Tell whether two elements are marked up as parts of one text."""
     kind, other = ((element.tag, element.attributes.get("class")) for element in (first, second))
-    return kind == other and first.tag != "article" and (first.tag == "section" or _is_content(first))
+    is_part = first.tag == "section" or (first.tag != "article" and _is_content(first))
+    return kind == other and is_part
 
 
 def _words(element: Element) -> set[str]:

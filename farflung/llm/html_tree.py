@@ -48,7 +48,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """The text between two block boundaries in ``owner``, piece by piece with each one's element."""
+    """The text between two block boundaries in ``owner``, as pieces with their elements."""
 
     owner: Element
     pieces: list[tuple[Element, str]]

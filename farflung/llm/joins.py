@@ -20,9 +20,9 @@ def join_summary(
     """Join ``rows`` (inner or left) with ``summary``: one narrow row per key, with its ``n_rows``.
 
     Only keys that meet the condition ``needed`` are matched. If they are few, they are broadcast.
-    Otherwise only those with over one part in ``MAX_BROADCAST_KEYS`` of the rows are, of which there
-    cannot be more than that number. The rows of hot keys thus stay where they are, needed or not,
-    and only light keys are shuffled.
+    Otherwise only those with over one part in ``MAX_BROADCAST_KEYS`` of the rows are, of which
+    there cannot be more than that number. The rows of hot keys thus stay where they are, needed or
+    not, and only light keys are shuffled.
     """
     summary = materialize(summary.where(f"({needed}) OR n_rows > {MAX_LIGHT_ROWS}"))
     n_keys, n_rows = summary.agg(F.count("*"), F.sum("n_rows")).first()

@@ -79,7 +79,8 @@ SENTENCES = {
     "cc_4": r"(?<=cc |commons )(?:by|attribution)(?: [a-z]+){0,4} 4\.0",
     "cc0": r"cc0|creative commons zero",
     "unlicense_grant": r"free and unencumbered software released into the public domain",
-    "public_domain": r"(?:is in|(?<!software )released into|placed in|dedicated to) the public domain",
+    "public_domain": r"(?:is in|(?<!software )released into|placed in|dedicated to)"
+    r" the public domain",
     "no_warranty": r"without (?:any )?warrant(?:y|ies)|disclaims all warranties|implied warrant\w+",
     "no_liability": r"be (?:held )?liable for any",
 }
@@ -133,7 +134,9 @@ RULES = (
     LicenceRule("MIT", "permissive", "mit_named"),
     LicenceRule("ISC", "permissive", "isc_named|isc_grant"),
     LicenceRule("Zlib", "permissive", "zlib_grant zlib_origin"),
-    LicenceRule("Apache-2.0", "permissive", "apache2_named apache_copy? no_warranty? apache_terms?"),
+    LicenceRule(
+        "Apache-2.0", "permissive", "apache2_named apache_copy? no_warranty? apache_terms?"
+    ),
     LicenceRule("MPL-2.0", "weak-copyleft", "mpl2_named"),
     LicenceRule("EPL-2.0", "weak-copyleft", "epl2_named"),
     *(
@@ -149,5 +152,7 @@ RULES = (
     LicenceRule("CC0-1.0", "public-domain", "cc0"),
     LicenceRule("Unlicense", "public-domain", "unlicense_grant"),
     LicenceRule("LicenseRef-Public-Domain", "public-domain", "public_domain"),
-    LicenceRule("LicenseRef-All-Rights-Reserved", "proprietary", "rights_reserved", last_resort=True),
+    LicenceRule(
+        "LicenseRef-All-Rights-Reserved", "proprietary", "rights_reserved", last_resort=True
+    ),
 )

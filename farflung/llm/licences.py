@@ -1,4 +1,4 @@
-"""Licence recognition by sentences and rules (German et al., 2010), as one map step in Spark SQL."""
+"""Licence recognition by sentences and rules (German et al., 2010), as a Spark SQL map step."""
 
 from __future__ import annotations
 
@@ -40,9 +40,9 @@ def scan_licences(
 
     ``sentence_ids`` names the legal sentences of the whole text in order, with ``unknown`` for one
     on licensing that matches no pattern or denies a licence. ``licences`` are sorted, and the
-    category is the strictest of theirs. Without any it is ``unknown`` if there are legal sentences, which someone
-    should read, and otherwise ``none``, as for a null or empty text. Each row is judged on its
-    own, so rows may repeat. Columns that have the names of results are replaced.
+    category is the strictest of theirs. Without any it is ``unknown`` if there are legal sentences,
+    which someone should read, and otherwise ``none``, as for a null or empty text. Each row is
+    judged on its own, so rows may repeat. Columns that have the names of results are replaced.
     """
     lowered = docs.select(F.struct("*").alias("row"), F.lower(or_empty(text)).alias("text"))
     legal = F.when(_is_legal(F.col("text")), F.filter(F.split("text", _SENTENCE_END), _is_legal))
@@ -114,14 +114,16 @@ def _match_rules(identifiers: Column, rules: Sequence[LicenceRule]) -> Column:
     nothing = F.slice(table, 1, 0)
 
     def apply(state: Column, rule: Column) -> Column:
-        applies = F.rlike(state.rest, rule.pattern) & ~(rule.last_resort & (F.size(state.found) > 0))
+        is_overruled = rule.last_resort & (F.size(state.found) > 0)
+        applies = F.rlike(state.rest, rule.pattern) & ~is_overruled
         rest = F.regexp_replace(state.rest, rule.pattern, F.lit("<>")).alias("rest")
         applied = F.struct(rest, F.array_append(state.found, rule).alias("found"))
         return F.when(applies, applied).otherwise(state)
 
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     start = F.struct(sequence.alias("rest"), nothing.alias("found"))
-    return F.when(F.size(identifiers) > 0, F.aggregate(table, start, apply).found).otherwise(nothing)
+    matches = F.aggregate(table, start, apply).found
+    return F.when(F.size(identifiers) > 0, matches).otherwise(nothing)
 
 
 def _sequence_pattern(sequence: str) -> str:

@@ -144,7 +144,8 @@ def _verified_components(members: DataFrame, candidates: DataFrame, minhash: Min
     placed = materialize(_with_components(placed.select("id", "block"), parents))
     unsettled = materialize(_unsettled_members(members, placed))
     if not (wide := unsettled.where("is_wide")).isEmpty():
-        texts = candidates.join(wide.select("id").distinct(), "id")
+        ids = materialize(wide.select("id").distinct())
+        texts = candidates.join(broadcast_if_small(ids, MAX_BROADCAST_KEYS), "id")
         narrower = _unsettled_members(rare_shingle_buckets(texts, minhash), placed)
         unsettled = materialize(unsettled.where("NOT is_wide").unionByName(narrower))
     if unsettled.isEmpty():
@@ -156,7 +157,9 @@ def _verified_components(members: DataFrame, candidates: DataFrame, minhash: Min
 def _deal_into_blocks(sizes: DataFrame) -> DataFrame:
     """Deal the ``n_rows`` texts of each anchor into ``n_blocks`` and name each text's ``block``."""
     load = F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_bytes") / BLOCK_BYTES)
-    anchors = sizes.groupBy("anchor").agg(F.ceil(load).alias("n_blocks"), F.count("*").alias("n_rows"))
+    anchors = sizes.groupBy("anchor").agg(
+        F.ceil(load).alias("n_blocks"), F.count("*").alias("n_rows")
+    )
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("id"), F.col("n_blocks")))
     return join_summary(sizes, anchors, "anchor").withColumn("block", block)
 
@@ -214,7 +217,6 @@ def _crossing_tiles(unsettled: DataFrame, sizes: DataFrame) -> DataFrame:
 def _verify(visits: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """Bring the texts to the tiles they visit and return the links found there."""
     id_type = candidates.schema["id"].dataType.simpleString()
-    tiles = visits.hint("merge").join(candidates, "id").select("tile", "component", "halves", "text")
-    return tiles.groupBy("tile").applyInArrow(
-        lambda tile: minhash.link(tile), f"id {id_type}, parent {id_type}"
-    )
+    visitors = visits.hint("merge").join(candidates, "id")
+    tiles = visitors.select("tile", "component", "halves", "text").groupBy("tile")
+    return tiles.applyInArrow(lambda tile: minhash.link(tile), f"id {id_type}, parent {id_type}")

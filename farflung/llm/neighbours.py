@@ -36,7 +36,7 @@ _TILE = ["width", "query_block", "block"]
 def nearest_neighbours(
     queries: DataFrame, rows: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding"
 ) -> DataFrame:
-    """Return ``query_id``, ``rank`` (from 1), ``key`` and ``score`` of each query's best ``k`` rows.
+    """Return ``query_id``, ``rank`` (from 1), ``key`` and ``score`` of each query's best ``k``.
 
     The score is the inner product in double precision, and ties go to the smaller integer ``key``.
     A query meets all rows of its own length but that with its own key. Rows with a null key, and
@@ -63,7 +63,9 @@ def nearest_neighbours(
     )
 
 
-def _search_wave(queries: DataFrame, rows: DataFrame, wave: range, n_blocks: int, k: int) -> DataFrame:
+def _search_wave(
+    queries: DataFrame, rows: DataFrame, wave: range, n_blocks: int, k: int
+) -> DataFrame:
     """Let the query blocks of ``wave`` meet all blocks of rows, and merge each query's lists."""
 
     def tiles(side: DataFrame, other_block: str, numbers: range) -> GroupedData:
@@ -87,7 +89,7 @@ def _search_wave(queries: DataFrame, rows: DataFrame, wave: range, n_blocks: int
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    """Return ``id``, ``vector`` and ``width``; single precision is kept, to shuffle half as much."""
+    """Return ``id``, ``vector`` and ``width``, in single precision if the input is."""
     is_single = rows.select(vector).dtypes[0][1] == "array<float>"
     values = F.col(vector).cast("array<float>" if is_single else "array<double>")
     rows = rows.select(F.col(key).cast("long").alias("id"), values.alias("vector"))

@@ -37,7 +37,8 @@ class NgramIndex(NamedTuple):
         words = Words.of(texts, _SEPARATORS)
         sizes, windows = np.minimum(words.counts, width), {}
         for size in np.unique(sizes[sizes > 0]).tolist():
-            starts = ranges(words.bounds[:-1][sizes == size], words.counts[sizes == size] - size + 1)
+            items = np.flatnonzero(sizes == size)
+            starts = ranges(words.bounds[items], words.counts[items] - size + 1)
             hashes = _hash_windows(words.codes, starts, size)
             order = np.argsort(hashes)
             hashes, starts = hashes[order], starts[order]
@@ -47,7 +48,7 @@ class NgramIndex(NamedTuple):
         return cls(words.distinct, words.codes, words.owners().astype(np.int32), names, windows)
 
     def scan(self, texts: pa.LargeBinaryArray) -> pa.StructArray:
-        """Return the ``FINDINGS`` of each text: its maximal hit spans and the items they are from."""
+        """Return the ``FINDINGS`` of each text: its maximal hit spans and their items."""
         words = Words.of(texts, _SEPARATORS)
         codes = pc.index_in(words.distinct, self.vocabulary).fill_null(-1).to_numpy()[words.codes]
         owners, places = words.owners(), np.arange(len(codes))

@@ -22,16 +22,19 @@ def rare_shingle_buckets(texts: DataFrame, minhash: MinHash) -> DataFrame:
     Order all shingles by rising frequency. A pair's overlap lies wholly from its first common
     shingle on, so a text enters a shingle's bucket only if enough of it remains from there.
     """
-    sets = texts.select("id", map_texts(F.col("text"), minhash.shingle, "array<bigint>").alias("set"))
-    shingles = materialize(sets).select("id", F.size("set").alias("size"), F.explode("set").alias("shingle"))
+    hashes = map_texts(F.col("text"), minhash.shingle, "array<bigint>")
+    sets = materialize(texts.select("id", hashes.alias("set"), F.size(hashes).alias("size")))
+    shingles = sets.select("id", "size", F.explode("set").alias("shingle"))
     shared = join_summary(shingles, count_rows(shingles, "shingle"), "shingle", "n_rows > 1")
 
     size, rest = F.col("size").cast("long"), F.col("rest").cast("long")
     commonest_first = Window.partitionBy("id").orderBy(F.desc("n_rows"), "shingle")
-    ranked = shared.select("shingle", "id", "size", F.row_number().over(commonest_first).alias("rest"))
+    ranked = shared.withColumn("rest", F.row_number().over(commonest_first)).drop("n_rows")
     prefixes = materialize(ranked.where(minhash.is_similar(rest, size + rest)))
 
-    buckets = prefixes.groupBy("shingle").agg(F.min(size).alias("least"), F.count("*").alias("n_rows"))
+    buckets = prefixes.groupBy("shingle").agg(
+        F.min(size).alias("least"), F.count("*").alias("n_rows")
+    )
     members = join_summary(prefixes, buckets, "shingle", "n_rows > 1")
     hopeful = members.where(minhash.is_similar(rest, size + F.col("least")))
     return materialize(hopeful.select(F.col("shingle").alias("bucket"), "id"))

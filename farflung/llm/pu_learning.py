@@ -20,7 +20,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_selection(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    """Tell the two samples apart by logistic regression, which ranks rows as the true class does."""
+    """Tell the samples apart by logistic regression, which ranks rows as their true class would."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         pull = (sigmoid(positive @ weights) - 1) @ positive / len(positive)

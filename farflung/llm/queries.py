@@ -32,7 +32,7 @@ def chat_transcripts(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def packed_sequences(
-    spark: SparkSession, tables: Tables, folder: str | None = None, rank_file: str | None = None
+    spark: SparkSession, tables: Tables, *, folder: str | None = None, rank_file: str | None = None
 ) -> DataFrame:
     """Pack all documents into sequences of 2,048 ids, write these to ``folder`` and return them."""
     packs = pack_documents(read_table(spark, tables, "documents"), read_ranks(rank_file))
@@ -45,7 +45,9 @@ def page_texts(spark: SparkSession, tables: Tables) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def token_round_trip(spark: SparkSession, tables: Tables, rank_file: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, tables: Tables, *, rank_file: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and give digests to hold against another tokenizer's."""
     coded = encode_and_decode(read_table(spark, tables, "documents"), read_ranks(rank_file))
     return coded.select(
@@ -87,7 +89,9 @@ def document_licences(spark: SparkSession, tables: Tables) -> DataFrame:
     return scanned.select("doc_id", "licences", "licence_category", "sentence_ids")
 
 
-def archive_round_trip(spark: SparkSession, tables: Tables, folder: str | None = None) -> DataFrame:
+def archive_round_trip(
+    spark: SparkSession, tables: Tables, *, folder: str | None = None
+) -> DataFrame:
     """Archive all pages in ``folder``, copies as revisits, and list the records read back."""
     folder = folder or new_folder(spark, "archives")
     write_archives(read_table(spark, tables, "pages"), folder)
@@ -108,7 +112,7 @@ def archive_round_trip(spark: SparkSession, tables: Tables, folder: str | None =
     )
 
 
-def embedding_neighbours(spark: SparkSession, tables: Tables, every: int = 20) -> DataFrame:
+def embedding_neighbours(spark: SparkSession, tables: Tables, *, every: int = 20) -> DataFrame:
     """Find, among all embeddings, the 20 nearest to each one whose id is divisible by ``every``."""
     embeddings = read_table(spark, tables, "embeddings")
     return nearest_neighbours(embeddings.where(F.col("vec_id") % every == 0), embeddings, k=20)

@@ -12,8 +12,8 @@ import pyarrow as pa
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Letters and numerals added after Unicode 16. The regex package knows them and tiktoken does not, so
-# for equal ids they must count as other characters.
+# Letters and numerals added after Unicode 16. The regex package knows them and tiktoken does not,
+# so for equal ids they must count as other characters.
 _NEWER = (
     "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D "
     "107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F "

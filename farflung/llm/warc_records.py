@@ -86,8 +86,9 @@ def parse_record(record: bytes) -> dict[str, Any]:
         head, _, payload = block.partition(_BLANK_LINE)
         http_header = head.decode("latin-1")
     # The digest is of the whole decoded payload, which these records do not hold as it stands.
-    is_partial = fields["warc-type"] == "revisit" or {"warc-truncated", "warc-segment-number"} & {*fields}
-    if not is_partial and "transfer-encoding" not in (http_header or "").lower():
+    is_partial = "warc-truncated" in fields or "warc-segment-number" in fields
+    is_encoded = "transfer-encoding" in (http_header or "").lower()
+    if not (is_partial or is_encoded or fields["warc-type"] == "revisit"):
         _check_digest(fields, "warc-payload-digest", payload)
     return {"headers": fields, "http_header": http_header, "payload": payload}
 

@@ -71,7 +71,9 @@ def overlap(text: str | None, items: list[tuple], width: int = 13) -> tuple:
     """Give n_words, n_hit, the sorted item ids and the verdict."""
 
     def words_of(value: str | None) -> tuple:
-        return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (value or "").encode().lower()))
+        return tuple(
+            re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (value or "").encode().lower())
+        )
 
     words, hit, found = words_of(text), set(), set()
     for item_id, item in ((item_id, words_of(item)) for item_id, item in items):

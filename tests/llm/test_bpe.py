@@ -23,7 +23,7 @@ ODD_TEXTS = [
     "",
     " ",
     "it's  they'RE   we'll\n\n x \n",
-    "a    é  é\x1c \x85",
+    "a\u00a0 \u2003 é  é\x1c \x85",
     "<|endoftext|> 日本語 🙂 ١٢٣\x00",
     "same",
     "same",
@@ -43,7 +43,7 @@ def assert_as_tiktoken(codec, texts, tokenizer=None):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.text(" \n\t 'sé1.ab") | st.text(st.characters(codec="utf-8")), min_size=1))
+@given(st.lists(st.text(" \n\t\u00a0'sé1.ab") | st.text(st.characters(codec="utf-8")), min_size=1))
 def test_any_texts(codec, texts):
     assert_as_tiktoken(codec, texts)
 
@@ -74,9 +74,13 @@ def test_merges_go_by_rank_even_in_a_shuffled_vocabulary(monkeypatch, longest):
     merged = sorted({bytes(draw.choices(b"ab", k=draw.randint(2, 6))) for _ in range(60)})
     tokens = [bytes([byte]) for byte in range(256)] + draw.sample(merged, len(merged))
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    expected = tiktoken.Encoding("ab", pat_str=plainly.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    expected = tiktoken.Encoding(
+        "ab", pat_str=plainly.PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     with closing(Codec(vocabulary_tables(ranks))) as codec:
-        assert_as_tiktoken(codec, ["".join(draw.choices("ab", k=n % 40)) for n in range(400)], expected)
+        assert_as_tiktoken(
+            codec, ["".join(draw.choices("ab", k=n % 40)) for n in range(400)], expected
+        )
 
 
 def test_a_vocabulary_that_lacks_a_byte_is_refused():
@@ -100,19 +104,22 @@ def test_odd_rows_and_clashing_columns(spark):
 
 def test_bytes_that_are_not_utf8_become_replacement_characters(spark):
     docs = spark.sql("SELECT string(X'61FF') AS text")
-    assert encode_and_decode(docs, read_ranks()).select("decoded").first()[0] == "a�".encode()
+    assert encode_and_decode(docs, read_ranks()).select("decoded").first()[0] == "a\ufffd".encode()
 
 
 def test_unknown_ids_decode_to_null(spark):
     rows = small_frame(spark, zip([None, [], [64], [64, 10**6], [None]]), "ids array<int>")
-    assert [row.decoded for row in decode_ids(rows, read_ranks()).collect()] == [b"", b"", b"a", None, None]
+    decoded = [row.decoded for row in decode_ids(rows, read_ranks()).collect()]
+    assert decoded == [b"", b"", b"a", None, None]
 
 
 def test_digests_of_the_given_documents(spark, datasets, capsys):
     expected = []
     for doc_id, text in plainly.table(datasets["small"], "documents", "doc_id", "text"):
         ids = plainly.tokenizer().encode_ordinary(text)
-        expected.append((doc_id, len(ids), plainly.sha256(" ".join(map(str, ids))), plainly.sha256(text)))
+        expected.append(
+            (doc_id, len(ids), plainly.sha256(" ".join(map(str, ids))), plainly.sha256(text))
+        )
     result = queries.token_round_trip(spark, datasets["small"])
     result.explain()
     assert capsys.readouterr().out.count("make_valid_utf8") <= 1

@@ -20,7 +20,9 @@ def plain_transcripts(rows) -> dict[int, tuple[str, int]]:
         turns[conv_id] += (f"<|im_start|>{role}\n{text}<|im_end|>\n",)
     beginnings = {whole[:n] for whole in turns.values() for n in range(len(whole))}
     firsts, copies = {whole: n for n, whole in reversed(turns.items())}, Counter(turns.values())
-    return {n: ("".join(whole), copies[whole]) for whole, n in firsts.items() if whole not in beginnings}
+    return {
+        n: ("".join(whole), copies[whole]) for whole, n in firsts.items() if whole not in beginnings
+    }
 
 
 def assert_transcripts(result, rows):
@@ -40,7 +42,10 @@ def test_snapshots_branches_copies_and_one_huge_conversation(spark, monkeypatch,
     logged += [[str(n) for n in range(length)] for length in (299, 300, 5)]
     for conv_id, texts in enumerate(logged):
         first, step = draw.randint(-9, 9), draw.randint(1, 3)
-        rows += [(conv_id, first + step * n, ("user", "assistant")[n % 2], t) for n, t in enumerate(texts)]
+        rows += [
+            (conv_id, first + step * n, ("user", "assistant")[n % 2], t)
+            for n, t in enumerate(texts)
+        ]
     rows = draw.sample(rows + rows[:99], len(rows) + 99)
     result = format_chats(small_frame(spark, rows, LOGS))
 
@@ -49,7 +54,7 @@ def test_snapshots_branches_copies_and_one_huge_conversation(spark, monkeypatch,
 
 
 def test_order_and_roles_tell_conversations_apart(spark):
-    logged = [["ua", "ub"], ["ub", "ua", "uc"], ["sa", "ub", "uc"], ["ua", "ua"], ["ub", "ub", "ub"], ["ub"]]
+    logged = map(str.split, ["ua ub", "ub ua uc", "sa ub uc", "ua ua", "ub ub ub", "ub"])
     rows = [(n, turn, *said) for n, turns in enumerate(logged) for turn, said in enumerate(turns)]
     found = maximal_conversations(small_frame(spark, rows, LOGS))
     assert sorted(found.collect()) == [(0, 2, 1), (1, 3, 1), (2, 3, 1), (3, 2, 1), (4, 3, 1)]
@@ -57,7 +62,12 @@ def test_order_and_roles_tell_conversations_apart(spark):
 
 def test_nulls_ties_long_texts_and_other_columns(spark):
     long = "word " * 200_000
-    rows = [(None, 0, "user", "lost"), (1, 0, "bot", None), (1, None, None, "first"), (2, 0, "bot", long)]
+    rows = [
+        (None, 0, "user", "lost"),
+        (1, 0, "bot", None),
+        (1, None, None, "first"),
+        (2, 0, "bot", long),
+    ]
     rows += [(3, 5, "user", "a"), (3, 5, "user", "b"), (4, 0, "user", "b"), (4, 0, "user", "a")]
     logs = small_frame(spark, [(*row, 0, 0) for row in rows], f"{LOGS}, part int, digest int")
     first, second, tied = sorted(format_chats(logs, ChatTemplate("%s: ", ";", "bot")).collect())

@@ -15,7 +15,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, datasets):
     texts = dict(plainly.table(folder, "documents", "doc_id", "text"))
     items = plainly.table(folder, "benchmark", "item_id", "text")
     good = [row.doc_id for row in queries.quality_scores(spark, folder).collect() if row.predicted]
-    unique = [n for n, *_, kept in plainly.near_duplicates([(n, texts[n]) for n in good], 5) if kept]
+    unique = [
+        n for n, *_, kept in plainly.near_duplicates([(n, texts[n]) for n in good], 5) if kept
+    ]
     clean = [n for n in unique if not plainly.overlap(texts[n], items)[3]]
     encoded = [(n, plainly.tokenizer().encode_ordinary(texts[n])) for n in clean]
 

@@ -95,7 +95,8 @@ def test_hits_are_verified_even_if_all_hashes_collide(items, texts, collide):
         found = index.scan(pa.array(texts, pa.large_binary())).to_pylist()
     for text, one in zip(texts, found, strict=True):
         n_hit = sum(span["end_word"] - span["start_word"] for span in one["spans"])
-        assert (one["n_words"], n_hit, one["items"]) == plainly.overlap(text, list(enumerate(items)), 3)[:3]
+        expected = plainly.overlap(text, list(enumerate(items)), 3)
+        assert (one["n_words"], n_hit, one["items"]) == expected[:3]
 
 
 def test_given_documents_are_scanned_once_without_a_shuffle(spark, datasets, capsys):
@@ -103,7 +104,9 @@ def test_given_documents_are_scanned_once_without_a_shuffle(spark, datasets, cap
     expected = []
     for doc_id, text in plainly.table(datasets["small"], "documents", "doc_id", "text"):
         n_words, n_hit, names, verdict = plainly.overlap(text, items)
-        expected.append((doc_id, n_words, n_hit, len(names), plainly.sha256(",".join(names)), verdict))
+        expected.append(
+            (doc_id, n_words, n_hit, len(names), plainly.sha256(",".join(names)), verdict)
+        )
     result = queries.benchmark_overlap(spark, datasets["small"])
     result.where("contaminated").explain()
     plan = capsys.readouterr().out

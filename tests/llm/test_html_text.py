@@ -13,15 +13,18 @@ from farflung.llm.html_text import extract_main_text, main_text
 from tests.llm import plainly
 
 A, B, C = (
-    f"Paragraph {name} tells, at some length, what happened, to whom, and why it matters to readers."
+    f"Paragraph {name} tells, at some length, what happened, to whom, and why all this matters."
     for name in "ABC"
 )
-NOISE = "<p>Other words, many of them, with commas, that go on, and on, and on, for a long while.</p>"
-LINKS = "".join(f'<li><a href="/{n}">Another story, number {n}, that you may like</a>' for n in range(9))
+NOISE = "<p>Other words, many of them, with commas, that go on, and on, and on, at length.</p>"
+LINKS = "".join(
+    f'<li><a href="/{n}">Another story, number {n}, that you may like</a>' for n in range(9)
+)
 STORY = f"<p>{A}</p><p>{B}</p><p>{C}</p>"
 
 PAGES = {
-    "semantic furniture": f"""<head><title>T</title><style>p{{}}</style><script>a="</p>"</script></head>
+    "semantic furniture": f"""<head><title>T</title><style>p{{}}</style>
+        <script>a="</p>"</script></head>
         <header>{NOISE}</header><nav>{LINKS}</nav><main><article>{STORY}<footer>{NOISE}</footer>
         </article></main><aside><article>{NOISE * 9}</article></aside><footer>{NOISE}</footer>""",
     "named furniture": f"""<div id="cookieNotice">{NOISE}</div><div class="x has-sidebar"><div>
@@ -29,14 +32,17 @@ PAGES = {
         <div class="left_sidebar">{NOISE * 9}</div></div><div role="contentinfo">{NOISE}</div>""",
     "longer comments": f"""<article>{STORY}<section id="comments">
         {f"<article>{NOISE * 9}</article>" * 3}</section></article>""",
-    "no hints": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div></div><div>Imprint and so on</div>",
+    "no hints": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div></div><div>Imprint</div>",
     "links inside": f"<div><p>{A}<p>{B}<div><h3>More</h3><ul>{LINKS}</ul></div><p>{C}</div>",
     "siblings": f"<div><div><p>{A}<p>{B}</div><div><ul>{LINKS}</ul></div><div><p>{C}</div></div>",
-    "wrapped siblings": "".join(f"<div><div><div><p>{text}</p></div></div></div>" for text in (A, B, C)),
+    "wrapped siblings": "".join(
+        f"<div><div><div><p>{text}</p></div></div></div>" for text in (A, B, C)
+    ),
     "sections": f"<article><section><p>{A}<p>{B}</section><section><p>{C}</section></article>",
     "table layout": f"<table><tr><td>{LINKS}<td>{A}<br><br>{B}<br> <br>{C}<tr><td>Imprint</table>",
     "form around all": f"<form><div><ul>{LINKS}</ul></div><main>{STORY}</main></form>",
-    "hidden": f'<div>{STORY}<p hidden>x<p style="display: none">y</p><!-- z --><button>b</button></div>',
+    "hidden": f"""<div>{STORY}<p hidden>x<p style="display: none">y</p><!-- z -->
+        <button>b</button></div>""",
     "unclosed head": f"<html><head><title>T</title><body>{STORY}",
 }
 
@@ -47,11 +53,12 @@ def test_only_the_story_is_kept(name):
 
 
 def test_blocks_references_and_white_space():
-    page = """<article><header><h1 id="comments">A &amp; B</h1></header><p> one<b>word</b>,\n two<br>lines
+    page = """<article><header><h1 id="comments">A &amp; B</h1></header>
+        <p> one<b>word</b>,\n two<br>lines
         &#233;&#x1F642; &lt;p&gt; &amp;amp;<p>Hi<p>Hi<ul><li>a<li><a href=x>b</a> and c</ul>
         <blockquote>q</blockquote>tail<p><a href=x>only a link</a></article>"""
-    blocks = ["A & B", "oneword, two lines é🙂 <p> &amp;", "Hi", "Hi", "a", "b and c", "q", "tail", "only a link"]
-    assert main_text(page).split("\n\n") == blocks
+    blocks = "A & B|oneword, two lines é🙂 <p> &amp;|Hi|Hi|a|b and c|q|tail|only a link"
+    assert main_text(page).split("\n\n") == blocks.split("|")
 
 
 def test_of_equal_articles_the_first_wins():
@@ -59,7 +66,10 @@ def test_of_equal_articles_the_first_wins():
     assert main_text(page) == A
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ <!-- &# & p a div td li table br head x href= \"".split() + [" "])))
+MARKUP = [*'< > </ <! <![ <!-- &# & p a div td li table br head x href= "'.split(), " "]
+
+
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert all(block == " ".join(block.split()) for block in text.split("\n\n"))
@@ -67,10 +77,21 @@ def test_any_markup_gives_trimmed_blocks(pieces):
 
 def test_odd_rows(spark):
     deep = "<div>" * 20_000 + A + "</span>" * 20_000
-    pages = [None, "", "<nav>menu</nav>", "bare", "bare", deep, f"<p><b>{A}" * 20_000, "&#" + "9" * 5000]
-    rows = small_frame(spark, [(None, page, 1) for page in pages], "url string, html string, text int")
+    pages = [
+        None,
+        "",
+        "<nav>menu</nav>",
+        "bare",
+        "bare",
+        deep,
+        f"<p><b>{A}" * 20_000,
+        "&#" + "9" * 5000,
+    ]
+    rows = small_frame(
+        spark, [(None, page, 1) for page in pages], "url string, html string, text int"
+    )
     texts = [row.text for row in extract_main_text(rows).collect()]
-    assert texts == ["", "", "", "bare", "bare", A, "\n\n".join([A] * 20_000), "�"]
+    assert texts == ["", "", "", "bare", "bare", A, "\n\n".join([A] * 20_000), "\ufffd"]
     assert extract_main_text(rows.limit(0)).collect() == []
 
 

@@ -24,10 +24,11 @@ ENDORSING = """ * 4. The name of Nobody may not be used to endorse or promote pr
  *    this software without specific prior written permission.
  * IN NO EVENT SHALL NOBODY BE LIABLE FOR ANY DAMAGES. */"""
 MIT = "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy of this.\n"
+KEEP_NOTICE = "The above copyright notice and this permission notice shall be included. "
 AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.'
 GNU = """You can redistribute it under the terms of the GNU {} Public License as published by
-the Free Software Foundation; either version {} of the License, or (at your option) any later version.
-You should have received a copy of the GNU General Public License."""
+the Free Software Foundation; either version {} of the License, or (at your option) any later
+version. You should have received a copy of the GNU General Public License."""
 
 NOTICES = {
     BSD: ["BSD-2-Clause"],
@@ -36,14 +37,14 @@ NOTICES = {
     ENDORSING + "\n\n" + BSD: ["BSD-2-Clause"],
     BSD + ENDORSING + "\n\n" + BSD: ["BSD-2-Clause", "BSD-3-Clause"],
     "Under the 2-clause BSD license. Parts: New BSD Licence.": ["BSD-2-Clause", "BSD-3-Clause"],
-    MIT + "The above copyright notice and this permission notice shall be included. " + AS_IS: ["MIT"],
+    MIT + KEEP_NOTICE + AS_IS: ["MIT"],
     MIT + AS_IS: ["MIT-0"],
     "a | b |\nReleased under the MIT License.": ["MIT"],
     "SPDX-License-Identifier: MIT": ["MIT"],
     "SPDX-License-Identifier: GPL-2.0-or-later OR Apache-2.0": ["Apache-2.0", "GPL-2.0-or-later"],
     "SPDX-License-Identifier: BSD-3-Clause": ["BSD-3-Clause"],
     "Licensed under either of Apache License, Version 2.0 or MIT license.": ["Apache-2.0", "MIT"],
-    "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance. "
+    "Licensed under the Apache License, Version 2.0; you may not use it except in compliance. "
     "You may obtain a copy of the License at a site. "
     "See the License for the specific language governing permissions.": ["Apache-2.0"],
     "Permission to use, copy, modify, and/or distribute this software for any purpose": ["ISC"],
@@ -58,7 +59,11 @@ NOTICES = {
     "Distributed under LGPLv3.": ["LGPL-3.0-only"],
     "Licensed under version 3 of the GNU General Public License.": ["GPL-3.0-only"],
     "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International": ["CC-BY-NC-SA-4.0"],
-    "Text: CC BY-SA 3.0. Photos: CC BY-ND. Maps: CC-BY 4.0.": ["CC-BY-4.0", "CC-BY-ND", "CC-BY-SA-3.0"],
+    "Text: CC BY-SA 3.0. Photos: CC BY-ND. Maps: CC-BY 4.0.": [
+        "CC-BY-4.0",
+        "CC-BY-ND",
+        "CC-BY-SA-3.0",
+    ],
     "CC BY-NC-ND 4.0": ["CC-BY-NC-ND-4.0"],
     "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
     "Marked with CC0 1.0.": ["CC0-1.0"],
@@ -83,15 +88,20 @@ def test_notice(scanned, notice):
 
 
 def test_every_sentence_can_be_found_and_every_rule_uses_known_ones(scanned):
-    assert {name for row in scanned.values() for name in row.sentence_ids} == {*SENTENCES, "unknown"}
-    used = {name for rule in RULES for name in rule.sequence.replace("|", " ").replace("?", "").split()}
+    found = {name for row in scanned.values() for name in row.sentence_ids}
+    assert found == {*SENTENCES, "unknown"}
+    used = {
+        name for rule in RULES for name in rule.sequence.replace("|", " ").replace("?", "").split()
+    }
     assert used <= set(SENTENCES)
 
 
 def test_odd_rows_and_categories(spark):
     both = "Some words. " * 100_000 + "Code: MIT License. Text: CC BY-NC 4.0."
     texts = [None, "", "Ask us for a licence.", both, both]
-    rows = small_frame(spark, [(None, text, 1, 2) for text in texts], "id int, text string, licences int, row int")
+    rows = small_frame(
+        spark, [(None, text, 1, 2) for text in texts], "id int, text string, licences int, row int"
+    )
     assert scan_licences(rows).drop("id", "text").collect() == [
         *[(2, [], [], "none")] * 2,
         (2, ["unknown"], [], "unknown"),

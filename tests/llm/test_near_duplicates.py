@@ -37,7 +37,8 @@ def test_given_documents(spark, datasets):
 @pytest.mark.parametrize("width", [2, 5])
 def test_odd_texts_and_pairs_at_the_threshold(spark, width):
     long = prose(0, 100_000)
-    texts = [None, "", " \t\n", None, "One", "ONE ", "one one", "one one one", "É", "é", "a b", "a b"]
+    texts = [None, "", " \t\n", None, "One", "ONE ", "one one", "one one one"]
+    texts += ["É", "é", "a\u00a0b", "a b"]
     texts += [" ".join(words) for words in (long, long[:80_100], long[30_000:])]
     for seed, n_shingles in ((1, 80), (2, 79)):
         texts += [" ".join(prose(seed, n + width - 1)) for n in (100, n_shingles)]
@@ -45,7 +46,9 @@ def test_odd_texts_and_pairs_at_the_threshold(spark, width):
 
 
 @pytest.mark.parametrize(("broadcast_keys", "crossed"), [(10**6, 0), (10**6, 1000), (20, 8)])
-def test_hot_groups_lose_no_link_when_dealt_into_small_blocks(spark, monkeypatch, broadcast_keys, crossed):
+def test_hot_groups_lose_no_link_when_dealt_into_small_blocks(
+    spark, monkeypatch, broadcast_keys, crossed
+):
     monkeypatch.setattr(near_duplicates, "MAX_CROSSED_BLOCKS", crossed)
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 8)
     monkeypatch.setattr(near_duplicates, "_HUBS", 1)
@@ -68,7 +71,13 @@ def test_a_common_passage_alone_makes_no_rare_shingle_bucket(spark):
 
 def test_dropping_keeps_columns_and_one_row_per_group(spark):
     copied, other = " ".join(prose(0, 60)), " ".join(prose(1, 60))
-    docs = [(3, copied), (2, copied + " more"), (2, copied + " more"), (4, other), (4, "second text")]
+    docs = [
+        (3, copied),
+        (2, copied + " more"),
+        (2, copied + " more"),
+        (4, other),
+        (4, "second text"),
+    ]
     docs += [(None, copied), (None, copied), (5, None), (6, None)]
     schema = "kept string, doc_id bigint, text string, `row.id` int, row int"
     rows = small_frame(spark, [("own", *doc, 1, 2) for doc in docs], schema)

@@ -47,13 +47,15 @@ def test_ties_a_flood_and_unequal_norms_across_many_blocks(spark, monkeypatch):
 
 
 def test_unusable_repeated_and_too_few_vectors(spark):
-    usable = [(0, [1, 2]), (1, [-1, 0]), (2, [2, -1]), (20, [3e38, 3e38]), (40, [1, 2, 3]), (5, [1.0])]
+    usable = [(0, [1, 2]), (1, [-1, 0]), (2, [2, -1]), (20, [3e38, 3e38])]
+    usable += [(40, [1, 2, 3]), (5, [1.0])]
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [math.inf, 1]]
     rows = usable + [(60 + 20 * n, vector) for n, vector in enumerate(unusable)]
     rows += [(None, [1, 1]), (0, [1, 2]), (1, [5, 5])]
     table = small_frame(spark, [(*row, 0, 0) for row in rows], f"{VECTORS}, score int, block int")
 
-    assert sorted(queries.embedding_neighbours(spark, {"embeddings": table}).collect()) == list(plain_neighbours(usable))
+    found = queries.embedding_neighbours(spark, {"embeddings": table})
+    assert sorted(found.collect()) == list(plain_neighbours(usable))
     assert nearest_neighbours(table, table.limit(0)).collect() == []
     assert nearest_neighbours(table.limit(0), table).collect() == []
 
@@ -61,12 +63,15 @@ def test_unusable_repeated_and_too_few_vectors(spark):
 @pytest.mark.parametrize("width", [1, 64, 2000])
 def test_bounds_hold_and_are_tight(width):
     random = np.random.default_rng(width)
-    asking, offered = (random.normal(size=(n, width)) * random.lognormal(size=(n, 1)) for n in (30, 200))
+    asking, offered = (
+        random.normal(size=(n, width)) * random.lognormal(size=(n, 1)) for n in (30, 200)
+    )
     values, units, slack = estimate_products(Quantised.of(asking), Quantised.of(offered))
 
     assert Quantised.of(asking).codes.dtype == np.int8
     assert (np.abs(values * units[:, None] - asking @ offered.T).max(axis=1) <= slack).all()
-    assert (slack < 0.03 * np.linalg.norm(asking, axis=1) * np.linalg.norm(offered, axis=1).max()).all()
+    longest = np.linalg.norm(offered, axis=1).max()
+    assert (slack < 0.03 * np.linalg.norm(asking, axis=1) * longest).all()
 
 
 @pytest.mark.parametrize("tile_rows", [7, 64, 4096])

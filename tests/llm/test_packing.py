@@ -35,14 +35,18 @@ def assert_lossless(packs, docs, length, end=END):
     segments = Counter()
     for row, ids, positions in zip(packed.to_pylist(), *matrices, strict=True):
         bounds, padding = list(pairwise(row["cu_seqlens"])), length - row["n_tokens"]
-        assert positions == [n for start, stop in bounds for n in range(stop - start)] + [0] * padding
+        assert positions == [
+            n for start, stop in bounds for n in range(stop - start)
+        ] + [0] * padding
         assert ids[row["n_tokens"] :] == [end] * padding
         pieces = (tuple(ids[start:stop]) for start, stop in bounds)
         segments.update(zip(row["doc_ids"], row["doc_offsets"], pieces, strict=True))
 
     encoded = ((n, [*plainly.tokenizer().encode_ordinary(text or ""), end]) for n, text in docs)
     assert segments == Counter(
-        (n, at, tuple(ids[at : at + length])) for n, ids in encoded for at in range(0, len(ids), length)
+        (n, at, tuple(ids[at : at + length])) for n, ids in encoded for at in range(
+            0, len(ids), length
+        )
     )
     numbers = defaultdict(list)
     for row in packed.to_pylist():
@@ -63,7 +67,9 @@ def test_odd_rows_a_hot_key_and_many_shards(spark, end):
     texts = [None, "", "a " * 14 + "a", "a " * 15 + "a", " ".join(plainly.prose(0, 5000))]
     docs = [*enumerate(texts), (None, "no id"), *[(7, "a repeated row")] * 900]
     docs += [(n, " ".join(plainly.prose(n, n % 9))) for n in range(10, 200)]
-    rows = small_frame(spark, [(*doc, 0, 0) for doc in docs], "doc_id int, text string, shard int, id int")
+    rows = small_frame(
+        spark, [(*doc, 0, 0) for doc in docs], "doc_id int, text string, shard int, id int"
+    )
     packing = Packing(16, end, shard_bytes=2000)
     packs = pack_documents(rows, read_ranks(), packing)
     assert_lossless(packs, docs, 16, end)

@@ -18,20 +18,23 @@ from tests.llm import plainly
 
 PAGES = "page_id bigint, url string, html string"
 RECORD = (
-    b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:1>\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n"
-    b"Note: folded\r\n  line\r\nWARC-Block-Digest: md5:" + hashlib.md5(b"a\r\n\r\nb").hexdigest().encode()
-    + b"\r\nContent-Length: 6\r\n\r\na\r\n\r\nb\r\n\r\n"
-)
+    b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:1>\r\n"
+    b"WARC-Date: 2020-01-01T00:00:00Z\r\nNote: folded\r\n  line\r\nWARC-Block-Digest: md5:%b\r\n"
+    b"Content-Length: 6\r\n\r\na\r\n\r\nb\r\n\r\n"
+) % hashlib.md5(b"a\r\n\r\nb").hexdigest().encode()
 FRAME = zstandard.ZstdCompressor(write_checksum=True).compress(RECORD)
 
 
 def plain_listing(pages):
     for page_id, _, html in pages:
         payload = (html or "").encode()
-        alike = [n for n, _, other in pages if (other or "") == (html or "") and None not in (n, page_id)]
+        alike = [
+            n for n, _, other in pages if (other or "") == (html or "") and None not in (n, page_id)
+        ]
         first = min(alike, default=page_id)
         kind = ("response", None) if first == page_id else ("revisit", first)
-        yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        yield page_id, len(payload), digest, *kind
 
 
 def errors_of(archive: bytes) -> list:
@@ -42,7 +45,9 @@ def test_odd_pages_and_a_flood_of_copies(spark):
     pages = [(5, None, None), (-4, "", ""), (6, "a b\r\nWARC-Type: x", "é\r\n\r\nWARC/1.1\r\n\0")]
     pages += [(7, "u", "long " * 500_000), (7, "u", "long " * 500_000), (None, "u", "copy")]
     pages += [(2**40 - n, "u", "copy") for n in range(200)]
-    rows = small_frame(spark, [(*page, 0, 0) for page in pages], f"{PAGES}, digest int, original int")
+    rows = small_frame(
+        spark, [(*page, 0, 0) for page in pages], f"{PAGES}, digest int, original int"
+    )
     listed = queries.archive_round_trip(spark, {"pages": rows.repartition(3)})
 
     assert sorted(map(str, map(tuple, listed.collect()))) == sorted(map(str, plain_listing(pages)))
@@ -50,7 +55,9 @@ def test_odd_pages_and_a_flood_of_copies(spark):
 
 
 @pytest.mark.parametrize("loaded_bytes", [warc.MAX_LOADED_BYTES, 0], ids=["loaded", "streamed"])
-def test_given_pages_come_back_from_several_archives(spark, datasets, tmp_path, monkeypatch, loaded_bytes):
+def test_given_pages_come_back_from_several_archives(
+    spark, datasets, tmp_path, monkeypatch, loaded_bytes
+):
     monkeypatch.setattr(warc, "MAX_LOADED_BYTES", loaded_bytes)
     folder, pages = tmp_path / "my archives", read_table(spark, datasets["medium"], "pages")
     write_archives(pages, str(folder), Archiving(archive_bytes=100_000))
@@ -70,14 +77,20 @@ def test_given_pages_come_back_from_several_archives(spark, datasets, tmp_path,
 
 def test_small_payloads_need_not_be_revisits(spark, tmp_path):
     pages = [(n, "u", html) for n, html in enumerate(["ab", "ab", "éa", "éa"])]
-    write_archives(small_frame(spark, pages, PAGES), str(tmp_path / "a"), Archiving(min_revisit_bytes=3))
-    kinds = [row.headers["warc-type"] for row in read_archives(spark, str(tmp_path / "a")).collect()]
+    write_archives(
+        small_frame(spark, pages, PAGES), str(tmp_path / "a"), Archiving(min_revisit_bytes=3)
+    )
+    kinds = [
+        row.headers["warc-type"] for row in read_archives(spark, str(tmp_path / "a")).collect()
+    ]
     assert sorted(kinds) == ["response"] * 3 + ["revisit"]
 
 
 def test_a_plain_dictionary_extension_frames_and_unknown_sizes_are_read():
     dictionary = zstandard.ZstdCompressionDict(RECORD)
-    frame = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False).compress(RECORD)
+    frame = zstandard.ZstdCompressor(
+        dict_data=dictionary, write_content_size=False
+    ).compress(RECORD)
     extension = struct.pack("<II", 0x184D2A51, 3) + b"any"
     archive = struct.pack("<II", 0x184D2A5D, len(RECORD)) + RECORD + frame + extension + frame
     first, second = read_records(io.BytesIO(archive))
@@ -115,7 +128,9 @@ def test_damaged_frames():
 
 def test_damage_fails_the_job_unless_asked_otherwise(spark, tmp_path):
     (tmp_path / "cut.warc.zst").write_bytes(FRAME + FRAME[:20])
-    assert read_archives(spark, str(tmp_path), strict=False).select("offset", "error").collect() == [
+    assert read_archives(
+        spark, str(tmp_path), strict=False
+    ).select("offset", "error").collect() == [
         (0, None),
         (len(FRAME), "the archive ends within a frame"),
     ]
