@@ -65,7 +65,7 @@ class _Unpacked(NamedTuple):
 
 
 def pack(batches: Batches, reader: PointReader) -> Batches:
-    """Turn (group, vector, hash) rows into compressed blocks of distinct points with their counts."""
+    """Turn (group, vector, hash) rows into compressed blocks of distinct, counted points."""
     for part in (batch[rows] for batch in batches for rows in reader.portions(len(batch))):
         keys, vectors = part["group"].to_numpy(), reader.points(part["vector"])
         for key in np.unique(keys):

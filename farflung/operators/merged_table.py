@@ -39,7 +39,7 @@ class MergedTable:
     def create(
         self, history: DataFrame, feed: DataFrame, rows_per_range: int = ROWS_PER_RANGE
     ) -> None:
-        """Write ``history`` with ``feed`` applied, in ranges of about ``rows_per_range`` records."""
+        """Write ``history`` with ``feed`` applied, in ranges of about ``rows_per_range`` rows."""
         records = history.withColumn("revision", F.lit(None).cast("int"))
         spacing = F.try_divide(F.max(self.key).cast("double") - F.min(self.key), F.count("*"))
         width = F.least(F.greatest(spacing, F.lit(1.0)) * rows_per_range, F.lit(2.0**62))
@@ -48,13 +48,14 @@ class MergedTable:
         self._add_version(upsert(records, latest_revisions(feed, self.key), self.key))
 
     def merge(self, feed: DataFrame) -> None:
-        """Apply the revisions of ``feed`` that are higher than those stored; if none, write nothing.
+        """Apply the revisions that are higher than those stored; if there are none, write nothing.
 
         Feeds can thus be merged in any order and any number of times.
         """
         latest = materialize(latest_revisions(feed, self.key))
         stored = self.read(self._ranges_of(latest)).dropna(subset="revision")
-        known = latest.join(stored.select(self.key, stored.revision.alias("_stored")), self.key, "left")
+        stored = stored.select(self.key, F.col("revision").alias("_stored"))
+        known = latest.join(stored, self.key, "left")
         changes = materialize(known.where("_stored IS NULL OR revision > _stored"))
         if touched := self._ranges_of(changes):
             self._add_version(upsert(self.read(touched), changes, self.key))
@@ -75,7 +76,8 @@ class MergedTable:
         self._versions.put(name, records.withColumn(_RANGE, self._range), [_RANGE])
 
     def _ranges_of(self, records: DataFrame) -> set[int]:
-        return {number for (number,) in collect_bounded(records.select(self._range).distinct(), "ranges")}
+        numbers = records.select(self._range).distinct()
+        return {number for (number,) in collect_bounded(numbers, "ranges")}
 
     @cached_property
     def _range(self) -> Column:

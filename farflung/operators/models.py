@@ -126,7 +126,7 @@ class CentreSet(Saveable):
             "missing_features": F.filter(names, lambda _, at: F.col("_values")[at].isNull()),
             "centre_id": F.get(constant(self.ids, "array<bigint>"), cluster),
             "sq_dist": F.col("_match.sq_dist"),
-            "filled_features": F.zip_with("_values", F.get(matrix(self.centres), cluster), F.ifnull),
+            "filled_features": F.zip_with("_values", matrix(self.centres)[cluster], F.ifnull),
         }
         matched = rows.withColumns({"_values": values, "_match": match})
         return matched.withColumns(added).drop("_values", "_match")

@@ -114,7 +114,7 @@ class Points:
         quotas: Sequence[np.ndarray],
         seeds: Sequence[Sequence[int]],
     ) -> list[np.ndarray]:
-        """Per model, draw from each cluster up to its quota of points, by their squared distances."""
+        """Per model, draw from each cluster up to its quota of points, by squared distance."""
         kernel, drawn = partial(blocks.draw, quotas=quotas, seeds=seeds), []
         for wave, entries in self._passes(models, kernel, _DRAWN):
             if self._is_much(sum(quotas[number].sum() for number in wave)):

@@ -164,8 +164,8 @@ def line_restart_detector_job(
         best, best_threshold, best_ids = found[costs.index(min(costs))]
         detector = Detector(ClusterModel(space, fits[best].centres), rule, best_threshold)
         for (number, threshold, flagged), fit, cost in zip(found, fits, costs):
-            shared, centres = len({*flagged} & {*best_ids}), fit.centres.tolist()
-            described.append((number + 1, cost, number == best, threshold, flagged, shared, centres))
+            verdicts = threshold, flagged, len({*flagged} & {*best_ids})
+            described.append((number + 1, cost, number == best, *verdicts, fit.centres.tolist()))
     detector.save(spark, folder or new_folder(spark, "detector"))
     return small_frame(
         spark,

@@ -76,12 +76,13 @@ SHOP_WEEK_OUTLIER_SUMMARY = f"""
     FROM live, limits GROUP BY shop_cd, wk_id"""
 
 _PRESENT_SQ_DIST = each("coalesce((r.{0} - c.{0}) ** 2 / v.{0}, 0)", FACTS.features, " + ")
+_FINITE = each("if(isfinite({0}::DOUBLE), {0}::DOUBLE, NULL) AS {0}", FACTS.features)
 _MISSING = each("if({0} IS NULL, ['{0}'], [])", FACTS.features, " || ")
 
 FACT_INCOMPLETE_ROW_SCORES = f"""
     WITH {FACT_SCORES},
     gaps AS (
-        SELECT fact_id, {each("if(isfinite({0}::DOUBLE), {0}::DOUBLE, NULL) AS {0}", FACTS.features)}
+        SELECT fact_id, {_FINITE}
         FROM trans_facts ANTI JOIN fact_rows USING (fact_id)),
     matches AS (
         SELECT fact_id, centre_id, {_PRESENT_SQ_DIST} AS sq_dist,

@@ -199,7 +199,8 @@ def cluster_inspection_job(
         source, label = F.lit(name).alias("source_table"), F.col("label").cast("string")
         centre = F.get(matrix(fits[0].centres if fits else []), "cluster").alias("centre")
         sizes = sum_counts(counts, "cluster").withColumnRenamed("n_rows", "cluster_rows")
-        return [counts.select(source, "cluster", label, "n_rows"), sizes.select(source, "*", centre)]
+        labels = counts.select(source, "cluster", label, "n_rows")
+        return [labels, sizes.select(source, "*", centre)]
 
     folder = folder or new_folder(spark, "inspection")
     facts = inspect("fact_lines", parsed_facts(spark, tables), FACT_SCALED, fact_k)

@@ -208,8 +208,8 @@ def conn_daily_refit_backtest_job(
 
     with scratch_folder(spark, "backtest") as folder, ThreadPoolExecutor(_DAYS_AT_ONCE) as pool:
         filed = write_table(feed.distinct(), f"{folder}/feed", ["sent_day"])
-        days = sorted(day for (day,) in collect_bounded(filed.select("sent_day").distinct(), "days"))
-        replayed = list(filter(None, pool.map(replay, days)))
+        days = collect_bounded(filed.select("sent_day").distinct(), "days")
+        replayed = list(filter(None, pool.map(replay, sorted(day for (day,) in days))))
     return small_frame(
         spark,
         replayed,

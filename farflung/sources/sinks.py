@@ -102,6 +102,6 @@ class ResultFolder:
         return self.spark.read.schema(schema).parquet(*paths)
 
     def latest(self, name: str = "*") -> DataFrame | None:
-        """Return the result called ``name``, by default the last in order; None if there is none."""
+        """Return the result called ``name``, by default the last; None if there is none."""
         paths = list(self.finished(name).values())
         return self.spark.read.parquet(paths[-1]) if paths else None

@@ -36,4 +36,5 @@ class _Datasets(dict):
     """Looks for the given tables only when a test asks for them."""
 
     def __missing__(self, name: str) -> str:
-        return str(Path(os.environ["TEST_DATA_DIR"], {"small": "sf0.001", "medium": "sf0.01"}[name]))
+        scale = {"small": "sf0.001", "medium": "sf0.01"}[name]
+        return str(Path(os.environ["TEST_DATA_DIR"], scale))

@@ -30,7 +30,13 @@ def test_options_follow_the_signature_of_the_job():
     arguments = "fact_entropy_sweep_job --tables data --ks 2 4 --inspect-k 4".split()
     options = vars(build_parser().parse_args(arguments))
     assert options.pop("job").__name__ == "fact_entropy_sweep_job"
-    assert options == {"tables": "data", "output": None, "quiet": False, "ks": [2, 4], "inspect_k": 4}
+    assert options == {
+        "tables": "data",
+        "output": None,
+        "quiet": False,
+        "ks": [2, 4],
+        "inspect_k": 4,
+    }
 
 
 def test_every_job_is_listed_in_the_help_and_the_readme():
@@ -58,7 +64,9 @@ def test_any_layout_is_loaded_searched_and_printed_whole(spark, tmp_path, capsys
     (tmp_path / "any.txt").write_text("\n".join(lines))
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     layout = ["--names", "n", "a.note", "kind", "size", "--separator", "|", "--categorical", "kind"]
-    cli.main(["inferred_outlier_job", "--lines", str(tmp_path), *layout, "--k", "2", "--top-n", "300"])
+    cli.main(
+        ["inferred_outlier_job", "--lines", str(tmp_path), *layout, "--k", "2", "--top-n", "300"]
+    )
 
     header, *rows = capsys.readouterr().out.splitlines()
     assert header.split()[:5] == ["n", "a.note", "kind", "size", "cluster"]

@@ -119,7 +119,12 @@ def test_exploration(spark, datasets, dataset, job, source, numbers, caplog):
     assert {(r["cluster"], r["label"]): r["n_rows"] for r in results} == pairs
     assert {r["label"]: r["label_rows"] for r in results} == Counter(labels)
     reports = reports_in(caplog)
-    assert list(map(len, reports.values())) == [len({*labels}), len(centres), min(25, len(rows)), len(pairs)]
+    assert list(map(len, reports.values())) == [
+        len({*labels}),
+        len(centres),
+        min(25, len(rows)),
+        len(pairs),
+    ]
     by_label = [n for _, n in Counter(labels).most_common()]
     by_cluster = [n for _, n in sorted(pairs.most_common(), key=lambda pair: pair[0][0])]
     assert [int(row[-1]) for row in reports["Rows per label"]] == by_label

@@ -78,13 +78,17 @@ def test_the_best_of_ten_complete_fits_becomes_the_detector(spark, datasets, dat
     results = detection.line_restart_detector_job(spark, datasets[dataset], folder=folder).collect()
     best = min(results, key=lambda result: result.cost)
 
-    assert [(r.start_no, r.is_best) for r in results] == [(n, n == best.start_no) for n in range(1, 11)]
+    assert [(r.start_no, r.is_best) for r in results] == [
+        (n, n == best.start_no) for n in range(1, 11)
+    ]
     assert len({result.cost for result in results}) == (10 if len(rows) > 1 else 1)
     for result in results:
         dists = np.sqrt(bf.assign(points, result.centres)[1])
         surely, possibly = ({*ids[dists > result.threshold + slack]} for slack in (1e-6, -1e-6))
         bf.assert_good_fit(points, result.centres, 150)
-        assert (result.cost, result.threshold) == bf.close((np.mean(dists**2), bf.threshold_of(dists)))
+        assert (result.cost, result.threshold) == bf.close(
+            (np.mean(dists**2), bf.threshold_of(dists))
+        )
         assert surely <= {*result.flagged_ids} <= possibly and len(result.flagged_ids) < 100
         assert result.flagged_ids == sorted(result.flagged_ids)
         assert result.n_shared == len({*result.flagged_ids} & {*best.flagged_ids})

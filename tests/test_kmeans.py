@@ -81,7 +81,9 @@ def test_more_starts_give_cheaper_fits(points):
 def test_floods_that_lie_close_together_get_their_own_centres(spark):
     floods = np.array([[x, 0.0] for x in range(10)]).repeat(3000, axis=0)
     crowded = np.vstack([floods, NOISE[:300] * 20])
-    with packed_points(spark.createDataFrame(pa.table({"point": crowded.tolist()})), vectors()) as held:
+    with packed_points(
+        spark.createDataFrame(pa.table({"point": crowded.tolist()})), vectors()
+    ) as held:
         (fit,) = fit_all(held, [KMeans(30)])
     assert bf.assign(floods, fit.centres)[1].max() < 0.01
 
@@ -121,7 +123,9 @@ def test_totals_are_the_same_when_a_shuffle_adds_them_up(points, monkeypatch):
         assert reduced.means == bf.close(direct.means)
 
 
-@pytest.mark.parametrize("limit", [(points_module, "MAX_UNREDUCED_VALUES"), (nearest, "MAX_COORDINATES")])
+@pytest.mark.parametrize(
+    "limit", [(points_module, "MAX_UNREDUCED_VALUES"), (nearest, "MAX_COORDINATES")]
+)
 def test_fits_are_the_same_with_shuffled_totals_and_with_sliced_centres(points, monkeypatch, limit):
     (expected,) = fit_all(points, [KMeans(25, max_iterations=2)])
     monkeypatch.setattr(*limit, 40)

@@ -19,7 +19,9 @@ LAYOUTS = [(1, True), (4, False), (13, False), (13, True)]
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_partitioning_changes_nothing_but_rounding(spark, datasets, monkeypatch, job, table, dataset):
+def test_partitioning_changes_nothing_but_rounding(
+    spark, datasets, monkeypatch, job, table, dataset
+):
     def clearly_flagged(n_partitions: int, is_balanced: bool) -> tuple[list[str], float]:
         monkeypatch.setattr(points, "_MAX_ROWS_TO_BALANCE", 10**6 if is_balanced else 0)
         rows = read_table(spark, datasets[dataset], table).repartition(n_partitions)

@@ -45,7 +45,9 @@ def test_connection_jobs_show_lines_and_sample_sizes(spark, caplog):
     detection.line_outlier_job(spark, tables, k=1)
     exploration.conn_projection_job(spark, tables, k=60, probability=1)
     reports = reports_in(caplog)
-    assert reports["Ten farthest lines"] == [[made_up.as_line(r, CONNECTIONS)] for r in rows[:49:-1]]
+    assert reports["Ten farthest lines"] == [
+        [made_up.as_line(r, CONNECTIONS)] for r in rows[:49:-1]
+    ]
     assert reports["Sampled rows per cluster"] == [[str(n), "1"] for n in range(60)]
 
 

@@ -89,7 +89,8 @@ def test_failed_batch_is_neither_lost_nor_counted_twice(
 def test_a_file_that_lands_in_mid_run_is_audited_whole_or_not_at_all(
     spark, datasets, tmp_path, monkeypatch
 ):
-    landing, job = Landing(datasets["awkward"], tmp_path, "fact_lines"), ingest.stream_fact_line_ingest
+    landing = Landing(datasets["awkward"], tmp_path, "fact_lines")
+    job = ingest.stream_fact_line_ingest
     wait, names = StreamingQuery.awaitTermination, (f"{n}.csv" for n in count())
 
     def land_another_file():

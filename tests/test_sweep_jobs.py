@@ -104,9 +104,13 @@ def test_each_day_is_judged_by_a_fit_to_what_came_before(spark, datasets, datase
     history, feed = bf.load(datasets[dataset], "connections"), bf.load(datasets[dataset], "feed")
     results = tuning.conn_daily_refit_backtest_job(spark, datasets[dataset]).collect()
 
-    assert [result.sent_day for result in results] == sorted({row["sent_at"].date() for row in feed})
+    assert [result.sent_day for result in results] == sorted(
+        {row["sent_at"].date() for row in feed}
+    )
     for result in results:
-        earlier = bf.conn_numbers(history + [r for r in feed if r["sent_at"].date() < result.sent_day])
+        earlier = bf.conn_numbers(
+            history + [r for r in feed if r["sent_at"].date() < result.sent_day]
+        )
         own = [row for row in feed if row["sent_at"].date() == result.sent_day]
         threshold = bf.threshold_of(bf.assign(bf.zscores(earlier), result.centres)[1]) ** 0.5
         dists = bf.assign(bf.zscores(bf.conn_numbers(own), earlier), result.centres)[1] ** 0.5
@@ -160,7 +164,9 @@ def test_sample_fit_is_scored_on_all_rows(spark, datasets, dataset):
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
-def test_chosen_k_curves_and_flagged_rows_follow_from_the_fits(spark, datasets, dataset, monkeypatch):
+def test_chosen_k_curves_and_flagged_rows_follow_from_the_fits(
+    spark, datasets, dataset, monkeypatch
+):
     rows, ks = bf.load(datasets[dataset], "facts"), [2, 10, 30, 100, 300]
     points, wrong = _SPACES["scaled facts"](rows), np.array([row["label"] == 0 for row in rows])
     fits, cost_sweep = [], tuning.cost_sweep
@@ -171,7 +177,9 @@ def test_chosen_k_curves_and_flagged_rows_follow_from_the_fits(spark, datasets,
     for k, (fit, _), point in zip(ks, fits, curves, strict=True):
         scores, sq_dists = scores_of(points, rows, fit.centres), bf.assign(points, fit.centres)[1]
         surely, possibly = (sq_dists >= scores["threshold"] + slack for slack in (1e-7, -1e-7))
-        beyond.append([{row["fact_id"] for row in np.array(rows)[far]} for far in (surely, possibly)])
+        beyond.append(
+            [{row["fact_id"] for row in np.array(rows)[far]} for far in (surely, possibly)]
+        )
         assert list(point.values())[:3] == bf.close([k, scores["cost"], scores["entropy"]])
         assert (surely & wrong).sum() <= point["n_hits"] <= (possibly & wrong).sum()
 
