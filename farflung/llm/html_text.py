@@ -7,51 +7,30 @@ best container is kept, along with those of its siblings that read like more of
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from farflung.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Block, Element, parse_page
-from farflung.llm.texts import Arrays, map_texts, or_empty
-
-# Elements that show no running text, and tags and ARIA roles of a page's furniture.
-_NOT_TEXT = frozenset(
-    "head title script style noscript template iframe object svg canvas video audio "
-    "button select textarea label datalist".split()
-)
-_FURNITURE_TAGS = frozenset("nav aside header footer menu form dialog".split())
-_FURNITURE_ROLES = frozenset(
-    "navigation banner contentinfo complementary search menu menubar "
-    "dialog alert alertdialog".split()
-)
-
-# Words in class names and ids: of other people's articles, of furniture, and of the main text.
-_FOREIGN_WORDS = frozenset(
-    "comment comments commentlist replies reply discussion disqus related recommended "
-    "recommendations trending popular teaser teasers sponsored".split()
-)
-_FURNITURE_WORDS = _FOREIGN_WORDS | set(
-    "ad ads adsbygoogle advert adverts advertisement advertising sponsor promo banner cookie "
-    "cookies consent gdpr notice popup modal newsletter subscribe signup login share sharing "
-    "social nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar sidebar "
-    "widget header masthead footer copyright".split()
+from farflung.llm.html_furniture import is_content, without_furniture
+from farflung.llm.html_tree import (
+    CONTAINERS,
+    HEADINGS,
+    PARAGRAPHS,
+    Block,
+    Element,
+    add_up,
+    parse_page,
+    with_descendants,
 )
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-
-# Class names such as has-sidebar or tag-cookies say nothing about the element itself.
-_MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+from farflung.llm.texts import Arrays, map_texts, or_empty
 
 # Elements that may outscore the article that they are part of.
 _PARTS = PARAGRAPHS | {"ul", "ol", "dl", "blockquote", "figure", "header", "hgroup"}
 
 _COMMAS = ",،、，"
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_CONTENT_BONUS = 3
 _SIBLING_SHARE, _LEAST_SIBLING_POINTS = 0.2, 4
 _SHORT_CHARS, _PROSE_CHARS = 25, 80
 _FEW_LINKS, _MOSTLY_LINKS = 0.25, 0.5
@@ -95,15 +74,13 @@ class _Page:
     """The paragraphs that are not furniture, and what they make of each element."""
 
     def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
-        self.elements = _without_furniture(elements)
+        self.elements = without_furniture(elements, blocks)
         self.paragraphs = _paragraphs(self.elements, blocks)
-        self._n_chars, self._n_linked = Counter(), Counter()
-        for owner, text, n_linked in self.paragraphs:
-            self._n_chars[owner] += len(text)
-            self._n_linked[owner] += n_linked
-        for element in reversed(self.elements):
-            self._n_chars[element.parent] += self._n_chars[element]
-            self._n_linked[element.parent] += self._n_linked[element]
+        n_chars, n_linked = Counter(), Counter()
+        for paragraph in self.paragraphs:
+            n_chars[paragraph.owner] += len(paragraph.text)
+            n_linked[paragraph.owner] += paragraph.n_linked
+        self._n_chars, self._n_linked = add_up(elements, n_chars), add_up(elements, n_linked)
         self._scores, self._own_points = self._score_containers()
 
     def article_parts(self) -> set[Element]:
@@ -111,6 +88,8 @@ class _Page:
         if not self._scores:
             return set()
         top = max(self._scores, key=lambda element: (self._scores[element], -element.number))
+        for element in self.elements:
+            top = element if element.parent is top and self._fills_parent(element) else top
         outwards = [element for element in reversed(self.elements) if element.holds(top)]
         best = next((element for element in outwards if element.tag == "article"), top)
         while best.parent and (best.tag in _PARTS or self._fills_parent(best)):
@@ -120,7 +99,7 @@ class _Page:
         # Where the markup says what the article is, text beside it must be marked as well.
         is_marked_up = any(element.tag in ("article", "main") for element in parts)
         prose = {paragraph.owner for paragraph in filter(_is_prose, self.paragraphs)}
-        enough = _SIBLING_SHARE * self._own_points[top]
+        enough = _SIBLING_SHARE * max(self._own_points[element] for element in parts)
 
         def continues(sibling: Element) -> bool:
             if sibling.tag in HEADINGS:
@@ -144,7 +123,7 @@ class _Page:
         for element in self.elements:
             own = (element,) if element.tag in CONTAINERS else ()
             containers[element] = (own + containers[element.parent])[: len(_SHARES_BY_LEVEL)]
-        points, own_points, titled = Counter(), Counter(), set()
+        points, own_points, marked = Counter(), Counter(), set(filter(is_content, self.elements))
         for owner, text, _ in self.paragraphs:
             earned = min(len(text) / _SHORT_CHARS, 1) + min(len(text) // 100, 3)
             earned += sum(map(text.count, _COMMAS))
@@ -152,13 +131,17 @@ class _Page:
             for container, share in zip(containers[owner], _SHARES_BY_LEVEL):
                 points[container] += share * earned
             if owner.tag == "h1":
-                titled.add(containers[owner][0])
+                marked.add(containers[owner][0])
         for element in filter(self._fills_parent, reversed(self.elements)):
             own_points[element.parent] += own_points[element]
+        # Paragraphs beside the title, or in or near marked content, count several times.
+        for element in points:
+            bonus = 2 * (element in marked) + (element.parent in marked)
+            points[element] += bonus * own_points[element]
         scores = {
-            e: earned * (1 - density) * (_CONTENT_BONUS if e in titled or _is_content(e) else 1)
-            for e, earned in points.items()
-            if (density := self._link_density(e)) < 1
+            element: earned * (1 - density)
+            for element, earned in points.items()
+            if (density := self._link_density(element)) < 1
         }
         return scores, own_points
 
@@ -169,28 +152,9 @@ class _Page:
         return self._n_chars[element] == self._n_chars[element.parent]
 
 
-def _without_furniture(elements: list[Element]) -> list[Element]:
-    """Drop furniture with all that it holds, but spare a mere wrapper around the article."""
-    foreign = _with_descendants(elements, {e for e in elements if _is_foreign(e)})
-    wrappers = {e for e in elements if e.tag in ("article", "main") and e not in foreign}
-    for element in reversed(elements):
-        if element in wrappers:
-            wrappers.add(element.parent)
-    marked = {e for e in elements if e not in wrappers and _is_furniture(e)}
-    dropped = foreign | _with_descendants(elements, marked)
-    return [element for element in elements if element not in dropped]
-
-
-def _with_descendants(elements: list[Element], marked: set[Element]) -> set[Element]:
-    for element in elements:
-        if element.parent in marked:
-            marked.add(element)
-    return marked
-
-
 def _paragraphs(elements: list[Element], blocks: list[Block]) -> list[_Paragraph]:
     shown = set(elements)
-    links = _with_descendants(elements, {e for e in elements if "href" in e.attributes})
+    links = with_descendants(elements, (e for e in elements if "href" in e.attributes))
     paragraphs = []
     for block in blocks:
         if text := " ".join("".join(piece for e, piece in block.pieces if e in shown).split()):
@@ -199,33 +163,6 @@ def _paragraphs(elements: list[Element], blocks: list[Block]) -> list[_Paragraph
     return paragraphs
 
 
-def _is_foreign(element: Element) -> bool:
-    """Tell whether nothing within the element can be the page's own article."""
-    attributes = element.attributes
-    return (
-        element.tag in _NOT_TEXT
-        or element.tag in ("aside", "footer")
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or bool(_INVISIBLE.search(attributes.get("style") or ""))
-        or not _FOREIGN_WORDS.isdisjoint(_words(element))
-    )
-
-
-def _is_furniture(element: Element) -> bool:
-    words = _words(element)
-    marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
-    if words & _CONTENT_WORDS - {"main"} or (element.parent and element.parent.tag == "article"):
-        # The article's own header holds its title.
-        marks -= {"header"}
-    return bool(marks) or element.attributes.get("role") in _FURNITURE_ROLES
-
-
-def _is_content(element: Element) -> bool:
-    marks = {element.tag, element.attributes.get("role")} & {"article", "main"}
-    return bool(marks) or not _CONTENT_WORDS.isdisjoint(_words(element))
-
-
 def _is_prose(paragraph: _Paragraph) -> bool:
     is_sentence = paragraph.text.endswith(".") and not paragraph.n_linked
     return paragraph.owner.tag == "p" and (len(paragraph.text) >= _PROSE_CHARS or is_sentence)
@@ -234,14 +171,5 @@ def _is_prose(paragraph: _Paragraph) -> bool:
 def _are_alike(first: Element, second: Element) -> bool:
     """Tell whether two elements are marked up as parts of one text."""
     kind, other = ((element.tag, element.attributes.get("class")) for element in (first, second))
-    is_part = first.tag == "section" or (first.tag != "article" and _is_content(first))
+    is_part = first.tag == "section" or (first.tag != "article" and is_content(first))
     return kind == other and is_part
-
-
-def _words(element: Element) -> set[str]:
-    """Return the words of an element's classes and id. A heading's id just repeats its text."""
-    if not element.attributes or element.tag in ("html", "body"):
-        return set()
-    named_by = ("class",) if element.tag in HEADINGS else ("class", "id")
-    names = " ".join(element.attributes.get(name) or "" for name in named_by)
-    return {word.lower() for word in _WORD.findall(_MODIFIER.sub("", names))}

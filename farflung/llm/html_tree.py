@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -63,6 +64,24 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     return builder.elements, builder.blocks
 
 
+def with_descendants(elements: list[Element], marked: Iterable[Element]) -> set[Element]:
+    """Return ``marked`` and all of ``elements``, which are in page order, that lie within them."""
+    found = set(marked)
+    for element in elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def add_up(elements: list[Element], own: Counter) -> Counter:
+    """Total the ``own`` counts over each element's subtree; the key None has the whole page's."""
+    totals = own.copy()
+    for element in reversed(elements):
+        if element in totals:
+            totals[element.parent] += totals[element]
+    return totals
+
+
 class _TreeBuilder(HTMLParser):
     """Closes elements as browsers do in the common cases, in constant time per tag."""
 

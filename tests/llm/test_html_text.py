@@ -61,6 +61,20 @@ def test_blocks_references_and_white_space():
     assert main_text(page).split("\n\n") == blocks.split("|")
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div id="content-sidebar-wrap"><div>{}</div><div id="sidebar">{}</div></div>',
+        '<div class="post comments-open">{}</div><div class="comments">{}</div>',
+        "<form><div>{}</div><div class=widget>{}</div></form>",
+        "<main><div>{0}</div><div><h3>Replies</h3><div>{1}</div><div>{1}</div></div></main>",
+        "<header><h1>Site</h1></header><div><article>{}</article></div><div>{}</div>",
+    ],
+)
+def test_the_title_marks_the_story_among_misleading_names(layout):
+    assert main_text(layout.format(f"<h1>T</h1>{STORY}", NOISE)) == f"T\n\n{A}\n\n{B}\n\n{C}"
+
+
 def test_of_equal_articles_the_first_wins():
     page = "".join(f"<div><article><p>{text}</p></article></div>" for text in (A, B))
     assert main_text(page) == A
