@@ -50,7 +50,7 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
-    """Return, by name, the public functions of ``modules`` that take (spark, tables)."""
+    """Return, by name, the public functions of ``modules`` from (spark, tables) to a table."""
     return {
         name: function
         for module in modules
@@ -59,6 +59,7 @@ def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Job]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "tables"]
+        and typing.get_type_hints(function).get("return") is DataFrame
     }
 
 

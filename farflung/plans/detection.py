@@ -90,6 +90,10 @@ def inferred_outlier_job(
     loaded, layout = load_inferred(spark, tables, names, separator, folder)
     loaded = loaded.withColumns({name: F.col(quoted(name)).cast("string") for name in categorical})
     features = tuple(dict.fromkeys([*layout.numeric, *categorical]))
+    if not features:
+        if not loaded.isEmpty():
+            raise ValueError("No column is numeric throughout. Do the files have header lines?")
+        features = layout.features
     spec = FeatureSpec(features, Scaling.UNIT_DEVIATION, tuple(categorical), Encoding.DROP_LAST)
     columns = ((name, sql_type, name in features) for name, sql_type in layout.types.items())
     report("Columns", small_frame(spark, columns, "name string, type string, is_feature boolean"))
