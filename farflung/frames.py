@@ -15,6 +15,8 @@ MAX_MODEL_ROWS = 1_000_000
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_FAN_IN = 20_000
 
+_FEWEST_TASKS, _ROWS_PER_TASK = 8, 1_000_000
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -35,6 +37,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * partition_count(rows) <= cores else rows
 
 
+def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
+    """Partition and order rows by their number and unique ``key`` alone, at the price of a shuffle.
+
+    What draws random numbers by position, as Spark ML does, then draws alike on any cluster.
+    """
+    n_tasks = max(_FEWEST_TASKS, rows.count() // _ROWS_PER_TASK)
+    return rows.repartition(n_tasks, key).sortWithinPartitions(key)
+
+
 def with_bounded_fan_in(rows: DataFrame) -> DataFrame:
     """Let each task of a huge table read several splits. All rows stay, and none is shuffled.
 

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farflung.frames import small_frame, spread
+from farflung.frames import cached, in_fixed_layout, small_frame, spread
 from farflung.functions.columns import constant
 from farflung.operators import spark_ml
 from farflung.operators.kmeans import DEFAULT_SEED, cost_curve, measure, refine, trimmed_centres
@@ -60,14 +60,15 @@ def conn_ml_model_fit_and_save(
     copy like that of ``fact_model_fit_and_save``.
     """
     folder = folder or new_folder(spark, "conn-ml-model")
-    rows = spark_ml.prepare(spread(read_table(spark, tables, "net_connections")), CONN_ENCODED)
+    rows = spark_ml.prepare(read_table(spark, tables, "net_connections"), CONN_ENCODED)
     if rows.isEmpty():
         return _describe_clusters(small_frame(spark, [], "cluster int, sq_dist double"), [], [])
-    spark_ml.fit_pipeline(rows, CONN_ENCODED, LONG_FIT.with_k(k, seed)).save(folder)
+    with cached(in_fixed_layout(rows, "conn_id")) as held:
+        spark_ml.fit_pipeline(held, CONN_ENCODED, LONG_FIT.with_k(k, seed)).save(folder)
 
     model = PipelineModel.load(folder)
-    deviations = model.stages[-2].std.toArray()
-    return _describe_clusters(spark_ml.assign(model, rows), spark_ml.centres(model), deviations)
+    assigned, deviations = spark_ml.assign(model, spread(rows)), model.stages[-2].std.toArray()
+    return _describe_clusters(assigned, spark_ml.centres(model), deviations)
 
 
 def _describe_clusters(

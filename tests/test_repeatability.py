@@ -3,8 +3,8 @@
 import pytest
 
 from farflung.operators import points
-from farflung.plans import detection
-from farflung.sources.tables import read_table
+from farflung.plans import clustering, detection, exploration
+from farflung.sources.tables import TextFiles, read_table
 
 LAYOUTS = [(1, True), (4, False), (13, False), (13, True)]
 
@@ -32,3 +32,25 @@ def test_partitioning_changes_nothing_but_rounding(
     (expected, threshold), *others = (clearly_flagged(*layout) for layout in LAYOUTS)
     assert len(expected) > 90
     assert others == [(expected, pytest.approx(threshold, rel=1e-7))] * len(others)
+
+
+def test_the_spark_ml_model_does_not_depend_on_partitioning(spark, datasets):
+    def sizes(n_partitions: int) -> list:
+        rows = read_table(spark, datasets["small"], "net_connections").repartition(n_partitions)
+        model = clustering.conn_ml_model_fit_and_save(spark, {"net_connections": rows}, k=30)
+        return sorted(model.select("cluster", "n_rows").collect())
+
+    assert sizes(1) == sizes(13)
+
+
+def test_a_sample_of_text_files_does_not_depend_on_the_split_size(spark, datasets, tmp_path):
+    lines = read_table(spark, datasets["small"], "conn_lines").select("line")
+    lines.write.text(path := str(tmp_path / "lines"))
+
+    def sample(split_bytes: str) -> list:
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        export = exploration.line_sample_export_job(session, TextFiles(path), k=5)
+        return sorted(export.select("export_line").collect())
+
+    assert sample("9000") == sample("128m") != []
