@@ -85,6 +85,8 @@ def add_up(elements: list[Element], own: Counter) -> Counter:
 class _TreeBuilder(HTMLParser):
     """Closes elements as browsers do in the common cases, in constant time per tag."""
 
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea", "noscript", "iframe")
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         root = Element("body", {}, None, 0)
@@ -123,7 +125,9 @@ class _TreeBuilder(HTMLParser):
         self._after_break = self._after_break and data.isspace()
 
     def close(self) -> None:
-        super().close()
+        # A page may be cut off within a tag or comment, which the parser would turn into text.
+        if not re.match(r"<[a-zA-Z/!?]", self.rawdata):
+            super().close()
         self._close_to(1)
         self._end_block()
         self.elements[0].end = len(self.elements)

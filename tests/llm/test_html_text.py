@@ -43,6 +43,9 @@ PAGES = {
     "form around all": f"<form><div><ul>{LINKS}</ul></div><main>{STORY}</main></form>",
     "hidden": f"""<div>{STORY}<p hidden>x<p style="display: none">y</p><!-- z -->
         <button>b</button></div>""",
+    "cut off in a tag": STORY + '<a href="x' + "<a " * 50_000,
+    "cut off in a comment": STORY + "<!-- x" * 50_000,
+    "markup as raw text": f"<title>a<b</title><p>{A}<noscript><p>No</p></noscript><p>{B}<p>{C}",
     "unclosed head": f"<html><head><title>T</title><body>{STORY}",
 }
 
