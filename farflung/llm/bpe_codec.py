@@ -16,12 +16,12 @@ import regex
 from farflung.llm.texts import cut_bytes, joined_bytes, runs
 from farflung.llm.vocabulary import SPLIT_PATTERN
 
-PORTION_BYTES = 5 << 20
+PORTION_BYTES = 4 << 20
 
 # The query rewrites all rows of a word for each merge, so its work grows with the squared length.
 MAX_QUERY_WORD_BYTES = 512
 
-_ROWS_PER_QUERY = 250_000
+_ROWS_PER_QUERY = 150_000
 _MAX_REMEMBERED_BYTES = 32 << 20
 
 # Kinds of byte. Nothing is assumed of control characters and of those outside ASCII.

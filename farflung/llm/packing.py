@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from farflung.llm.best_fit import best_fit_decreasing
 from farflung.llm.bpe import codec_opener, encodable
 from farflung.llm.bpe_codec import PORTION_BYTES
-from farflung.llm.texts import cut_bytes, offsets_of, portions, ranges
+from farflung.llm.texts import cut_bytes, limit_batches, offsets_of, portions, ranges
 from farflung.llm.vocabulary import Ranks
 
 _SHARDS_PER_TASK = 8
@@ -86,6 +86,7 @@ def pack_documents(
                         yield pa.record_batch(names | columns)
                         n_packs += len(numbers)
 
+    limit_batches(spark)
     dealt = texts.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)))
     dealt = dealt.repartitionById(n_tasks, F.col("shard").cast("int"))
     return dealt.sortWithinPartitions("shard", "id", "text").mapInArrow(
