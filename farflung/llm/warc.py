@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from farflung.frames import broadcast_if_small
 from farflung.llm import warc_records
 from farflung.llm.joins import MAX_BROADCAST_KEYS, join_summary
-from farflung.llm.texts import or_empty, text_digest
+from farflung.llm.texts import limit_batches, or_empty, text_digest
 from farflung.llm.warc_records import DamagedArchive, base32_digest, format_record, read_records
 from farflung.workspace import locate, materialize
 
@@ -98,6 +98,7 @@ def write_archives(pages: DataFrame, path: str, archiving: Archiving = Archiving
         for archive in _archives(records, dictionary, archiving):
             yield pa.record_batch({"archive": [archive]})
 
+    limit_batches(pages.sparkSession)
     rows = _with_originals(pages, archiving).withColumn("html", F.col("html").cast("binary"))
     archives = rows.mapInArrow(compress, "archive binary").select(F.col("archive").cast("string"))
     # The text writer copies bytes as they are and commits each task once, on any file system. It
