@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding as map steps, with the ids that tiktoken would give.
 
 All functions keep every row, repeated ones too, and replace columns that have the names of their
-results. There are no special tokens: their spellings are ordinary text.
+results. Texts of any length are encoded whole, and an empty table stays empty. There are no special
+tokens: their spellings are ordinary text.
 """
 
 from __future__ import annotations

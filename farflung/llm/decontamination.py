@@ -44,7 +44,8 @@ def find_contamination(docs: DataFrame, benchmark: Benchmark, text: str = "text"
 
     ``spans`` are the maximal runs of hit words, as half-open ranges of words and of UTF-8 bytes.
     ``item_ids`` are sorted strings. A null text has no words. Each row is judged on its own, so
-    keys may be null or repeated. Columns that have the names of results are replaced.
+    keys may be null or repeated. Columns that have the names of results are replaced. An empty
+    table stays empty, and an empty benchmark hits nothing.
     """
     scanned = _scan(docs, benchmark, text)
     added = ["n_words", "n_hit", "spans", "item_ids", "contaminated"]

@@ -39,7 +39,8 @@ _FEW_LINKS, _MOSTLY_LINKS = 0.25, 0.5
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add or replace the column ``text`` with the ``main_text`` of each whole page.
 
-    A null page has the empty text. All rows stay, repeated ones too, and nothing is shuffled.
+    A null page has the empty text. All rows stay, repeated ones too, so an empty table stays empty.
+    Pages may be of any length and depth, and nothing is shuffled.
     """
 
     def extract(portions: Arrays) -> Arrays:

@@ -42,7 +42,8 @@ def scan_licences(
     on licensing that matches no pattern or denies a licence. ``licences`` are sorted, and the
     category is the strictest of theirs. Without any it is ``unknown`` if there are legal sentences,
     which someone should read, and otherwise ``none``, as for a null or empty text. Each row is
-    judged on its own, so rows may repeat. Columns that have the names of results are replaced.
+    judged on its own, so rows may repeat. Columns that have the names of results are replaced, and
+    an empty table stays empty.
     """
     lowered = docs.select(F.struct("*").alias("row"), F.lower(or_empty(text)).alias("text"))
     legal = F.when(_is_legal(F.col("text")), F.filter(F.split("text", _SENTENCE_END), _is_legal))

@@ -1,8 +1,8 @@
 """Packing documents into token sequences of one length, with little padding and no lost token.
 
-Documents are dealt into shards by a hash of their key, which mixes the sources and makes the result
-independent of the input's partitioning. Text is shuffled once, being smaller than its ids, and each
-shard is encoded and packed by best fit on its own.
+Documents are dealt into shards by a hash of key and text, which mixes the sources and makes the
+result independent of the input's partitioning. Text is shuffled once, being smaller than its ids,
+and each shard is encoded and packed by best fit on its own.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ def pack_documents(
                         n_packs += len(numbers)
 
     limit_batches(spark)
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)))
+    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(n_shards)))
     dealt = dealt.repartitionById(n_tasks, F.col("shard").cast("int"))
     return dealt.sortWithinPartitions("shard", "id", "text").mapInArrow(
         pack,
@@ -121,7 +121,7 @@ def _by_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Recor
 
 
 def _gathered(parts: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
-    """Gather a shard's rows; one that a much-repeated key has swollen comes in several tables."""
+    """Gather a shard's rows; one that a much-repeated row has swollen comes in several tables."""
 
     def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
         seen = 0

@@ -100,7 +100,10 @@ class QualityModel(Saveable):
         return _map_features(text, score, "double")
 
     def classify(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """Add or replace ``score``, and ``predicted``: 1 from 0.5 on, else 0. All rows stay."""
+        """Add or replace ``score``, and ``predicted``: 1 from 0.5 on, else 0.
+
+        All rows stay, so an empty table stays empty, and equal texts get equal scores.
+        """
         score = self.score(text)
         return docs.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
