@@ -1,7 +1,10 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate and encode.
 
 Each stage takes the documents that the one before it kept, and the folder of tables that holds its
-other inputs. All stages but the last return the columns of ``documents`` unchanged.
+other inputs. All stages but the last return the columns of ``documents`` unchanged, with any
+further ones whatever their names. Texts of any length are taken whole, nulls outside ``doc_id`` and
+``text`` do not matter, and no documents give no result. Only deduplication looks at repeated rows;
+the other stages treat each row on its own.
 """
 
 from __future__ import annotations
