@@ -212,15 +212,13 @@ def _assign(
 
 def _with_match(rows: DataFrame, vectors: Vectors, centres: np.ndarray) -> DataFrame:
     """Add ``_match``. A model that is too large to send out at once takes a pass per slice."""
-    match = F.lit(None).cast(MATCH_TYPE)
-    for first, part in sliced(centres).items():
-        if first:
-            rows = rows.withColumn("_match", match)
-            rows = rows if rows.isStreaming else materialize(rows.drop("_rival"))
-            rows, rival = rows.withColumn("_rival", vectors.nearest(part)), F.col("_rival")
-            renumbered = rival.withField("cluster", rival.cluster + first)
-            is_nearer = rival.sq_dist < F.col("_match.sq_dist")
-            match = F.when(is_nearer, renumbered).otherwise(F.col("_match"))
-        else:
-            match = vectors.nearest(part)
-    return rows.withColumn("_match", match).drop("_rival")
+    parts = sliced(centres)
+    match = vectors.nearest(parts.pop(0)) if parts else F.lit(None).cast(MATCH_TYPE)
+    rows, best, rival = rows.withColumn("_match", match), F.col("_match"), F.col("_rival")
+    for first, part in parts.items():
+        rows = rows if rows.isStreaming else materialize(rows)
+        renumbered = rival.withField("cluster", rival.cluster + first)
+        nearer = F.when(rival.sq_dist < best.sq_dist, renumbered).otherwise(best)
+        rows = rows.withColumn("_rival", vectors.nearest(part))
+        rows = rows.withColumn("_match", nearer).drop("_rival")
+    return rows

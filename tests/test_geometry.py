@@ -48,3 +48,10 @@ def test_a_point_scores_alike_in_any_batch():
     points, centres = random.normal(size=(500, 38)), random.normal(size=(20, 38))
     alone = [Block(point[None]).assign(centres)[1][0] for point in points]
     assert Block(np.asfortranarray(points)).assign(centres)[1].tolist() == alone
+
+
+def test_very_many_centres_are_searched_in_slices_with_ties_to_the_first():
+    random = np.random.default_rng(0)
+    points, centres = random.normal(size=(200, 3)), random.normal(size=(9000, 3))
+    expected = np.square(points[:, None] - centres).sum(axis=2).argmin(axis=1)
+    assert Block(points).nearest(np.vstack([centres, centres])).tolist() == expected.tolist()

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farflung import ClusterModel, FeatureSpec, KMeans, cost_sweep
-from farflung.kernels import picking
+from farflung.kernels import blocks, picking
 from farflung.kernels.blocks import Centres
 from farflung.kernels.reading import PointReader
 from farflung.operators import nearest, seeding, spark_ml
@@ -113,6 +113,14 @@ def test_tolerance_ends_a_fit_and_empty_clusters_stay(points):
     assert settled.centres == bf.close(bf.move(POINTS, start))
 
 
+def test_trimming_sets_aside_the_top_of_a_task_rather_than_of_each_block(points):
+    stored = points.blocks.toArrow().to_batches()
+    totals = pa.Table.from_batches(blocks.tally_near(stored, {0: Centres(MEANS)}, 1.0, 10, 1.0))
+    set_aside = sorted(totals["sq_dist"].drop_null().to_pylist())
+    assert set_aside == bf.close(np.sort(bf.assign(POINTS, MEANS)[1])[-10:])
+    assert sum(row[0] for row in totals["totals"].to_pylist()) == len(POINTS)
+
+
 def test_totals_are_the_same_when_a_shuffle_adds_them_up(points, monkeypatch):
     models = [Centres(MEANS), Centres(MEANS[:2])]
     fetched = points.tally(models)
