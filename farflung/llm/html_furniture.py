@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
+from functools import lru_cache
+from itertools import accumulate
 
+from farflung.llm.html_outline import find_headline, read_paragraphs
 from farflung.llm.html_tree import (
     CONTAINERS,
     HEADINGS,
@@ -15,10 +19,24 @@ from farflung.llm.html_tree import (
     with_descendants,
 )
 
+# What pages in English, German, French and Spanish write above adverts and other people's texts.
+ADVERT_LABEL = re.compile(
+    r"\W*(?:advert(?:isement)?|sponsored(?: content| links)?|anzeige|werbung|publicité|publicidad)"
+    r"\W*",
+    re.IGNORECASE,
+)
+FOREIGN_LABEL = re.compile(
+    r"(?:\d+ )?(?:(?:reader |user )?comments?|replies|(?<=\d )responses|leave a (?:reply|comment)"
+    r"|(?:leser)?kommentare|commentaires|comentarios|related (?:articles|posts|stories)|most read"
+    r"|you (?:may|might) also like|ähnliche artikel|à lire aussi|artículos relacionados)"
+    r"(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
+
 # Elements that never show the article, and the tags and ARIA roles of other furniture.
 _NEVER_TEXT = frozenset(
-    "head title script style noscript template iframe object svg canvas video audio "
-    "button select textarea label datalist aside footer".split()
+    "head title script style noscript noframes noembed template iframe object svg canvas video "
+    "audio button select textarea label datalist aside footer".split()
 )
 _FURNITURE_TAGS = frozenset("nav header menu form dialog".split())
 _FURNITURE_ROLES = frozenset(
@@ -26,52 +44,66 @@ _FURNITURE_ROLES = frozenset(
     "dialog alert alertdialog".split()
 )
 
-# Words in class names and ids: of other people's texts, of furniture, and of the main text.
+# Words in the names of elements: of other people's texts, of furniture, and of the main text.
 _FOREIGN_WORDS = frozenset(
-    "comment comments commentlist replies reply discussion disqus related recommended "
-    "recommendations trending popular teaser teasers".split()
+    "comment comments replies reply respond discussion disqus related recommended "
+    "recommendations trending popular teaser teasers kommentare commentaires comentarios".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo banner "
     "cookie cookies consent gdpr notice popup modal newsletter subscribe signup login share "
-    "sharing social nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar "
-    "sidebar widget header masthead footer copyright".split()
+    "sharing social nav navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar "
+    "sidebar aside rail widget header masthead footer copyright".split()
+)
+_STORY_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _STORY_WORDS | {"body", "content", "main", "text"}
+
+# Such a word may be fused with one for its place or its shape, as in topnav or commentlist.
+_FUSED = re.compile(
+    r"(?:top|bottom|left|right|side|main|sub|site|page|user)?"
+    rf"({'|'.join(sorted(_FOREIGN_WORDS | _FURNITURE_WORDS))})"
+    r"(?:area|bar|block|box|container|links|list|section|slot|unit|wrap|wrapper)?"
 )
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 
 # Class names such as has-sidebar or tag-cookies say nothing about the element itself.
 _MODIFIER = re.compile(r"(?<!\S)(?:has|with|without|no|is|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# The article's body begins within so many characters of its headline.
+_BYLINES_CHARS = 200
+
 
 def without_furniture(elements: list[Element], blocks: list[Block]) -> list[Element]:
     """Drop furniture with all that it holds.
 
     A wrapper around the article may be named like furniture. It is spared if it holds ``main``, or
-    most of the text along with the title or an ``article``.
+    most of the text along with the headline or with a story that begins right below that.
     """
+    elements = _without(elements, filter(_is_never_text, elements))
+    headline, chapters = find_headline(elements, blocks), _chapters(elements, blocks)
+    titles = add_up(elements, Counter(e for e in elements if e.tag == "h1" or e is headline))
+    mains = add_up(elements, Counter(e for e in elements if e.tag == "main"))
+    elements = _without(elements, (e for e in elements if _is_foreign(e, titles[e] + mains[e] > 0)))
 
-    def holding(*tags: str) -> Counter:
-        marked = Counter(e for e in elements if e.tag in tags and e not in dropped)
-        return add_up(elements, marked)
-
-    dropped = with_descendants(elements, filter(_is_never_text, elements))
-    titles = holding("h1", "main")
-    dropped |= with_descendants(elements, (e for e in elements if _is_foreign(e) and not titles[e]))
-    sizes = Counter()
+    shown, own_sizes = set(elements), Counter()
     for element, piece in (piece for block in blocks for piece in block.pieces):
-        sizes[element] += 0 if element in dropped else len(piece.strip())
-    sizes, mains, stories = add_up(elements, sizes), holding("main"), holding("h1", "article")
+        if element in shown:
+            own_sizes[element] += len(piece.strip())
+    sizes = add_up(elements, own_sizes)
+    stories = add_up(elements, Counter(filter(_is_story, _below(headline, elements, own_sizes))))
 
     def is_wrapper(element: Element) -> bool:
         is_large = 2 * sizes[element] > sizes[None] and element.tag != "header"
-        return bool(mains[element] or (stories[element] and is_large))
+        return bool(mains[element] or (is_large and (titles[element] or stories[element])))
 
-    in_article = with_descendants(elements, (e for e in elements if e.tag == "article"))
-    marked = (e for e in elements if _is_furniture(e, e in in_article) and not is_wrapper(e))
-    dropped |= with_descendants(elements, marked)
-    return [element for element in elements if element not in dropped]
+    # Headers of the article, of its chapters and of its tables are text.
+    inner = with_descendants(elements, (e for e in elements if e.tag == "article"))
+    inner |= {e.parent for e in elements if e.tag == "th"}
+    titled = (element for element in elements[1:] if titles[element])
+    inner |= {e for e in titled if e.parent.tag == "main" or _is_story(e.parent)}
+    marked = (e for e in elements if _is_furniture(e, e in inner) and e not in chapters)
+    return _without(elements, (element for element in marked if not is_wrapper(element)))
 
 
 def is_content(element: Element) -> bool:
@@ -80,6 +112,33 @@ def is_content(element: Element) -> bool:
     return bool(marks or _CONTENT_WORDS & _words(element))
 
 
+def _without(elements: list[Element], marked: Iterable[Element]) -> list[Element]:
+    dropped = with_descendants(elements, marked)
+    return [element for element in elements if element not in dropped]
+
+
+def _below(headline: Element | None, elements: list[Element], sizes: Counter) -> list[Element]:
+    """Return the elements that begin right below the headline; without one, all."""
+    if headline is None:
+        return elements
+    later = [element for element in elements if element.number >= headline.end]
+    passed = accumulate((sizes[element] for element in later), initial=0)
+    return [element for element, n_chars in zip(later, passed) if n_chars < _BYLINES_CHARS]
+
+
+def _chapters(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """Return the sections whose only name is an id that spells their heading."""
+    sections = {e for e in elements if e.tag == "section" and set(e.attributes) == {"id"}}
+    if not sections:
+        return sections
+    headings = (b for b in blocks if b.owner.tag in HEADINGS and b.owner.parent in sections)
+    return {
+        owner.parent
+        for owner, text, _ in read_paragraphs(elements, headings)
+        if " " in text and _split_names(text) == _words(owner.parent)
+    }
+
+
 def _is_never_text(element: Element) -> bool:
     attributes = element.attributes
     return (
@@ -90,24 +149,35 @@ def _is_never_text(element: Element) -> bool:
     )
 
 
-def _is_foreign(element: Element) -> bool:
-    is_block = element.tag in CONTAINERS or element.tag in PARAGRAPHS
-    return is_block and not _FOREIGN_WORDS.isdisjoint(_words(element))
+def _is_story(element: Element) -> bool:
+    return element.tag == "article" or not _STORY_WORDS.isdisjoint(_words(element))
 
 
-def _is_furniture(element: Element, in_article: bool) -> bool:
+def _is_foreign(element: Element, holds_title: bool) -> bool:
+    if holds_title or not (element.tag in CONTAINERS or element.tag in PARAGRAPHS):
+        return False
+    label = element.attributes.get("aria-label")
+    is_labelled = label and (FOREIGN_LABEL.fullmatch(label) or ADVERT_LABEL.fullmatch(label))
+    return bool(is_labelled or _FOREIGN_WORDS & _words(element))
+
+
+def _is_furniture(element: Element, is_inner: bool) -> bool:
     words = _words(element)
     marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
-    if in_article or words & (_CONTENT_WORDS - {"main"}):
-        # The article's own header holds its title.
+    if is_inner or element.tag in HEADINGS or words & (_CONTENT_WORDS - {"main"}):
         marks -= {"header"}
     return bool(marks) or element.attributes.get("role") in _FURNITURE_ROLES
 
 
-def _words(element: Element) -> set[str]:
-    """Return the words of an element's classes and id. A heading's id just repeats its text."""
+def _words(element: Element) -> frozenset[str]:
+    """Return the words of an element's names. A heading's id just repeats its text."""
     if not element.attributes or element.tag in ("html", "body"):
-        return set()
-    named_by = ("class",) if element.tag in HEADINGS else ("class", "id")
-    names = " ".join(element.attributes.get(name) or "" for name in named_by)
-    return {word.lower() for word in _WORD.findall(_MODIFIER.sub("", names))}
+        return frozenset()
+    named_by = ("class",) if element.tag in HEADINGS else ("class", "id", "itemprop")
+    return _split_names(" ".join(element.attributes.get(name) or "" for name in named_by))
+
+
+@lru_cache(maxsize=1024)
+def _split_names(names: str) -> frozenset[str]:
+    words = (word.lower() for word in _WORD.findall(_MODIFIER.sub("", names)))
+    return frozenset(fused[1] if (fused := _FUSED.fullmatch(word)) else word for word in words)

@@ -1,29 +1,23 @@
 """Main-text extraction by scoring the containers of a page's tree.
 
-What the markup itself calls furniture is cut off first. Each remaining paragraph passes points for
-its length and commas to its ancestors, and their scores are discounted by their link density. The
-best container is kept, along with those of its siblings that read like more of the same.
+What its markup or wording shows to be furniture is cut off first. Each remaining paragraph passes
+points for its length and commas to its ancestors, and their scores are discounted by their link
+density. The best container is kept, along with those of its siblings that read like more of the
+same, and the headline above them.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from farflung.llm.html_cues import without_unnamed_furniture
 from farflung.llm.html_furniture import is_content, without_furniture
-from farflung.llm.html_tree import (
-    CONTAINERS,
-    HEADINGS,
-    PARAGRAPHS,
-    Block,
-    Element,
-    add_up,
-    parse_page,
-    with_descendants,
-)
+from farflung.llm.html_outline import FEW_LINKS, Outline, find_headline, read_paragraphs
+from farflung.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Element, parse_page
 from farflung.llm.texts import Arrays, map_texts, or_empty
 
 # Elements that may outscore the article that they are part of.
@@ -31,9 +25,11 @@ _PARTS = PARAGRAPHS | {"ul", "ol", "dl", "blockquote", "figure", "header", "hgro
 
 _COMMAS = ",،、，"
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
+_OFF_STORY_SHARE = 1 / 8
 _SIBLING_SHARE, _LEAST_SIBLING_POINTS = 0.2, 4
-_SHORT_CHARS, _PROSE_CHARS = 25, 80
-_FEW_LINKS, _MOSTLY_LINKS = 0.25, 0.5
+_SHORT_CHARS = 25
+_MOSTLY_LINKS, _MOSTLY_LINKS_IN_ONE_BLOCK = 1 / 2, 2 / 3
+_IMPRINT = re.compile(r"©|(?:copyright|\(c\)) (?:©|\(c\)|\d{4})", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -57,120 +53,156 @@ def main_text(html: str) -> str:
     Character references are decoded, and white space inside a block becomes one space. Of equally
     good containers the first wins.
     """
-    page = _Page(*parse_page(html))
-    roots, kept = page.article_parts(), set()
-    for element in page.elements:
-        if element in roots or (element.parent in kept and not page.is_link_list(element)):
+    elements, blocks = parse_page(html)
+    shown = without_furniture(elements, blocks)
+    headline = find_headline(shown, blocks)
+    outline = Outline(shown, read_paragraphs(shown, blocks))
+    outline = without_unnamed_furniture(outline, elements, headline)
+    roots, kept = _ScoredPage(outline, headline).article_parts(), set()
+    for element in outline.elements:
+        if element in roots or (element.parent in kept and not _is_link_list(outline, element)):
             kept.add(element)
-    return "\n\n".join(text for owner, text, _ in page.paragraphs if owner in kept)
+    return "\n\n".join(text for owner, text, _ in outline.paragraphs if owner in kept)
 
 
-class _Paragraph(NamedTuple):
-    owner: Element
-    text: str
-    n_linked: int
+class _ScoredPage:
+    """Each container's score, and the points of the paragraphs right within it."""
 
-
-class _Page:
-    """The paragraphs that are not furniture, and what they make of each element."""
-
-    def __init__(self, elements: list[Element], blocks: list[Block]) -> None:
-        self.elements = without_furniture(elements, blocks)
-        self.paragraphs = _paragraphs(self.elements, blocks)
-        n_chars, n_linked = Counter(), Counter()
-        for paragraph in self.paragraphs:
-            n_chars[paragraph.owner] += len(paragraph.text)
-            n_linked[paragraph.owner] += paragraph.n_linked
-        self._n_chars, self._n_linked = add_up(elements, n_chars), add_up(elements, n_linked)
+    def __init__(self, outline: Outline, headline: Element | None) -> None:
+        self._outline, self._headline = outline, headline
         self._scores, self._own_points = self._score_containers()
 
     def article_parts(self) -> set[Element]:
-        """Return the best container with the siblings that continue it."""
+        """Return the best container with the siblings that continue it, and their heading."""
         if not self._scores:
             return set()
+        outline = self._outline
         top = max(self._scores, key=lambda element: (self._scores[element], -element.number))
-        for element in self.elements:
-            top = element if element.parent is top and self._fills_parent(element) else top
-        outwards = [element for element in reversed(self.elements) if element.holds(top)]
+        for element in outline.elements:
+            top = element if element.parent is top and outline.fills_parent(element) else top
+        outwards = [element for element in reversed(outline.elements) if element.holds(top)]
         best = next((element for element in outwards if element.tag == "article"), top)
-        while best.parent and (best.tag in _PARTS or self._fills_parent(best)):
+        while best.parent and (best.tag in _PARTS or outline.fills_parent(best)):
             best = best.parent
         parts = {element for element in outwards if best.holds(element)}
 
         # Where the markup says what the article is, text beside it must be marked as well.
         is_marked_up = any(element.tag in ("article", "main") for element in parts)
-        prose = {paragraph.owner for paragraph in filter(_is_prose, self.paragraphs)}
-        enough = _SIBLING_SHARE * max(self._own_points[element] for element in parts)
-
-        def continues(sibling: Element) -> bool:
-            if sibling.tag in HEADINGS:
-                return sibling.number < best.number and (sibling.tag == "h1" or not is_marked_up)
-            if _are_alike(sibling, best):
-                return True
-            is_rich = self._own_points[sibling] >= max(enough, _LEAST_SIBLING_POINTS)
-            return (sibling in prose or is_rich) and not is_marked_up
-
-        siblings = (element for element in self.elements if element.parent is best.parent)
-        return parts | {e for e in siblings if self._link_density(e) < _FEW_LINKS and continues(e)}
-
-    def is_link_list(self, element: Element) -> bool:
-        """Tell whether a group inside the article is a menu in all but name."""
-        is_group = element.tag in ("div", "section", "ul", "ol", "table")
-        return is_group and self._link_density(element) > _MOSTLY_LINKS
+        siblings = self._siblings_below_headline(best)
+        parts |= {sibling for sibling in siblings if self._are_alike(sibling, best)}
+        if not is_marked_up:
+            parts |= self._continuations(best, siblings, parts)
+        return parts | self._heading_above(best, is_marked_up)
 
     def _score_containers(self) -> tuple[dict[Element, float], Counter]:
-        """Return each container's score, and the points of the paragraphs right within it."""
+        outline, story = self._outline, self._story_places()
         containers: dict[Element | None, tuple[Element, ...]] = {None: ()}
-        for element in self.elements:
+        for element in outline.elements:
             own = (element,) if element.tag in CONTAINERS else ()
             containers[element] = (own + containers[element.parent])[: len(_SHARES_BY_LEVEL)]
-        points, own_points, marked = Counter(), Counter(), set(filter(is_content, self.elements))
-        for owner, text, _ in self.paragraphs:
+        points, own_points = Counter(), Counter()
+        marked = set(filter(is_content, outline.elements))
+        titles = (e for e in outline.elements if e.tag == "h1" or e is self._headline)
+        marked |= {containers[title][0] for title in titles}
+        for place, (owner, text, n_linked) in enumerate(outline.paragraphs):
+            nearest = containers[owner][0]
+            if n_linked == len(text) or (nearest not in marked and _IMPRINT.match(text)):
+                continue
             earned = min(len(text) / _SHORT_CHARS, 1) + min(len(text) // 100, 3)
             earned += sum(map(text.count, _COMMAS))
-            own_points[containers[owner][0]] += earned
+            own_points[nearest] += earned
+            earned *= 1 if place in story else _OFF_STORY_SHARE
             for container, share in zip(containers[owner], _SHARES_BY_LEVEL):
                 points[container] += share * earned
-            if owner.tag == "h1":
-                marked.add(containers[owner][0])
-        for element in filter(self._fills_parent, reversed(self.elements)):
+            # Paragraphs beside the title, or in or near marked content, count several times.
+            points[nearest] += (2 * (nearest in marked) + (nearest.parent in marked)) * earned
+        for element in filter(outline.fills_parent, reversed(outline.elements)):
             own_points[element.parent] += own_points[element]
-        # Paragraphs beside the title, or in or near marked content, count several times.
-        for element in points:
-            bonus = 2 * (element in marked) + (element.parent in marked)
-            points[element] += bonus * own_points[element]
         scores = {
             element: earned * (1 - density)
             for element, earned in points.items()
-            if (density := self._link_density(element)) < 1
+            if (density := outline.link_density(element)) < 1
         }
         return scores, own_points
 
-    def _link_density(self, element: Element) -> float:
-        return self._n_linked[element] / max(self._n_chars[element], 1)
-
-    def _fills_parent(self, element: Element) -> bool:
-        return self._n_chars[element] == self._n_chars[element.parent]
-
-
-def _paragraphs(elements: list[Element], blocks: list[Block]) -> list[_Paragraph]:
-    shown = set(elements)
-    links = with_descendants(elements, (e for e in elements if "href" in e.attributes))
-    paragraphs = []
-    for block in blocks:
-        if text := " ".join("".join(piece for e, piece in block.pieces if e in shown).split()):
-            linked = " ".join(piece for e, piece in block.pieces if e in links).split()
-            paragraphs.append(_Paragraph(block.owner, text, min(len(" ".join(linked)), len(text))))
-    return paragraphs
+    def _story_places(self) -> range:
+        """Expect the article below the headline, and in its box if prose has begun there."""
+        outline, headline = self._outline, self._headline
+        if headline is None:
+            return range(len(outline.paragraphs))
+        box = outline.box_around(headline)
+        n_prose = sum(p.owner.parent is box and p.is_prose for p in outline.paragraphs)
+        has_begun = n_prose >= (1 if box.tag == "article" else 2)
+        stop = outline.places(box).stop if has_begun else len(outline.paragraphs)
+        return range(outline.places(headline).start, stop)
+
+    def _siblings_below_headline(self, best: Element) -> list[Element]:
+        """Return the siblings with few links, but for those above the article's own headline."""
+        outline = self._outline
+        start = outline.places(self._headline).start
+        start = start if start < outline.places(best).stop else 0
+        siblings = (element for element in outline.elements if element.parent is best.parent)
+        below = (element for element in siblings if outline.places(element).stop > start)
+        return [element for element in below if outline.link_density(element) < FEW_LINKS]
+
+    def _are_alike(self, sibling: Element, best: Element) -> bool:
+        """Tell whether two elements are marked up as parts of one text."""
+        if sibling.kind != best.kind or best.tag == "article":
+            return False
+        outline, both = self._outline, (sibling, best)
+        first, other = (outline.opening(element).owner for element in both)
+        are_chapters = first.tag == other.tag and first.tag in HEADINGS
+        are_chapters &= self._headline not in (None, first, other)
+        are_paragraphs = all(len(outline.places(e)) == 1 and "class" in e.attributes for e in both)
+        return best.tag == "section" or is_content(best) or are_chapters or are_paragraphs
+
+    def _continuations(
+        self, best: Element, siblings: list[Element], parts: set[Element]
+    ) -> set[Element]:
+        """Return the siblings that are rich in prose, and the headings and lists among them."""
+        outline, most = self._outline, max(self._own_points[element] for element in parts)
+
+        def is_rich(sibling: Element) -> bool:
+            opening = outline.opening(sibling)
+            if sibling.tag == "p":
+                return opening.is_prose and not _IMPRINT.match(opening.text)
+            # A box of another kind under its own heading has another subject, unless it outweighs.
+            is_other = sibling.kind != best.kind and opening.owner.tag in HEADINGS
+            is_apart = is_other and opening.owner is not self._headline and not is_content(sibling)
+            enough = most if is_apart else _SIBLING_SHARE * most
+            return self._own_points[sibling] >= max(enough, _LEAST_SIBLING_POINTS)
+
+        rich = set(filter(is_rich, siblings))
+        numbers = [element.number for element in rich | parts]
+        first, last = min(numbers), max(numbers)
+
+        def belongs(sibling: Element) -> bool:
+            if sibling.tag in HEADINGS:
+                return sibling.number < last
+            if best.tag == "table":
+                return sibling.tag in _PARTS
+            return first < sibling.number < last and sibling.tag in _PARTS | {"table"}
 
+        return rich | set(filter(belongs, siblings))
 
-def _is_prose(paragraph: _Paragraph) -> bool:
-    is_sentence = paragraph.text.endswith(".") and not paragraph.n_linked
-    return paragraph.owner.tag == "p" and (len(paragraph.text) >= _PROSE_CHARS or is_sentence)
+    def _heading_above(self, best: Element, is_marked_up: bool) -> set[Element]:
+        """Return a headline that stands above ``best``, with the introduction beside it."""
+        outline, headline = self._outline, self._headline
+        if headline is None or headline.end > best.number or outline.link_density(headline):
+            return set()
+        between = [e for e in outline.elements if headline.end <= e.number and e.end <= best.number]
+        # Set apart from an article that has a heading of its own, it is the name of the site.
+        is_apart = is_marked_up or any(_is_link_list(outline, element) for element in between)
+        if is_apart and outline.opening(best).owner.tag in HEADINGS:
+            return set()
+        box = outline.box_around(headline)
+        beside = (e for e in between if e.parent is box and e.tag == "p" and not is_marked_up)
+        return {headline, *(element for element in beside if outline.opening(element).is_prose)}
 
 
-def _are_alike(first: Element, second: Element) -> bool:
-    """Tell whether two elements are marked up as parts of one text."""
-    kind, other = ((element.tag, element.attributes.get("class")) for element in (first, second))
-    is_part = first.tag == "section" or (first.tag != "article" and is_content(first))
-    return kind == other and is_part
+def _is_link_list(outline: Outline, element: Element) -> bool:
+    """Tell whether a group is a menu in all but name."""
+    if element.tag not in ("div", "section", "ul", "ol", "table"):
+        return False
+    limit = _MOSTLY_LINKS if len(outline.places(element)) > 1 else _MOSTLY_LINKS_IN_ONE_BLOCK
+    return outline.link_density(element) > limit

@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from html import unescape
 from html.parser import HTMLParser
 
 HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
@@ -20,6 +21,9 @@ CONTAINERS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _IN_HEAD = frozenset("title meta link base style script noscript template".split())
 
+# The end tag of one of these does not end the blocks that were opened within it.
+_STYLING = frozenset("b big code em font i s small span strike strong sub sup tt u".split())
+
 # A start tag ends an open element of the first kinds, unless one of the second lies within that.
 _IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -42,6 +46,11 @@ class Element:
     number: int
     end: int = 0
 
+    @property
+    def kind(self) -> tuple[str, str | None]:
+        """The tag and the classes, which elements made from one template share."""
+        return self.tag, self.attributes.get("class")
+
     def holds(self, other: Element) -> bool:
         """Tell whether ``other`` is this element or lies within it."""
         return self.number <= other.number < self.end
@@ -85,7 +94,7 @@ def add_up(elements: list[Element], own: Counter) -> Counter:
 class _TreeBuilder(HTMLParser):
     """Closes elements as browsers do in the common cases, in constant time per tag."""
 
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea", "noscript", "iframe")
+    CDATA_CONTENT_ELEMENTS = "script style title textarea noscript noframes noembed iframe".split()
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -117,11 +126,14 @@ class _TreeBuilder(HTMLParser):
             self._owners.append(element if is_block else self._owners[-1])
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in ("body", "html"):
-            self._close_to(self._depth(*HEADINGS) if tag in HEADINGS else self._depth(tag))
+        depth = self._depth(*HEADINGS) if tag in HEADINGS else self._depth(tag)
+        crosses_block = tag in _STYLING and self._owners[depth] is not self._owners[-1]
+        if tag not in ("body", "html") and not crosses_block:
+            self._close_to(depth)
 
     def handle_data(self, data: str) -> None:
-        self._pieces.append((self._open[-1], data))
+        element = self._open[-1]
+        self._pieces.append((element, unescape(data) if element.tag == "title" else data))
         self._after_break = self._after_break and data.isspace()
 
     def close(self) -> None:

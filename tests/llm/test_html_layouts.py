@@ -1,6 +1,10 @@
 """Layouts whose markup gives no hints, or false ones. All pages are made up for the tests."""
 
+import time
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from farflung.llm.html_text import main_text
 
@@ -106,6 +110,27 @@ def test_the_whole_story_is_kept(name):
     assert main_text(f"{HEAD}<h1>{TITLE}</h1>{page}").split("\n\n") == [TITLE, *blocks]
 
 
+TAGS = "div p h1 h2 article section main header table td th ul li form button b".split()
+PIECES = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
+PIECES += [HEAD, TITLE, MENU, REMARK, A, "Comments", "Advertisement", "© 2020", "<div class=post>"]
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=40))
+def test_any_mix_of_cues_gives_trimmed_blocks(pieces):
+    text = main_text("".join(pieces))
+    assert all(block == " ".join(block.split()) for block in text.split("\n\n"))
+
+
+@pytest.mark.parametrize(
+    "piece", ["<div><h3>Comments</h3>x", "<div>Advertisement<button>x</button>", "<article>x", MENU]
+)
+def test_cues_that_nest_or_repeat_take_no_quadratic_time(piece):
+    start = time.process_time()
+    assert main_text(HEAD + STORY + piece * 30_000).startswith(f"{TITLE}\n\n{A}")
+    assert time.process_time() - start < 20
+
+
 def test_a_page_of_furniture_has_no_text():
     page = f"{MENU}<form>{NOISE}<input></form><div>© 2020 The Site</div>"
     assert main_text(HEAD + page) == ""
