@@ -26,6 +26,7 @@ SEGMENT_TURNS = 4096
 
 _HASHES = ("hash_a", "hash_b")
 _SEGMENT = ["conv_id", "segment"]
+_PART = ["conv_id", "part"]
 _FINGERPRINT = ["n_turns", *_HASHES]
 
 
@@ -49,35 +50,16 @@ def format_chats(logs: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
     numbered = materialize(_number_turns(turns))
     maximal = materialize(_maximal(numbered).select("conv_id", "n_copies"))
     parts = numbered.groupBy(_SEGMENT).agg(F.floor(F.min("place") / SEGMENT_TURNS).alias("part"))
-    wanted = broadcast_if_small(materialize(parts.join(maximal, "conv_id")), MAX_BROADCAST_KEYS)
-    kept = turns.join(wanted, _SEGMENT).repartition("conv_id", "part").distinct()
+    n_segments = F.count("*").over(Window.partitionBy(*_PART))
+    parts = materialize(parts.join(maximal, "conv_id").withColumn("n_segments", n_segments))
 
-    header = F.format_string(template.header, "role")
-    body = F.concat("text", F.lit(template.footer))
-    in_part = Window.partitionBy("conv_id", "part").orderBy("turn", "digest")
-    end = F.sum(F.length(header) + F.length(body)).over(in_part)
-    pieces = kept.withColumn("end", end).select(
-        "conv_id",
-        "part",
-        "n_copies",
-        F.struct(
-            "end",
-            (F.col("end") - F.length(body)).alias("start"),
-            F.concat(header, body).alias("text"),
-            (F.col("role") == template.trained_role).alias("is_trained"),
-        ).alias("piece"),
-    )
-    gathered = pieces.groupBy("conv_id", "part", "n_copies")
-    trained = F.filter("pieces", lambda piece: piece.is_trained)
-    spans = F.transform(trained, lambda p: F.struct(p.start.alias("start"), p.end.alias("end")))
-    return gathered.agg(F.sort_array(F.collect_list("piece")).alias("pieces")).select(
-        "conv_id",
-        "part",
-        F.size("pieces").alias("n_turns"),
-        "n_copies",
-        F.array_join("pieces.text", "").alias("text"),
-        spans.alias("loss_spans"),
-    )
+    def render(wanted: DataFrame, by: list[str]) -> DataFrame:
+        kept = turns.join(broadcast_if_small(wanted, MAX_BROADCAST_KEYS), _SEGMENT)
+        return _render(kept.repartition(*by).distinct(), by, template)
+
+    # Nearly every part is one segment. Gathered by the keys of the join, it is shuffled just once.
+    single = render(parts.where("n_segments = 1"), _SEGMENT)
+    return single.unionByName(render(parts.where("n_segments > 1"), _PART))
 
 
 def maximal_conversations(logs: DataFrame) -> DataFrame:
@@ -101,6 +83,30 @@ def _turns(logs: DataFrame) -> DataFrame:
     )
 
 
+def _render(turns: DataFrame, by: list[str], template: ChatTemplate) -> DataFrame:
+    """Render the turns of each part, which the columns ``by`` tell apart."""
+    header = F.format_string(template.header, "role")
+    body = F.concat("text", F.lit(template.footer))
+    in_part = Window.partitionBy(*by).orderBy("turn", "digest")
+    placed = turns.withColumn("end", F.sum(F.length(header) + F.length(body)).over(in_part))
+    piece = F.struct(
+        "end",
+        (F.col("end") - F.length(body)).alias("start"),
+        F.concat(header, body).alias("text"),
+        (F.col("role") == template.trained_role).alias("is_trained"),
+    )
+    gathered = placed.groupBy(*dict.fromkeys([*by, "part", "n_copies"]))
+    trained = F.filter("pieces", lambda p: p.is_trained)
+    spans = F.transform(trained, lambda p: F.struct(p.start.alias("start"), p.end.alias("end")))
+    return gathered.agg(F.sort_array(F.collect_list(piece)).alias("pieces")).select(
+        *_PART,
+        F.size("pieces").alias("n_turns"),
+        "n_copies",
+        F.array_join("pieces.text", "").alias("text"),
+        spans.alias("loss_spans"),
+    )
+
+
 def _number_turns(turns: DataFrame) -> DataFrame:
     """Give each distinct turn its ``place``, from 0, and 128 bits hashed from place and content."""
     distinct = materialize(turns.select(*_SEGMENT, "turn", "digest").distinct())

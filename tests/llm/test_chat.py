@@ -10,6 +10,7 @@ from farflung.frames import small_frame
 from farflung.llm import chat, queries
 from farflung.llm.chat import ChatTemplate, format_chats, maximal_conversations
 from tests.llm import plainly
+from tests.llm.shuffles import shuffles_of
 
 LOGS = "conv_id bigint, turn bigint, role string, text string"
 
@@ -53,6 +54,17 @@ def test_snapshots_branches_copies_and_one_huge_conversation(spark, monkeypatch,
     assert max(row.n_turns for row in result.collect()) < 2 * segment_turns
 
 
+@pytest.mark.usefixtures("only_asked_broadcasts")
+@pytest.mark.parametrize("broadcast_keys", [chat.MAX_BROADCAST_KEYS, 5])
+def test_texts_are_shuffled_once_however_many_conversations(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(chat, "MAX_BROADCAST_KEYS", broadcast_keys)
+    rows = [(n, turn, "user", f"{n // 2} {turn}") for n in range(40) for turn in range(1 + n % 3)]
+    result = format_chats(small_frame(spark, rows, LOGS))
+
+    assert_transcripts(result, rows)
+    assert shuffles_of("text", result) == 1
+
+
 def test_order_and_roles_tell_conversations_apart(spark):
     logged = map(str.split, ["ua ub", "ub ua uc", "sa ub uc", "ua ua", "ub ub ub", "ub"])
     rows = [(n, turn, *said) for n, turns in enumerate(logged) for turn, said in enumerate(turns)]
