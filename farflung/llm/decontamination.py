@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.columns import quoted
+from farflung.llm.joins import join_summary
 from farflung.llm.ngram_index import FINDINGS, SPAN, NgramIndex
 from farflung.llm.texts import Arrays, map_texts, or_empty, text_digest
+from farflung.operators.counting import count_rows
 from farflung.workspace import materialize
 
 # Benchmark text per broadcast; its index is about four times as large.
@@ -83,9 +85,11 @@ def _scan(docs: DataFrame, benchmark: Benchmark, text: str) -> DataFrame:
     number = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_slices))
     *earlier, last = (items.where(number == n) for n in range(n_slices))
 
-    found = _scan_slice(rows, last, benchmark.width)
     if earlier:
-        found = _with_earlier(found, [_hits(rows, part, benchmark.width) for part in earlier])
+        rows = _with_earlier(rows, [_hits(rows, part, benchmark.width) for part in earlier])
+        found = _merge_findings(_scan_slice(rows, last, benchmark.width))
+    else:
+        found = _scan_slice(rows, last, benchmark.width)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end_word - s.start_word)
     share = Fraction(benchmark.min_share).limit_denominator()
     is_much = n_hit * share.denominator >= F.col("n_words") * share.numerator
@@ -115,10 +119,17 @@ def _hits(rows: DataFrame, items: DataFrame, width: int) -> DataFrame:
     return materialize(hit.select(digest, "spans", "items").distinct())
 
 
-def _with_earlier(found: DataFrame, hits: list[DataFrame]) -> DataFrame:
+def _with_earlier(rows: DataFrame, hits: list[DataFrame]) -> DataFrame:
+    """Add ``more_spans`` and ``more_items``. The rows of a much-copied text are not shuffled."""
     gathered = [F.flatten(F.collect_list(n)).alias(f"more_{n}") for n in ("spans", "items")]
-    earlier = materialize(reduce(DataFrame.unionByName, hits).groupBy("digest").agg(*gathered))
-    found = found.withColumn("digest", text_digest(F.col("text"))).join(earlier, "digest", "left")
+    earlier = reduce(DataFrame.unionByName, hits).groupBy("digest").agg(*gathered)
+    rows = rows.withColumn("digest", text_digest(F.col("text")))
+    texts = count_rows(rows, "digest").join(earlier, "digest", "left")
+    n_findings = "coalesce(array_size(more_spans) + array_size(more_items), 1)"
+    return join_summary(rows, texts, "digest", "more_spans IS NOT NULL", "left", n_findings)
+
+
+def _merge_findings(found: DataFrame) -> DataFrame:
     spans, items = (
         F.coalesce(F.concat(name, f"more_{name}"), F.col(name)) for name in ("spans", "items")
     )

@@ -15,20 +15,27 @@ MAX_LIGHT_ROWS = 10_000
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, key: str, needed: str = "true", how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    key: str,
+    needed: str = "true",
+    how: str = "inner",
+    weight: str = "1",
 ) -> DataFrame:
     """Join ``rows`` (inner or left) with ``summary``: one narrow row per key, with its ``n_rows``.
 
     Only keys that meet the condition ``needed`` are matched. If they are few, they are broadcast.
     Otherwise only those with over one part in ``MAX_BROADCAST_KEYS`` of the rows are, of which
     there cannot be more than that number. The rows of hot keys thus stay where they are, needed or
-    not, and only light keys are shuffled.
+    not, and only light keys are shuffled. A summary row that holds lists counts as ``weight``
+    narrow ones, so the bound on the broadcast holds for these too.
     """
     summary = materialize(summary.where(f"({needed}) OR n_rows > {MAX_LIGHT_ROWS}"))
-    n_keys, n_rows = summary.agg(F.count("*"), F.sum("n_rows")).first()
+    n_keys, n_rows = summary.agg(F.zeroifnull(F.sum(F.expr(weight))), F.sum("n_rows")).first()
     if n_keys <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(summary.where(needed)), key, how)
-    is_hot = F.col("n_rows") > max(n_rows / MAX_BROADCAST_KEYS, MAX_LIGHT_ROWS)
+    share = F.expr(weight) * (n_rows / MAX_BROADCAST_KEYS)
+    is_hot = F.col("n_rows") > F.greatest(share, F.lit(MAX_LIGHT_ROWS))
     hot, light = summary.where(is_hot), summary.where(~is_hot).where(needed)
     shuffled = rows.join(F.broadcast(hot), key, "left_anti").join(light.hint("merge"), key, how)
     in_place = rows.join(F.broadcast(hot), key, "left_semi")

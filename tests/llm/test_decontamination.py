@@ -5,9 +5,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from farflung.frames import small_frame
-from farflung.llm import decontamination, ngram_index, queries
+from farflung.llm import decontamination, joins, ngram_index, queries
 from farflung.llm.decontamination import (
     Benchmark,
     cut_contaminated_spans,
@@ -66,6 +67,21 @@ def test_odd_rows_in_one_broadcast_or_several(docs, benchmark, monkeypatch, slic
     assert [span[:2] for span in found[5].spans] == [(1, 36), (37, 39)]
 
 
+@pytest.mark.usefixtures("only_asked_broadcasts")
+@pytest.mark.parametrize("broadcast_keys", [joins.MAX_BROADCAST_KEYS, 40])
+def test_hot_texts_stay_spread_between_slices(spark, benchmark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr(decontamination, "MAX_SLICE_BYTES", 130)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(joins, "MAX_LIGHT_ROWS", 10)
+    kinds = F.array(F.lit(TEXTS[5]), F.lit("clean"), F.concat_ws(" ", F.lit(TEXTS[5]), "id"))
+    docs = spark.range(0, 300, 1, 5).select("id", kinds[F.col("id") % 3].alias("text"))
+    found = find_contamination(docs, benchmark).withColumn("task", F.spark_partition_id()).collect()
+
+    assert sorted(row.id for row in found) == list(range(300))
+    assert all((row.n_hit, row.item_ids) == plainly.overlap(row.text, ITEMS)[1:3] for row in found)
+    assert len({(row.text, row.task) for row in found if row.id % 3 < 2}) == 2 * 5
+
+
 def test_dropping_leaves_other_rows_as_they_are(docs, benchmark):
     clean = [row for row in docs.collect() if not plainly.overlap(row.text, ITEMS)[3]]
     assert drop_contaminated(docs, benchmark).collect() == clean
