@@ -11,6 +11,8 @@ Nothing is capped.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,14 +78,15 @@ def drop_near_duplicates(
     Rows with a null key, which cannot be told apart, and texts without words all stay.
     """
     found = find_near_duplicates(docs, minhash, key, text)
-    touched = materialize(found.where("NOT kept OR n_rows > 1").select(key, "kept"))
-
-    def rows_of(keys: DataFrame, how: str) -> DataFrame:
-        return docs.join(broadcast_if_small(keys, MAX_BROADCAST_KEYS), key, how).to(docs.schema)
+    verdicts = found.select(F.col(key).alias("id"), "kept", "n_rows")
+    rows = docs.select(F.col(key).alias("id"), F.struct("*").alias("row"))
+    keyed = rows.where("id IS NOT NULL")
+    judged = join_summary(keyed, verdicts, "id", "NOT kept OR n_rows > 1", "left")
 
-    repeated = rows_of(touched.where("kept").select(key), "left_semi").groupBy(key)
+    repeated = judged.where("kept").select("row.*").groupBy(key)
     chosen = repeated.agg(F.min_by(F.struct("*"), text_digest(or_empty(text))).alias("row"))
-    return rows_of(touched.select(key), "left_anti").unionByName(chosen.select("row.*"))
+    staying = (judged.where("kept IS NULL"), chosen, rows.where("id IS NULL"))
+    return reduce(DataFrame.union, (part.select("row.*") for part in staying))
 
 
 def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from farflung.frames import small_frame
 from farflung.llm import joins, near_duplicates, queries
@@ -90,6 +91,18 @@ def test_dropping_keeps_columns_and_one_row_per_group(spark):
     )
 
 
+@pytest.mark.usefixtures("only_asked_broadcasts")
+def test_rows_without_a_key_stay_spread_when_many_are_dropped(spark, monkeypatch):
+    for module in (joins, near_duplicates):
+        monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", 20)
+    monkeypatch.setattr(joins, "MAX_LIGHT_ROWS", 10)
+    docs = spark.range(0, 300, 1, 5).selectExpr("array(NULL, 1, id)[id % 3] AS doc_id", "'a' text")
+    kept = drop_near_duplicates(docs).select("doc_id", F.spark_partition_id()).collect()
+
+    assert sorted((doc_id for doc_id, _ in kept), key=str) == [1] + [None] * 100
+    assert len({task for doc_id, task in kept if doc_id is None}) == 5
+
+
 def test_no_documents(spark):
     assert drop_near_duplicates(small_frame(spark, [], DOCS)).collect() == []
 
