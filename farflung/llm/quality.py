@@ -33,7 +33,7 @@ _LEAST_DEVIATION = 0.02
 class QualityModel(Saveable):
     """Linear ``weights`` on word shares and on how far a text's shape is from the trusted texts'.
 
-    ``prior`` is the estimated share of good texts in the corpus that the model was fitted on.
+    ``prior`` is the estimated share of good ones among the distinct texts of the fitted corpus.
     """
 
     mean: np.ndarray
@@ -53,7 +53,9 @@ class QualityModel(Saveable):
 
         Weights are fitted on at most ``max_examples`` distinct texts of each table, drawn by their
         hashes and so whatever the partitioning. The prior comes from the scores of the whole
-        corpus. With under ``MIN_EXAMPLES`` trusted texts, or no corpus, every score is 0.5.
+        corpus. There too a text counts once, however often it is copied: the risk is unbiased only
+        if prior and sample describe the same population. With under ``MIN_EXAMPLES`` trusted texts,
+        or no corpus, every score is 0.5.
         """
         positive, unlabelled = (_examples(rows, text, max_examples) for rows in (trusted, corpus))
         if len(positive) < MIN_EXAMPLES or not len(unlabelled):
@@ -65,9 +67,8 @@ class QualityModel(Saveable):
         # Half of the trusted texts stay unseen, lest overfitting lift their scores.
         selector = cls(mean, deviation, pu_learning.fit_selection(positive[::2], unlabelled))
         unseen = (sigmoid(positive[1::2] @ selector.weights) * _SCORE_BINS).astype(int)
-        prior = pu_learning.estimate_prior(
-            np.bincount(unseen, minlength=_SCORE_BINS + 1), _histogram(corpus, selector.score(text))
-        )
+        in_corpus = _histogram(corpus, text, selector.score(text))
+        prior = pu_learning.estimate_prior(np.bincount(unseen, minlength=len(in_corpus)), in_corpus)
         weights = pu_learning.fit_non_negative_risk(positive, unlabelled, prior)
         return replace(selector, weights=weights, prior=prior)
 
@@ -145,9 +146,10 @@ def _draw(rows: DataFrame, column: str, n_rows: int) -> DataFrame:
     return rows.withColumn("draw", draw).where(F.col("draw") * rows.count() < n_rows)
 
 
-def _histogram(rows: DataFrame, score: Column) -> np.ndarray:
+def _histogram(rows: DataFrame, text: str, score: Column) -> np.ndarray:
+    """Count the distinct texts in each bin of ``score``; only their hashes are shuffled."""
     counts = np.zeros(_SCORE_BINS + 1)
-    bins = rows.select(F.floor(score * _SCORE_BINS).alias("bin")).groupBy("bin").count()
-    for number, n_rows in bins.collect():
-        counts[number] = n_rows
+    texts = rows.select(F.xxhash64(or_empty(text)), F.floor(score * _SCORE_BINS).alias("bin"))
+    for number, n_texts in texts.distinct().groupBy("bin").count().collect():
+        counts[number] = n_texts
     return counts
