@@ -50,9 +50,10 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     """Return a row per record of the ``*.warc.zst`` files at ``path``, one task to a file at most.
 
     ``path`` and ``offset`` locate the record's frame, and ``headers`` maps lower-case WARC field
-    names to values. ``payload`` is the block, less the ``http_header`` of an HTTP message. A record
-    with bad compression, headers, length or digests fails the job if ``strict``, and otherwise
-    gives a row with just its ``error``. An empty file or folder gives no rows.
+    names to values, joined by commas where a field repeats. ``payload`` is the block, less the
+    ``http_header`` of an HTTP message. A record with bad compression, headers, length or digests
+    fails the job if ``strict``, and otherwise gives a row with just its ``error``. An empty file or
+    folder gives no rows.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(path)
     is_small = F.col("length") <= MAX_LOADED_BYTES

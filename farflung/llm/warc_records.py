@@ -20,6 +20,9 @@ _DICTIONARY_MAGIC = 0x184D2A5D
 _REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _BLANK_LINE = b"\r\n\r\n"
 
+# Archives hold responses as they were sent, and some servers end their lines with a bare line feed.
+_HTTP_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+
 EMPTY_FRAME = struct.pack("<II", _SKIPPABLE_MAGICS[0], 0)
 
 
@@ -70,9 +73,7 @@ def parse_record(record: bytes) -> dict[str, Any]:
     header, _, rest = record.partition(_BLANK_LINE)
     version, _, lines = header.decode(errors="replace").partition("\r\n")
     _require(version in ("WARC/1.0", "WARC/1.1"), "not a WARC 1.0 or 1.1 record")
-    pairs = [line.partition(":") for line in re.sub(r"\r\n[ \t]+", " ", lines).split("\r\n")]
-    _require(all(colon for _, colon, _ in pairs), "a header line has no colon")
-    fields = {name.strip().lower(): value.strip(" \t") for name, _, value in pairs}
+    fields = _parse_fields(lines)
     for name in _REQUIRED_FIELDS:
         _require(bool(fields.get(name)), f"{name} is missing")
     block = rest.removesuffix(_BLANK_LINE)
@@ -83,8 +84,8 @@ def parse_record(record: bytes) -> dict[str, Any]:
 
     http_header, payload = None, block
     if fields.get("content-type", "").lower().startswith("application/http"):
-        head, _, payload = block.partition(_BLANK_LINE)
-        http_header = head.decode("latin-1")
+        head, *body = _HTTP_BLANK_LINE.split(block, maxsplit=1)
+        http_header, payload = head.decode("latin-1"), b"".join(body)
     # The digest is of the whole decoded payload, which these records do not hold as it stands.
     is_partial = "warc-truncated" in fields or "warc-segment-number" in fields
     is_encoded = "transfer-encoding" in (http_header or "").lower()
@@ -93,6 +94,16 @@ def parse_record(record: bytes) -> dict[str, Any]:
     return {"headers": fields, "http_header": http_header, "payload": payload}
 
 
+def _parse_fields(lines: str) -> dict[str, str]:
+    """Map lower-case names to values, joining the distinct ones of a repeated field by commas."""
+    values: dict[str, list[str]] = {}
+    for line in re.sub(r"\r\n[ \t]+", " ", lines).split("\r\n"):
+        name, colon, value = line.partition(":")
+        _require(bool(colon), "a header line has no colon")
+        values.setdefault(name.strip().lower(), []).append(value.strip(" \t"))
+    return {name: ", ".join(dict.fromkeys(given)) for name, given in values.items()}
+
+
 def _frames(archive: BinaryIO) -> Iterator[tuple[int, bytes]]:
     """Yield each frame with its magic number, finding its end by the block headers (RFC 8878)."""
     frame = bytearray()
@@ -137,11 +148,13 @@ def _decompress(decoder: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
 
 
 def _check_digest(fields: Mapping[str, str], name: str, data: bytes) -> None:
-    """Verify a digest in base 32 or 16. One that is absent or of another algorithm passes."""
+    """Verify a digest in base 16, 32 or 64. An absent one, or another algorithm's, passes."""
     algorithm, _, value = fields.get(name, "").lower().partition(":")
+    algorithm = algorithm.replace("-", "")
     if algorithm in ("md5", "sha1", "sha256", "sha512"):
         digest = hashlib.new(algorithm, data).digest()
-        spellings = (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+        encoders = (base64.b32encode, base64.b16encode, base64.b64encode, base64.urlsafe_b64encode)
+        spellings = (encode(digest).decode().lower().rstrip("=") for encode in encoders)
         _require(value.rstrip("=") in spellings, f"{name} does not match")
 
 

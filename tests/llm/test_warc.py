@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 from farflung.frames import small_frame
 from farflung.llm import queries, warc
 from farflung.llm.warc import Archiving, read_archives, write_archives
-from farflung.llm.warc_records import read_records
+from farflung.llm.warc_records import base32_digest, format_record, read_records
 from farflung.sources.tables import read_table
 from tests.llm import plainly
 
@@ -136,3 +136,43 @@ def test_damage_fails_the_job_unless_asked_otherwise(spark, tmp_path):
     ]
     with pytest.raises(PythonException, match="cut.warc.zst"):
         read_archives(spark, str(tmp_path)).collect()
+
+
+def read_response(block: bytes, more_fields: dict[str, str]) -> dict:
+    fields = {
+        "WARC-Type": "response",
+        "WARC-Record-ID": "<urn:x:1>",
+        "WARC-Date": "2020-01-01T00:00:00Z",
+        "Content-Type": "application/http; msgtype=response",
+    }
+    frame = zstandard.compress(format_record(fields | more_fields, block))
+    (record,) = read_records(io.BytesIO(frame))
+    return record
+
+
+@pytest.mark.parametrize("blank_line", [b"\r\n\r\n", b"\n\n", b"\r\n\n", b"\n\r\n"])
+def test_an_http_header_ends_at_a_blank_line_of_any_spelling(blank_line):
+    payload = b"\none\r\n\r\ntwo\n\nthree"
+    digest = {"WARC-Payload-Digest": base32_digest(payload)}
+    record = read_response(b"HTTP/1.0 200 OK" + blank_line + payload, digest)
+    assert (record.get("http_header"), record.get("payload")) == ("HTTP/1.0 200 OK", payload)
+
+
+@pytest.mark.parametrize("encode", [base64.b16encode, base64.b32encode, base64.b64encode])
+@pytest.mark.parametrize("label", ["sha1", "SHA-1", "sha-256"])
+def test_digests_are_checked_however_they_are_spelled(label, encode):
+    value = encode(hashlib.new(label, b"right").digest()).decode()
+    digest = {"WARC-Payload-Digest": f"{label}:{value}"}
+    right, wrong = (read_response(b"HTTP/1.0\r\n\r\n" + p, digest) for p in (b"right", b"wrong"))
+    assert (right.get("error"), wrong.get("error")) == (None, "warc-payload-digest does not match")
+
+
+def test_a_repeated_field_keeps_all_values_and_two_lengths_are_refused():
+    def with_lines(lines: bytes) -> bytes:
+        return zstandard.compress(RECORD.replace(b"Note:", lines + b"Note:"))
+
+    related = with_lines(b"WARC-Concurrent-To: <urn:x:2>\r\nWARC-Concurrent-To: <urn:x:3>\r\n")
+    (record,) = read_records(io.BytesIO(related))
+    assert record["headers"]["warc-concurrent-to"] == "<urn:x:2>, <urn:x:3>"
+    assert errors_of(with_lines(b"Content-Length: 6\r\n")) == [None]
+    assert errors_of(with_lines(b"Content-Length: 7\r\n")) == ["content-length is 7, 6, not 6"]
