@@ -41,10 +41,11 @@ _AGPL = r"(?:affero (?:general public license|gpl)|agpl)"
 SENTENCES = {
     "copyright": r"copyright (?:copyright |\d{4})\w*",
     "rights_reserved": r"all rights reserved",
-    "mit_named": rf"mit licensed?|{_GRANT} mit",
+    "mit_named": rf"mit licensed?|{_GRANT} mit(?! 0\b| no attribution license)",
+    "mit0_named": rf"mit (?:0|no attribution) licensed?|{_GRANT} mit 0",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": r"copyright notice and this permission notice (?:\w+ ){0,6}shall be included",
-    "isc_named": r"isc license",
+    "isc_named": rf"isc license|{_GRANT} isc",
     "isc_grant": r"permission to use copy modify and(?: or)? distribute this software for any",
     "bsd_grant": r"redistribution and use in source and binary forms",
     "bsd_source": r"redistributions of source code must retain",
@@ -54,6 +55,8 @@ SENTENCES = {
     r" prior written permission",
     "bsd2_named": r"bsd 2 clause|2 clause bsd|simplified bsd license",
     "bsd3_named": r"bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd license",
+    "bsd4_named": r"bsd 4 clause|4 clause bsd|original bsd license",
+    "zlib_named": rf"zlib (?:libpng )?license|{_GRANT} zlib",
     "zlib_grant": r"permission is granted to anyone to use this software for any purpose",
     "zlib_origin": r"the origin of this software must not be misrepresented",
     "apache2_named": rf"apache (?:software )?license{_version('2')}|{_GRANT} apache{_version('2')}"
@@ -61,7 +64,7 @@ SENTENCES = {
     "apache_copy": r"you may obtain a copy of the license at",
     "apache_terms": r"see the license for the specific language governing permissions",
     "mpl2_named": rf"mozilla public license{_version('2')}|{_GRANT} mpl{_version('2')}",
-    "epl2_named": rf"eclipse public license{_version('2')}",
+    "epl2_named": rf"eclipse public license{_version('2')}|{_GRANT} epl{_version('2')}",
     "gpl2_named": _gnu(_GPL, "2"),
     "gpl3_named": _gnu(_GPL, "3"),
     "lgpl21_named": _gnu(_LGPL, r"2\.1"),
@@ -78,6 +81,7 @@ SENTENCES = {
     "cc_3": r"(?<=cc |commons )(?:by|attribution)(?: [a-z]+){0,4} 3\.0",
     "cc_4": r"(?<=cc |commons )(?:by|attribution)(?: [a-z]+){0,4} 4\.0",
     "cc0": r"cc0|creative commons zero",
+    "unlicense_named": rf"{_GRANT} unlicense",
     "unlicense_grant": r"free and unencumbered software released into the public domain",
     "public_domain": r"(?:is in|(?<!software )released into|placed in|dedicated to)"
     r" the public domain",
@@ -125,6 +129,7 @@ _BSD = "bsd_grant bsd_source bsd_binary"
 # Licences go by their SPDX names. Each rule uses up its sentences, so longer ones come first.
 RULES = (
     LicenceRule("BSD-4-Clause", "permissive", f"{_BSD} bsd_advertising bsd_endorsing"),
+    LicenceRule("BSD-4-Clause", "permissive", "bsd4_named"),
     LicenceRule("BSD-3-Clause", "permissive", f"{_BSD} bsd_endorsing"),
     LicenceRule("BSD-3-Clause", "permissive", "bsd3_named"),
     LicenceRule("BSD-2-Clause", "permissive", _BSD),
@@ -132,8 +137,10 @@ RULES = (
     LicenceRule("MIT", "permissive", "mit_grant mit_notice"),
     LicenceRule("MIT-0", "permissive", "mit_grant no_warranty"),
     LicenceRule("MIT", "permissive", "mit_named"),
+    LicenceRule("MIT-0", "permissive", "mit0_named"),
     LicenceRule("ISC", "permissive", "isc_named|isc_grant"),
     LicenceRule("Zlib", "permissive", "zlib_grant zlib_origin"),
+    LicenceRule("Zlib", "permissive", "zlib_named"),
     LicenceRule(
         "Apache-2.0", "permissive", "apache2_named apache_copy? no_warranty? apache_terms?"
     ),
@@ -150,7 +157,7 @@ RULES = (
         for suffix, follower in (("-4.0", " cc_4"), ("-3.0", " cc_3"), ("", ""))
     ),
     LicenceRule("CC0-1.0", "public-domain", "cc0"),
-    LicenceRule("Unlicense", "public-domain", "unlicense_grant"),
+    LicenceRule("Unlicense", "public-domain", "unlicense_named|unlicense_grant"),
     LicenceRule("LicenseRef-Public-Domain", "public-domain", "public_domain"),
     LicenceRule(
         "LicenseRef-All-Rights-Reserved", "proprietary", "rights_reserved", last_resort=True

@@ -72,6 +72,7 @@ def _normalise(sentence: Column) -> Column:
     for pattern, replacement in (
         (r"©|\(c\)", " copyright "),
         ("licenc", "licens"),
+        (r"(gpl[ -]?v?\d(?:\.\d)?)\+", "$1 or later "),
         (r"(?<!\d)\.|\.(?!\d)", " "),
         (r"[^\p{L}\p{N}.]+", " "),
         (_DENIAL, "unlicensed"),

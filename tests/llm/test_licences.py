@@ -49,6 +49,12 @@ NOTICES = {
     "See the License for the specific language governing permissions.": ["Apache-2.0"],
     "Permission to use, copy, modify, and/or distribute this software for any purpose": ["ISC"],
     "ISC License": ["ISC"],
+    "Offered under the MIT No Attribution License.": ["MIT-0"],
+    "Licensed under MIT, no attribution in the interface needed.": ["MIT"],
+    "Parts keep the original BSD license.": ["BSD-4-Clause"],
+    "Comes with the zlib/libpng license.": ["Zlib"],
+    "Dual-licensed under MIT or the Unlicense.": ["MIT", "Unlicense"],
+    "License: GPLv3+": ["GPL-3.0-or-later"],
     "Permission is granted to anyone to use this software for any purpose: "
     "1. The origin of this software must not be misrepresented.": ["Zlib"],
     "Subject to the Mozilla Public License, v. 2.0. Or not.": ["MPL-2.0"],
@@ -96,6 +102,14 @@ def test_every_sentence_can_be_found_and_every_rule_uses_known_ones(scanned):
     assert used <= set(SENTENCES)
 
 
+def test_every_licence_is_known_by_its_own_spdx_tag(spark):
+    tags = {rule.licence: rule.licence for rule in RULES if "LicenseRef" not in rule.licence}
+    tags |= {"GPL-2.0+": "GPL-2.0-or-later", "LGPL-2.1+": "LGPL-2.1-or-later"}
+    rows = [(tag, f"// SPDX-License-Identifier: {tag}\nint main;") for tag in tags]
+    found = scan_licences(small_frame(spark, rows, "tag string, text string")).collect()
+    assert {row.tag: row.licences for row in found if row.licences != [tags[row.tag]]} == {}
+
+
 def test_odd_rows_and_categories(spark):
     both = "Some words. " * 100_000 + "Code: MIT License. Text: CC BY-NC 4.0."
     texts = [None, "", "Ask us for a licence.", both, both]
