@@ -4,18 +4,25 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-# A sentence is looked at only if it has one of these, so each known sentence must contain one.
+# A sentence is looked at only if it has one of these words or short names, so all that can get an
+# identifier must contain one. They are sought before normalising, when anything may part two words.
 LEGAL_WORDS = (
-    "licens,licenc,copyright,©,rights,permission,redistribut,warrant,be liable,held liable,domain,"
-    "commons,gpl,cc0,cc by,cc-by,acknowledg,misrepresent"
+    "licens,licenc,copyright,©,(c),rights,permission,distribut,released,warrant,liable,domain,"
+    "commons,gpl,cc0,bsd,zlib,apache,acknowledg,misrepresent"
 ).split(",")
+SHORT_NAMES = r"(?<![a-z])(?:mit|isc|[em]pl(?:v|version)?)(?![a-z])|cc[^a-z]+(?:by|attribution)"
 
 # A sentence that is not known but matches this is listed, so that someone can read it.
 UNKNOWN, UNKNOWN_PATTERN = "unknown", r"licens|copyright|redistribut|gpl|creative commons"
 
+# Any version can be followed by "or later", so alone it counts only in a sentence on licensing.
+OR_LATER = "or_later"
+
 # A short name counts as a licence only after words that grant one, or after another licence.
+# That may end in a number, but a date is none.
 _GRANT = (
-    r"(?:under|licensed?(?: identifier)?|(?<=\d |license |later |only |clause |mit )(?:or|and))"
+    r"(?:under|licensed?(?: identifier)?|(?<=\d |license |later |only |clause |mit )"
+    r"(?<!\b(?:in|since|from|to|until) \d{4} )(?:or|and))"
     r"(?: the terms(?: and conditions)? of)?(?: either)?(?: the| an?)?"
 )
 _GNU = r"(?:gnu )?"
@@ -70,7 +77,7 @@ SENTENCES = {
     "lgpl21_named": _gnu(_LGPL, r"2\.1"),
     "lgpl3_named": _gnu(_LGPL, "3"),
     "agpl3_named": _gnu(_AGPL, "3"),
-    "or_later": r"(?<=license |\d )or (?:at your option )?(?:any )?later",
+    OR_LATER: r"(?<=license |\d )or (?:at your option )?(?:any )?later",
     "gnu_copy": r"(?:received a copy of|see) the gnu (?:\w+ )?general public license",
     "cc_by_nc_sa": _CC + _NC + _SA,
     "cc_by_nc_nd": _CC + _NC + _ND,

@@ -14,8 +14,10 @@ from farflung.functions.columns import quoted
 from farflung.llm.licence_rules import (
     CATEGORIES,
     LEGAL_WORDS,
+    OR_LATER,
     RULES,
     SENTENCES,
+    SHORT_NAMES,
     UNKNOWN,
     UNKNOWN_PATTERN,
     LicenceRule,
@@ -43,11 +45,14 @@ def scan_licences(
     category is the strictest of theirs. Without any it is ``unknown`` if there are legal sentences,
     which someone should read, and otherwise ``none``, as for a null or empty text. Each row is
     judged on its own, so rows may repeat. Columns that have the names of results are replaced, and
-    an empty table stays empty.
+    an empty table stays empty. Patterns other than the built-in ones are sought in every sentence,
+    not just in those with a legal word, which takes longer.
     """
     lowered = docs.select(F.struct("*").alias("row"), F.lower(or_empty(text)).alias("text"))
-    legal = F.when(_is_legal(F.col("text")), F.filter(F.split("text", _SENTENCE_END), _is_legal))
-    normalised = F.transform(F.coalesce(legal, F.array()), _normalise)
+    candidates = F.split("text", _SENTENCE_END)
+    if set(sentences.items()) <= set(SENTENCES.items()):
+        candidates = F.when(_is_legal(F.col("text")), F.filter(candidates, _is_legal))
+    normalised = F.transform(F.coalesce(candidates, F.array()), _normalise)
     identified = F.flatten(F.transform(normalised, lambda sentence: _identify(sentence, sentences)))
     found = lowered.select("row", identified.alias("sentence_ids"))
     found = found.withColumn("matches", _match_rules(F.col("sentence_ids"), rules))
@@ -64,7 +69,7 @@ def scan_licences(
 
 
 def _is_legal(text: Column) -> Column:
-    return reduce(or_, (text.contains(word) for word in LEGAL_WORDS))
+    return reduce(or_, (text.contains(word) for word in LEGAL_WORDS)) | text.rlike(SHORT_NAMES)
 
 
 def _normalise(sentence: Column) -> Column:
@@ -93,8 +98,10 @@ def _identify(sentence: Column, known: Mapping[str, str]) -> Column:
     names = F.sort_array(F.filter(F.array(*places), lambda found: found.place > 0))["name"]
 
     def or_unknown(found: Column) -> Column:
-        is_unknown = (F.size(found) == 0) & sentence.rlike(UNKNOWN_PATTERN)
-        return F.when(is_unknown, F.lit([UNKNOWN])).otherwise(found)
+        telling = F.array_remove(found, OR_LATER)
+        is_unrelated = (F.size(telling) == 0) & ~sentence.rlike(UNKNOWN_PATTERN)
+        listed = F.when(F.size(found) == 0, F.lit([UNKNOWN])).otherwise(found)
+        return F.when(is_unrelated, telling).otherwise(listed)
 
     # As the argument of a function, the names are computed only once.
     return F.transform(F.array(names), or_unknown)[0]

@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from farflung.frames import small_frame
-from farflung.llm import queries
-from farflung.llm.licence_rules import RULES, SENTENCES
+from farflung.llm import licences, queries
+from farflung.llm.licence_rules import RULES, SENTENCES, LicenceRule
 from farflung.llm.licences import scan_licences
 from tests.llm import plainly
 
@@ -79,6 +80,65 @@ NOTICES = {
     "This is not licensed under the MIT License but under the GPL v2.": ["GPL-2.0-only"],
     "They studied at Harvard and MIT, and hold a driving licence.": [],
     "Ein Hund mit Leine.": [],
+    "Released under MIT.": ["MIT"],
+    "Available under Apache 2.0.": ["Apache-2.0"],
+    "Distributed under the terms of MPL-2.0.": ["MPL-2.0"],
+    "Released under BSD-3-Clause.": ["BSD-3-Clause"],
+    "(c) 2020 Nobody. All rights reserved. Offered under ISC.": ["ISC"],
+    "Photos: CC\n * BY-NC 4.0": ["CC-BY-NC-4.0"],
+    "They joined Harvard in 2004 and MIT in 2008.": [],
+    "Under GPLv2. Runs on Apache 2.4 or later.": ["GPL-2.0-only"],
+}
+
+# The shortest wordings of each sentence, parted by "|".
+SHORTEST = {
+    "copyright": "copyright 2020|(c) 2020|© 2020",
+    "rights_reserved": "all rights reserved",
+    "mit_named": "mit licence|under mit|2 or mit",
+    "mit0_named": "mit 0 license|under mit 0",
+    "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
+    "mit_notice": "copyright notice and this permission notice shall be included",
+    "isc_named": "isc license|under isc",
+    "isc_grant": "permission to use copy modify and distribute this software for any",
+    "bsd_grant": "redistribution and use in source and binary forms",
+    "bsd_source": "redistributions of source code must retain",
+    "bsd_binary": "redistributions in binary form must reproduce",
+    "bsd_advertising": "use of this software must display the following acknowledgment",
+    "bsd_endorsing": "to endorse or promote products derived from this software without specific"
+    " prior written permission",
+    "bsd2_named": "bsd 2 clause|2 clause bsd|simplified bsd license",
+    "bsd3_named": "bsd 3 clause|3 clause bsd|new bsd license",
+    "bsd4_named": "bsd 4 clause|4 clause bsd|original bsd license",
+    "zlib_named": "zlib license|under zlib",
+    "zlib_grant": "permission is granted to anyone to use this software for any purpose",
+    "zlib_origin": "the origin of this software must not be misrepresented",
+    "apache2_named": "apache license 2|under apache 2|under apachev2|apache2 license",
+    "apache_copy": "you may obtain a copy of the license at",
+    "apache_terms": "see the license for the specific language governing permissions",
+    "mpl2_named": "mozilla public license 2|under mpl 2|under mpl2|under mplv2|under mplversion 2",
+    "epl2_named": "eclipse public license 2|under epl 2|under epl2|under eplv2",
+    "gpl2_named": "gpl2|general public license 2|version 2 of the gpl",
+    "gpl3_named": "gpl3",
+    "lgpl21_named": "lgpl2.1",
+    "lgpl3_named": "lgpl3",
+    "agpl3_named": "agpl3",
+    "or_later": "license or later|gpl2+|under mpl 2 or later",
+    "gnu_copy": "see the gnu general public license",
+    "cc_by_nc_sa": "cc by nc sa",
+    "cc_by_nc_nd": "cc by nc nd",
+    "cc_by_nc": "cc by nc",
+    "cc_by_sa": "cc by sa",
+    "cc_by_nd": "cc by nd",
+    "cc_by": "cc by|creative commons attribution",
+    "cc_3": "cc by 3.0|cc attribution 3.0|commons by 3.0",
+    "cc_4": "cc by 4.0|cc attribution 4.0|commons by 4.0",
+    "cc0": "cc0|creative commons zero",
+    "unlicense_named": "under unlicense",
+    "unlicense_grant": "free and unencumbered software released into the public domain",
+    "public_domain": "is in the public domain",
+    "no_warranty": "without warranty|disclaims all warranties|implied warranty",
+    "no_liability": "be liable for any|be held liable for any",
+    "unknown": "licence|(c)|redistribute|gpl|not released under it|never distributed under it",
 }
 
 
@@ -110,6 +170,28 @@ def test_every_licence_is_known_by_its_own_spdx_tag(spark):
     assert {row.tag: row.licences for row in found if row.licences != [tags[row.tag]]} == {}
 
 
+def test_skipping_sentences_without_legal_words_loses_nothing(spark, monkeypatch):
+    rows = [
+        (name, wording.upper().replace(" ", gap))
+        for name in (*SENTENCES, "unknown")
+        for wording in SHORTEST[name].split("|")
+        for gap in (" ", "-", "_", "\n * ", "\N{NO-BREAK SPACE}")
+    ]
+    docs = small_frame(spark, [*rows, (None, "Python 3 or later")], "name string, text string")
+    found = scan_licences(docs).collect()
+    monkeypatch.setattr(licences, "_is_legal", lambda text: F.lit(True))
+
+    assert [row.text for row in found if row.name and row.name not in row.sentence_ids] == []
+    assert found == scan_licences(docs).collect()
+
+
+def test_own_sentences_need_no_legal_word(spark):
+    docs = small_frame(spark, [("If we meet, buy me a beer.",)], "text string")
+    rules = [LicenceRule("Beerware", "permissive", "beer")]
+    found = scan_licences(docs, sentences={"beer": "buy me a beer"}, rules=rules)
+    assert found.first().licences == ["Beerware"]
+
+
 def test_odd_rows_and_categories(spark):
     both = "Some words. " * 100_000 + "Code: MIT License. Text: CC BY-NC 4.0."
     texts = [None, "", "Ask us for a licence.", both, both]
