@@ -9,22 +9,26 @@ from collections.abc import Callable
 
 import numpy as np
 
+from farflung.llm.row_blocks import OfBlock, RowBlocks
+
 _STEPS = 300
 _LEARNING_RATE = 0.05
 _LEAST_PENALTY = 1e-3
 
+Matrix = np.ndarray | RowBlocks
+
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """Return the logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def fit_selection(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+def fit_selection(positive: np.ndarray, unlabelled: Matrix) -> np.ndarray:
     """Tell the samples apart by logistic regression, which ranks rows as their true class would."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         pull = (sigmoid(positive @ weights) - 1) @ positive / len(positive)
-        return (pull + sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)) / 2
+        return (pull + _mean(unlabelled, lambda block: sigmoid(block @ weights) @ block)) / 2
 
     return _descend(gradient, np.zeros(positive.shape[1], positive.dtype), len(positive))
 
@@ -47,16 +51,20 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     return float(np.clip(ratios[best] * (1 - error), 0.01, 1))
 
 
-def fit_non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+def fit_non_negative_risk(positive: np.ndarray, unlabelled: Matrix, prior: float) -> np.ndarray:
     """Minimise prior * R+(P) + max(0, R-(U) - prior * R-(P)) by sigmoid loss (Kiryo et al., 2017).
 
     The second term is an unbiased estimate of the risk on negatives. It can fall below zero only by
     overfitting, and then a step is taken to raise it instead.
     """
 
-    def acceptance(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(rows @ weights)
-        return scores.mean(), scores * (1 - scores) @ rows / len(rows)
+    def acceptance(rows: Matrix, weights: np.ndarray) -> tuple[float, np.ndarray]:
+        def with_slope(block: np.ndarray) -> np.ndarray:
+            scores = sigmoid(block @ weights)
+            return np.append(scores.sum(), scores * (1 - scores) @ block)
+
+        means = _mean(rows, with_slope)
+        return means[0], means[1:]
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         of_positive, positive_slope = acceptance(positive, weights)
@@ -69,6 +77,13 @@ def fit_non_negative_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: f
     return _descend(gradient, fit_selection(positive, unlabelled), len(positive))
 
 
+def _mean(rows: Matrix, term: OfBlock) -> np.ndarray:
+    """Average over all rows what ``term`` sums over a block of them."""
+    if isinstance(rows, RowBlocks):
+        return rows.total(term) / rows.n_rows
+    return term(rows) / len(rows)
+
+
 def _descend(gradient: Callable, weights: np.ndarray, n_positive: int) -> np.ndarray:
     """Run full-batch Adam with a falling rate and a ridge penalty on all but the intercept.
 

@@ -7,7 +7,7 @@ trusted texts leave unexplained of the corpus is learned as bad.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from typing import Any, Self
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from farflung.llm import pu_learning
 from farflung.llm.pu_learning import sigmoid
+from farflung.llm.row_blocks import row_blocks
 from farflung.llm.text_features import N_WORD_BUCKETS, text_features
 from farflung.llm.texts import map_texts, or_empty
 from farflung.sources.sinks import Saveable
@@ -51,26 +52,28 @@ class QualityModel(Saveable):
     ) -> Self:
         """Fit by non-negative positive-unlabelled risk; only the column ``text`` is read.
 
-        Weights are fitted on at most ``max_examples`` distinct texts of each table, drawn by their
-        hashes and so whatever the partitioning. The prior comes from the scores of the whole
-        corpus. There too a text counts once, however often it is copied: the risk is unbiased only
-        if prior and sample describe the same population. With under ``MIN_EXAMPLES`` trusted texts,
-        or no corpus, every score is 0.5.
+        Prior and weights are fitted on every distinct text of ``corpus``, and on at most
+        ``max_examples`` distinct trusted texts, drawn by their hashes and so whatever the
+        partitioning. A text counts once, however often it is copied. With under ``MIN_EXAMPLES``
+        trusted texts, or no corpus, every score is 0.5.
         """
-        positive, unlabelled = (_examples(rows, text, max_examples) for rows in (trusted, corpus))
-        if len(positive) < MIN_EXAMPLES or not len(unlabelled):
-            return cls(np.zeros(1), np.ones(1), np.zeros(1))
+        undecided = cls(np.zeros(1), np.ones(1), np.zeros(1))
+        positive = _examples(trusted, text, max_examples)
+        if len(positive) < MIN_EXAMPLES:
+            return undecided
         shapes = positive[:, :-N_WORD_BUCKETS]
         mean, deviation = shapes.mean(axis=0), np.maximum(shapes.std(axis=0), _LEAST_DEVIATION)
-        positive, unlabelled = (_design(rows, mean, deviation) for rows in (positive, unlabelled))
-
-        # Half of the trusted texts stay unseen, lest overfitting lift their scores.
-        selector = cls(mean, deviation, pu_learning.fit_selection(positive[::2], unlabelled))
-        unseen = (sigmoid(positive[1::2] @ selector.weights) * _SCORE_BINS).astype(int)
-        in_corpus = _histogram(corpus, text, selector.score(text))
-        prior = pu_learning.estimate_prior(np.bincount(unseen, minlength=len(in_corpus)), in_corpus)
-        weights = pu_learning.fit_non_negative_risk(positive, unlabelled, prior)
-        return replace(selector, weights=weights, prior=prior)
+        design = partial(_design, mean=mean, deviation=deviation)
+        positive = design(positive)
+
+        with row_blocks(_distinct_features(corpus, text), design) as unlabelled:
+            if not unlabelled.n_rows:
+                return undecided
+            # Half of the trusted texts stay unseen, lest overfitting lift their scores.
+            count = partial(_histogram, pu_learning.fit_selection(positive[::2], unlabelled))
+            prior = pu_learning.estimate_prior(count(positive[1::2]), unlabelled.total(count))
+            weights = pu_learning.fit_non_negative_risk(positive, unlabelled, prior)
+        return cls(mean, deviation, weights, prior)
 
     @classmethod
     def fit_by_keys(
@@ -83,11 +86,13 @@ class QualityModel(Saveable):
     ) -> Self:
         """Do ``fit``, trusting the rows of ``corpus`` whose ``key`` is among ``trusted_keys``.
 
-        The sample is drawn from the keys and broadcast, so no text is shuffled.
+        One key for each drawn text is broadcast, so no text is shuffled.
         """
-        keys = trusted_keys.select(key).distinct().join(corpus.select(key), key, "left_semi")
-        drawn = _draw(materialize(keys), key, max_examples).orderBy("draw").limit(max_examples)
-        trusted = corpus.join(F.broadcast(drawn.select(key)), key, "left_semi")
+        draws = corpus.select(F.col(key).alias("key"), _draw(text))
+        draws = draws.join(trusted_keys.select(F.col(key).alias("key")), "key", "left_semi")
+        drawn = draws.groupBy("draw").agg(F.min("key").alias("key")).orderBy("draw")
+        keys = materialize(drawn.limit(max_examples).select(F.col("key").alias(key)))
+        trusted = corpus.join(F.broadcast(keys), key, "left_semi")
         return cls.fit(trusted, corpus, text, max_examples)
 
     def score(self, text: str = "text") -> Column:
@@ -133,23 +138,28 @@ def _map_features(text: str, finish: Callable[[np.ndarray], pa.Array], returns:
 
 def _examples(rows: DataFrame, text: str, limit: int) -> np.ndarray:
     """Fetch the features of a repeatable sample of at most ``limit`` distinct texts."""
-    drawn = _draw(rows.select(or_empty(text).alias("text")), "text", limit)
+    texts = rows.select(or_empty(text).alias("text"), _draw(text))
+    lowest = texts.select("draw").distinct().orderBy("draw").limit(limit)
+    drawn = texts.where(F.col("draw") <= lowest.agg(F.max("draw")).first()[0])
     features = _map_features("text", lambda matrix: pa.array(list(matrix)), "array<float>")
     sample = drawn.select("draw", features.alias("features")).distinct()
     fetched = sample.orderBy("draw").limit(limit).toArrow()["features"].combine_chunks()
     return fetched.flatten().to_numpy().reshape(len(fetched), -1 if len(fetched) else 0)
 
 
-def _draw(rows: DataFrame, column: str, n_rows: int) -> DataFrame:
-    """Keep about ``n_rows`` rows: those for which ``column`` hashes to the lowest ``draw``."""
-    draw = F.shiftrightunsigned(F.xxhash64(column), 11) / float(1 << 53)
-    return rows.withColumn("draw", draw).where(F.col("draw") * rows.count() < n_rows)
+def _draw(text: str) -> Column:
+    """Hash each text to a ``draw`` from 0 to 1, which its copies share."""
+    return (F.shiftrightunsigned(F.xxhash64(or_empty(text)), 11) / float(1 << 53)).alias("draw")
+
+
+def _distinct_features(rows: DataFrame, text: str) -> DataFrame:
+    """Give every distinct text a ``key`` and its ``features``; only these are shuffled."""
+    features = _map_features(text, lambda matrix: pa.array([r.tobytes() for r in matrix]), "binary")
+    key = F.xxhash64(or_empty(text))
+    return rows.select(key.alias("key"), features.alias("features")).distinct()
 
 
-def _histogram(rows: DataFrame, text: str, score: Column) -> np.ndarray:
-    """Count the distinct texts in each bin of ``score``; only their hashes are shuffled."""
-    counts = np.zeros(_SCORE_BINS + 1)
-    texts = rows.select(F.xxhash64(or_empty(text)), F.floor(score * _SCORE_BINS).alias("bin"))
-    for number, n_texts in texts.distinct().groupBy("bin").count().collect():
-        counts[number] = n_texts
-    return counts
+def _histogram(weights: np.ndarray, design: np.ndarray) -> np.ndarray:
+    """Count the rows of ``design`` in each bin of their score."""
+    bins = (sigmoid(design @ weights) * _SCORE_BINS).astype(int)
+    return np.bincount(bins, minlength=_SCORE_BINS + 1)
