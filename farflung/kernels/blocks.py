@@ -12,16 +12,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from farflung.kernels.geometry import Block, Matches, Scale
-from farflung.kernels.reading import PointReader, as_lists
+from farflung.kernels.geometry import Matches, Scale, nearer
+from farflung.kernels.packing import Batches, stored_rows, tiles_of
+from farflung.kernels.reading import as_lists
+from farflung.kernels.tiles import Tiles
 from farflung.kernels.tops import RunningTop
 
 LEADING_TOTALS = 3
 
-_CODEC = "lz4"
-
-Batches = Iterator[pa.RecordBatch]
-
 
 class Centres(NamedTuple):
     """Centres to compare with the points of one ``group``; see ``NEAR_TIE`` for ``tie``.
@@ -37,24 +35,34 @@ class Centres(NamedTuple):
 
 
 class _Unpacked(NamedTuple):
-    """A stored ``row`` with its points, their counts, and hashes of their values."""
+    """A stored ``row`` with its counted points."""
 
     row: dict
-    block: Block
-    weights: np.ndarray
-    hashes: np.ndarray
+    tiles: Tiles
 
     def assign(self, model: Centres) -> Matches:
         best = None
         if model.first:
             best = np.frombuffer(self.row["clusters"], np.intp), np.frombuffer(self.row["sq_dists"])
-        return self.block.improve(best, model.coordinates, model.first, model.tie)
+        clusters, sq_dists = self.tiles.assign(model.coordinates, model.tie)
+        return nearer(best, (clusters + model.first, sq_dists), model.tie)
+
+    def totals(self, model: Centres, measure: bool) -> np.ndarray:
+        """Return a totals row for each cluster; distances may be left at 0 unless ``measure``."""
+        if not measure and not model.first:
+            return np.insert(self.tiles.totals(model.coordinates, model.tie), [1, 1], 0, axis=1)
+        (clusters, sq_dists), k = self.assign(model), model.first + len(model.coordinates)
+        table = np.insert(self.tiles.add_up(clusters, k), [1, 1], 0, axis=1)
+        table[:, 1] = np.bincount(clusters, self.tiles.weights * sq_dists, k)
+        table[:, 2] = np.bincount(clusters, self.tiles.weights * np.sqrt(sq_dists), k)
+        return table
 
     def terms(self) -> np.ndarray:
         """Lay out what each point adds to the totals of its cluster, one point per column."""
-        terms = np.zeros((LEADING_TOTALS + self.block.points.shape[1], len(self.weights)))
-        terms[0] = self.weights
-        np.multiply(self.block.points.T, self.weights, out=terms[LEADING_TOTALS:])
+        points, weights = self.tiles.points(), self.tiles.weights
+        terms = np.zeros((LEADING_TOTALS + points.shape[1], len(weights)))
+        terms[0] = weights
+        np.multiply(points.T, weights, out=terms[LEADING_TOTALS:])
         return terms
 
     def measure(self, model: Centres, terms: np.ndarray) -> Matches:
@@ -64,20 +72,6 @@ class _Unpacked(NamedTuple):
         return clusters, sq_dists
 
 
-def pack(batches: Batches, reader: PointReader) -> Batches:
-    """Turn (group, vector, hash) rows into compressed blocks of distinct, counted points."""
-    for part in (batch[rows] for batch in batches for rows in reader.portions(len(batch))):
-        keys, vectors = part["group"].to_numpy(), reader.points(part["vector"])
-        for key in np.unique(keys):
-            as_bytes = vectors[keys == key].view(f"V{vectors.itemsize * reader.width}")
-            points, firsts, weights = np.unique(as_bytes, return_index=True, return_counts=True)
-            hashes = part["hash"].to_numpy()[keys == key][firsts] & (1 << 52) - 1
-            columns = np.vstack([weights, hashes, points.view(float).reshape(-1, reader.width).T])
-            payload = pa.compress(columns.tobytes(), _CODEC, asbytes=True)
-            row = {"group": key, "n_points": len(points), "n_bytes": columns.nbytes}
-            yield pa.RecordBatch.from_pylist([row | {"payload": payload}])
-
-
 def search(batches: Batches, model: Centres, scale: Scale) -> Batches:
     """Note in each block its points' best matches up to and including one slice of a model."""
     for one in _unpack(batches, scale):
@@ -89,15 +83,9 @@ def tally(batches: Batches, models: Mapping[int, Centres], scale: Scale, measure
     """Total a partition's points per model and cluster; distances count only if ``measure``."""
     totals: dict[int, np.ndarray] = {}
     for one in _unpack(batches, scale):
-        terms = one.terms()
         for number, model in models.items():
             if model.group == one.row["group"]:
-                if measure or model.first:
-                    clusters, _ = one.measure(model, terms)
-                else:
-                    clusters = one.block.nearest(model.coordinates, tie=model.tie)
-                k = model.first + len(model.coordinates)
-                totals[number] = totals.get(number, 0) + _add_up(terms, clusters, k)
+                totals[number] = totals.get(number, 0) + one.totals(model, measure)
     for number, table in totals.items():
         used = np.flatnonzero(table[:, 0])
         yield _totals_batch(number, used, table[used])
@@ -145,10 +133,14 @@ def draw(
             if model.group == one.row["group"]:
                 clusters, sq_dists = one.assign(model)
                 n_slots = quotas[number][clusters]
-                lane, luck = _uniform(one.hashes, seeds[number])
+                lane, luck = _uniform(np.frombuffer(one.row["hashes"]), seeds[number])
                 slots = quotas[number].cumsum()[clusters] - (lane * n_slots).astype(int)
-                runs = (n_slots > 0) & (sq_dists > 0)
-                field = slots[runs], -np.log(luck[runs]) / sq_dists[runs], one.block.points[runs]
+                runs = np.flatnonzero((n_slots > 0) & (sq_dists > 0))
+                slots, times = slots[runs], -np.log(luck[runs]) / sq_dists[runs]
+                fastest = np.full(quotas[number].sum() + 1, np.inf)
+                np.minimum.at(fastest, slots, times)
+                leads = times == fastest[slots]
+                field = slots[leads], times[leads], one.tiles.points(runs[leads])
                 if number in leaders:
                     field = tuple(map(np.concatenate, zip(leaders[number], field)))
                 order = np.lexsort((field[1], field[0]))
@@ -160,11 +152,7 @@ def draw(
 
 
 def _unpack(batches: Batches, scale: Scale) -> Iterator[_Unpacked]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            content = pa.decompress(row["payload"], row["n_bytes"], _CODEC)
-            columns = np.frombuffer(content).reshape(-1, row["n_points"])
-            yield _Unpacked(row, Block(columns[2:].T, scale), *columns[:2])
+    return (_Unpacked(row, tiles_of(row, scale)) for row in stored_rows(batches))
 
 
 def _uniform(hashes: np.ndarray, seed: Sequence[int]) -> np.ndarray:

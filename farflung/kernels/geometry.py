@@ -31,6 +31,14 @@ def first_least(values: np.ndarray, tie: float) -> np.ndarray:
     return (values <= values.min(axis=-1, keepdims=True) * (1 + tie)).argmax(axis=-1)
 
 
+def nearer(best: Matches | None, found: Matches, tie: float) -> Matches:
+    """Keep each of the ``best`` matches so far unless the one ``found`` beats it beyond a tie."""
+    if best is None:
+        return found
+    stays = best[1] <= found[1] * (1 + tie)
+    return np.where(stays, best[0], found[0]), np.where(stays, best[1], found[1])
+
+
 def slices(length: int, step: int) -> Iterator[slice]:
     """Cut ``length`` positions into runs of at most ``step``."""
     return (slice(start, start + step) for start in range(0, length, step))
@@ -72,10 +80,7 @@ class Block:
     ) -> Matches:
         """Go on from the ``best`` matches so far with further centres, numbered from ``first``."""
         clusters, sq_dists = self.assign(centres, tie=tie)
-        if best is None:
-            return clusters + first, sq_dists
-        stays = best[1] <= sq_dists * (1 + tie)
-        return np.where(stays, best[0], clusters + first), np.where(stays, best[1], sq_dists)
+        return nearer(best, (clusters + first, sq_dists), tie)
 
     def nearest(
         self, centres: np.ndarray, barred: np.ndarray | None = None, tie: float = 0.0

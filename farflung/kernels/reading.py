@@ -40,13 +40,21 @@ class PointReader(NamedTuple):
     scale: Scale = 1.0
     expansion: Expansion | None = None
 
+    @property
+    def rows_at_once(self) -> int:
+        """How many points fit a task's memory, however wide they are."""
+        return _COORDINATES_AT_ONCE // self.width + 1
+
     def portions(self, n_rows: int) -> Iterator[slice]:
-        """Cut a batch into parts whose points fit a task's memory, however wide they are."""
-        return slices(max(n_rows, 1), _COORDINATES_AT_ONCE // self.width + 1)
+        """Cut a batch into parts of at most ``rows_at_once``."""
+        return slices(max(n_rows, 1), self.rows_at_once)
 
     def points(self, lists: pa.Array) -> np.ndarray:
         """Return a point for each non-null list."""
-        matrix = as_matrix(lists, self.width)
+        return self.expand(as_matrix(lists, self.width))
+
+    def expand(self, matrix: np.ndarray) -> np.ndarray:
+        """Return the points of lists that are the rows of a ``matrix``."""
         return self.expansion.apply(matrix) if self.expansion and len(matrix) else matrix
 
     def block(self, lists: pa.Array) -> Block:

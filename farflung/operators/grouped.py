@@ -41,7 +41,7 @@ def cluster_per_group(
     Every group stays spread over the cluster, however large it is. Returns the rows with their
     ``cluster`` and ``sq_dist``, and a table of each group's ``centres``.
     """
-    with packed_points(rows, vectors, group) as points:
+    with packed_points(rows, vectors, group, rows.count()) as points:
         keys = collect_bounded(points.blocks.select("group").distinct(), "groups")
         fits = fit_all(points, [replace(settings, group=key) for (key,) in sorted(keys)])
 

@@ -22,15 +22,14 @@ from farflung.kernels.matching import MATCH_TYPE
 from farflung.operators.features import FeatureSpace, FeatureSpec
 from farflung.operators.kmeans import KMeans, fit_all
 from farflung.operators.nearest import MAX_COORDINATES, Vectors, sliced
-from farflung.operators.points import Points, balanced, packed_points
+from farflung.operators.points import Points, packed_points
 from farflung.sources.sinks import Saveable
 from farflung.workspace import materialize
 
 
 def scaled_points(rows: DataFrame, space: FeatureSpace) -> AbstractContextManager[Points]:
     """Hold the scaled vectors of the usable ``rows`` ready for fitting."""
-    usable = balanced(space.spec.usable(rows), space.n_rows)
-    return packed_points(usable, space.scaled_vectors())
+    return packed_points(space.spec.usable(rows), space.scaled_vectors(), n_rows=space.n_rows)
 
 
 @contextmanager
@@ -148,8 +147,8 @@ class CentreSet(Saveable):
 
     def points(self, rows: DataFrame) -> AbstractContextManager[Points]:
         """Hold the usable ``rows`` ready for refining these centres, in the same raw units."""
-        usable = balanced(self.space.spec.usable(rows), self.space.n_rows)
-        return packed_points(usable, self.space.raw_vectors())
+        usable = self.space.spec.usable(rows)
+        return packed_points(usable, self.space.raw_vectors(), n_rows=self.space.n_rows)
 
     def to_dict(self) -> dict[str, Any]:
         shared = ClusterModel(self.space, self.centres).to_dict()

@@ -1,13 +1,15 @@
 """Vectors held ready for the many passes of K-means.
 
-The vectors are packed once into compressed blocks, in which equal vectors are one weighted point.
-A pass sends centres out and gets per-cluster totals back, for any number of models at once, so a
-crowded cluster or a flood of equal rows loads no task more than another. The blocks are cached on
-top of a checkpoint, from which those that are lost with an executor are read again.
+The vectors are packed once into compressed blocks, in which equal vectors are one weighted point
+and close ones lie together, so that most centres need not be looked at. A pass sends centres out
+and gets per-cluster totals back, for any number of models at once, so a crowded cluster or a flood
+of equal rows loads no task more than another. The blocks are cached on top of a checkpoint, from
+which those that are lost with an executor are read again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from farflung.frames import cached, partition_count
-from farflung.kernels import blocks
+from farflung.kernels import blocks, packing
 from farflung.kernels.blocks import LEADING_TOTALS, Centres
-from farflung.kernels.geometry import Scale
-from farflung.kernels.reading import as_matrix
+from farflung.kernels.geometry import Block, Scale
+from farflung.kernels.reading import PointReader, as_matrix
 from farflung.operators.nearest import Vectors, sliced, waves
 from farflung.operators.ranking import largest
 from farflung.workspace import materialize
@@ -30,12 +32,18 @@ from farflung.workspace import materialize
 # Up to this many numbers (32 MB), the partitions' totals are fetched without being added up first.
 MAX_UNREDUCED_VALUES = 1 << 22
 
-# Up to this many rows per core, evening out the partitions pays for its shuffle.
-_MAX_ROWS_TO_BALANCE = 2_000_000
+# Up to this many rows per core, a table is too sparse to gain from being sorted into regions.
+_MAX_ROWS_TO_BALANCE = 40_000
 _MIN_ROWS_PER_TASK = 5_000
+_COORDINATES_PER_TASK = 1 << 26
+
+# Regions differ in size and cost, which evens out only if each task gets many.
+_REGIONS_PER_TASK, _MAX_REGIONS = 16, 1024
+_SAMPLED_PER_REGION = 32
 
 _VECTOR = ArrayType(DoubleType())
-_BLOCKS = "group bigint, n_points bigint, n_bytes bigint, payload binary"
+_BLOCKS = "group bigint, n_points bigint, n_bytes bigint, payload binary, hashes binary"
+_PIECES = "group bigint, region bigint, n_points bigint, n_bytes bigint, payload binary"
 _SEARCHED_BLOCKS = f"{_BLOCKS}, clusters binary, sq_dists binary"
 _DRAWN = "model bigint, slot bigint, time double, point array<double>"
 _TOTALS = StructType().add("model", "long").add("cluster", "long").add("totals", _VECTOR)
@@ -116,7 +124,7 @@ class Points:
     ) -> list[np.ndarray]:
         """Per model, draw from each cluster up to its quota of points, by squared distance."""
         kernel, drawn = partial(blocks.draw, quotas=quotas, seeds=seeds), []
-        for wave, entries in self._passes(models, kernel, _DRAWN):
+        for wave, entries in self._passes(models, kernel, _DRAWN, with_hashes=True):
             if self._is_much(sum(quotas[number].sum() for number in wave)):
                 fastest = F.min("time").alias("time"), F.min_by("point", "time").alias("point")
                 entries = entries.groupBy("model", "slot").agg(*fastest)
@@ -127,7 +135,11 @@ class Points:
         return drawn
 
     def _passes(
-        self, models: Sequence[Centres], kernel: Callable, schema: StructType | str
+        self,
+        models: Sequence[Centres],
+        kernel: Callable,
+        schema: StructType | str,
+        with_hashes: bool = False,
     ) -> Iterator[tuple[dict[int, np.ndarray], DataFrame]]:
         """Apply ``kernel`` to as many models at a time as can be sent out, by their numbers.
 
@@ -143,6 +155,7 @@ class Points:
                     search = partial(blocks.search, model=part, scale=self.scale)
                     own = held.where(F.col("group") == model.group)
                     held = materialize(own.mapInArrow(search, _SEARCHED_BLOCKS))
+            held = held if with_hashes else held.drop("hashes")
             result = held.mapInArrow(partial(kernel, models=sent, scale=self.scale), schema)
             yield {number: model.coordinates for number, model in wave.items()}, result
 
@@ -169,12 +182,20 @@ class Points:
 
 
 @contextmanager
-def packed_points(rows: DataFrame, vectors: Vectors, group: str | None = None) -> Iterator[Points]:
+def packed_points(
+    rows: DataFrame, vectors: Vectors, group: str | None = None, n_rows: int | None = None
+) -> Iterator[Points]:
     """Hold the ``vectors`` of ``rows`` as ``Points`` for the length of a ``with`` block.
 
-    They are packed where they lie, without a shuffle. An integer column ``group`` splits them into
-    parts with models of their own; without it all points are in group 0.
+    An integer column ``group`` splits them into parts with models of their own; without it all
+    points are in group 0. Given about how many rows there are, one shuffle deals them out evenly
+    and, if they are many, brings close ones together. Without ``n_rows`` they are packed where
+    they lie. Fits are the same either way.
     """
+    cores, reader = rows.sparkSession.sparkContext.defaultParallelism, vectors.reader
+    is_large = n_rows is not None and n_rows > cores * _MAX_ROWS_TO_BALANCE
+    if n_rows is not None and not is_large:
+        rows = rows.repartition(min(cores, n_rows // _MIN_ROWS_PER_TASK + 1))
     key = F.col(group) if group else F.lit(0)
     keyed = rows.select(
         key.cast("bigint").alias("group"),
@@ -183,20 +204,51 @@ def packed_points(rows: DataFrame, vectors: Vectors, group: str | None = None) -
     )
     if group:
         keyed = keyed.sortWithinPartitions("group")
-    reader = vectors.reader
-    packed = keyed.mapInArrow(partial(blocks.pack, reader=reader), _BLOCKS)
+    if is_large:
+        # A multiple of the cores, since every pass would wait for a last, partly filled round.
+        n_tasks = cores * math.ceil(n_rows * reader.width / (cores * _COORDINATES_PER_TASK))
+        packed = _pack_by_region(keyed, reader, _landmarks(rows, vectors, n_rows, n_tasks), n_tasks)
+    else:
+        packed = keyed.mapInArrow(partial(packing.pack, reader=reader), _BLOCKS)
     with cached(materialize(packed)) as held:
         yield Points(held, reader.width, reader.scale, partition_count(held))
 
 
-def balanced(rows: DataFrame, n_rows: int | None) -> DataFrame:
-    """Deal a table of at most ``n_rows`` out evenly, if it is known to be small for the cluster.
+def _pack_by_region(
+    keyed: DataFrame, reader: PointReader, landmarks: np.ndarray, n_tasks: int
+) -> DataFrame:
+    """Deal the regions around ``landmarks`` to tasks in turn, in shares if they are too few."""
+    cut = partial(packing.cut_by_region, reader=reader, landmarks=landmarks)
+    share = F.spark_partition_id() % max(n_tasks * _REGIONS_PER_TASK // len(landmarks), 1)
+    turn = (share * len(landmarks) + F.col("region")) % n_tasks
+    return (
+        keyed.mapInArrow(cut, _PIECES)
+        .withColumn("task", turn.cast("int"))
+        .repartitionById(n_tasks, "task")
+        .sortWithinPartitions("group", "region")
+        .mapInArrow(partial(packing.pack_pieces, reader=reader), _BLOCKS)
+    )
+
 
-    Such a table has about as many file splits as there are cores, or fewer, and every pass would
-    wait for the largest. A large table has enough splits to even out by itself. Fits are the
-    same either way.
+def _landmarks(rows: DataFrame, vectors: Vectors, n_rows: int, n_tasks: int) -> np.ndarray:
+    """Choose from a bounded sample the points that regions form around, the costliest first.
+
+    They only decide which task holds a row. Rows that lie far from all others cost a pass the
+    most, so they get smaller regions.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if n_rows is None or n_rows > cores * _MAX_ROWS_TO_BALANCE:
-        return rows
-    return rows.repartition(min(cores, n_rows // _MIN_ROWS_PER_TASK + 1))
+    reader = vectors.reader
+    wanted = max(n_tasks * _REGIONS_PER_TASK, n_rows // packing.WORTHWHILE_POINTS)
+    n_sampled = min(min(wanted, _MAX_REGIONS) * _SAMPLED_PER_REGION, 2 * reader.rows_at_once)
+    sampled = rows.sample(min(n_sampled / n_rows, 1.0), 0).select(vectors.column).toArrow()
+    if not len(sampled):
+        return np.zeros((1, reader.width))
+    distinct = np.unique(as_matrix(sampled[0].combine_chunks(), reader.width), axis=0)
+    sample = Block(reader.expand(np.random.default_rng(0).permutation(distinct)), reader.scale)
+
+    quarter = math.ceil(n_sampled / _SAMPLED_PER_REGION / 4)
+    ordinary = sample.points[: 3 * quarter]
+    remote = sample.points[np.argsort(-sample.assign(ordinary)[1])[::8][:quarter]]
+    landmarks = np.vstack([ordinary, remote])
+    regions, sq_dists = sample.assign(landmarks)
+    costs = np.bincount(regions, np.sqrt(sq_dists) + np.sqrt(sq_dists).mean(), len(landmarks))
+    return landmarks[np.argsort(-costs)]
