@@ -7,7 +7,7 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 
-from farflung.kernels.geometry import Block, squared_distances
+from farflung.kernels.geometry import Block, Scale, squared_distances
 from farflung.kernels.reading import PointReader
 from farflung.kernels.tops import RunningTop
 
@@ -15,6 +15,8 @@ MATCH_TYPE = "struct<cluster: int, sq_dist: double>"
 MATCHES_TYPE = "array<struct<model: int, cluster: int, sq_dist: double>>"
 SEPARATION_TYPE = "struct<cluster: int, own: double, other: double>"
 
+_GUIDES_PER_BATCH = 32
+
 
 def match(lists: pa.Array, reader: PointReader, centres: np.ndarray) -> pa.Array:
     """Find each point's nearest centre; a null list gives null."""
@@ -41,13 +43,36 @@ def match_each(
     lists: pa.Array, reader: PointReader, models: Mapping[int, np.ndarray], top: RunningTop | None
 ) -> pa.Array:
     """List each point's nearest centre in all ``models``, or where it may be in the ``top``."""
-    found = zip(*map(reader.block(lists).assign, models.values()))
+    points, rows = reader.points(lists), slice(None)
+    if top and top.bar is not None:
+        rows = _may_reach(points, reader.scale, models, top.bar)
+    found = zip(*map(Block(points[rows], reader.scale).assign, models.values()))
     clusters, sq_dists = map(np.column_stack, found)
     kept = sq_dists >= top.floor(sq_dists) if top else np.ones(sq_dists.shape, bool)
     numbers = np.broadcast_to(np.array(list(models), np.int32), kept.shape)
     fields = [numbers[kept], clusters[kept].astype(np.int32), sq_dists[kept]]
     matches = pa.StructArray.from_arrays(fields, ["model", "cluster", "sq_dist"])
-    return pa.ListArray.from_arrays(np.append(0, kept.sum(axis=1).cumsum()), matches)
+    lengths = np.zeros(len(points), np.intp)
+    lengths[rows] = kept.sum(axis=1)
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), matches)
+
+
+def _may_reach(
+    points: np.ndarray, scale: Scale, models: Mapping[int, np.ndarray], bars: np.ndarray
+) -> np.ndarray:
+    """Mark the points whose squared distance may reach the bar of one of the ``models``.
+
+    No point is farther from its nearest centre than from any other. The one tried is the centre
+    of the point's closest guide, out of a few that are taken from the batch.
+    """
+    marks = np.zeros(len(points), bool)
+    if len(points):
+        guides = Block(points[:: len(points) // _GUIDES_PER_BATCH + 1], scale)
+        closest = Block(points, scale).nearest(guides.points)
+        for centres, bar in zip(models.values(), bars):
+            tried = centres[guides.nearest(centres)].take(closest, 0)
+            marks |= ~(squared_distances(points, tried, scale) < bar)
+    return marks
 
 
 def match_in_group(

@@ -16,6 +16,12 @@ class RunningTop:
         self._n = n
         self._values: np.ndarray | None = None
 
+    @property
+    def bar(self) -> np.ndarray | None:
+        """The n-th largest so far, below which no later value matters; None while fewer came."""
+        is_full = self._values is not None and len(self._values) == self._n
+        return self._values[0] if is_full else None
+
     def floor(self, values: np.ndarray, distinct: bool = False) -> np.ndarray:
         """Take in more ``values`` and return the n-th largest, or the smallest of fewer.
 
