@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 from itertools import batched
 
 import numpy as np
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from farflung.frames import small_frame
 from farflung.functions.columns import quoted
-from farflung.operators.counting import count_rows
+from farflung.kernels import labels
+from farflung.operators.counting import sum_counts
 from farflung.operators.features import FeatureSpace, FeatureSpec
 from farflung.operators.kmeans import Fit, KMeans, fit_all, fit_as_finished, measure
 from farflung.operators.models import each_match, scaled_points
+from farflung.operators.nearest import check_size, waves
 from farflung.operators.outliers import Rule, flag_farthest_per_group
 from farflung.operators.points import Tally
 from farflung.sources.sinks import ResultFolder
@@ -103,9 +106,21 @@ def assign_to_fits(
 def count_labels(
     rows: DataFrame, space: FeatureSpace, fits: Sequence[Fit], label: str
 ) -> DataFrame:
-    """Count, in one pass, the labelled rows per ``model``, ``cluster`` and label."""
-    assigned = assign_to_fits(rows.dropna(subset=label), space, fits)
-    return materialize(count_rows(assigned, "model", "cluster", label))
+    """Count, in one pass, the labelled rows per ``model``, ``cluster`` and label.
+
+    Tasks hand back counts, so that no row is repeated for each model.
+    """
+    vectors, labelled = space.scaled_vectors(), space.spec.usable(rows.dropna(subset=label))
+    pairs = labelled.select(vectors.column.alias("vector"), F.col(label).alias("label"))
+    schema = f"model int, cluster int, label {dict(pairs.dtypes)['label']}, n_rows bigint"
+    counts = small_frame(rows.sparkSession, [], schema)
+    numbered = [(number, fit.centres) for number, fit in enumerate(fits)]
+    for wave in map(dict, waves(numbered, lambda model: model[1].size)):
+        check_size(list(wave.values()))
+        kernel = partial(labels.count, reader=vectors.reader, models=wave)
+        counts = counts.union(pairs.mapInArrow(kernel, schema))
+    counts = counts.withColumnRenamed("label", label)
+    return materialize(sum_counts(counts, "model", "cluster", label))
 
 
 def count_hits(
