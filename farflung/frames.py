@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -17,6 +18,10 @@ MAX_FAN_IN = 20_000
 
 _FEWEST_TASKS, _ROWS_PER_TASK = 8, 1_000_000
 
+_BATCH_BYTES, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+_replaced_batch_sizes: dict[SparkSession, list[str]] = {}
+_batch_size_lock = Lock()
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -31,6 +36,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python a few megabytes at a time inside a ``with`` block, however large the rows are.
+
+    The session gets its own setting back when the last thread leaves such a block.
+    """
+    with _batch_size_lock:
+        replaced = _replaced_batch_sizes.setdefault(spark, [])
+        replaced.append(spark.conf.get(_BATCH_BYTES))
+        spark.conf.set(_BATCH_BYTES, _SMALL_BATCH)
+    try:
+        yield
+    finally:
+        with _batch_size_lock:
+            spark.conf.set(_BATCH_BYTES, replaced.pop())
+            if not replaced:
+                del _replaced_batch_sizes[spark]
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal out a table so small that half the cores would idle. Others are never shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

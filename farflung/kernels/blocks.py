@@ -76,7 +76,8 @@ def search(batches: Batches, model: Centres, scale: Scale) -> Batches:
     """Note in each block its points' best matches up to and including one slice of a model."""
     for one in _unpack(batches, scale):
         clusters, sq_dists = (values.tobytes() for values in one.assign(model))
-        yield pa.RecordBatch.from_pylist([one.row | {"clusters": clusters, "sq_dists": sq_dists}])
+        row = one.row | {name: bytes(one.row[name]) for name in ("payload", "hashes")}
+        yield pa.RecordBatch.from_pylist([row | {"clusters": clusters, "sq_dists": sq_dists}])
 
 
 def tally(batches: Batches, models: Mapping[int, Centres], scale: Scale, measure: bool) -> Batches:

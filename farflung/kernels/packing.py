@@ -67,9 +67,11 @@ def pack_pieces(batches: Batches, reader: PointReader) -> Batches:
 
 
 def stored_rows(batches: Batches) -> Iterator[dict]:
-    """Go through blocks or pieces."""
+    """Go through blocks or pieces without copying their bytes."""
     for batch in batches:
-        yield from batch.to_pylist()
+        for values in zip(*batch.columns):
+            read = (v.as_buffer() if isinstance(v, pa.BinaryScalar) else v.as_py() for v in values)
+            yield dict(zip(batch.column_names, read))
 
 
 def tiles_of(block: dict, scale: Scale) -> Tiles:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from farflung.frames import cached, partition_count
+from farflung.frames import cached, partition_count, small_batches
 from farflung.kernels import blocks, packing
 from farflung.kernels.blocks import LEADING_TOTALS, Centres
 from farflung.kernels.geometry import Block, Scale
@@ -210,7 +210,7 @@ def packed_points(
         packed = _pack_by_region(keyed, reader, _landmarks(rows, vectors, n_rows, n_tasks), n_tasks)
     else:
         packed = keyed.mapInArrow(partial(packing.pack, reader=reader), _BLOCKS)
-    with cached(materialize(packed)) as held:
+    with small_batches(rows.sparkSession), cached(materialize(packed)) as held:
         yield Points(held, reader.width, reader.scale, partition_count(held))
 
 
