@@ -138,7 +138,7 @@ def _converge(points: Points, running: Sequence[Fit]) -> Iterator[list[Fit]]:
     """Move the centres to the means of their rows until they settle; empty clusters stay put."""
     while running:
         ended, unsettled = [], []
-        for fit, tally in zip(running, points.tally([fit.model for fit in running], measure=False)):
+        for fit, tally in zip(running, _tally_distinct(points, running)):
             moved = replace(fit, centres=tally.means, iterations=fit.iterations + 1)
             step = math.sqrt(squared_distances(moved.centres, fit.centres, points.scale).max())
             done = step <= fit.settings.tolerance or moved.iterations >= fit.settings.max_iterations
@@ -146,3 +146,11 @@ def _converge(points: Points, running: Sequence[Fit]) -> Iterator[list[Fit]]:
         if ended:
             yield ended
         running = unsettled
+
+
+def _tally_distinct(points: Points, fits: Sequence[Fit]) -> list[Tally]:
+    """Tally equal centres once. Fits that differ only in when they end share them until then."""
+    keys = [(fit.settings.group, fit.tie, fit.centres.tobytes()) for fit in fits]
+    models = {key: fit.model for key, fit in zip(keys, fits)}
+    tallies = dict(zip(models, points.tally(list(models.values()), measure=False)))
+    return [tallies[key] for key in keys]
