@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from farflung.kernels.geometry import Matches, Scale, nearer
+from farflung.kernels.geometry import Matches, Scale, nearer, squared_distances
 from farflung.kernels.packing import Batches, stored_rows, tiles_of
 from farflung.kernels.reading import as_lists
 from farflung.kernels.tiles import Tiles
@@ -116,6 +116,21 @@ def tally_near(
     yield _totals_batch(0, used, table[used], sq_dist=pa.nulls(len(used), pa.float64()))
 
 
+def farthest(batches: Batches, models: Mapping[int, Centres], scale: Scale, top_n: int) -> Batches:
+    """List a partition's ``top_n`` largest squared distances under model 0, counting repeats."""
+    model, top = models[0], np.empty(0)
+    for one in _unpack(batches, scale):
+        clusters, sq_dists = one.assign(model)
+        far = sq_dists.argsort()[-top_n:]
+        # Summed as when a row is scored, so that a copy of the row at a threshold is not beyond it.
+        own = far[clusters[far] >= model.first]
+        centres = model.coordinates[clusters[own] - model.first]
+        sq_dists[own] = squared_distances(one.tiles.points(own), centres, scale)
+        copies = np.minimum(one.tiles.weights[far], top_n).astype(int)
+        top = np.sort(np.append(top, sq_dists[far].repeat(copies)))[-top_n:]
+    yield pa.record_batch({"sq_dist": top})
+
+
 def draw(
     batches: Batches,
     models: Mapping[int, Centres],

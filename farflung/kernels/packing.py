@@ -66,6 +66,14 @@ def pack_pieces(batches: Batches, reader: PointReader) -> Batches:
     return (_as_block(piece, reader) for piece in _gather(pieces, reader))
 
 
+def rescale(batches: Batches, offsets: np.ndarray, factors: np.ndarray) -> Batches:
+    """Shift and scale the points of blocks, and put them all in group 0."""
+    for row in stored_rows(batches):
+        numbers = tiles_of(row, 1.0).rescaled(offsets, factors).to_numbers()
+        content = {"payload": _compress(numbers), "hashes": bytes(row["hashes"])}
+        yield pa.RecordBatch.from_pylist([row | content | {"group": 0}])
+
+
 def stored_rows(batches: Batches) -> Iterator[dict]:
     """Go through blocks or pieces without copying their bytes."""
     for batch in batches:

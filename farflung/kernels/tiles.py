@@ -102,15 +102,33 @@ class Tiles:
             filled = places >= 0
             terms = np.ones((len(places), 1 + len(varying), _TILE_POINTS))
             terms[:, 1:] = values.take(np.where(filled, places, places[:, :1]), 0).mT
-            tiled_weights = weights[places] * filled
+        tiles = cls._bound(points[0], varying, weights[places] * filled, terms, scale)
+        return tiles, places[filled]
+
+    def rescaled(self, offsets: np.ndarray, factors: np.ndarray) -> Tiles:
+        """Return the points minus ``offsets``, times ``factors``, in the same tiles and order."""
+        terms, usual = self.terms.copy(), (self.usual - offsets) * factors
+        terms[:, 1:] -= offsets[self.varying, None]
+        terms[:, 1:] *= factors[self.varying, None]
+        return self._bound(usual, self.varying, self.tiled_weights, terms, np.ones(len(usual)))
+
+    @classmethod
+    def _bound(
+        cls,
+        usual: np.ndarray,
+        varying: np.ndarray,
+        tiled_weights: np.ndarray,
+        terms: np.ndarray,
+        scale: np.ndarray,
+    ) -> Tiles:
+        with np.errstate(over="ignore", invalid="ignore"):
             sums = (terms @ tiled_weights[..., None])[..., 0]
             middles = terms[:, 1:].min(axis=2) / 2 + terms[:, 1:].max(axis=2) / 2
             offsets = terms[:, 1:] - middles[..., None]
             offsets *= scale[varying, None]
             halves = np.abs(offsets, out=offsets).max(axis=2)
             radii = np.sqrt(np.einsum("tfp,tfp->tp", offsets, offsets).max(axis=1)) + _TINY
-        tiles = cls(points[0], varying, middles, halves, radii, sums, tiled_weights, terms, scale)
-        return tiles, places[filled]
+        return cls(usual, varying, middles, halves, radii, sums, tiled_weights, terms, scale)
 
     def to_numbers(self) -> np.ndarray:
         """Return all but the scale as one array of doubles."""

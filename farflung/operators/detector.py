@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farflung.operators.models import CentreSet, ClusterModel
 from farflung.operators.outliers import Rule
+from farflung.operators.points import Points
 from farflung.sources.sinks import Saveable
 
 
@@ -23,8 +24,16 @@ class Detector(Saveable):
     threshold: float | None
 
     @classmethod
-    def calibrate(cls, model: ClusterModel | CentreSet, rule: Rule, history: DataFrame) -> Detector:
-        """Take the threshold from ``history``; rows that are scored later never change it."""
+    def calibrate(
+        cls, model: ClusterModel | CentreSet, rule: Rule, history: DataFrame | Points
+    ) -> Detector:
+        """Take the threshold from ``history``; rows that are scored later never change it.
+
+        The history is a table, or points that are already held in the space of the centres.
+        """
+        if isinstance(history, Points):
+            far = history.farthest(model.centres, rule.top_n)
+            return cls(model, rule, rule.find_threshold(far))
         return cls(model, rule, rule.find_threshold(model.assign(history)))
 
     def score(self, rows: DataFrame, keep_unusable: bool = False) -> DataFrame:

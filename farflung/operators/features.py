@@ -15,14 +15,15 @@ from itertools import groupby, islice
 from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from farflung.frames import collect_bounded
 from farflung.functions.columns import constant, finite_sql, quoted
 from farflung.kernels.reading import Expansion, PointReader
 from farflung.operators.categories import Encoding, count_values, one_hot, place_in
 from farflung.operators.nearest import Vectors
-from farflung.operators.statistics import moments
+from farflung.operators.statistics import moments, running_moments
 from farflung.sources.sinks import Saveable
 
 
@@ -96,7 +97,23 @@ class FeatureSpec:
         n_rows = numeric[0].n_rows if numeric else rows.count()
         if not n_rows:
             return FeatureSpace(self, vocabularies, n_rows=0)
-
+        return self._scaled_space(n_rows, numeric, counts)
+
+    def fit_growing(self, rows: DataFrame, step: str) -> dict[int, FeatureSpace]:
+        """Do ``fit`` for the rows up to each value of ``step``, sharing the passes over them."""
+        if self.categorical or self.scaling == Scaling.NONE:
+            raise ValueError("Only scaled numbers can be fitted step by step.")
+        described = running_moments(self.usable(rows), self.numbers(), step)
+        wanted = described.select(step, "position", "n_rows", "mean", "std_pop")
+        fetched, spaces = sorted(collect_bounded(wanted, "means and deviations")), {}
+        for value, (*numeric,) in groupby(fetched, lambda row: row[step]):
+            spaces[value] = self._scaled_space(numeric[0].n_rows, numeric, {})
+        return spaces
+
+    def _scaled_space(
+        self, n_rows: int, numeric: Iterable[Row], counts: Mapping[str, Mapping[str, int]]
+    ) -> FeatureSpace:
+        vocabularies = {name: list(values) for name, values in counts.items()}
         remaining = ((row.mean, row.std_pop) for row in numeric)
         statistics = []
         for name in self.columns:

@@ -116,6 +116,22 @@ class Points:
             near = totals.where(sq_dist.isNull() | (sq_dist < margin * threshold))
             return self._fetch(self._reduce(near), wave)[0]
 
+    def farthest(self, centres: np.ndarray, top_n: int) -> DataFrame:
+        """Give ``sq_dist`` and ``dist`` of each task's ``top_n`` rows farthest from ``centres``."""
+        kernel = partial(blocks.farthest, top_n=top_n)
+        ((_, listed),) = self._passes([Centres(centres)], kernel, "sq_dist double")
+        return listed.withColumn("dist", F.sqrt("sq_dist"))
+
+    @contextmanager
+    def rescaled(self, offsets: np.ndarray, factors: np.ndarray, last: int) -> Iterator[Points]:
+        """Hold the groups up to ``last`` as group 0, minus ``offsets`` and times ``factors``.
+
+        The points stay in their blocks, so no row is read, shuffled or sorted again.
+        """
+        kernel = partial(packing.rescale, offsets=offsets, factors=factors)
+        with cached(self.blocks.where(F.col("group") <= last).mapInArrow(kernel, _BLOCKS)) as held:
+            yield Points(held, self.width, 1.0, self.n_partitions)
+
     def draw(
         self,
         models: Sequence[Centres],

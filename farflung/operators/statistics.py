@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from farflung.frames import small_frame
@@ -22,19 +22,49 @@ def moments(rows: DataFrame, vector: Column, by: Sequence[str] = ()) -> DataFram
     below two rows), ``min_value`` and ``max_value``. A constant feature has deviation exactly 0.
     Works on streams too.
     """
+    pivot = None if rows.isStreaming else rows.select(vector).first()
+    return _describe(_sums(rows, vector, by, pivot), by)
+
+
+def running_moments(rows: DataFrame, vector: Column, step: str) -> DataFrame:
+    """Give, for each value of ``step``, the ``moments`` of all rows up to and including it."""
+    earliest = rows.where(F.col(step) == rows.agg(F.min(step)).first()[0])
+    sums = _sums(rows, vector, [step], earliest.select(vector).first())
+    so_far, n_rows = Window.partitionBy("position").orderBy(step), F.col("n_rows")
+
+    def average(value: Column) -> Column:
+        return F.sum(n_rows * value).over(so_far) / F.sum(n_rows).over(so_far)
+
+    def pooled(variance: Column, gap: Column) -> Column:
+        return average(variance) + F.abs(average(gap * gap) - average(gap) ** 2)
+
+    means = {"gap": F.col("shifted_mean"), "shrunk_gap": F.col("shrunk_total") / n_rows}
+    gaps = {name: mean - F.first(mean).over(so_far) for name, mean in means.items()}
+    added = ("n_rows", "total", "sum_squares", "shrunk_total")
+    running = {name: F.sum(name).over(so_far) for name in added} | {
+        "variance": pooled(F.col("variance"), F.col("gap")),
+        "shrunk_variance": pooled(F.col("shrunk_variance"), F.col("shrunk_gap")),
+        "min_value": F.min("min_value").over(so_far),
+        "max_value": F.max("max_value").over(so_far),
+    }
+    return _describe(sums.withColumns(gaps).withColumns(running), [step])
+
+
+def _sums(rows: DataFrame, vector: Column, by: Sequence[str], pivot: Row | None) -> DataFrame:
     value = shifted = F.col("value")
     # Dates and codes are huge next to their spread; measuring from one row keeps the digits.
-    if not rows.isStreaming and (pivot := rows.select(vector).first()):
+    if pivot:
         shifted = value - constant(pivot[0])[F.col("position")]
 
     shrunk = F.when(F.abs(value) > _HUGE, value * _SHRINK).otherwise(0.0)
-    sums = (
+    return (
         rows.select(*by, F.posexplode(vector).alias("position", "value"))
         .groupBy(*by, "position")
         .agg(
             F.count("*").alias("n_rows"),
             F.sum(value).alias("total"),
             F.sum(value * value).alias("sum_squares"),
+            F.avg(shifted).alias("shifted_mean"),
             F.var_pop(shifted).alias("variance"),
             F.sum(shrunk).alias("shrunk_total"),
             F.var_pop(shrunk).alias("shrunk_variance"),
@@ -42,6 +72,9 @@ def moments(rows: DataFrame, vector: Column, by: Sequence[str] = ()) -> DataFram
             F.max(value).alias("max_value"),
         )
     )
+
+
+def _describe(sums: DataFrame, by: Sequence[str]) -> DataFrame:
     n_rows, is_constant = F.col("n_rows"), F.col("min_value") == F.col("max_value")
     mean = _unless_overflown(F.col("total") / n_rows, F.col("shrunk_total") / n_rows)
     deviation = _unless_overflown(F.sqrt("variance"), F.sqrt("shrunk_variance"))

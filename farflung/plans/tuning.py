@@ -15,6 +15,7 @@ from farflung.operators.detector import Detector
 from farflung.operators.kmeans import DEFAULT_SEED
 from farflung.operators.models import ClusterModel
 from farflung.operators.outliers import flag_farthest
+from farflung.operators.points import packed_points
 from farflung.operators.quality import weighted_entropy
 from farflung.operators.sampling import in_sample
 from farflung.operators.sweeps import (
@@ -50,6 +51,9 @@ DETECTOR_KS = (2, 224, 230, 235, 238, 240, 245, 248, 250, 260, 280, 320)
 # Days have scalings of their own and so cannot share passes, but one fills the gaps of another.
 _DAYS_AT_ONCE = 3
 
+# Days are numbered from the epoch, and the loaded history comes before any of them.
+_EPOCH, _HISTORY_DAY = date(1970, 1, 1), -(1 << 31)
+
 
 def conn_best_of_restarts(
     spark: SparkSession, tables: Tables, *, k: int = 100, starts: int = 10, seed: int = DEFAULT_SEED
@@ -194,13 +198,13 @@ def conn_daily_refit_backtest_job(
     )
 
     def replay(day: date) -> tuple | None:
-        earlier = filed.where(F.col("sent_day") < day)
-        training = history.select(*features).union(earlier.select(*features))
-        space = CONN_ZSCORES.fit(training)
-        if not space.n_rows:
+        last = max((day_no for day_no in spaces if day_no < (day - _EPOCH).days), default=None)
+        if last is None:
             return None
-        model = ClusterModel.fit(training, space, TIGHT_FIT.with_k(k, seed))
-        detector = Detector.calibrate(model, strictly_beyond(top_n), training)
+        space = spaces[last]
+        with unscaled.rescaled(space.offsets, space.factors, last) as training:
+            model = ClusterModel.of_points(space, training, TIGHT_FIT.with_k(k, seed))
+            detector = Detector.calibrate(model, strictly_beyond(top_n), training)
         kinds = ("true", "is_attack", "is_outlier", "is_attack AND is_outlier")
         scored = detector.score(filed.where(F.col("sent_day") == day))
         counts = scored.agg(*(F.count_if(F.expr(kind)) for kind in kinds)).first()
@@ -209,7 +213,15 @@ def conn_daily_refit_backtest_job(
     with scratch_folder(spark, "backtest") as folder, ThreadPoolExecutor(_DAYS_AT_ONCE) as pool:
         filed = write_table(feed.distinct(), f"{folder}/feed", ["sent_day"])
         days = collect_bounded(filed.select("sent_day").distinct(), "days")
-        replayed = list(filter(None, pool.map(replay, sorted(day for (day,) in days))))
+        delivered = history.select(*features, F.lit(_HISTORY_DAY).alias("day_no")).union(
+            filed.select(*features, F.unix_date("sent_day"))
+        )
+        spaces, replayed = CONN_ZSCORES.fit_growing(delivered, "day_no"), []
+        if days:
+            # This scaling only decides which rows are stored together; each day applies its own.
+            whole = spaces[max(spaces)]
+            with packed_points(delivered, whole.raw_vectors(), "day_no", whole.n_rows) as unscaled:
+                replayed = list(filter(None, pool.map(replay, sorted(day for (day,) in days))))
     return small_frame(
         spark,
         replayed,
