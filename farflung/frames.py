@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
@@ -16,7 +17,7 @@ MAX_MODEL_ROWS = 1_000_000
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_FAN_IN = 20_000
 
-_FEWEST_TASKS, _ROWS_PER_TASK = 8, 1_000_000
+_FEWEST_TASKS, _VALUES_PER_TASK = 8, 10_000_000
 
 _BATCH_BYTES, _SMALL_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _replaced_batch_sizes: dict[SparkSession, list[str]] = {}
@@ -62,11 +63,11 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def in_fixed_layout(rows: DataFrame, key: str) -> DataFrame:
-    """Partition and order rows by their number and unique ``key`` alone, at the price of a shuffle.
+    """Partition and order rows by their size and unique ``key`` alone, at the price of a shuffle.
 
     What draws random numbers by position, as Spark ML does, then draws alike on any cluster.
     """
-    n_tasks = max(_FEWEST_TASKS, rows.count() // _ROWS_PER_TASK)
+    n_tasks = max(_FEWEST_TASKS, math.ceil(rows.count() * len(rows.columns) / _VALUES_PER_TASK))
     return rows.repartition(n_tasks, key).sortWithinPartitions(key)
 
 
