@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable
-from functools import lru_cache
 from itertools import accumulate
 
 from farflung.llm.html_outline import find_headline, read_paragraphs
@@ -177,7 +176,16 @@ def _words(element: Element) -> frozenset[str]:
     return _split_names(" ".join(element.attributes.get(name) or "" for name in named_by))
 
 
-@lru_cache(maxsize=1024)
+# A plain dict travels with a task, whereas lru_cache would make executors import this package.
+_known_names: dict[str, frozenset[str]] = {}
+_MAX_KNOWN_NAMES = 1024
+
+
 def _split_names(names: str) -> frozenset[str]:
-    words = (word.lower() for word in _WORD.findall(_MODIFIER.sub("", names)))
-    return frozenset(fused[1] if (fused := _FUSED.fullmatch(word)) else word for word in words)
+    if (known := _known_names.get(names)) is None:
+        if len(_known_names) >= _MAX_KNOWN_NAMES:
+            _known_names.clear()
+        words = (word.lower() for word in _WORD.findall(_MODIFIER.sub("", names)))
+        known = frozenset(fused[1] if (fused := _FUSED.fullmatch(word)) else word for word in words)
+        _known_names[names] = known
+    return known
