@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from farflung.kernels.coding import Coded
 from farflung.kernels.geometry import Block, Matches, Scale, first_least, slices, squared_distances
 
 _TILE_POINTS = 128
@@ -78,7 +79,7 @@ class Tiles:
 
     For each tile, ``terms`` has a row of ones and one for each varying feature, and ``sums`` their
     weighted sums. Places that are left over repeat a point with weight 0. ``halves`` and ``radii``
-    bound the scaled differences from a tile's middle.
+    bound the scaled differences from a tile's middle. A pass decodes only the tiles it looks into.
     """
 
     usual: np.ndarray
@@ -87,8 +88,8 @@ class Tiles:
     halves: np.ndarray
     radii: np.ndarray
     sums: np.ndarray
-    tiled_weights: np.ndarray
-    terms: np.ndarray
+    tiled_weights: Coded
+    terms: Coded
     scale: np.ndarray
 
     @classmethod
@@ -107,10 +108,11 @@ class Tiles:
 
     def rescaled(self, offsets: np.ndarray, factors: np.ndarray) -> Tiles:
         """Return the points minus ``offsets``, times ``factors``, in the same tiles and order."""
-        terms, usual = self.terms.copy(), (self.usual - offsets) * factors
+        terms, usual = self.terms.whole().copy(), (self.usual - offsets) * factors
         terms[:, 1:] -= offsets[self.varying, None]
         terms[:, 1:] *= factors[self.varying, None]
-        return self._bound(usual, self.varying, self.tiled_weights, terms, np.ones(len(usual)))
+        weights = self.tiled_weights.whole()
+        return self._bound(usual, self.varying, weights, terms, np.ones(len(usual)))
 
     @classmethod
     def _bound(
@@ -128,29 +130,33 @@ class Tiles:
             offsets *= scale[varying, None]
             halves = np.abs(offsets, out=offsets).max(axis=2)
             radii = np.sqrt(np.einsum("tfp,tfp->tp", offsets, offsets).max(axis=1)) + _TINY
-        return cls(usual, varying, middles, halves, radii, sums, tiled_weights, terms, scale)
+        coded = Coded.of(tiled_weights), Coded.of(terms)
+        return cls(usual, varying, middles, halves, radii, sums, *coded, scale)
 
     def to_numbers(self) -> np.ndarray:
         """Return all but the scale as one array of doubles."""
-        sizes = len(self.usual), len(self.varying), len(self.terms)
+        weights, terms = self.tiled_weights.to_numbers(), self.terms.to_numbers()
+        sizes = len(self.usual), len(self.varying), len(self.radii), len(weights)
         summary = self.usual, self.varying, self.middles, self.halves, self.radii, self.sums
-        return np.concatenate([sizes, *summary, self.tiled_weights, self.terms], axis=None)
+        return np.concatenate([sizes, *summary, weights, terms], axis=None)
 
     @classmethod
     def from_numbers(cls, numbers: np.ndarray, scale: Scale) -> Tiles:
         """Read ``to_numbers`` without copying."""
-        width, n_varying, n_tiles = map(int, numbers[:3])
-        lengths = n_tiles * np.array([n_varying, n_varying, 1, 1 + n_varying, _TILE_POINTS])
-        usual, varying, *per_tile = np.split(numbers[3:], np.cumsum([width, n_varying, *lengths]))
-        middles, halves, radii, sums, weights, terms = (p.reshape(n_tiles, -1) for p in per_tile)
+        width, n_varying, n_tiles, n_weights = map(int, numbers[:4])
+        lengths = n_tiles * np.array([n_varying, n_varying, 1, 1 + n_varying])
+        ends = np.cumsum([width, n_varying, *lengths, n_weights])
+        usual, varying, *per_tile, weights, terms = np.split(numbers[4:], ends)
+        middles, halves, radii, sums = (part.reshape(n_tiles, -1) for part in per_tile)
         summary = usual, varying.astype(np.intp), middles, halves, radii[:, 0], sums
-        terms = terms.reshape(n_tiles, -1, _TILE_POINTS)
+        weights = Coded.from_numbers(weights, (n_tiles, _TILE_POINTS))
+        terms = Coded.from_numbers(terms, (n_tiles, -1, _TILE_POINTS))
         return cls(*summary, weights, terms, np.broadcast_to(scale, width))
 
     @cached_property
     def weights(self) -> np.ndarray:
         """The weight of each point."""
-        return self.tiled_weights[self._filled]
+        return self.tiled_weights.whole()[self._filled]
 
     def points(self, rows: slice | np.ndarray = slice(None)) -> np.ndarray:
         """Return all points, or those in ``rows``."""
@@ -187,22 +193,22 @@ class Tiles:
         owners, sums = [centre[alone]], [self.sums.take(tile[alone], 0)]
         for tiles, rivals, terms, wins in self._contests(pairs, centres, tie):
             shares = wins.astype(float)
-            shares *= self.tiled_weights.take(tiles, 0)[:, None]
+            shares *= self.tiled_weights.take(tiles)[:, None]
             owners.append(rivals.ravel())
             sums.append((shares @ terms.mT).reshape(rivals.size, -1))
         return self._table(np.concatenate(owners), np.concatenate(sums).T, len(centres))
 
     @cached_property
     def _filled(self) -> np.ndarray:
-        return self.tiled_weights > 0
+        return self.tiled_weights.whole() > 0
 
     @cached_property
     def _values(self) -> np.ndarray:
-        return self.terms[:, 1:].mT[self._filled]
+        return self.terms.whole()[:, 1:].mT[self._filled]
 
     @cached_property
     def _weighted(self) -> list[np.ndarray]:
-        return [term[self._filled] * self.weights for term in self.terms.swapaxes(0, 1)]
+        return [self.weights, *np.multiply(self._values.T, self.weights, order="C")]
 
     @cached_property
     def _block(self) -> Block:
@@ -244,7 +250,7 @@ class Tiles:
         """List each tile's rivals in order, or None if a plain search is cheaper or safer."""
         if not (self._is_moderate and _is_moderate(centres)):
             return None
-        (of_each, of_all), n_tiles, heights = self._bounds, len(self.terms), self._heights(centres)
+        (of_each, of_all), n_tiles, heights = self._bounds, len(self.radii), self._heights(centres)
         shifted = (centres.take(self.varying, 1) - self._origin) * self.scale[self.varying]
         _, near = of_all.rivals(shifted, heights, tie)
         if n_tiles * len(near) > _MAX_TABLE_VALUES:
@@ -274,7 +280,7 @@ class Tiles:
         for chosen, n_seats in _by_count(counts, factors.shape[1]):
             tiles, seats = contested[chosen], np.arange(n_seats)
             seated = np.where(seats < counts[chosen, None], starts[chosen, None] + seats, -1)
-            rivals, terms = centre[seated], self.terms.take(tiles, 0)
+            rivals, terms = centre[seated], self.terms.take(tiles)
             scores = factors.take(seated, 0) @ terms
             wins = scores <= (scores.min(axis=1) + allowances[chosen, None])[:, None]
             if np.count_nonzero(wins) > len(tiles) * _TILE_POINTS:
