@@ -7,6 +7,7 @@ plain distances to the centre, and then the sum of each coordinate. Such rows ca
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -47,10 +48,15 @@ class _Unpacked(NamedTuple):
         clusters, sq_dists = self.tiles.assign(model.coordinates, model.tie)
         return nearer(best, (clusters + model.first, sq_dists), model.tie)
 
-    def totals(self, model: Centres, measure: bool) -> np.ndarray:
-        """Return a totals row for each cluster; distances may be left at 0 unless ``measure``."""
-        if not measure and not model.first:
-            return np.insert(self.tiles.totals(model.coordinates, model.tie), [1, 1], 0, axis=1)
+    def sums(self, models: Mapping[int, Centres]) -> Iterator[tuple[int, np.ndarray]]:
+        """Give each of some whole ``models`` its clusters' totals rows, with distances of 0."""
+        for tie in {model.tie for model in models.values()}:
+            alike = {number: one.coordinates for number, one in models.items() if one.tie == tie}
+            for number, sums in zip(alike, self.tiles.totals_of_each(list(alike.values()), tie)):
+                yield number, np.hstack([sums[:, :1], np.zeros((len(sums), 2)), sums[:, 1:]])
+
+    def totals(self, model: Centres) -> np.ndarray:
+        """Return a totals row for each cluster."""
         (clusters, sq_dists), k = self.assign(model), model.first + len(model.coordinates)
         table = np.insert(self.tiles.add_up(clusters, k), [1, 1], 0, axis=1)
         table[:, 1] = np.bincount(clusters, self.tiles.weights * sq_dists, k)
@@ -84,9 +90,11 @@ def tally(batches: Batches, models: Mapping[int, Centres], scale: Scale, measure
     """Total a partition's points per model and cluster; distances count only if ``measure``."""
     totals: dict[int, np.ndarray] = {}
     for one in _unpack(batches, scale):
-        for number, model in models.items():
-            if model.group == one.row["group"]:
-                totals[number] = totals.get(number, 0) + one.totals(model, measure)
+        own = {n: model for n, model in models.items() if model.group == one.row["group"]}
+        unmeasured = {n: model for n, model in own.items() if not (measure or model.first)}
+        measured = ((n, one.totals(model)) for n, model in own.items() if n not in unmeasured)
+        for number, table in chain(one.sums(unmeasured), measured):
+            totals[number] = totals.get(number, 0) + table
     for number, table in totals.items():
         used = np.flatnonzero(table[:, 0])
         yield _totals_batch(number, used, table[used])

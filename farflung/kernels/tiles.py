@@ -8,7 +8,7 @@ never the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -23,6 +23,7 @@ _FULL_TILES_UP_TO = 8 * _TILE_POINTS
 _POINTS_TO_CHOOSE_A_CUT = 256
 
 _SCORES_AT_ONCE = 1 << 16
+_FACTORS_AT_ONCE = 1 << 17
 _MAX_TABLE_VALUES = 1 << 22
 
 # Comparing a tile with a rival costs about as much as with this many centres in a plain search.
@@ -186,17 +187,42 @@ class Tiles:
 
     def totals(self, centres: np.ndarray, tie: float = 0.0) -> np.ndarray:
         """Do ``add_up`` for the nearest centres, by whole tiles where that is possible."""
-        if (pairs := self._rivals(centres, tie)) is None:
-            return self.add_up(self._block.nearest(centres, tie=tie), len(centres))
-        tile, centre = pairs
-        alone = np.bincount(tile)[tile] == 1
-        owners, sums = [centre[alone]], [self.sums.take(tile[alone], 0)]
-        for tiles, rivals, terms, wins in self._contests(pairs, centres, tie):
+        return self.totals_of_each([centres], tie)[0]
+
+    def totals_of_each(self, models: Sequence[np.ndarray], tie: float = 0.0) -> list[np.ndarray]:
+        """Do ``totals`` for several sets of centres.
+
+        One set alone contests too few tiles to be worth the steps of a batch, so they share them.
+        """
+        tables, waiting, n_pairs = {}, {}, 0
+        for number, centres in enumerate(models):
+            if (pairs := self._rivals(centres, tie)) is None:
+                tables[number] = self.add_up(self._block.nearest(centres, tie=tie), len(centres))
+            else:
+                waiting[number], n_pairs = (centres, pairs), n_pairs + len(pairs[0])
+            is_full = n_pairs * len(self.varying) >= _FACTORS_AT_ONCE
+            if waiting and (is_full or number == len(models) - 1):
+                tables.update(zip(waiting, self._joint_totals(*zip(*waiting.values()), tie)))
+                waiting, n_pairs = {}, 0
+        return [tables[number] for number in range(len(models))]
+
+    def _joint_totals(
+        self, models: Sequence[np.ndarray], listed: Sequence[Pairs], tie: float
+    ) -> list[np.ndarray]:
+        """Total ``models`` as one, numbering each one's tiles and centres on from those before."""
+        centres, n_tiles = np.vstack(models), len(self.radii)
+        firsts = np.cumsum([0, *map(len, models[:-1])])
+        tile = np.concatenate([pairs[0] + n * n_tiles for n, pairs in enumerate(listed)])
+        centre = np.concatenate([pairs[1] + first for first, pairs in zip(firsts, listed)])
+        alone = np.flatnonzero(np.bincount(tile)[tile] == 1)
+        owners, sums = [centre[alone]], [self.sums.take(tile[alone] % n_tiles, 0)]
+        for tiles, rivals, terms, wins in self._contests((tile, centre), centres, tie):
             shares = wins.astype(float)
             shares *= self.tiled_weights.take(tiles)[:, None]
             owners.append(rivals.ravel())
             sums.append((shares @ terms.mT).reshape(rivals.size, -1))
-        return self._table(np.concatenate(owners), np.concatenate(sums).T, len(centres))
+        table = self._table(np.concatenate(owners), np.concatenate(sums).T, len(centres))
+        return np.split(table, firsts[1:])
 
     @cached_property
     def _filled(self) -> np.ndarray:
@@ -267,14 +293,16 @@ class Tiles:
         """Yield tiles with several rivals: their numbers, rivals, terms, and who wins which point.
 
         A product ranks the rivals. Wherever its rounding error or a tie could change the winner,
-        the contenders are compared again by their exact distances.
+        the contenders are compared again by their exact distances. Numbers beyond the last tile
+        start again from the first, so that a tile can be contested once for each of some models.
         """
         counts = np.bincount(pairs[0])
         contested = np.flatnonzero(counts > 1)
         if not len(contested):
             return
-        tile, centre = (values[counts[pairs[0]] > 1] for values in pairs)
-        counts = counts[contested]
+        entered, n_tiles = np.flatnonzero(counts[pairs[0]] > 1), len(self.radii)
+        tile, centre = pairs[0][entered] % n_tiles, pairs[1][entered]
+        counts, contested = counts[contested], contested % n_tiles
         starts = counts.cumsum() - counts
         factors, allowances = self._factors((tile, centre), starts, centres, tie)
         for chosen, n_seats in _by_count(counts, factors.shape[1]):
@@ -320,7 +348,7 @@ def _by_count(counts: np.ndarray, n_terms: int) -> Iterator[tuple[np.ndarray, in
     """Deal tiles with similar ``counts`` of rivals into small batches, each with enough seats."""
     fewer, most = 1, counts.max()
     while fewer < most:
-        n_seats = min(fewer + 1 if fewer < 3 else 2 * fewer, most)
+        n_seats = min(fewer + max(fewer // 2, 1), most)
         alike = np.flatnonzero((counts > fewer) & (counts <= n_seats))
         for part in slices(len(alike), _SCORES_AT_ONCE // (_TILE_POINTS * (n_seats + n_terms)) + 1):
             yield alike[part], n_seats
