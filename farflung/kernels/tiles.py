@@ -182,8 +182,16 @@ class Tiles:
         return clusters, _squares(own) + self._heights(centres)[clusters]
 
     def add_up(self, clusters: np.ndarray, k: int) -> np.ndarray:
-        """Give each of ``k`` clusters its points' weight, followed by their weighted sum."""
-        return self._table(clusters, self._weighted, k)
+        """Give each of ``k`` clusters its points' weight, followed by their weighted sum.
+
+        A tile whose points are all in one cluster counts by its stored sums.
+        """
+        starts = self._sizes.cumsum() - self._sizes
+        is_whole = np.minimum.reduceat(clusters, starts) == np.maximum.reduceat(clusters, starts)
+        table = self._table(clusters[starts[is_whole]], self.sums[is_whole], k)
+        if len(rest := np.flatnonzero(np.repeat(~is_whole, self._sizes))):
+            table += self._table(clusters[rest], self._weighted.take(rest, 0), k)
+        return table
 
     def totals(self, centres: np.ndarray, tie: float = 0.0) -> np.ndarray:
         """Do ``add_up`` for the nearest centres, by whole tiles where that is possible."""
@@ -221,20 +229,24 @@ class Tiles:
             shares *= self.tiled_weights.take(tiles)[:, None]
             owners.append(rivals.ravel())
             sums.append((shares @ terms.mT).reshape(rivals.size, -1))
-        table = self._table(np.concatenate(owners), np.concatenate(sums).T, len(centres))
+        table = self._table(np.concatenate(owners), np.concatenate(sums), len(centres))
         return np.split(table, firsts[1:])
 
     @cached_property
     def _filled(self) -> np.ndarray:
         return self.tiled_weights.whole() > 0
 
+    @cached_property
+    def _sizes(self) -> np.ndarray:
+        return self._filled.sum(axis=1)
+
     @cached_property
     def _values(self) -> np.ndarray:
         return self.terms.whole()[:, 1:].mT[self._filled]
 
     @cached_property
-    def _weighted(self) -> list[np.ndarray]:
-        return [self.weights, *np.multiply(self._values.T, self.weights, order="C")]
+    def _weighted(self) -> np.ndarray:
+        return np.column_stack([self.weights, self._values * self.weights[:, None]])
 
     @cached_property
     def _block(self) -> Block:
@@ -266,10 +278,14 @@ class Tiles:
         differences[:, self.varying] = 0
         return _squares(differences)
 
-    def _table(self, owners: np.ndarray, terms: np.ndarray | list, k: int) -> np.ndarray:
-        sizes, *sums = (np.bincount(owners, term, k) for term in terms)
-        table = np.outer(sizes, np.append(1, self.usual))
-        table[:, 1 + self.varying] = np.transpose(sums)
+    def _table(self, owners: np.ndarray, terms: np.ndarray, k: int) -> np.ndarray:
+        """Add up the rows of ``terms`` by their ``owners``, all features in one step."""
+        order = owners.astype(np.min_scalar_type(k)).argsort(kind="stable")
+        used = np.flatnonzero(counts := np.bincount(owners))
+        sums = np.add.reduceat(terms.take(order, 0), (counts.cumsum() - counts)[used])
+        table = np.zeros((k, 1 + len(self.usual)))
+        table[used] = np.outer(sums[:, 0], np.append(1, self.usual))
+        table[used[:, None], 1 + self.varying] = sums[:, 1:]
         return table
 
     def _rivals(self, centres: np.ndarray, tie: float) -> Pairs | None:
