@@ -71,7 +71,7 @@ def rescale(batches: Batches, offsets: np.ndarray, factors: np.ndarray) -> Batch
     for row in stored_rows(batches):
         numbers = tiles_of(row, 1.0).rescaled(offsets, factors).to_numbers()
         content = {"payload": _compress(numbers), "hashes": bytes(row["hashes"])}
-        yield pa.RecordBatch.from_pylist([row | content | {"group": 0}])
+        yield pa.RecordBatch.from_pylist([row | content | {"group": 0, "n_bytes": numbers.nbytes}])
 
 
 def stored_rows(batches: Batches) -> Iterator[dict]:

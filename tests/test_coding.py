@@ -1,9 +1,12 @@
 """Coded blocks keep every bit, and spare a pass most of the bytes where values repeat."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from farflung.kernels import packing
 from farflung.kernels.coding import Coded
+from farflung.kernels.reading import PointReader, as_lists
 from farflung.kernels.tiles import Tiles
 
 
@@ -31,3 +34,13 @@ def test_a_block_of_scaled_codes_and_prices_is_far_smaller_than_its_points():
     numbers = tiles.to_numbers()
     assert numbers.nbytes < points.nbytes / 2
     assert np.array_equal(Tiles.from_numbers(numbers, 1.0).points(), points[order])
+
+
+def test_a_block_can_be_read_after_rescaling_changed_its_number_of_values():
+    points = np.indices((40, 40), float).reshape(2, -1).T
+    rows = {"group": np.zeros(1600, int), "hash": np.arange(1600), "vector": as_lists(points)}
+    offsets, factors = np.array([0.5, 3.0]), np.array([1 / 7, 1 / 3])
+    stored = packing.pack([pa.record_batch(rows)], PointReader(2))
+    (block,) = packing.stored_rows(packing.rescale(stored, offsets, factors))
+    found = packing.tiles_of(block, 1.0).points()
+    assert sorted(found.tolist()) == sorted(((points - offsets) * factors).tolist())
