@@ -205,7 +205,8 @@ class Tiles:
         tables, waiting, n_pairs = {}, {}, 0
         for number, centres in enumerate(models):
             if (pairs := self._rivals(centres, tie)) is None:
-                tables[number] = self.add_up(self._block.nearest(centres, tie=tie), len(centres))
+                clusters = self._block.nearest(centres, tie=tie)
+                tables[number] = self._table(clusters, self._weighted, len(centres))
             else:
                 waiting[number], n_pairs = (centres, pairs), n_pairs + len(pairs[0])
             is_full = n_pairs * len(self.varying) >= _FACTORS_AT_ONCE
@@ -279,10 +280,11 @@ class Tiles:
         return _squares(differences)
 
     def _table(self, owners: np.ndarray, terms: np.ndarray, k: int) -> np.ndarray:
-        """Add up the rows of ``terms`` by their ``owners``, all features in one step."""
-        order = owners.astype(np.min_scalar_type(k)).argsort(kind="stable")
-        used = np.flatnonzero(counts := np.bincount(owners))
-        sums = np.add.reduceat(terms.take(order, 0), (counts.cumsum() - counts)[used])
+        """Add up the rows of ``terms`` in order by their ``owners``, all features in one step."""
+        used, n_terms = np.flatnonzero(counts := np.bincount(owners)), terms.shape[1]
+        firsts = (np.cumsum(counts > 0) - 1) * n_terms
+        cells = firsts[owners, None] + np.arange(n_terms)
+        sums = np.bincount(cells.ravel(), terms.ravel()).reshape(-1, n_terms)
         table = np.zeros((k, 1 + len(self.usual)))
         table[used] = np.outer(sums[:, 0], np.append(1, self.usual))
         table[used[:, None], 1 + self.varying] = sums[:, 1:]
@@ -364,7 +366,7 @@ def _by_count(counts: np.ndarray, n_terms: int) -> Iterator[tuple[np.ndarray, in
     """Deal tiles with similar ``counts`` of rivals into small batches, each with enough seats."""
     fewer, most = 1, counts.max()
     while fewer < most:
-        n_seats = min(fewer + max(fewer // 2, 1), most)
+        n_seats = min(fewer + 1 if fewer < 3 else 2 * fewer, most)
         alike = np.flatnonzero((counts > fewer) & (counts <= n_seats))
         for part in slices(len(alike), _SCORES_AT_ONCE // (_TILE_POINTS * (n_seats + n_terms)) + 1):
             yield alike[part], n_seats

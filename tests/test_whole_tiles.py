@@ -20,3 +20,10 @@ def test_tiles_within_one_cluster_count_as_one_row(k):
     with patch.object(Tiles, "_table", autospec=True, side_effect=Tiles._table) as table:
         assert np.allclose(tiles.add_up(clusters, k), expected, rtol=1e-12, atol=0)
     assert sum(len(call.args[1]) for call in table.call_args_list) < len(points) / 5
+
+
+def test_points_of_shared_tiles_are_added_in_their_order():
+    tiles, _ = Tiles.of(np.random.default_rng(0).random((1024, 2)), np.ones(1024), 1.0)
+    clusters, expected = np.arange(1024) % 3, np.zeros((3, 2))
+    np.add.at(expected, clusters, tiles.points())
+    assert np.array_equal(tiles.add_up(clusters, 3)[:, 1:], expected)
