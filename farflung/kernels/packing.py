@@ -17,8 +17,7 @@ from farflung.kernels.geometry import Block, Scale, slices
 from farflung.kernels.reading import PointReader, as_matrix
 from farflung.kernels.tiles import Tiles
 
-# A block of this many points is worth what a pass spends on each block, whatever its size.
-WORTHWHILE_POINTS = 1 << 15
+_WORTHWHILE_POINTS, _WORTHWHILE_COORDINATES = 1 << 15, 1 << 18
 
 _CODEC = "lz4"
 _ROWS_TO_LOCATE_AT_ONCE = 8192
@@ -34,6 +33,15 @@ class _Piece(NamedTuple):
     rows: np.ndarray
 
 
+def worthwhile_points(width: int) -> int:
+    """Return how many points are worth what a pass spends on each block, whatever its size.
+
+    Wide points cost more each. Small blocks keep their regions apart, and within one region most
+    indicators do not vary, so that a pass can leave them out.
+    """
+    return min(_WORTHWHILE_POINTS, _WORTHWHILE_COORDINATES // width + 1)
+
+
 def pack(batches: Batches, reader: PointReader) -> Batches:
     """Turn a task's own rows into compressed blocks of distinct, counted points."""
     return (_as_block(piece, reader) for piece in _gather(_read(batches, reader), reader))
@@ -103,7 +111,7 @@ def _gather(pieces: Iterable[_Piece], reader: PointReader) -> Iterator[_Piece]:
         if held and (
             piece.group != held[-1].group
             or n_rows + len(piece.rows) > reader.rows_at_once
-            or (piece.region != held[-1].region and n_rows >= WORTHWHILE_POINTS)
+            or (piece.region != held[-1].region and n_rows >= worthwhile_points(reader.width))
         ):
             merged, held, n_rows = _merge(held), [], 0
             yield merged

@@ -253,7 +253,7 @@ def _landmarks(rows: DataFrame, vectors: Vectors, n_rows: int, n_tasks: int) ->
     most, so they get smaller regions.
     """
     reader = vectors.reader
-    wanted = max(n_tasks * _REGIONS_PER_TASK, n_rows // packing.WORTHWHILE_POINTS)
+    wanted = max(n_tasks * _REGIONS_PER_TASK, n_rows // packing.worthwhile_points(reader.width))
     n_sampled = min(min(wanted, _MAX_REGIONS) * _SAMPLED_PER_REGION, 2 * reader.rows_at_once)
     sampled = rows.sample(min(n_sampled / n_rows, 1.0), 0).select(vectors.column).toArrow()
     if not len(sampled):
