quality_scores: find repeated words and word pairs by sorting

Symptom: The quality classifier spends three quarters of its CPU in Python workers, describing texts.
Evidence: In a profile, 45% of text_features goes to two Arrow dictionary encodings of mostly distinct integers. The two stages that call it take 99 and 96 task seconds on 0.51 GB.
Fix: Number words and find repeats with NumPy's sort, count marked words between text bounds, and build one index per byte instead of two. The features are bit for bit the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 597 -> 437 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 0.61 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 39 -> 39 MB; at 6 GB of input CPU 14379 -> 8400 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1261.17 -> 826.70 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 416 -> 257 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.18 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -39,43 +39,46 @@ def text_features(texts: pa.LargeBinaryArray) -> np.ndarray:
     words = Words.of(texts)
     owners, n_texts, n_words = words.owners(), len(texts), np.maximum(words.counts, 1)
 
-    def shares(of: np.ndarray, kinds: np.ndarray, n_kinds: int) -> np.ndarray:
-        counts = np.bincount(of * n_kinds + kinds, minlength=n_texts * n_kinds).reshape(n_texts, -1)
-        return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    def shares(sizes: np.ndarray, kinds: np.ndarray, n_kinds: int) -> np.ndarray:
+        cells = np.repeat(np.arange(n_texts) * n_kinds, sizes)
+        cells += kinds
+        counts = np.bincount(cells, minlength=n_texts * n_kinds).reshape(n_texts, -1)
+        return counts / np.maximum(sizes, 1)[:, None]
 
     def share_of_words(marked: np.ndarray) -> np.ndarray:
-        return np.bincount(owners[marked], minlength=n_texts) / n_words
+        return np.diff(np.searchsorted(np.flatnonzero(marked), words.bounds)) / n_words
 
     singles = _number_in_order(owners << 32 | words.codes)
-    before = np.where(np.diff(owners, prepend=-1) == 0, np.roll(singles, 1), len(singles))
-    pairs = _number_in_order(singles << 32 | before)
-    lengths = words.ends - words.starts
+    before = np.roll(singles, 1)
+    before[words.bounds[:-1][words.counts > 0]] = len(singles)
+    lengths, lasts = words.ends - words.starts, words.ends - 1
+    initials = classes[words.starts]
     marks = (
         singles == before,
-        _is_repeat(singles),
-        _is_repeat(pairs),
+        # Earlier texts have lower numbers, so sorting moves no word out of its text.
+        _is_repeat(np.sort(singles)),
+        _is_repeat(np.sort(singles << 32 | before)),
         lengths == 1,
         lengths > 20,
-        classes[words.starts] == 1,
-        classes[words.starts] > 1,
-        classes[words.ends - 1] > 1,
-        np.isin(values[words.ends - 1], list(_SENTENCE_ENDS)),
+        initials == 1,
+        initials > 1,
+        classes[lasts] > 1,
+        np.isin(values[lasts], list(_SENTENCE_ENDS)),
     )
-    byte_owners = np.arange(n_texts).repeat(np.diff(offsets))
     buckets = (words.hashes() % np.uint64(N_WORD_BUCKETS)).astype(np.int64)
     measures = [
         np.log1p(words.counts) / 10,
-        shares(byte_owners, classes, len(_BYTE_CLASSES) + 1),
+        shares(np.diff(offsets), classes, len(_BYTE_CLASSES) + 1),
         *map(share_of_words, marks),
-        shares(owners, buckets, N_WORD_BUCKETS),
+        shares(words.counts, buckets, N_WORD_BUCKETS),
     ]
     return np.sqrt(np.column_stack(measures), dtype=np.float32)
 
 
 def _number_in_order(values: np.ndarray) -> np.ndarray:
-    """Number the distinct values in the order in which they first occur."""
-    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+    """Number the distinct values from the lowest to the highest."""
+    return np.unique(values, return_inverse=True)[1]
 
 
-def _is_repeat(numbers: np.ndarray) -> np.ndarray:
-    return np.diff(np.maximum.accumulate(numbers), prepend=-1) == 0
+def _is_repeat(ordered: np.ndarray) -> np.ndarray:
+    return np.diff(ordered, prepend=-1) == 0
