quality_scores: compute each text's features once for fit and scores

Symptom: Scoring a corpus costs as much again as fitting on it, and its texts are scanned five times.
Evidence: Two stages of 66 task seconds each compute the same features of all 256,410 documents, and three more scans decode all texts only to draw the trusted sample.
Fix: fit_by_keys checkpoints each row's key, text hash and features in one map step, then draws and fits from that. classify with a key scores the same corpus from the checkpoint, without a join; other tables are scored from their texts as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 597 -> 437 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 0.61 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 39 -> 39 MB; at 6 GB of input CPU 14379 -> 8400 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1261.17 -> 826.70 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 416 -> 257 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.18 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -7,9 +7,9 @@ trusted texts leave unexplained of the corpus is learned as bad.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farflung.llm import pu_learning
 from farflung.llm.pu_learning import sigmoid
-from farflung.llm.row_blocks import row_blocks
+from farflung.llm.row_blocks import as_matrix, row_blocks
 from farflung.llm.text_features import N_WORD_BUCKETS, text_features
 from farflung.llm.texts import map_texts, or_empty
 from farflung.sources.sinks import Saveable
@@ -28,6 +28,29 @@ MIN_EXAMPLES, MAX_EXAMPLES = 8, 20_000
 
 _SCORE_BINS = 1000
 _LEAST_DEVIATION = 0.02
+_HASH, _FEATURES = "_text_hash", "_text_features"
+
+
+class StoredFeatures(NamedTuple):
+    """The ``rows`` of a ``source`` of keys and texts, with a hash and features for each text."""
+
+    source: DataFrame
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, docs: DataFrame, key: str, text: str) -> StoredFeatures:
+        """Read every text once, and keep what a model needs of it in the shared folder."""
+        rows = docs.select(key, _hash(text).alias(_HASH), _features(text).alias(_FEATURES))
+        return cls(docs.select(key, text), materialize(rows))
+
+    def stand_for(self, docs: DataFrame, key: str, text: str) -> bool:
+        """Tell whether ``docs`` gets its keys and texts by the same plan from the same files."""
+        asked = docs.select(key, text)
+        return (
+            asked.columns == self.source.columns
+            and asked.sameSemantics(self.source)
+            and set(asked.inputFiles()) == set(self.source.inputFiles())
+        )
 
 
 @dataclass(frozen=True, eq=False)
@@ -35,19 +58,22 @@ class QualityModel(Saveable):
     """Linear ``weights`` on word shares and on how far a text's shape is from the trusted texts'.
 
     ``prior`` is the estimated share of good ones among the distinct texts of the fitted corpus.
+    ``stored`` is what ``fit_by_keys`` has computed of that corpus, and is not saved with the model.
+    Where ``text`` may be None, that means rows of ``StoredFeatures`` rather than of texts.
     """
 
     mean: np.ndarray
     deviation: np.ndarray
     weights: np.ndarray
     prior: float = 1.0
+    stored: StoredFeatures | None = field(default=None, repr=False)
 
     @classmethod
     def fit(
         cls,
         trusted: DataFrame,
         corpus: DataFrame,
-        text: str = "text",
+        text: str | None = "text",
         max_examples: int = MAX_EXAMPLES,
     ) -> Self:
         """Fit by non-negative positive-unlabelled risk; only the column ``text`` is read.
@@ -86,16 +112,17 @@ class QualityModel(Saveable):
     ) -> Self:
         """Do ``fit``, trusting the rows of ``corpus`` whose ``key`` is among ``trusted_keys``.
 
-        One key for each drawn text is broadcast, so no text is shuffled.
+        The texts are read once and never shuffled. One key for each drawn text is broadcast.
         """
-        draws = corpus.select(F.col(key).alias("key"), _draw(text))
+        stored = StoredFeatures.of(corpus, key, text)
+        draws = stored.rows.select(F.col(key).alias("key"), _draw(None))
         draws = draws.join(trusted_keys.select(F.col(key).alias("key")), "key", "left_semi")
         drawn = draws.groupBy("draw").agg(F.min("key").alias("key")).orderBy("draw")
         keys = materialize(drawn.limit(max_examples).select(F.col("key").alias(key)))
-        trusted = corpus.join(F.broadcast(keys), key, "left_semi")
-        return cls.fit(trusted, corpus, text, max_examples)
+        trusted = stored.rows.join(F.broadcast(keys), key, "left_semi")
+        return replace(cls.fit(trusted, stored.rows, None, max_examples), stored=stored)
 
-    def score(self, text: str = "text") -> Column:
+    def score(self, text: str | None = "text") -> Column:
         """Score each whole text from 0 to 1, higher for good ones. Null is scored as empty."""
         mean, deviation, weights = self.mean, self.deviation, self.weights.astype(float)
 
@@ -105,25 +132,35 @@ class QualityModel(Saveable):
 
         return _map_features(text, score, "double")
 
-    def classify(self, docs: DataFrame, text: str = "text") -> DataFrame:
+    def classify(self, docs: DataFrame, text: str = "text", key: str | None = None) -> DataFrame:
         """Add or replace ``score``, and ``predicted``: 1 from 0.5 on, else 0.
 
-        All rows stay, so an empty table stays empty, and equal texts get equal scores.
+        All rows stay, so an empty table stays empty, and equal texts get equal scores. Given a
+        ``key``, no other column of ``docs`` stays. The corpus of ``fit_by_keys`` is then scored as
+        that call read it, without reading its texts again.
         """
-        score = self.score(text)
-        return docs.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
+        if key and self.stored and self.stored.stand_for(docs, key, text):
+            docs, score = self.stored.rows, self.score(None)
+        else:
+            score = self.score(text)
+        scored = docs.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
+        return scored.select(key, "score", "predicted") if key else scored
 
     def keep_good(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Keep, unchanged, the rows that ``classify`` predicts to be good."""
         return docs.where(self.score(text) >= 0.5)
 
     def to_dict(self) -> dict[str, Any]:
-        return {name: np.asarray(value).tolist() for name, value in vars(self).items()}
+        return {name: np.asarray(value).tolist() for name, value in self.__getstate__().items()}
 
     @classmethod
     def from_dict(cls, saved: Mapping[str, Any]) -> Self:
         return cls(*(np.array(saved[n]) for n in ("mean", "deviation", "weights")), saved["prior"])
 
+    def __getstate__(self) -> dict[str, Any]:
+        """Leave out the stored features, which belong to one Spark session."""
+        return {name: value for name, value in vars(self).items() if name != "stored"}
+
 
 def _design(features: np.ndarray, mean: np.ndarray, deviation: np.ndarray) -> np.ndarray:
     """Give each measure of shape a signed and an unsigned deviation, both damped."""
@@ -132,31 +169,43 @@ def _design(features: np.ndarray, mean: np.ndarray, deviation: np.ndarray) -> np
     return np.hstack([np.arcsinh(scores / 3), np.log1p((scores / 3) ** 2), words, ones])
 
 
-def _map_features(text: str, finish: Callable[[np.ndarray], pa.Array], returns: str) -> Column:
-    return map_texts(or_empty(text), partial(map, lambda t: finish(text_features(t))), returns)
+def _map_features(
+    text: str | None, finish: Callable[[np.ndarray], pa.Array], returns: str
+) -> Column:
+    if text is None:
+        column, features = F.col(_FEATURES), lambda stored: as_matrix(stored.to_pylist())
+    else:
+        column, features = or_empty(text), text_features
+    return map_texts(column, partial(map, lambda portion: finish(features(portion))), returns)
+
+
+def _features(text: str | None) -> Column:
+    if text is None:
+        return F.col(_FEATURES)
+    return _map_features(text, lambda matrix: pa.array([r.tobytes() for r in matrix]), "binary")
+
+
+def _hash(text: str | None) -> Column:
+    return F.col(_HASH) if text is None else F.xxhash64(or_empty(text))
 
 
-def _examples(rows: DataFrame, text: str, limit: int) -> np.ndarray:
+def _examples(rows: DataFrame, text: str | None, limit: int) -> np.ndarray:
     """Fetch the features of a repeatable sample of at most ``limit`` distinct texts."""
-    texts = rows.select(or_empty(text).alias("text"), _draw(text))
-    lowest = texts.select("draw").distinct().orderBy("draw").limit(limit)
-    drawn = texts.where(F.col("draw") <= lowest.agg(F.max("draw")).first()[0])
-    features = _map_features("text", lambda matrix: pa.array(list(matrix)), "array<float>")
-    sample = drawn.select("draw", features.alias("features")).distinct()
-    fetched = sample.orderBy("draw").limit(limit).toArrow()["features"].combine_chunks()
-    return fetched.flatten().to_numpy().reshape(len(fetched), -1 if len(fetched) else 0)
+    lowest = rows.select(_draw(text)).distinct().orderBy("draw").limit(limit)
+    drawn = rows.where(_draw(text) <= lowest.agg(F.max("draw")).first()[0])
+    sample = drawn.select(_draw(text), _features(text).alias("features")).distinct()
+    fetched = sample.orderBy("draw").limit(limit).toArrow()["features"].to_pylist()
+    return as_matrix(fetched) if fetched else np.empty((0, 0), np.float32)
 
 
-def _draw(text: str) -> Column:
+def _draw(text: str | None) -> Column:
     """Hash each text to a ``draw`` from 0 to 1, which its copies share."""
-    return (F.shiftrightunsigned(F.xxhash64(or_empty(text)), 11) / float(1 << 53)).alias("draw")
+    return (F.shiftrightunsigned(_hash(text), 11) / float(1 << 53)).alias("draw")
 
 
-def _distinct_features(rows: DataFrame, text: str) -> DataFrame:
+def _distinct_features(rows: DataFrame, text: str | None) -> DataFrame:
     """Give every distinct text a ``key`` and its ``features``; only these are shuffled."""
-    features = _map_features(text, lambda matrix: pa.array([r.tobytes() for r in matrix]), "binary")
-    key = F.xxhash64(or_empty(text))
-    return rows.select(key.alias("key"), features.alias("features")).distinct()
+    return rows.select(_hash(text).alias("key"), _features(text).alias("features")).distinct()
 
 
 def _histogram(weights: np.ndarray, design: np.ndarray) -> np.ndarray:

@@ -66,7 +66,9 @@ def near_duplicate_groups(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def quality_scores(spark: SparkSession, tables: Tables) -> DataFrame:
     """Score every document's quality, and mark the third whose labels the model has not seen."""
-    scored = fit_quality_model(spark, tables).classify(read_table(spark, tables, "documents"))
+    scored = fit_quality_model(spark, tables).classify(
+        read_table(spark, tables, "documents"), key="doc_id"
+    )
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import batched
@@ -40,6 +40,11 @@ class RowBlocks:
         return self.blocks.map(precise).sum()
 
 
+def as_matrix(features: Sequence[bytes]) -> np.ndarray:
+    """Return a row for each value of a column of ``features``."""
+    return np.frombuffer(b"".join(features), np.float32).reshape(len(features), -1)
+
+
 @contextmanager
 def row_blocks(rows: DataFrame, prepare: OfBlock) -> Iterator[RowBlocks]:
     """Hold all ``rows`` inside a ``with`` block, as ``prepare`` transforms them.
@@ -51,7 +56,7 @@ def row_blocks(rows: DataFrame, prepare: OfBlock) -> Iterator[RowBlocks]:
 
     def in_blocks(partition: Iterator[Row]) -> Iterator[np.ndarray]:
         for batch in batched((row[0] for row in partition), _ROWS_PER_BLOCK):
-            yield prepare(np.frombuffer(b"".join(batch), np.float32).reshape(len(batch), -1))
+            yield prepare(as_matrix(batch))
 
     rows = materialize(rows)
     n_rows, n_bytes = rows.select(F.count("*"), F.zeroifnull(F.sum(F.length("features")))).first()
