quality_scores: fit both selection models in the same passes

Symptom: A fit passes over the features of the whole corpus 900 times, and on a large corpus each pass is a Spark job.
Evidence: Two independent logistic regressions take 300 passes each over the same blocks. On 0.51 GB the Python process that sums them uses 56 of 223 CPU seconds a GB.
Fix: fit_selection takes several positive samples and sums their gradients in one pass per step, and the risk fit starts from that result. Each model keeps its 300 steps and its arithmetic.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 597 -> 437 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 0.61 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 39 -> 39 MB; at 6 GB of input CPU 14379 -> 8400 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1261.17 -> 826.70 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 0.6 GB of input CPU 416 -> 257 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.18 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -23,14 +23,26 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def fit_selection(positive: np.ndarray, unlabelled: Matrix) -> np.ndarray:
-    """Tell the samples apart by logistic regression, which ranks rows as their true class would."""
+def fit_selection(positive: np.ndarray | list[np.ndarray], unlabelled: Matrix) -> np.ndarray:
+    """Tell the samples apart by logistic regression, which ranks rows as their true class would.
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        pull = (sigmoid(positive @ weights) - 1) @ positive / len(positive)
-        return (pull + _mean(unlabelled, lambda block: sigmoid(block @ weights) @ block)) / 2
+    A list of positive samples gives a row of weights for each, from one pass over ``unlabelled`` a
+    step for all of them.
+    """
+    if not isinstance(positive, list):
+        return fit_selection([positive], unlabelled)[0]
+
+    def pull(sample: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return (sigmoid(sample @ weights) - 1) @ sample / len(sample)
+
+    def gradient(fits: np.ndarray) -> np.ndarray:
+        def pushes(block: np.ndarray) -> np.ndarray:
+            return np.array([sigmoid(block @ weights) @ block for weights in fits])
+
+        return (np.array(list(map(pull, positive, fits))) + _mean(unlabelled, pushes)) / 2
 
-    return _descend(gradient, np.zeros(positive.shape[1], positive.dtype), len(positive))
+    start = np.zeros((len(positive), positive[0].shape[1]), positive[0].dtype)
+    return _descend(gradient, start, np.array([[len(sample)] for sample in positive]))
 
 
 def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
@@ -51,11 +63,14 @@ def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -
     return float(np.clip(ratios[best] * (1 - error), 0.01, 1))
 
 
-def fit_non_negative_risk(positive: np.ndarray, unlabelled: Matrix, prior: float) -> np.ndarray:
+def fit_non_negative_risk(
+    positive: np.ndarray, unlabelled: Matrix, prior: float, start: np.ndarray | None = None
+) -> np.ndarray:
     """Minimise prior * R+(P) + max(0, R-(U) - prior * R-(P)) by sigmoid loss (Kiryo et al., 2017).
 
     The second term is an unbiased estimate of the risk on negatives. It can fall below zero only by
-    overfitting, and then a step is taken to raise it instead.
+    overfitting, and then a step is taken to raise it instead. ``start`` is the result of
+    ``fit_selection`` on the same samples, if the caller has it already.
     """
 
     def acceptance(rows: Matrix, weights: np.ndarray) -> tuple[float, np.ndarray]:
@@ -74,7 +89,9 @@ def fit_non_negative_risk(positive: np.ndarray, unlabelled: Matrix, prior: float
             return -negative_slope
         return negative_slope - prior * positive_slope
 
-    return _descend(gradient, fit_selection(positive, unlabelled), len(positive))
+    if start is None:
+        start = fit_selection(positive, unlabelled)
+    return _descend(gradient, start, len(positive))
 
 
 def _mean(rows: Matrix, term: OfBlock) -> np.ndarray:
@@ -84,13 +101,14 @@ def _mean(rows: Matrix, term: OfBlock) -> np.ndarray:
     return term(rows) / len(rows)
 
 
-def _descend(gradient: Callable, weights: np.ndarray, n_positive: int) -> np.ndarray:
+def _descend(gradient: Callable, weights: np.ndarray, n_positive: int | np.ndarray) -> np.ndarray:
     """Run full-batch Adam with a falling rate and a ridge penalty on all but the intercept.
 
-    The fewer the positives, the higher the penalty, lest they be learned by heart.
+    The fewer the positives, the higher the penalty, lest they be learned by heart. Several rows of
+    ``weights`` descend independently, each with its own row of ``n_positive``.
     """
     penalty = np.zeros_like(weights)
-    penalty[:-1] = _LEAST_PENALTY + 1 / n_positive
+    penalty[..., :-1] = _LEAST_PENALTY + 1 / n_positive
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, _STEPS + 1):
         slope = gradient(weights) + penalty * weights

@@ -96,9 +96,10 @@ class QualityModel(Saveable):
             if not unlabelled.n_rows:
                 return undecided
             # Half of the trusted texts stay unseen, lest overfitting lift their scores.
-            count = partial(_histogram, pu_learning.fit_selection(positive[::2], unlabelled))
+            of_half, of_all = pu_learning.fit_selection([positive[::2], positive], unlabelled)
+            count = partial(_histogram, of_half)
             prior = pu_learning.estimate_prior(count(positive[1::2]), unlabelled.total(count))
-            weights = pu_learning.fit_non_negative_risk(positive, unlabelled, prior)
+            weights = pu_learning.fit_non_negative_risk(positive, unlabelled, prior, of_all)
         return cls(mean, deviation, weights, prior)
 
     @classmethod
